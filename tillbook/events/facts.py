@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import SESSION
 from tillbook.events.selection import DELETION_MARKER, PURCHASE, named, purchases, retained
 from tillbook.functions.days import parse_day
 from tillbook.functions.measures import NOT_SET, nulls_last
-from tillbook.functions.nested import (
-    SESSION_KEY,
-    has_quantities,
-    param_count,
-    session_id,
-    total_items,
-)
+from tillbook.functions.nested import has_quantities, param_count, session_id, total_items
 from tillbook.scratch import materialize
 from tillbook.warehouse.specs import FACTS
 
+# What an order takes from its first purchase.
+ORDER_COLUMNS = (
+    "event_date",
+    "traffic_source_medium",
+    "user_pseudo_id",
+    "event_value_in_usd",
+    "event_timestamp",
+)
+
 
 def screen_purchases(
     events: DataFrame, marker: str = DELETION_MARKER, keep: Sequence[str] = ()
@@ -36,7 +40,7 @@ def screen_purchases(
         "event_timestamp",
         total_items().alias("total_items"),
         F.col("event_date").alias("day_text"),
-        (param_count(SESSION_KEY) > 1).alias("repeated_session"),
+        (param_count(SESSION) > 1).alias("repeated_session"),
         *keep,
     )
 
@@ -94,22 +98,19 @@ def order_id() -> Column:
     return F.when(~transaction_id.isin("", NOT_SET), transaction_id)
 
 
-def orders(events: DataFrame) -> DataFrame:
-    """Each order's first purchase and the number of its ``copies``.
+def order_purchases(events: DataFrame) -> DataFrame:
+    """The purchases with their transaction id, stored so that the events are scanned only once."""
+    narrow = purchases(events).select(
+        "ecommerce.transaction_id", *ORDER_COLUMNS, order_id().isNotNull().alias("identified")
+    )
+    return materialize(narrow, "orders")
+
+
+def first_per_order(rows: DataFrame) -> DataFrame:
+    """Of ``order_purchases``, each order's first one and the number of its ``copies``.
 
     A purchase without a usable transaction id is an order of its own, and skips the shuffle.
     """
-    copied = (
-        "event_date",
-        "traffic_source_medium",
-        "user_pseudo_id",
-        "event_value_in_usd",
-        "event_timestamp",
-    )
-    narrow = purchases(events).select(
-        "ecommerce.transaction_id", *copied, order_id().isNotNull().alias("identified")
-    )
-    rows = materialize(narrow, "orders")
     precedence = nulls_last(
         "event_timestamp",
         "event_value_in_usd",
@@ -121,7 +122,7 @@ def orders(events: DataFrame) -> DataFrame:
         rows.where("identified")
         .groupBy("transaction_id")
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
-        .select("transaction_id", *(f"first.{name}" for name in copied), "copies")
+        .select("transaction_id", *(f"first.{name}" for name in ORDER_COLUMNS), "copies")
     )
-    alone = rows.where("NOT identified").select("transaction_id", *copied, F.lit(1).alias("copies"))
+    alone = rows.where("NOT identified").drop("identified").withColumn("copies", F.lit(1))
     return identified.unionByName(alone)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.nested import param_value
+from tillbook.functions.nested import param_flag, param_number, param_value
 
 INTEGER_PARAMS = ("ga_session_id", "ga_session_number", "engagement_time_msec")
 TEXT_PARAMS = ("page_location", "page_title", "medium")
@@ -19,43 +19,46 @@ def flatten_params(events: DataFrame) -> DataFrame:
         "user_pseudo_id",
         *(param_value(key, "int_value").alias(key) for key in INTEGER_PARAMS),
         *(param_value(key, "string_value").alias(key) for key in TEXT_PARAMS),
-        _number("value").alias("value"),
-        _flag("session_engaged").alias("session_engaged"),
+        param_number("value").alias("value"),
+        param_flag("session_engaged").alias("session_engaged"),
     )
 
 
-def _number(key: str) -> Column:
-    """A parameter that the tags send in any of the numeric fields."""
-    return F.coalesce(*(param_value(key, f) for f in ("double_value", "float_value", "int_value")))
-
-
-def _flag(key: str) -> Column:
-    """A parameter that the tags send as 1 or 0, either as an integer or as text."""
-    text = F.coalesce(param_value(key, "int_value").cast("string"), param_value(key, "string_value"))
-    return F.when(text == "1", True).when(text == "0", False)
-
-
 def profile_params(events: DataFrame) -> DataFrame:
     """Per event name and parameter key: how often it comes, in which type and in which shards."""
-    # Sorting brings equal keys together, so a look at its neighbours tells whether an entry is
-    # the event's first with its key. That saves giving events ids and counting distinct ones.
-    sorted_lists = events.select(
-        "event_name", "shard_suffix", F.sort_array("event_params").alias("params")
+    lists = events.select(
+        "event_name", "shard_suffix", "event_params", F.col("event_params.key").alias("keys")
     )
-    entries = sorted_lists.select("*", F.posexplode("params").alias("index", "entry"))
-
-    def same_key(offset: int) -> Column:
-        neighbour = F.get("params", F.col("index") + offset)
-        return neighbour.isNotNull() & neighbour["key"].eqNullSafe(F.col("entry.key"))
-
+    entries = lists.select("*", F.posexplode("event_params").alias("index", "entry"))
     values = {field: F.col(f"entry.value.{field}") for field in VALUE_FIELDS}
-    is_empty = F.least(*(value.isNull() for value in values.values()))
-    return entries.groupBy("event_name", F.col("entry.key").alias("param_key")).agg(
-        F.count("*").alias("entries"),
-        F.count_if(~same_key(-1)).alias("events"),
-        F.count_if(~same_key(-1) & same_key(1)).alias("events_with_repeats"),
-        *(F.count(value).alias(f"{field}s") for field, value in values.items()),
-        F.count_if(is_empty).alias("empty_values"),
+    # Knowing which occurrence of its key an entry is saves counting distinct event ids.
+    counts = {
+        "entries": F.count("*"),
+        "events": F.count_if(F.col("earlier") == 0),
+        "events_with_repeats": F.count_if(F.col("earlier") == 1),
+        **{f"{field}s": F.count(value) for field, value in values.items()},
+        "empty_values": F.count_if(F.least(*(value.isNull() for value in values.values()))),
+    }
+    # The extremes of a text make Spark sort its input, so they are taken after counting per shard.
+    per_shard = (
+        entries.withColumn("earlier", _earlier_entries_with_key())
+        .groupBy("event_name", F.col("entry.key").alias("param_key"), "shard_suffix")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return per_shard.groupBy("event_name", "param_key").agg(
+        *(F.sum(name).alias(name) for name in counts),
         F.min("shard_suffix").alias("first_shard"),
         F.max("shard_suffix").alias("last_shard"),
     )
+
+
+def _earlier_entries_with_key() -> Column:
+    """How many entries before an exploded one have the same key, null equalling null."""
+    key, index = F.col("entry.key"), F.col("index")
+    before = F.slice("keys", 1, index)
+    nulls = F.length(F.array_join(before, "", "?")) - F.length(F.array_join(before, ""))
+    return (
+        F.when(F.array_position("keys", key) == index + 1, 0)
+        .when(key.isNull(), nulls)
+        .otherwise(index - F.array_size(F.array_remove(before, key)))
+    )

@@ -26,7 +26,7 @@ def purchase_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One purchase per order, since reloaded confirmation pages send a purchase again."""
-    return facts.orders(WEB_EVENTS.read(spark, data_dir))
+    return facts.first_per_order(facts.order_purchases(WEB_EVENTS.read(spark, data_dir)))
 
 
 def event_params_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

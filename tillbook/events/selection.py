@@ -3,13 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import SESSION, USER
 from tillbook.functions.days import parse_day
-from tillbook.functions.nested import param_value
+from tillbook.functions.nested import param_value, session_id
+from tillbook.operators.projection import select_once
 
 # The source puts this text in the medium of rows whose data was withdrawn.
 DELETION_MARKER = "(data deleted)"
 
+# The names of the events that the jobs look for.
+SESSION_START = "session_start"
+PAGE_VIEW = "page_view"
+SEARCH = "view_search_results"
+ITEM_VIEW = "view_item"
+CART = "add_to_cart"
+CHECKOUT = "begin_checkout"
 PURCHASE = "purchase"
+REFUND = "refund"
 
 
 def named(*names: str) -> Column:
@@ -40,7 +50,19 @@ def purchases(events: DataFrame, marker: str = DELETION_MARKER) -> DataFrame:
 
 def visitor_events(events: DataFrame, marker: str = DELETION_MARKER) -> DataFrame:
     """The retained events that belong to a known user."""
-    return retained(events.where("user_pseudo_id IS NOT NULL"), marker)
+    return retained(events.where(F.col(USER).isNotNull()), marker)
+
+
+def visitor_days(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The user, the parsed day and further ``columns`` of the visitor events with a valid day."""
+    day = parse_day("event_date").alias("event_date")
+    return select_once(visitor_events(events), USER, day, *columns).dropna(subset="event_date")
+
+
+def visitor_sessions(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The user, the session and further ``columns`` of the visitor events that have a session."""
+    session = session_id().alias(SESSION)
+    return select_once(visitor_events(events), USER, session, *columns).dropna(subset=SESSION)
 
 
 def touch_medium(marker: str = DELETION_MARKER) -> Column:
@@ -49,4 +71,4 @@ def touch_medium(marker: str = DELETION_MARKER) -> Column:
     Unlike ``traffic_source.medium``, which is the user's first medium, it changes with each visit.
     """
     medium = param_value("medium", "string_value")
-    return F.when(named("session_start") & ~medium.contains(marker), medium)
+    return F.when(named(SESSION_START) & ~medium.contains(marker), medium)

@@ -10,6 +10,9 @@ MINUTE_MICROS = 60_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
+# A calendar day, or None for the rows that have no date.
+Day = date | None
+
 
 def parse_day(name: str) -> Column:
     """Parse a yyyyMMdd column; anything but eight ASCII digits naming a real day gives null."""
@@ -38,8 +41,8 @@ def utc_day(micros: Column) -> Column:
     return F.date_from_unix_date(slot_of(micros, DAY_MICROS).cast("int"))
 
 
-def day_in(name: str, days: Iterable[date | None]) -> Column:
-    """Whether a date column is one of ``days``, among which None stands for the null day."""
+def day_in(name: str, days: Iterable[Day]) -> Column:
+    """Whether a date column is one of ``days``."""
     wanted = set(days)
     literals = ", ".join(f"DATE '{day}'" for day in sorted(wanted - {None}))
     listed = F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)

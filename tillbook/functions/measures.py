@@ -1,11 +1,17 @@
 """Rounding, labels and orderings that must be the same in every report."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What reports show for a missing medium, source, campaign, device or country.
 NOT_SET = "(not set)"
 
+# The standard errors on each side of a 95% interval.
+INTERVAL_WIDTH = 1.96
+
 
 def or_not_set(text: Column | str) -> Column:
     """A dimension as written, with nulls joining the literal '(not set)'."""
@@ -21,6 +27,11 @@ def to_cents(amount: Column | str) -> Column:
     return F.round(F.round(amount, 8), 2)
 
 
+def none_null(*names: str) -> Column:
+    """Whether all of the columns have a value."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def nulls_last(*names: str) -> Column:
     """A struct of the columns that compares like ``ORDER BY ... NULLS LAST``.
 

@@ -8,7 +8,7 @@ make it read every field, including the long page addresses.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SESSION_KEY = "ga_session_id"
+from tillbook.columns import SESSION
 
 
 def param_count(key: str) -> Column:
@@ -23,9 +23,21 @@ def param_value(key: str, field: str) -> Column:
     return F.get(f"event_params.value.{field}", F.when(param_count(key) == 1, index))
 
 
+def param_number(key: str) -> Column:
+    """A parameter that the tags send in any of the numeric fields."""
+    return F.coalesce(*(param_value(key, f) for f in ("double_value", "float_value", "int_value")))
+
+
+def param_flag(key: str) -> Column:
+    """A parameter that the tags send as 1 or 0, either as an integer or as text."""
+    number = param_value(key, "int_value").cast("string")
+    text = F.coalesce(number, param_value(key, "string_value"))
+    return F.try_element_at(F.create_map(*map(F.lit, ("1", True, "0", False))), text)
+
+
 def session_id() -> Column:
     """The event's session number, which is unique only together with the user."""
-    return param_value(SESSION_KEY, "int_value")
+    return param_value(SESSION, "int_value")
 
 
 def item_count() -> Column:

@@ -1 +1 @@
-"""What users do on the way to a purchase: visits, funnels, attribution and identity."""
+"""What users do on the way to a purchase: visits, engagement, attribution and identity."""

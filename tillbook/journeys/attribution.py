@@ -8,18 +8,18 @@ each needs to know of the other. The work is linear, and long timelines are spli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.events.selection import PURCHASE, named, not_deleted, touch_medium
+from tillbook.columns import USER
+from tillbook.events.selection import PURCHASE, SESSION_START, named, not_deleted, touch_medium
 from tillbook.functions.days import DAY_MICROS, month_of, parse_day
 from tillbook.functions.measures import or_not_set, to_cents
 from tillbook.operators.joins import salted_join
+from tillbook.operators.projection import select_once
 from tillbook.operators.running import with_covering, with_preceding
 from tillbook.scratch import materialize
 
 # The medium of visits that came by themselves, and of purchases that no touch precedes.
 DIRECT = "(none)"
 
-USER = "user_pseudo_id"
-
 
 def _timeline(events: DataFrame) -> DataFrame:
     """Touches and purchases from one scan, with equal ones counted in ``copies``.
@@ -27,7 +27,8 @@ def _timeline(events: DataFrame) -> DataFrame:
     A touch has a ``touch_medium``; a purchase has a ``report_month``, a medium and a ``value``.
     """
     is_purchase = named(PURCHASE) & not_deleted()
-    rows = events.where(named("session_start", PURCHASE)).select(
+    rows = select_once(
+        events.where(named(SESSION_START, PURCHASE)),
         USER,
         F.col("event_timestamp").alias("instant"),
         F.when(F.col(USER).isNotNull(), touch_medium()).alias("touch_medium"),
@@ -45,15 +46,12 @@ def _timeline(events: DataFrame) -> DataFrame:
 def last_click(events: DataFrame, window_days: int = 30) -> DataFrame:
     """Purchases per month, first-touch medium and medium of the last non-direct visit."""
     timeline = _timeline(events).where(~F.col("touch_medium").eqNullSafe(DIRECT))
-    instants = timeline.groupBy(USER, "instant", "report_month", "traffic_source_medium").agg(
-        F.min("touch_medium").alias("touch_medium"),
-        F.sum("copies").alias("copies"),
-        F.sum("value").alias("value"),
-    )
-    touch = F.when(F.col("touch_medium").isNotNull(), F.struct("instant", "touch_medium"))
+    # The least of these is the latest touch, and among simultaneous ones the smallest medium.
+    touch = F.struct((-F.col("instant")).alias("negated_instant"), "touch_medium")
+    latest = {"last": F.when(F.col("touch_medium").isNotNull(), touch)}
     # A touch has no month, so it sorts before a purchase of the same instant.
-    traced = with_preceding(instants, [USER], ["instant", "report_month"], maxima={"last": touch})
-    recent = F.col("last.instant") >= F.col("instant") - window_days * DAY_MICROS
+    traced = with_preceding(timeline, [USER], ["instant", "report_month"], minima=latest)
+    recent = F.col("instant") + F.col("last.negated_instant") <= window_days * DAY_MICROS
     credited = F.when(recent, F.col("last.touch_medium")).otherwise(DIRECT)
     return (
         traced.where("report_month IS NOT NULL")
@@ -81,7 +79,8 @@ def linear(events: DataFrame, window_days: int = 30) -> DataFrame:
         return rows.withColumns({"start": start, "end": end})
 
     reach = spans(touches, instant, instant + window)
-    bought = materialize(with_covering(bought, reach, [USER], {"touches": F.col("copies")}), "reach")
+    counted = with_covering(bought, reach, [USER], {"touches": F.col("copies")})
+    bought = materialize(counted, "purchases")
     shared = spans(bought.where("touches > 0"), instant - window, instant)
 
     # Shares are kept apart by purchase month, so a touch is listed under each month it may serve.

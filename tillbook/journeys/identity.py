@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import USER
 from tillbook.events.selection import visitor_events
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import salted_join
@@ -16,10 +17,12 @@ def persons(events: DataFrame) -> DataFrame:
     A person is a set of devices linked through accounts over chains of any length, and is named
     by its smallest device id.
     """
+    account = F.nullif("user_id", F.lit("")).alias("account")
     sightings = (
         visitor_events(events)
-        .groupBy(F.col("user_pseudo_id").alias("node"), F.nullif("user_id", F.lit("")).alias("account"))
-        .agg(F.min(F.struct("event_timestamp", medium())).alias("first"))
+        .groupBy(F.col(USER).alias("node"), account, medium())
+        .agg(F.min("event_timestamp").alias("instant"))
+        .select("node", "account", F.struct("instant", "traffic_source_medium").alias("first"))
     )
     sightings = materialize(sightings, "sightings")
 
@@ -43,5 +46,5 @@ def persons(events: DataFrame) -> DataFrame:
         F.sum("accounts").alias("accounts"),
         F.min("first")["traffic_source_medium"].alias("first_medium"),
     )
-    members = devices.select(F.col("node").alias("user_pseudo_id"), "component")
+    members = devices.select(F.col("node").alias(USER), "component")
     return salted_join(members, people, ["component"]).drop("component")

@@ -8,14 +8,14 @@ purchases lost without j are that chance times b[j]. One N thus answers for all
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.events.selection import PURCHASE, named, touch_medium, visitor_events
+from tillbook.columns import USER
+from tillbook.events.selection import PURCHASE, SESSION_START, named, touch_medium, visitor_events
 from tillbook.operators.running import with_preceding
 from tillbook.scratch import materialize
 
-USER = "user_pseudo_id"
 NEVER = 2**63 - 1
 
 # Up to this many mediums, the chain's matrix (8 MB) is inverted in memory; beyond it, by joins.
@@ -84,7 +84,7 @@ def _stations(events: DataFrame) -> DataFrame:
     proposes an end, and the earliest proposal wins in the same aggregation.
     """
     instant = F.col("event_timestamp")
-    rows = visitor_events(events).where(named("session_start", PURCHASE))
+    rows = visitor_events(events).where(named(SESSION_START, PURCHASE))
     mediums = F.explode(F.array_distinct(F.array(touch_medium(), F.lit(None)))).alias("medium")
     proposed_end = F.when(named(PURCHASE), instant).otherwise(NEVER).alias("end")
     is_touch = F.col("medium").isNotNull()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.journeys import attribution, identity, markov, visits
+from tillbook.journeys import attribution, engagement, experiments, identity, markov, visits
 from tillbook.sources.declarations import WEB_EVENTS
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
@@ -29,6 +29,31 @@ def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.first_purchase_lags(WEB_EVENTS.read(spark, data_dir))
 
 
+def medium_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How engaged each medium's visits are, which rates mediums that have few purchases yet."""
+    return engagement.monthly_engagement(WEB_EVENTS.read(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors that each medium brings in a week come back in later weeks."""
+    return engagement.weekly_retention(WEB_EVENTS.read(spark, data_dir))
+
+
+def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entry pages lose their visitors at once, and which lead to purchases."""
+    return engagement.landing_pages(visits.sessions(WEB_EVENTS.read(spark, data_dir)))
+
+
+def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search the shop for, and how often a purchase follows in the same visit."""
+    return engagement.search_terms(WEB_EVENTS.read(spark, data_dir))
+
+
+def checkout_variant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of users who buy after seeing each checkout variant, with its 95% interval."""
+    return experiments.variant_conversion(WEB_EVENTS.read(spark, data_dir), "checkout_variant")
+
+
 def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases credited to the last non-direct visit, beside the report's first-touch medium."""
     return attribution.last_click(WEB_EVENTS.read(spark, data_dir))

@@ -7,7 +7,18 @@ task ever sorts or holds all events of a busy device.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.events.selection import PURCHASE, dated, named, purchases, visitor_events
+from tillbook.columns import SESSION, USER
+from tillbook.events.selection import (
+    CART,
+    CHECKOUT,
+    ITEM_VIEW,
+    PAGE_VIEW,
+    PURCHASE,
+    named,
+    purchases,
+    visitor_days,
+    visitor_sessions,
+)
 from tillbook.functions.days import DAY_MICROS, HOUR_MICROS
 from tillbook.functions.measures import nulls_last
 from tillbook.functions.nested import param_value, session_id
@@ -15,8 +26,6 @@ from tillbook.operators.joins import salted_join
 from tillbook.reports.monthly import medium, month_and_medium
 from tillbook.scratch import materialize
 
-USER = "user_pseudo_id"
-
 # Each band of the time to a first purchase, with the lag that it stays below.
 LAG_BANDS = {
     "under_1_hour": HOUR_MICROS,
@@ -26,24 +35,18 @@ LAG_BANDS = {
 }
 
 
-def _with_session(events: DataFrame) -> DataFrame:
-    return visitor_events(events).withColumn("ga_session_id", session_id())
-
-
 def sessions(events: DataFrame) -> DataFrame:
     """One row per user and session id, with its span, activity, purchases and landing page."""
-    page = F.when(named("page_view"), param_value("page_location", "string_value"))
+    page = F.when(named(PAGE_VIEW), param_value("page_location", "string_value")).alias("page")
     page_view = F.when(F.col("page").isNotNull(), F.struct("event_timestamp", "page"))
     return (
-        _with_session(events)
-        .where("ga_session_id IS NOT NULL")
-        .withColumn("page", page)
-        .groupBy(USER, "ga_session_id")
+        visitor_sessions(events, "event_name", "event_timestamp", "event_value_in_usd", page)
+        .groupBy(USER, SESSION)
         .agg(
             F.min("event_timestamp").alias("first_timestamp"),
             F.max("event_timestamp").alias("last_timestamp"),
             F.count("*").alias("events"),
-            F.count_if(named("page_view")).alias("page_views"),
+            F.count_if(named(PAGE_VIEW)).alias("page_views"),
             F.count_if(named(PURCHASE)).alias("purchases"),
             F.sum(F.when(named(PURCHASE), F.col("event_value_in_usd"))).alias("value_usd"),
             F.min(page_view)["page"].alias("landing_page"),
@@ -59,13 +62,13 @@ def conversion(events: DataFrame) -> DataFrame:
     """
     group = ["report_month", "traffic_source_medium"]
     per_session = (
-        dated(_with_session(events))
-        .groupBy(*month_and_medium(), USER, "ga_session_id")
+        visitor_days(events, "traffic_source_medium", "event_name", session_id().alias(SESSION))
+        .groupBy(*month_and_medium(), USER, SESSION)
         .agg(F.bool_or(named(PURCHASE)).alias("bought"))
     )
     per_user = per_session.groupBy(*group, USER).agg(
-        F.count("ga_session_id").alias("sessions"),
-        F.count_if(F.col("bought") & F.col("ga_session_id").isNotNull()).alias("converting"),
+        F.count(SESSION).alias("sessions"),
+        F.count_if(F.col("bought") & F.col(SESSION).isNotNull()).alias("converting"),
         F.bool_or("bought").alias("bought"),
     )
     return per_user.groupBy(*group).agg(
@@ -84,38 +87,27 @@ def funnel(events: DataFrame) -> DataFrame:
     purchase; a second finds the first cart after that view and the last checkout before that
     purchase. The visit completes the funnel if those two are in order.
     """
-    visit = [USER, "ga_session_id", "traffic_source_medium"]
-    is_step = named("view_item", "add_to_cart", "begin_checkout", PURCHASE)
-    instant = F.col("event_timestamp")
-    # All other events collapse into one row, which is enough to count the visit.
-    steps = _with_session(events).select(
-        USER,
-        "ga_session_id",
-        medium(),
-        F.when(is_step, F.col("event_name")).alias("event_name"),
-        F.when(is_step, instant).alias("event_timestamp"),
-    )
-    steps = materialize(steps.where("ga_session_id IS NOT NULL").distinct(), "funnel-steps")
+    visit = [USER, SESSION, "traffic_source_medium"]
+    steps = materialize(_funnel_steps(events, visit), "funnel-steps")
+    ends = steps.where("step IS NULL").select(*visit, "first_view", "last_purchase")
+    middles = steps.where("step IS NOT NULL").select(*visit, "step", "instant")
+    instant = F.col("instant")
 
-    def instants(name: str, condition: Column | bool = True) -> Column:
-        return F.when(named(name) & condition, instant)
+    def instants(step: str, condition: Column | bool = True) -> Column:
+        return F.when((F.col("step") == step) & condition, instant)
 
-    ends = steps.groupBy(*visit).agg(
-        F.min(instants("view_item")).alias("first_view"),
-        F.max(instants(PURCHASE)).alias("last_purchase"),
-    )
-    middles = (
-        salted_join(steps, ends, visit)
+    chains = (
+        salted_join(middles, ends.where("first_view IS NOT NULL"), visit)
         .groupBy(*visit)
         .agg(
-            F.min("first_view").alias("first_view"),
-            F.min(instants("add_to_cart", instant >= F.col("first_view"))).alias("cart"),
-            F.max(instants("begin_checkout")).alias("checkout"),
-            F.max(instants("begin_checkout", instant <= F.col("last_purchase"))).alias("paid"),
+            F.min(instants(CART, instant >= F.col("first_view"))).alias("cart"),
+            F.max(instants(CHECKOUT)).alias("checkout"),
+            F.max(instants(CHECKOUT, instant <= F.col("last_purchase"))).alias("paid"),
         )
     )
-    return middles.groupBy("traffic_source_medium").agg(
-        F.count("*").alias("visits"),
+    both = ends.withColumn("visit", F.lit(1)).unionByName(chains, allowMissingColumns=True)
+    return both.groupBy("traffic_source_medium").agg(
+        F.count("visit").alias("visits"),
         F.count("first_view").alias("viewed"),
         F.count("cart").alias("carted"),
         F.count_if(F.col("cart") <= F.col("checkout")).alias("checked_out"),
@@ -123,9 +115,26 @@ def funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def _funnel_steps(events: DataFrame, visit: list[str]) -> DataFrame:
+    """A row per cart and checkout ``step``, and per visit one without a step that has its ends."""
+    instant, no_step = F.col("event_timestamp"), F.lit(None)
+    own_and_shared = F.when(named(CART, CHECKOUT), F.array("event_name", no_step))
+    return (
+        visitor_sessions(events, medium(), "event_name", instant)
+        .withColumn("step", F.explode(own_and_shared.otherwise(F.array(no_step))))
+        .groupBy(*visit, "step", F.when(F.col("step").isNotNull(), instant).alias("instant"))
+        .agg(
+            F.min(F.when(named(ITEM_VIEW), instant)).alias("first_view"),
+            F.max(F.when(named(PURCHASE), instant)).alias("last_purchase"),
+        )
+    )
+
+
 def first_purchase_lags(events: DataFrame) -> DataFrame:
     """Buyers per medium and band of time from their first visit to their first purchase."""
-    precedence = nulls_last("event_timestamp", "traffic_source_medium", "user_first_touch_timestamp")
+    precedence = nulls_last(
+        "event_timestamp", "traffic_source_medium", "user_first_touch_timestamp"
+    )
     firsts = (
         purchases(events)
         .where(F.col(USER).isNotNull())

@@ -9,12 +9,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import USER
 from tillbook.models.regression import faded, fit_mean
 from tillbook.reports.buyers import identified
 from tillbook.scratch import materialize
 
-USER = "user_pseudo_id"
-
 # The shop's average order counts for this many of a buyer's own.
 PRIOR_ORDERS = 5
 

@@ -31,7 +31,8 @@ def backtest(facts: DataFrame, horizon_days: int = 14) -> DataFrame:
     totals = dict(daily.groupBy("event_date").agg(F.sum("count")).collect())
     last_day = max(totals, default=date.today())
     test_days = [last_day - timedelta(days=back) for back in reversed(range(horizon_days))]
-    expected = forecast_totals({day: n for day, n in totals.items() if day < test_days[0]}, test_days)
+    known = {day: total for day, total in totals.items() if day < test_days[0]}
+    expected = forecast_totals(known, test_days)
 
     age = F.datediff(F.lit(test_days[0]), "event_date")
     recent = F.sum(F.when(age <= BASELINE_DAYS, F.col("count")).otherwise(0))

@@ -8,19 +8,17 @@ only as far as those traits explain who arrives by which medium; it is no experi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.events.selection import PURCHASE, dated, named, touch_medium, visitor_events
+from tillbook.columns import USER
+from tillbook.events.selection import PURCHASE, SESSION_START, named, touch_medium, visitor_days
 from tillbook.functions.days import month_of
+from tillbook.functions.measures import INTERVAL_WIDTH
 from tillbook.functions.nested import session_id
 
-USER = "user_pseudo_id"
 STRATUM = ("month", "device", "visit_band", "purchase_band")
 
 # Earlier visits and purchases are banded as 0, 1-2, 3-6, 7-14, 15-30 and more.
 TOP_BAND = 5
 
-# The standard errors on each side of a 95% interval.
-INTERVAL_WIDTH = 1.96
-
 
 def incremental_purchases(events: DataFrame) -> DataFrame:
     """Per medium, its visits' purchases against what similar visits by other mediums bought.
@@ -47,12 +45,13 @@ def incremental_purchases(events: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("controls") > 0, amount).otherwise(0))
 
     visits = F.col("visits")
+    gain_variance = F.col("variance") * (visits + visits**2 / F.col("controls"))
     mediums = cells.groupBy("touch_medium").agg(
         F.sum(visits).alias("visits"),
         matched(visits).alias("matched_visits"),
         matched(F.col("purchases")).alias("purchases"),
         matched(visits * F.col("control_rate")).alias("expected_purchases"),
-        F.sqrt(matched(F.col("variance") * (visits + visits**2 / F.col("controls")))).alias("error"),
+        F.sqrt(matched(gain_variance)).alias("error"),
     )
     gain = F.when(F.col("matched_visits") > 0, F.col("purchases") - F.col("expected_purchases"))
     margin = INTERVAL_WIDTH * F.col("error")
@@ -68,13 +67,17 @@ def incremental_purchases(events: DataFrame) -> DataFrame:
 
 def _cells(events: DataFrame) -> DataFrame:
     """Visits, purchases and squared purchases per stratum and visit medium."""
-    opening = F.struct(
-        "event_timestamp", "touch_medium", "event_date", F.col("device.category").alias("device")
+    rows = visitor_days(
+        events.where(named(SESSION_START, PURCHASE)),
+        "event_name",
+        "event_timestamp",
+        session_id().alias("session"),
+        touch_medium().alias("touch_medium"),
+        F.col("device.category").alias("device"),
     )
+    opening = F.struct("event_timestamp", "touch_medium", "event_date", "device")
     visits = (
-        dated(visitor_events(events).where(named("session_start", PURCHASE)))
-        .withColumns({"session": session_id(), "touch_medium": touch_medium()})
-        .where("session IS NOT NULL")
+        rows.where("session IS NOT NULL")
         .groupBy(USER, "session")
         .agg(
             F.min(F.when(F.col("touch_medium").isNotNull(), opening)).alias("opening"),

@@ -9,13 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.events.selection import PURCHASE, dated, named, visitor_events
+from tillbook.columns import USER
+from tillbook.events.selection import CART, PURCHASE, named, visitor_days
 from tillbook.functions.days import day_text
 from tillbook.models.regression import faded, fit_mean
 from tillbook.scratch import materialize
 
-USER = "user_pseudo_id"
-
 # Without enough outcomes to learn from, this many events in the last month score 0.5.
 UNTRAINED_MIDPOINT = 100
 
@@ -25,10 +24,10 @@ def purchase_scores(events: DataFrame, cutoff: date, month_days: int = 31) -> Da
 
     Events dated on or after the cut-off are filtered out at the scan and inform nothing.
     """
-    known = dated(visitor_events(events.where(F.col("event_date") < day_text(cutoff))))
+    known = visitor_days(events.where(F.col("event_date") < day_text(cutoff)), "event_name")
     activity = known.groupBy(USER, "event_date").agg(
         F.count("*").alias("events"),
-        F.count_if(named("add_to_cart")).alias("carts"),
+        F.count_if(named(CART)).alias("carts"),
         F.count_if(named(PURCHASE)).alias("purchases"),
     )
     activity = materialize(activity, "activity")

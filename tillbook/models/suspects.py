@@ -5,13 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, named, visitor_events
 from tillbook.functions.days import HOUR_MICROS, MINUTE_MICROS, slot_of
 from tillbook.functions.measures import to_cents
 from tillbook.scratch import materialize
 
-USER = "user_pseudo_id"
-
 # Each signal, with a level that is unremarkable for one person whatever the other users do.
 SIGNALS = {
     "events": 100,
@@ -38,7 +37,8 @@ def suspect_scores(events: DataFrame) -> DataFrame:
     users = materialize(_signals(events), "user-signals")
     quantiles = users.approxQuantile(list(SIGNALS), [NORMAL_QUANTILE], relativeError=0.001)
     normal = {name: max([level, *q]) for (name, level), q in zip(SIGNALS.items(), quantiles)}
-    excess = math.prod(F.greatest(F.col(name) / level, F.lit(1.0)) for name, level in normal.items())
+    factors = (F.greatest(F.col(name) / level, F.lit(1.0)) for name, level in normal.items())
+    excess = math.prod(factors)
     reasons = F.array(*(F.when(F.col(name) > level, name) for name, level in normal.items()))
     return users.withColumns(
         {"suspect_score": 1 - 1 / F.sqrt(excess), "reasons": F.array_compact(reasons)}

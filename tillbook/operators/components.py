@@ -3,14 +3,26 @@
 In each pass every node takes the label of its neighbour with the lowest hash, itself included,
 and nodes with the same label merge. The graph is expected to shrink by a constant factor per
 pass, so the number of passes is logarithmic however long its chains are.
+
+Before each pass, every task turns the edges that it happens to hold into stars around their
+lowest hashes. That keeps all connections, breaks up hubs and saves the many last passes over a
+graph that has become small.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import hot_keys, salted_join
 from tillbook.scratch import materialize
 
+# A task holds this many Arrow batches at a time: half a million edges with Spark's defaults.
+BATCHES_IN_MEMORY = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph given as ``node`` and ``neighbour`` columns.
@@ -19,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one of the component's nodes.
     """
     passes = []
-    edges = _simplified(edges)
+    edges = _simplified(edges, seed=0)
     while not edges.isEmpty():
         labels = materialize(_lowest_neighbours(edges, seed=len(passes)), "labels")
         passes.append(labels)
-        edges = _simplified(_relabelled(edges, labels))
+        edges = _simplified(_relabelled(edges, labels), seed=len(passes))
     if not passes:
         return edges.withColumnRenamed("neighbour", "component")
 
@@ -32,15 +44,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for labels in reversed(passes):
         later = components.select(F.col("node").alias("label"), "component")
         joined = salted_join(labels.toDF("node", "label"), later, ["label"], "left")
-        components = joined.select("node", F.coalesce("component", "label").alias("component"))
+        composed = joined.select("node", F.coalesce("component", "label").alias("component"))
+        components = materialize(composed, "components")
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The graph without loops and repeated edges."""
+def _priority(name: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), name)
+
+
+def _simplified(edges: DataFrame, seed: int) -> DataFrame:
+    """A stored graph with the same components, no loops and at most as many edges."""
     ends = F.least("node", "neighbour"), F.greatest("node", "neighbour")
     links = edges.where(F.col("node") != F.col("neighbour")).select(*ends)
-    return materialize(links.toDF("node", "neighbour").distinct(), "edges")
+    return materialize(_as_local_stars(links.toDF("node", "neighbour").distinct(), seed), "edges")
+
+
+def _as_local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Link each node straight to the lowest node that it reaches through its task's edges."""
+
+    # Nested functions are sent by value, so the executors need not have this package.
+    def roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+        root = np.arange(nodes)
+        while (root[left] != root[right]).any():
+            ends = root[left], root[right]
+            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+            columns = pa.Table.from_batches(held).columns
+            ends = pa.concat_arrays(columns[0].chunks + columns[1].chunks).dictionary_encode()
+            positions, priority = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            priority[positions] = np.concatenate([columns[2], columns[3]])
+            by_priority = np.argsort(priority)
+            names, ranks = ends.dictionary.take(by_priority), np.argsort(by_priority)
+            root = roots(*np.split(ranks[positions], 2), len(names))
+            leaves = np.flatnonzero(root != np.arange(len(names)))
+            links = {"node": names.take(leaves), "neighbour": names.take(root[leaves])}
+            yield pa.record_batch(links)
+
+    hashed = edges.select("*", _priority("node", seed), _priority("neighbour", seed))
+    return hashed.mapInArrow(stars, edges.schema)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,8 +98,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     candidates = _both_ways(edges).select(
         "node", F.explode(F.array("node", "neighbour")).alias("candidate")
     )
-    priority = F.xxhash64(F.lit(seed), "candidate")
-    return candidates.groupBy("node").agg(F.min_by("candidate", priority).alias("component"))
+    lowest = F.min_by("candidate", _priority("candidate", seed))
+    return candidates.groupBy("node").agg(lowest.alias("component"))
 
 
 def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import salted_join
+from tillbook.operators.joins import hot_keys, salted_join
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -17,28 +17,40 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return latest.select(*keys, "latest.*", "versions")
 
 
-def matching_updates(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str
-) -> DataFrame:
-    """``latest_per_key`` of the incoming rows whose key is stored. A null matches nothing."""
-    stored_keys = stored.select(*keys).dropna().distinct()
-    return latest_per_key(incoming, keys, version).join(stored_keys, list(keys), "semi")
+class KeyedMerge:
+    """A merge of ``incoming`` into ``stored`` rows, in two steps so that it can be checked between.
 
-
-def merge(
-    stored: DataFrame, incoming: DataFrame, updates: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Apply ``matching_updates`` to the stored rows, and add the incoming rows that match none.
-
-    As in SQL's MERGE, nothing is de-duplicated: every stored copy of a key is updated, and every
-    incoming copy of a new key is inserted.
+    A key with a null matches nothing. The stored rows are only ever joined to one row per
+    incoming key, so they need no shuffle while those are few enough for Spark to broadcast.
     """
-    values = F.struct(*(name for name in stored.columns if name not in keys))
-    new_values = updates.select(*keys, values.alias("_update"))
-    updated = (
-        salted_join(stored, new_values, keys, "left")
-        .select(*keys, F.coalesce("_update", values).alias("_values"))
-        .select(*keys, "_values.*")
-    )
-    inserted = salted_join(incoming, updates.select(*keys), keys, "anti")
-    return updated.select(*stored.columns).union(inserted.select(*stored.columns))
+
+    def __init__(self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str):
+        self._stored = stored
+        self._incoming = incoming
+        self._keys = keys
+        self._version = version
+        self._hot = hot_keys(stored.select(*keys).union(incoming.select(*keys)), keys)
+
+    def updates(self) -> DataFrame:
+        """``latest_per_key`` of the incoming rows whose key is stored."""
+        latest = latest_per_key(self._incoming, self._keys, self._version)
+        return self._join(self._stored.select(*self._keys), latest, "inner").distinct()
+
+    def result(self, updates: DataFrame) -> DataFrame:
+        """The stored rows with the ``updates`` applied, and the incoming rows that match none.
+
+        As in SQL's MERGE, nothing is de-duplicated: every stored copy of a key is updated, and
+        every incoming copy of a new key is inserted.
+        """
+        keys, columns = self._keys, self._stored.columns
+        values = F.struct(*(name for name in columns if name not in keys))
+        updated = (
+            self._join(self._stored, updates.select(*keys, values.alias("_update")), "left")
+            .select(*keys, F.coalesce("_update", values).alias("_values"))
+            .select(*keys, "_values.*")
+        )
+        inserted = self._join(self._incoming, updates.select(*keys), "anti")
+        return updated.select(*columns).union(inserted.select(*columns))
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        return salted_join(rows, lookup, self._keys, how, self._hot)

@@ -1,8 +1,8 @@
 """Running totals over ordered groups of any size.
 
-A window function needs a whole group in one task. Here the rows are range-partitioned on group
-and order together, which cuts a large group into consecutive slices. Each slice is then windowed
-alone, seeded with the total of the group's earlier slices.
+A window function needs a whole group in one task. Here all rows are sorted on group and order
+together, which Spark does in parallel, and cut into consecutive slices of limited length. Each
+slice is then windowed alone, seeded with the total of the group's earlier slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.scratch import materialize
 
+SLICE_ROWS = 2**14
+
 
 def with_preceding(
     rows: DataFrame,
@@ -19,39 +21,44 @@ def with_preceding(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add aggregates over the rows that have the same ``keys`` and come earlier in ``order``.
 
-    ``sums`` and ``maxima`` map the new columns' names to what they aggregate. A group's first
-    row gets a sum of 0 and a null maximum. Rows equal in keys and order cannot be split and
-    come in any order, so aggregate them beforehand.
+    ``sums``, ``maxima`` and ``minima`` map the new columns' names to what they aggregate. A
+    group's first row gets sums of 0 and null extremes. Rows equal in keys and order are sorted by
+    one task and come in any order, so aggregate them beforehand.
     """
-    sums, maxima = dict(sums or {}), dict(maxima or {})
-    folds = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+    sums = dict(sums or {})
+    kinds = {F.sum: sums, F.max: maxima or {}, F.min: minima or {}}
+    inputs = {name: value for columns in kinds.values() for name, value in columns.items()}
+    folds = {name: fold(name) for fold, columns in kinds.items() for name in columns}
 
     def before(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold.over(earlier) for name, fold in folds.items()}
 
-    # Range bounds come from a sample, so the slices are written down before they are used twice.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices").withColumns(sums | maxima)
+    # A sort takes its ranges from a sample, so places are written down before they are used twice.
+    placed = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
+    slice_number = F.call_function("div", F.col("_place"), F.lit(slice_rows))
+    sliced = materialize(placed, "sorted").withColumns(inputs | {"_slice": slice_number})
 
     slices_of_group = Window.partitionBy(*keys).orderBy("_slice")
     seeds = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(fold.alias(name) for name, fold in folds.items()))
-        .withColumns(before(slices_of_group) | {"_seed": F.row_number().over(slices_of_group) > 1})
-        .where("_seed")
+        .withColumns(before(slices_of_group) | {"_rank": F.row_number().over(slices_of_group)})
+        .where("_rank > 1")
+        .drop("_rank")
     )
-    rows_of_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_seed"), *order)
+    # A seed has no place, so it sorts before the rows of its slice.
     return (
-        sliced.withColumn("_seed", F.lit(False))
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumns(before(rows_of_slice))
-        .where(~F.col("_seed"))
+        sliced.unionByName(seeds, allowMissingColumns=True)
+        .withColumns(before(Window.partitionBy(*keys, "_slice").orderBy("_place")))
+        .where("_place IS NOT NULL")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
-        .drop("_slice", "_seed")
+        .drop("_slice", "_place")
     )
 
 
@@ -74,5 +81,6 @@ def with_covering(
     sweep = points.withColumn("_phase", F.lit(inside)).unionByName(
         spans.select(*keys, edges), allowMissingColumns=True
     )
-    totals = with_preceding(sweep, keys, ["instant", "_phase"], {name: F.col(name) for name in sums})
+    amounts = {name: F.col(name) for name in sums}
+    totals = with_preceding(sweep, keys, ["instant", "_phase"], amounts)
     return totals.where(F.col("_phase") == inside).drop("_phase")

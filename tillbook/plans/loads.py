@@ -1,38 +1,38 @@
 """The ways of loading raw purchase events into the facts table.
 
-Every load reads its source once, audits the flattened purchases and only then publishes them.
-A load that stops midway is completed by the next job that uses the table.
+Every load flattens its source once, audits the purchases and only then publishes them. A load
+that stops midway is completed by the next job that writes to the table.
 """
 
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import FACT_KEY, VERSION
 from tillbook.events.facts import loadable, screen_purchases
 from tillbook.events.selection import PURCHASE
-from tillbook.functions.days import day_text, parse_day
-from tillbook.operators.merge import matching_updates, merge
-from tillbook.plans.audit import LENIENT, LoadOptions, LoadRefused, LoadResult, audit
+from tillbook.functions.days import Day, day_text, parse_day
+from tillbook.operators.merge import KeyedMerge
+from tillbook.plans.audit import LENIENT, LoadOptions, LoadResult, audit
 from tillbook.quality.blockers import AMBIGUOUS_MATCH
-from tillbook.scratch import materialize
+from tillbook.scratch import working_copy
 from tillbook.sources.feed import parse_lines
-from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
-from tillbook.warehouse.journal import Day
-from tillbook.warehouse.specs import FACT_KEY
+from tillbook.warehouse.specs import FACTS, UNREADABLE_LINES
 
 # The mark of a table without dated rows.
 FIRST_MARK = date(1970, 1, 1)
 
 
-def import_history(warehouse: Warehouse, history: DataFrame) -> None:
+def import_history(warehouse: Warehouse, history: DataFrame, replace: bool = False) -> None:
     """Start the facts table from facts whose raw events are gone, keeping every row as it is."""
-    if warehouse.facts.days():
-        raise ValueError(f"{warehouse.facts.name} already holds facts")
-    warehouse.facts.overwrite(history)
+    facts = warehouse.for_writing(FACTS)
+    if facts.days() and not replace:
+        raise ValueError(f"{facts.name} already holds facts")
+    facts.overwrite(history)
 
 
 def high_water_mark(warehouse: Warehouse) -> date:
@@ -44,19 +44,20 @@ def load_full(
     warehouse: Warehouse, events: DataFrame, options: LoadOptions = LENIENT
 ) -> LoadResult:
     """Replace the whole table by the source's purchases; days that the source lacks vanish."""
-    return _replace(warehouse, events, warehouse.facts.days(), options)
+    return _replace(warehouse, events, warehouse.for_writing(FACTS).days(), options)
 
 
 def load_incremental(
     warehouse: Warehouse, events: DataFrame, options: LoadOptions = LENIENT
 ) -> LoadResult:
-    """Add the purchases dated after the high-water mark, without touching stored days.
+    """Append the purchases dated after the high-water mark, without touching stored days.
 
     A purchase that arrives once its day is stored is skipped for good; ``load_lookback`` and
     ``backfill`` recover those.
     """
+    warehouse.facts.recover()
     mark = day_text(high_water_mark(warehouse))
-    return _replace(warehouse, _events_of(events, lambda day: day > mark), (), options)
+    return add_purchases(warehouse, _events_of(events, lambda day: day > mark), options)
 
 
 def load_lookback(
@@ -65,8 +66,8 @@ def load_lookback(
     """Reload everything from ``days`` days before the mark onwards, to pick up late purchases."""
     if days < 0:
         raise ValueError("the lookback cannot be negative")
-    mark = warehouse.facts.latest_day()
-    first = date.min if mark is None else mark - timedelta(days=days)
+    mark = warehouse.for_writing(FACTS).latest_day() or date.min
+    first = date.fromordinal(max(mark.toordinal() - days, 1))
     return backfill(warehouse, events, first, date.max, options)
 
 
@@ -77,7 +78,7 @@ def backfill(
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     wanted = _events_of(events, lambda day: day.between(day_text(first), day_text(last)))
-    stored = [day for day in warehouse.facts.days() if day and first <= day <= last]
+    stored = [day for day in warehouse.for_writing(FACTS).days() if day and first <= day <= last]
     return _replace(warehouse, wanted, stored, options)
 
 
@@ -87,17 +88,24 @@ def add_purchases(
     options: LoadOptions = LENIENT,
     batch_id: str | None = None,
 ) -> LoadResult:
-    """Add all purchases among newly delivered events, whatever their date.
+    """Append all purchases among newly delivered events, whatever their date.
 
     Nothing in the rows tells a retry from a new delivery, so name the delivery in ``batch_id``:
-    repeating the table's latest batch does nothing.
+    repeating a recent batch does nothing.
     """
-    facts = warehouse.facts
+    return add_screened(warehouse, screen_purchases(events, options.marker), options, batch_id)
+
+
+def add_screened(
+    warehouse: Warehouse, screened: DataFrame, options: LoadOptions, batch_id: str | None
+) -> LoadResult:
+    """``add_purchases`` for events that ``screen_purchases`` has already flattened."""
+    facts = warehouse.for_writing(FACTS)
     if facts.has_batch(batch_id):
         return LoadResult()
-    screened = materialize(screen_purchases(events, options.marker), "purchases")
-    result = audit(warehouse, screened, options)
-    facts.replace(result.days, facts.read_days(result.days).union(loadable(screened)), batch_id)
+    with facts.staging(screened) as staged:
+        result = audit(warehouse, staged.rows, options)
+        facts.add(staged, result.days, batch_id)
     return result
 
 
@@ -113,21 +121,17 @@ def upsert(
     purchases are inserted. A key with a null never matches, so a retry would insert those rows
     again unless it carries the same ``batch_id``.
     """
-    facts = warehouse.facts
+    facts = warehouse.for_writing(FACTS)
     if facts.has_batch(batch_id):
         return LoadResult()
-    version = "restatement_id"
-    screened = materialize(screen_purchases(restated, options.marker, [version]), "restatements")
-    incoming = loadable(screened, [version])
-    stored = facts.read_days(facts.days_of(incoming))
-    updates = materialize(matching_updates(stored, incoming, FACT_KEY, version), "updates")
-    contested = updates.where("versions > 1").select(
-        F.lit(AMBIGUOUS_MATCH).alias("reason"),
-        F.date_format("event_date", "yyyyMMdd").alias("day_text"),
-        F.col("versions").alias("purchases"),
-    )
-    result = audit(warehouse, screened, options, contested)
-    facts.replace(result.days, merge(stored, incoming, updates, FACT_KEY), batch_id)
+    flattened = screen_purchases(restated, options.marker, [VERSION])
+    with working_copy(flattened, "restatements") as screened:
+        incoming = loadable(screened, [VERSION])
+        merge = KeyedMerge(facts.read_days(facts.days_of(incoming)), incoming, FACT_KEY, VERSION)
+        with working_copy(merge.updates(), "updates") as updates:
+            result = audit(warehouse, screened, options, _contested(updates))
+            with facts.staging(merge.result(updates)) as staged:
+                facts.swap_in(staged, result.days, (), batch_id)
     return result
 
 
@@ -138,16 +142,17 @@ def ingest_feed(
     batch_id: str | None = None,
 ) -> LoadResult:
     """``add_purchases`` from raw JSON lines, keeping the unreadable lines in a table apart."""
-    needed = F.col("defect").isNotNull() | (F.col("event.event_name") == PURCHASE)
-    parsed = parse_lines(lines).where(needed)
-    only_damaged_text = F.when(F.col("defect").isNotNull(), F.col("json_text"))
-    parsed = materialize(parsed.withColumn("json_text", only_damaged_text), "feed")
-    unreadable = parsed.where("defect IS NOT NULL")
-    warehouse.table(specs.UNREADABLE_LINES).overwrite_partitions(
-        unreadable.withColumn("batch_id", F.lit(batch_id or uuid.uuid4().hex))
+    damaged = F.col("defect").isNotNull()
+    needed = (
+        parse_lines(lines)
+        .where(damaged | (F.col("event.event_name") == PURCHASE))
+        .withColumn("json_text", F.when(damaged, F.col("json_text")))
     )
-    events = parsed.where("defect IS NULL").select("event.*")
-    return add_purchases(warehouse, events, options, batch_id)
+    with working_copy(needed, "feed") as parsed:
+        warehouse.table(UNREADABLE_LINES).overwrite_partitions(
+            parsed.where(damaged).withColumn("batch_id", F.lit(batch_id or uuid.uuid4().hex))
+        )
+        return add_purchases(warehouse, parsed.where(~damaged).select("event.*"), options, batch_id)
 
 
 def _events_of(events: DataFrame, in_period: Callable[[Column], Column]) -> DataFrame:
@@ -159,7 +164,8 @@ def _events_of(events: DataFrame, in_period: Callable[[Column], Column]) -> Data
     in_shards, in_days = in_period(F.col("shard_suffix")), in_period(F.col("event_date"))
     invalid = parse_day("event_date").isNull()
     own_shards = events.where(in_shards & (in_days | invalid))
-    return own_shards.union(events.where(~in_shards & in_days & ~invalid))
+    other_shards = events.where(~in_shards | F.col("shard_suffix").isNull())
+    return own_shards.union(other_shards.where(in_days & ~invalid))
 
 
 def _replace(
@@ -167,11 +173,16 @@ def _replace(
 ) -> LoadResult:
     """Make the events' purchases the content of their days, and drop other superseded days."""
     facts = warehouse.facts
-    staged = facts.stage(screen_purchases(events, options.marker))
-    try:
-        result = audit(warehouse, staged, options)
-    except LoadRefused:
-        facts.discard_staged()
-        raise
-    facts.publish(result.days, set(superseded) - result.days)
+    with facts.staging(screen_purchases(events, options.marker)) as staged:
+        result = audit(warehouse, staged.rows, options)
+        facts.swap_in(staged, result.days, set(superseded) - result.days)
     return result
+
+
+def _contested(updates: DataFrame) -> DataFrame:
+    """The updates that several incoming purchases compete for, as issues for the audit."""
+    return updates.where("versions > 1").select(
+        F.lit(AMBIGUOUS_MATCH).alias("reason"),
+        F.date_format("event_date", "yyyyMMdd").alias("day_text"),
+        F.col("versions").alias("purchases"),
+    )

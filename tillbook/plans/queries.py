@@ -66,8 +66,8 @@ def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.in_scratch(spark)
     warehouse.set_up()
-    required = [field.name for field in specs.FACTS.fields if field.required]
-    loads.import_history(warehouse, PURCHASE_HISTORY.read(spark, data_dir).dropna(subset=required))
+    complete = PURCHASE_HISTORY.read(spark, data_dir).dropna(subset=specs.FACTS.required_columns)
+    loads.import_history(warehouse, complete)
     reopened = Warehouse(spark, warehouse.root, warehouse.data_schema)
     reopened.set_up()
     return reopened.describe()

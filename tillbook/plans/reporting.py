@@ -1,4 +1,4 @@
-"""Keeping the stored monthly report in step with the facts, and exporting it."""
+"""Keeping the stored monthly report in step with the facts, and exporting both tables."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -8,22 +8,29 @@ from pyspark.sql import DataFrame
 from tillbook.reports.monthly import monthly_report, report_order
 from tillbook.sources.csv_files import write_csv
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.specs import REPORT
 
 
 def rebuild_report(warehouse: Warehouse, facts: DataFrame | None = None) -> None:
     """Replace the report by that of ``facts``, which default to the warehouse's own."""
     source = warehouse.facts.read() if facts is None else facts
-    warehouse.report.replace(warehouse.report.days(), monthly_report(source))
+    report = warehouse.for_writing(REPORT)
+    report.replace(report.days(), monthly_report(source))
 
 
 def refresh_report(warehouse: Warehouse, changed_days: Iterable[date]) -> set[date]:
     """Rebuild only the months of the days whose facts changed, and return those months."""
     months = {day.replace(day=1) for day in changed_days}
     days = [day for day in warehouse.facts.days() if day and day.replace(day=1) in months]
-    warehouse.report.replace(months, monthly_report(warehouse.facts.read_days(days)))
+    warehouse.for_writing(REPORT).replace(months, monthly_report(warehouse.facts.read_days(days)))
     return months
 
 
 def export_report(warehouse: Warehouse, folder: str) -> None:
     """Export the stored report as CSV, latest month and highest value first."""
     write_csv(warehouse.report.read(), folder, report_order())
+
+
+def extract_facts(warehouse: Warehouse, folder: str) -> None:
+    """Export the stored facts as CSV, in any order and so without a shuffle."""
+    write_csv(warehouse.facts.read(), folder)

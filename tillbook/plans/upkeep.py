@@ -5,43 +5,48 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import USER
+from tillbook.functions.days import Day
 from tillbook.operators.joins import hot_keys, salted_join, side_by_side
 from tillbook.plans.audit import LENIENT, LoadOptions
 from tillbook.plans.loads import backfill
 from tillbook.plans.reporting import rebuild_report
 from tillbook.quality.summaries import summarise_days
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, working_copy
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
-from tillbook.warehouse.journal import Day
-from tillbook.warehouse.tables import DatedTable, Table
+from tillbook.warehouse.dated import DatedTable
+from tillbook.warehouse.tables import Table
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
-USER_KEY = ("user_pseudo_id",)
-
 
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete the requesting users' rows from every table with user ids, and rebuild the report.
 
     Ids are compared exactly. Only days that hold such rows are rewritten.
     """
-    users = materialize(requests.select(*USER_KEY).dropna().distinct(), "erasures")
-    for spec in specs.USER_TABLES:
-        if warehouse.holds(spec):
-            _erase_from(warehouse.table(spec), users)
+    with working_copy(requests.select(USER).dropna().distinct(), "erasures") as users:
+        for spec in filter(warehouse.holds, specs.USER_TABLES):
+            if spec.is_dated:
+                _erase_by_day(warehouse.for_writing(spec), users)
+            else:
+                _erase_whole(warehouse.table(spec), users)
     rebuild_report(warehouse)
 
 
-def _erase_from(table: Table, users: DataFrame) -> None:
-    rows = table.read()
-    hot = hot_keys(rows, USER_KEY)
-    erased = salted_join(rows, users, USER_KEY, "semi", hot)
-    if isinstance(table, DatedTable):
-        days = table.days_of(erased)
-        table.replace(days, salted_join(table.read_days(days), users, USER_KEY, "anti", hot))
-    elif not erased.isEmpty():
-        table.overwrite(materialize(salted_join(rows, users, USER_KEY, "anti", hot), "kept"))
+def _erase_by_day(table: DatedTable, users: DataFrame) -> None:
+    hot = hot_keys(table.read(), [USER])
+    days = table.days_of(salted_join(table.read(), users, [USER], "semi", hot))
+    if days:
+        table.replace(days, salted_join(table.read_days(days), users, [USER], "anti", hot))
+
+
+def _erase_whole(table: Table, users: DataFrame) -> None:
+    hot = hot_keys(table.read(), [USER])
+    if not salted_join(table.read(), users, [USER], "semi", hot).isEmpty():
+        with working_copy(salted_join(table.read(), users, [USER], "anti", hot), "kept") as kept:
+            table.overwrite(kept)
 
 
 def compact(table: DatedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Day]:
@@ -55,7 +60,7 @@ def compact(table: DatedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[
 
 def compact_and_compare(warehouse: Warehouse) -> DataFrame:
     """Compact the facts table; return each day's totals with its files before and after."""
-    facts = warehouse.facts
+    facts = warehouse.for_writing(specs.FACTS)
 
     def file_counts(name: str) -> DataFrame:
         return facts.files().groupBy("event_date").agg(F.count("*").alias(name))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import FACT_KEY
 from tillbook.events.selection import purchases
 from tillbook.functions.days import month_of
+from tillbook.functions.measures import none_null
 from tillbook.functions.nested import has_quantities, item_count, total_items
 from tillbook.operators.calendar import with_missing_days
-from tillbook.warehouse.specs import FACT_KEY, FACTS
+from tillbook.warehouse.specs import FACTS
 
 HALF_CENT = 0.005
 
@@ -23,7 +25,7 @@ def key_duplicates(facts: DataFrame) -> DataFrame:
         .groupBy(*FACT_KEY)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
         .where("row_count > 1")
-        .withColumn("mergeable", F.least(*(F.col(name).isNotNull() for name in FACT_KEY)))
+        .withColumn("mergeable", none_null(*FACT_KEY))
     )
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.columns import FACT_KEY, VERSION
 from tillbook.events.facts import purchase_facts, screen_purchases
+from tillbook.functions.days import month_of
 from tillbook.functions.measures import to_cents
 from tillbook.operators.joins import salted_join
-from tillbook.operators.merge import matching_updates, merge
+from tillbook.operators.merge import KeyedMerge
 from tillbook.quality.assertions import matching_rows
 from tillbook.reports.monthly import month_and_medium
 from tillbook.scratch import materialize
-from tillbook.warehouse.specs import FACT_KEY
 
 # The issues that a screened purchase shows by itself, as SQL conditions.
 ROW_ISSUES = {"invalid_day": "event_date IS NULL", "repeated_session": "repeated_session"}
@@ -18,8 +19,6 @@ ROW_ISSUES = {"invalid_day": "event_date IS NULL", "repeated_session": "repeated
 # Several incoming purchases have the key of one stored row.
 AMBIGUOUS_MATCH = "ambiguous_match"
 
-VERSION = "restatement_id"
-
 
 def with_issues(screened: DataFrame) -> DataFrame:
     """Each screened purchase once per issue that it has, named in ``reason``."""
@@ -31,11 +30,12 @@ def merge_blockers(facts: DataFrame, restated: DataFrame) -> DataFrame:
     screened = screen_purchases(restated, keep=[VERSION])
     deliveries = screened.groupBy(*FACT_KEY, "repeated_session", VERSION).count()
     deliveries = materialize(deliveries, "restatements")
+    stored_keys = _within_months_of(facts, deliveries).select(*FACT_KEY).dropna().distinct()
     contested_keys = (
         deliveries.groupBy(*FACT_KEY)
         .agg(F.sum("count").alias("versions"))
         .where("versions > 1")
-        .join(facts.select(*FACT_KEY).dropna().distinct(), list(FACT_KEY), "semi")
+        .join(stored_keys, list(FACT_KEY), "semi")
     )
     ambiguous = salted_join(deliveries, contested_keys, FACT_KEY, "semi")
     blockers = with_issues(deliveries).unionByName(
@@ -46,10 +46,10 @@ def merge_blockers(facts: DataFrame, restated: DataFrame) -> DataFrame:
 
 def merge_impact(facts: DataFrame, restated: DataFrame) -> DataFrame:
     """The months and mediums whose purchases or value a merge would change. No table changes."""
-    stored = facts.where("event_date IS NOT NULL")
     incoming = materialize(purchase_facts(restated, keep=[VERSION]), "restatements")
-    updates = materialize(matching_updates(stored, incoming, FACT_KEY, VERSION), "updates")
-    merged = merge(stored, incoming, updates, FACT_KEY)
+    stored = _within_months_of(facts, incoming)
+    merge = KeyedMerge(stored, incoming, FACT_KEY, VERSION)
+    merged = merge.result(materialize(merge.updates(), "updates"))
     both = stored.withColumn("stage", F.lit("before")).union(
         merged.withColumn("stage", F.lit("after"))
     )
@@ -65,3 +65,11 @@ def merge_impact(facts: DataFrame, restated: DataFrame) -> DataFrame:
     return compared.where(
         "purchases_before != purchases_after OR value_before_usd != value_after_usd"
     )
+
+
+def _within_months_of(facts: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The facts from the first to the last month of the incoming rows, so that few are read."""
+    first, last = incoming.agg(
+        month_of(F.min("event_date")), F.last_day(F.max("event_date"))
+    ).first()
+    return facts.where(F.col("event_date").between(F.lit(first), F.lit(last)))

@@ -81,6 +81,17 @@ def late_purchases_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.missed_purchases(WEB_EVENTS.read(spark, data_dir))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late purchases each length of lookback recovers, to choose one for the daily run."""
+    return reconcile.lookback_gains(WEB_EVENTS.read(spark, data_dir))
+
+
+def facts_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the stored history or the raw events, and whether the two agree on it."""
+    history = PURCHASE_HISTORY.read(spark, data_dir)
+    return reconcile.source_drift(WEB_EVENTS.read(spark, data_dir), history)
+
+
 def feed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line accounted for per file: loadable, or the reason why not."""
     return deliveries.line_statuses(FEED_LINES.read(spark, data_dir))

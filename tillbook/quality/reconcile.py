@@ -1,15 +1,20 @@
 """Comparisons between the layers, which show stale reports and purchases that never loaded."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.events.facts import purchase_facts
 from tillbook.events.selection import DELETION_MARKER, PURCHASE, named, not_deleted, purchases
 from tillbook.functions.days import parse_day
-from tillbook.functions.measures import to_cents
+from tillbook.functions.measures import nulls_last, to_cents
 from tillbook.operators.joins import side_by_side
 from tillbook.operators.running import with_preceding
+from tillbook.warehouse.specs import FACTS
+
+LOOKBACK_CHOICES = (0, 1, 2, 3, 7, 14, 28)
 
 
 def reconcile_report(facts: DataFrame, report: DataFrame) -> DataFrame:
@@ -47,24 +52,77 @@ def reconcile_source(
     )
 
 
+def source_drift(events: DataFrame, facts: DataFrame, marker: str = DELETION_MARKER) -> DataFrame:
+    """Per day, whether the stored facts are what the source gives now, to choose days to backfill.
+
+    Each side is reduced to a count and a sum of row hashes per day, so no row is shuffled. A day
+    also differs if it was corrected by a merge or an erasure, which a backfill would undo.
+    """
+
+    def fingerprints(rows: DataFrame, side: str) -> DataFrame:
+        row_hash = F.xxhash64(nulls_last(*FACTS.columns)).cast("decimal(28, 0)")
+        return rows.groupBy("event_date").agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(row_hash).alias(f"{side}_hash")
+        )
+
+    days = side_by_side(
+        fingerprints(purchase_facts(events, marker), "source"),
+        fingerprints(facts, "stored"),
+        keys=["event_date"],
+    ).fillna(0, ["source_rows", "stored_rows"])
+    status = (
+        F.when(F.col("source_rows") == 0, "not_in_source")
+        .when(F.col("stored_rows") == 0, "not_loaded")
+        .when(F.expr("source_rows = stored_rows AND source_hash = stored_hash"), "matches")
+        .otherwise("differs")
+    )
+    return days.select("event_date", "source_rows", "stored_rows", status.alias("status"))
+
+
 def missed_purchases(events: DataFrame) -> DataFrame:
     """The purchases that a load after every shard skips, per day and the shard that brought them.
 
     ``mark`` is the high-water mark at that time: the latest purchase day of all earlier shards.
     """
+    return _behind_the_mark(events).select(
+        "event_date",
+        "shard_suffix",
+        "mark",
+        F.col("purchases").alias("missed_purchases"),
+        to_cents("value").alias("missed_value_usd"),
+    )
+
+
+def lookback_gains(events: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
+    """Per length of lookback, how much of ``missed_purchases`` it would recover or still miss."""
+
+    def outcome(days: int) -> Column:
+        reached = F.datediff("mark", "event_date") <= days
+
+        def total(name: str, condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+
+        return F.struct(
+            F.lit(days).alias("lookback_days"),
+            total("purchases", reached).alias("recovered_purchases"),
+            to_cents(total("value", reached)).alias("recovered_value_usd"),
+            total("purchases", ~reached).alias("missed_purchases"),
+            to_cents(total("value", ~reached)).alias("missed_value_usd"),
+        )
+
+    outcomes = _behind_the_mark(events).agg(F.array(*map(outcome, choices)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))
+
+
+def _behind_the_mark(events: DataFrame) -> DataFrame:
     deliveries = (
         purchases(events)
         .groupBy("event_date", "shard_suffix")
-        .agg(
-            F.count("*").alias("missed_purchases"),
-            to_cents(F.sum("event_value_in_usd")).alias("missed_value_usd"),
-        )
+        .agg(F.count("*").alias("purchases"), F.sum("event_value_in_usd").alias("value"))
     )
     # A shard moves the mark only with its last row, so that its own rows do not see the move.
     latest = F.max("event_date").over(Window.partitionBy("shard_suffix"))
     closing = deliveries.withColumn("new_mark", F.when(F.col("event_date") == latest, latest))
     order = ["shard_suffix", "event_date"]
     marked = with_preceding(closing, [], order, maxima={"mark": F.col("new_mark")})
-    return marked.where("event_date <= mark").select(
-        "event_date", "shard_suffix", "mark", "missed_purchases", "missed_value_usd"
-    )
+    return marked.where("event_date <= mark")

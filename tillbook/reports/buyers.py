@@ -7,13 +7,13 @@ of all purchases is no more work for a task than any regular customer.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.columns import USER
 from tillbook.functions.days import month_of
 from tillbook.functions.measures import to_cents
 from tillbook.operators.running import with_preceding
 from tillbook.reports.monthly import medium, month_and_medium
 from tillbook.scratch import materialize
 
-USER = "user_pseudo_id"
 TOP_SCORE = 5
 
 
@@ -80,7 +80,7 @@ def new_and_returning(facts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def buyer_totals(facts: DataFrame, spend: Column) -> DataFrame:
-    """Per buyer: ``recency_days`` before the latest purchase of all, ``purchases`` and ``spend``."""
+    """Per buyer: ``recency_days`` before anyone's last purchase, ``purchases`` and ``spend``."""
     totals = (
         identified(facts)
         .groupBy(USER)

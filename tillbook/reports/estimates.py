@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.events.selection import PURCHASE, dated, named, purchases, visitor_events
+from tillbook.events.selection import PURCHASE, named, purchases, visitor_days
 from tillbook.reports.monthly import medium, month_and_medium
 
 # 2^14 HyperLogLog buckets take at most 16 KB and give a standard error of 0.8%.
@@ -26,7 +26,7 @@ def _user_sketch(condition: Column | None = None) -> Column:
 def monthly_users(events: DataFrame) -> DataFrame:
     """Events, estimated visitors and estimated buyers per month and medium."""
     return (
-        dated(visitor_events(events))
+        visitor_days(events, "traffic_source_medium", "event_name")
         .groupBy(*month_and_medium())
         .agg(
             F.count("*").alias("events"),
@@ -39,7 +39,7 @@ def monthly_users(events: DataFrame) -> DataFrame:
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Per day and medium, the event count and a sketch of the users that merges with others."""
     return (
-        dated(visitor_events(events))
+        visitor_days(events, "traffic_source_medium")
         .groupBy("event_date", medium())
         .agg(F.count("*").alias("events"), _user_sketch().alias("users"))
     )

@@ -1,18 +1,41 @@
-"""What sells: the best items of each medium, and the items that sell together."""
+"""What sells: the best items of each medium, each item's way to a sale, and sets of items."""
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.events.facts import item_lines
-from tillbook.events.selection import purchases
+from tillbook.events.selection import (
+    CART,
+    CHECKOUT,
+    ITEM_VIEW,
+    PURCHASE,
+    REFUND,
+    named,
+    purchases,
+    retained,
+)
 from tillbook.functions.measures import NOT_SET
 from tillbook.operators.itemsets import frequent_sets
 from tillbook.reports.monthly import month_and_medium
 from tillbook.scratch import materialize
 
+# The counts of the item funnel, with the event that each counts.
+ITEM_STEPS = {
+    "views": ITEM_VIEW,
+    "carts": CART,
+    "checkouts": CHECKOUT,
+    "purchases": PURCHASE,
+    "refunds": REFUND,
+}
+
+
+def _listed_items() -> Column:
+    """The different ids in the event's item list, without placeholders."""
+    return F.array_except("items.item_id", F.array(F.lit(None), F.lit(NOT_SET)))
+
 
 def top_items(events: DataFrame, places: int = 10) -> DataFrame:
     """The items with the most units per month and medium, and the purchases that list them.
@@ -31,6 +54,21 @@ def top_items(events: DataFrame, places: int = 10) -> DataFrame:
     return ranked.where(F.col("item_rank") <= places)
 
 
+def item_funnel(events: DataFrame) -> DataFrame:
+    """Per item, the events that list it at each step from view to refund, and two rates."""
+    listings = retained(events.where(named(*ITEM_STEPS.values()))).select(
+        "event_name", F.explode(_listed_items()).alias("item_id")
+    )
+    counts = listings.groupBy("item_id").agg(
+        *(F.count_if(named(event)).alias(name) for name, event in ITEM_STEPS.items())
+    )
+    return counts.select(
+        "*",
+        F.try_divide("purchases", "views").alias("purchases_per_view"),
+        F.try_divide("refunds", "purchases").alias("refunds_per_purchase"),
+    )
+
+
 def bought_together(
     events: DataFrame,
     min_support: Fraction = Fraction(1, 1000),
@@ -38,8 +76,7 @@ def bought_together(
     max_size: int = 4,
 ) -> DataFrame:
     """The item sets in at least ``min_support`` of the non-empty baskets and in ``min_baskets``."""
-    placeholders = F.array(F.lit(None), F.lit(NOT_SET))
-    items = F.sort_array(F.array_except("items.item_id", placeholders)).alias("items")
+    items = F.sort_array(_listed_items()).alias("items")
     weighted = purchases(events).groupBy(items).agg(F.count("*").alias("weight"))
     baskets = materialize(weighted.where(F.array_size("items") > 0), "baskets")
     total = baskets.agg(F.sum("weight")).first()[0] or 0

@@ -8,7 +8,13 @@ from tillbook.functions.measures import to_cents
 from tillbook.operators.percentiles import exact_percentiles
 from tillbook.reports.monthly import medium, month_and_medium, monthly_report
 
-VALUE_PERCENTILES = {"min_usd": 0.0, "p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99, "max_usd": 1.0}
+VALUE_PERCENTILES = {
+    "min_usd": 0.0,
+    "p50_usd": 0.5,
+    "p90_usd": 0.9,
+    "p99_usd": 0.99,
+    "max_usd": 1.0,
+}
 
 
 def ranking(facts: DataFrame) -> DataFrame:

@@ -51,6 +51,16 @@ def net_value_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.net_value(WEB_EVENTS.read(spark, data_dir))
 
 
+def duplicate_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each medium's monthly value that is only orders sent more than once."""
+    return revenue.double_counting(WEB_EVENTS.read(spark, data_dir))
+
+
+def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each item is viewed, carted, checked out, bought and refunded."""
+    return items.item_funnel(WEB_EVENTS.read(spark, data_dir))
+
+
 def top_items_by_medium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten items that each medium sells most of in each month."""
     return items.top_items(WEB_EVENTS.read(spark, data_dir))

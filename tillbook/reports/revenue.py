@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.events.facts import order_id
-from tillbook.events.selection import PURCHASE, named, not_deleted, purchases
+from tillbook.events.facts import first_per_order, order_id, order_purchases
+from tillbook.events.selection import PURCHASE, REFUND, named, not_deleted, purchases
 from tillbook.functions.days import month_of, parse_day
 from tillbook.functions.measures import or_not_set, to_cents
+from tillbook.operators.joins import side_by_side
+from tillbook.operators.projection import select_once
 from tillbook.reports.monthly import month_and_medium
 
 
@@ -38,23 +40,24 @@ def net_value(events: DataFrame) -> DataFrame:
     One scan is grouped two ways. By month and medium it gives the gross value; by order it gives
     the refunds and the first purchase, so purchases and refunds need no join.
     """
-    day = parse_day("event_date")
-    is_refund = named("refund")
-    relevant = (is_refund & order_id().isNotNull()) | (~is_refund & not_deleted() & day.isNotNull())
-    rows = events.where(named(PURCHASE, "refund") & relevant).select(
+    relevant = (named(REFUND) & order_id().isNotNull()) | (named(PURCHASE) & not_deleted())
+    flat = select_once(
+        events.where(named(PURCHASE, REFUND) & relevant),
+        "event_name",
+        "event_timestamp",
         order_id().alias("order_id"),
-        month_of(day).alias("month"),
-        or_not_set("traffic_source.medium").alias("medium"),
-        F.when(
-            ~is_refund,
-            F.struct(
-                "event_timestamp",
-                day.alias("event_date"),
-                or_not_set("traffic_source.medium").alias("traffic_source_medium"),
-            ),
-        ).alias("purchase"),
+        parse_day("event_date").alias("event_date"),
+        or_not_set("traffic_source.medium").alias("traffic_source_medium"),
         F.coalesce("event_value_in_usd", F.lit(0.0)).alias("value"),
     )
+    precedence = F.struct("event_timestamp", "event_date", "traffic_source_medium")
+    rows = flat.where(named(REFUND) | F.col("event_date").isNotNull()).select(
+        "order_id",
+        month_of("event_date").alias("month"),
+        F.col("traffic_source_medium").alias("medium"),
+        F.when(named(PURCHASE), precedence).alias("purchase"),
+        "value",
+    )
     refund = F.col("purchase").isNull()
     sets = rows.groupingSets([["month", "medium"], ["order_id"]], "month", "medium", "order_id")
     totals = sets.agg(
@@ -77,3 +80,28 @@ def net_value(events: DataFrame) -> DataFrame:
             F.sum(F.when(per_order, F.col("refunds")).otherwise(0)).alias("refunds"),
         )
     )
+
+
+def double_counting(events: DataFrame) -> DataFrame:
+    """How far the monthly report overstates each medium by counting re-sent orders again.
+
+    An order belongs to the month and medium of its first purchase. Null values count as 0.
+    """
+
+    def totals(rows: DataFrame, count: str, value: str) -> DataFrame:
+        return rows.groupBy(*month_and_medium()).agg(
+            F.count("*").alias(count), F.sum("event_value_in_usd").alias(value)
+        )
+
+    sent, group = order_purchases(events), ["report_month", "traffic_source_medium"]
+    reported = totals(sent, "purchases", "reported")
+    ordered = totals(first_per_order(sent), "orders", "ordered")
+    compared = side_by_side(reported, ordered, keys=group).fillna(0)
+    return compared.select(
+        *group,
+        "purchases",
+        "orders",
+        to_cents("reported").alias("reported_usd"),
+        to_cents("ordered").alias("ordered_usd"),
+        to_cents(F.col("reported") - F.col("ordered")).alias("overstated_usd"),
+    )

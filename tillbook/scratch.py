@@ -1,33 +1,37 @@
 """Working files in the folder that all executors share.
 
 Intermediate results are written here instead of being cached, so losing an executor never loses
-them. Returned DataFrames read these files lazily, which is why nothing here removes them: give
-the folder a retention policy.
+them. Each application works in a subfolder of its own, which is removed when it ends.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], NewFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. Only a session on one machine may go without naming one."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, for files that last until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -35,6 +39,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting the lineage, this gives the optimizer a measured size to choose joins by.
     """
-    path = new_folder(rows.sparkSession, label)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def working_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a stream leaves no trail."""
+    folder = NewFolder(rows.sparkSession, _application_folder(rows.sparkSession), label)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        folder = NewFolder(spark, parent, "tillbook")
+        folder.remove_at_exit()
+        _application_folders[key] = folder
+    return _application_folders[key].path
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,9 @@ COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+MIN_LISTING_TASKS = 8
+
 
 def submitted_session() -> SparkSession:
     """Return a session whose master and resources come from ``spark-submit``."""
@@ -23,15 +26,28 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        # On little data, building plans and compiling their code takes longer than running it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Listing local folders is faster than launching a job that lists them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
     }
     merged = COMMON_SETTINGS | local_settings | dict(settings or {})
     return SparkSession.builder.config(map=merged).getOrCreate()
 
 
+def share_listing_tasks(spark: SparkSession) -> None:
+    """List partition folders with a task per core, unless the session has chosen a number.
+
+    Spark's default is a task per folder, which costs more than the listing itself. Tables are
+    listed only when a result is used, so the setting has to stay.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the old ones back."""

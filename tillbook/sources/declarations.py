@@ -7,6 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import Location
+
+# A stream works off a backlog in batches of this many files, so a stop repeats only one of them.
+FILES_PER_BATCH = 10_000
+
 # The fields that every form of the raw events has.
 CORE_EVENT_FIELDS = """
     event_date STRING,
@@ -46,15 +51,21 @@ class Source:
         """Read the table from a location of the caller's choice."""
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the table in a folder of input tables as a stream of its files."""
+        return self.stream_path(spark, self.location(data_dir))
+
+    def stream_path(
+        self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
-        """Read the table's files as they arrive, at most ``files_per_batch`` at a time."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a plain path only if it is a folder; a pattern matches a file too.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        """Read the files at a location as they arrive, at most ``files_per_batch`` at a time."""
+        location = Location(spark, path)
+        if location.is_file():
+            # A file stream takes a plain path only if it is a folder; a pattern matches a file.
+            parent, _, name = location.absolute().rpartition("/")
+            path = f"{parent}/{{{name}}}"
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path)
 
 
 WEB_EVENTS = Source(

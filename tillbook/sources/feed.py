@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.declarations import CORE_EVENT_FIELDS, ITEMS_FIELD
+from tillbook.operators.projection import select_once
+from tillbook.sources.declarations import CORE_EVENT_FIELDS, FILES_PER_BATCH, ITEMS_FIELD
 
 FEED_EVENT = f"STRUCT<{CORE_EVENT_FIELDS}, {ITEMS_FIELD}>"
 
@@ -16,11 +17,15 @@ STRICT_JSON = {
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON-lines files as unparsed lines: ``line_id``, ``file_name`` and ``json_text``."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("json_text"),
-    )
+    lines = _named_lines(spark.read.text(path))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def stream_line_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read the JSON-lines files of a folder as they arrive: ``file_name`` and ``json_text``."""
+    return _named_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -30,11 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (a field that does not fit the event schema). No field of such a line is kept.
     """
     one_value = F.json_array_length(_enclosed("[", "]")) == 1
-    # Parsing inside a generator keeps later filters from being pushed down as repeated parses.
-    parsed = lines.select(
-        "*",
-        F.inline(F.array(F.struct(_parse(FEED_EVENT).alias("typed"), one_value.alias("single")))),
-    )
+    parsed = select_once(lines, "*", _parse(FEED_EVENT).alias("typed"), one_value.alias("single"))
     readable = F.col("single") & _accepted(F.col("typed"))
     defect = (
         F.when(readable, None)
@@ -49,6 +50,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_name", F.col("value").alias("json_text"))
+
+
 def _enclosed(opening: str, closing: str) -> Column:
     """The line inside brackets.
 

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,6 +21,10 @@ class Location:
         """Whether anything lies at the path."""
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at the path."""
+        return self.exists() and self._file_system.getFileStatus(self._path).isFile()
+
     def entry_names(self) -> list[str]:
         """The names directly inside the folder; none if it is absent."""
         if not self.exists():
@@ -41,3 +48,19 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class NewFolder(Location):
+    """A folder that this run makes under a fresh name, and so the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now, and have it removed when the application ends."""
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)

@@ -1,10 +1,14 @@
 """Raw events stored as one folder per daily delivery, and read back as one table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators.layout import grouped_for_writing
+from tillbook.session import share_listing_tasks
 from tillbook.sources.declarations import WEB_EVENTS
+from tillbook.sources.files import Location
+from tillbook.sources.partitions import partition_value
+
+SUFFIX = "shard_suffix"
 
 
 def write_shards(events: DataFrame, root: str) -> None:
@@ -12,9 +16,9 @@ def write_shards(events: DataFrame, root: str) -> None:
 
     Rows are sorted by event name, so that a scan for purchases can skip most of each file.
     """
-    with grouped_for_writing(events, "shard_suffix") as grouped:
-        ordered = grouped.sortWithinPartitions("shard_suffix", "event_name", "event_date")
-        ordered.write.partitionBy("shard_suffix").mode("append").parquet(root)
+    with grouped_for_writing(events, SUFFIX) as grouped:
+        ordered = grouped.sortWithinPartitions(SUFFIX, "event_name", "event_date")
+        ordered.write.partitionBy(SUFFIX).mode("append").parquet(root)
 
 
 def read_shards(
@@ -22,12 +26,18 @@ def read_shards(
 ) -> DataFrame:
     """Read the shards with suffixes from ``first`` to ``last``, both included and optional.
 
-    Files of other shards are not opened. Shards written under an older schema need no rewrite.
+    The folders of other shards are not even listed. Shards written under an older schema need no
+    rewrite: what they lack reads as null.
     """
-    # Spark reads the folder of an empty suffix back as null.
-    events = WEB_EVENTS.read_path(spark, root).fillna({"shard_suffix": ""})
-    if first is not None:
-        events = events.where(F.col("shard_suffix") >= first)
-    if last is not None:
-        events = events.where(F.col("shard_suffix") <= last)
-    return events
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no shard folder {root}")
+
+    def wanted(suffix: str) -> bool:
+        return (first is None or first <= suffix) and (last is None or suffix <= last)
+
+    names = (name for name in location.entry_names() if name.startswith(f"{SUFFIX}="))
+    folders = [f"{root}/{name}" for name in names if wanted(partition_value(name))]
+    share_listing_tasks(spark)
+    events = spark.read.schema(WEB_EVENTS.schema).option("basePath", root).parquet(*folders)
+    return events.fillna({SUFFIX: ""})

@@ -11,38 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.events.selection import PURCHASE, named, visitor_events
+from tillbook.columns import USER
+from tillbook.events.selection import CHECKOUT, PURCHASE, named, visitor_events
 from tillbook.functions.days import HOUR_MICROS, day_in, month_of, slot_of, utc_day
 from tillbook.operators.joins import salted_join
-from tillbook.scratch import materialize
+from tillbook.scratch import working_copy
 from tillbook.streaming.runner import resumable
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
-from tillbook.warehouse.tables import DatedTable
+from tillbook.warehouse.dated import DatedTable
 
-USER = "user_pseudo_id"
-CHECKOUT = "begin_checkout"
 CHECKOUT_COLUMNS = (USER, "event_timestamp", "traffic_source_medium", "event_value_in_usd")
 
 
 def watch_checkouts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``unsettled_checkouts``; a purchase removes its checkouts whichever arrives first."""
-    waiting = warehouse.table(specs.UNSETTLED_CHECKOUTS)
-    spans = warehouse.table(specs.PURCHASE_SPANS)
-    instant = F.col("event_timestamp")
 
     def settle_batch(batch: DataFrame, batch_id: int) -> None:
-        if waiting.has_batch(str(batch_id)):
-            return
-        batch = materialize(batch, "checkouts")
-        # A replay may append spans twice, which changes no first or last purchase.
-        spans.append(_purchase_spans(batch.where(named(PURCHASE))))
-
-        affected = F.explode(F.array(utc_day(instant), utc_day(instant - HOUR_MICROS)))
-        days = waiting.days_of(batch.select(affected.alias("checkout_day")))
-        arrived = batch.where(named(CHECKOUT)).select(*CHECKOUT_COLUMNS, utc_day(instant))
-        checkouts = waiting.read_days(days).union(arrived)
-        waiting.replace(days, _unsettled(checkouts, _spans_near(spans, days)), str(batch_id))
+        waiting = warehouse.for_writing(specs.UNSETTLED_CHECKOUTS)
+        spans = warehouse.for_writing(specs.PURCHASE_SPANS)
+        if not waiting.has_batch(str(batch_id)):
+            with working_copy(batch, "checkouts") as arrived:
+                _settle(waiting, spans, arrived, str(batch_id))
 
     rows = visitor_events(events).where(named(CHECKOUT, PURCHASE))
     writer = resumable(rows.select(*CHECKOUT_COLUMNS, "event_name"), warehouse, "checkouts")
@@ -57,6 +47,19 @@ def abandoned_checkouts(warehouse: Warehouse, as_of_micros: int | None = None) -
     return checkouts.where(F.col("event_timestamp") < as_of_micros - HOUR_MICROS)
 
 
+def _settle(waiting: DatedTable, spans: DatedTable, arrived: DataFrame, batch_id: str) -> None:
+    """Note the batch's purchases, then judge again all checkouts of the days that it can affect."""
+    # A replay may append spans twice, which changes no first or last purchase.
+    spans.append(_purchase_spans(arrived.where(named(PURCHASE))))
+
+    instant = F.col("event_timestamp")
+    affected = F.explode(F.array(utc_day(instant), utc_day(instant - HOUR_MICROS)))
+    days = waiting.days_of(arrived.select(affected.alias("checkout_day")))
+    new_checkouts = arrived.where(named(CHECKOUT)).select(*CHECKOUT_COLUMNS, utc_day(instant))
+    checkouts = waiting.read_days(days).union(new_checkouts)
+    waiting.replace(days, _unsettled(checkouts, _spans_near(spans, days)), batch_id)
+
+
 def _hour(name: str) -> Column:
     return slot_of(F.col(name), HOUR_MICROS)
 

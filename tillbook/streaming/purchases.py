@@ -4,38 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.events.facts import purchase_facts
+from tillbook.columns import FACT_KEY, VERSION
+from tillbook.events.facts import purchase_facts, screen_purchases
 from tillbook.functions.days import day_in, month_of
+from tillbook.functions.measures import none_null
 from tillbook.operators.joins import salted_join
 from tillbook.operators.merge import latest_per_key
-from tillbook.scratch import materialize
+from tillbook.plans.audit import LENIENT, LoadOptions
+from tillbook.plans.loads import add_screened
+from tillbook.scratch import working_copy
 from tillbook.streaming.runner import resumable
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
-from tillbook.warehouse.specs import FACT_KEY
 
-VERSION = "restatement_id"
 
+def append_facts(
+    events: DataFrame, warehouse: Warehouse, options: LoadOptions = LENIENT
+) -> DataStreamWriter:
+    """Append every purchase to the facts table exactly once, however late it comes.
 
-def append_facts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append every purchase to the streamed facts table exactly once, however late it comes.
-
-    Spark's file sink records which files each batch committed, and readers see only those. The
-    folder therefore belongs to this stream, and batch loads use a table of their own.
+    Each batch is an audited load like any other, so the table can be reported on, compacted and
+    erased from between runs of the stream.
     """
-    by_day = purchase_facts(events).hint("rebalance", "event_date")
-    writer = resumable(by_day, warehouse, "facts").format("parquet").partitionBy("event_date")
-    return writer.option("path", _streamed_facts_folder(warehouse))
-
-
-def streamed_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts that ``append_facts`` has committed."""
-    reader = warehouse.spark.read.schema(specs.FACTS.schema)
-    return reader.parquet(_streamed_facts_folder(warehouse)).select(*specs.FACTS.columns)
 
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        add_screened(warehouse, batch, options, f"stream-{batch_id}")
 
-def _streamed_facts_folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/data/streamed_facts"
+    screened = screen_purchases(events, options.marker)
+    return resumable(screened, warehouse, "facts").foreachBatch(add_batch)
 
 
 def drop_redeliveries(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -44,15 +40,15 @@ def drop_redeliveries(events: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     The table itself is the memory of the keys seen, so it lasts as long as the data does, and a
     replayed batch adds only what its first attempt did not.
     """
-    table = warehouse.table(specs.UNIQUE_PURCHASES)
     key = F.struct(*FACT_KEY).alias("key")
+    one_copy = F.min(F.struct("traffic_source_medium", "event_value_in_usd")).alias("copy")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        one_copy = F.min(F.struct("traffic_source_medium", "event_value_in_usd")).alias("copy")
-        unique = batch.groupBy(*FACT_KEY).agg(one_copy).select(*FACT_KEY, "copy.*")
-        unique = materialize(unique, "purchases")
-        seen = table.read_days(table.days_of(unique)).select(key)
-        table.append(unique.select(key, "*").join(seen, "key", "anti"))
+        table = warehouse.for_writing(specs.UNIQUE_PURCHASES)
+        per_key = batch.groupBy(*FACT_KEY).agg(one_copy).select(*FACT_KEY, "copy.*")
+        with working_copy(per_key, "purchases") as unique:
+            seen = table.read_days(table.days_of(unique)).select(key)
+            table.append(unique.select(key, "*").join(seen, "key", "anti"))
 
     rows = purchase_facts(events).select(*specs.UNIQUE_PURCHASES.columns)
     return resumable(rows, warehouse, "unique_purchases").foreachBatch(append_unseen)
@@ -65,24 +61,28 @@ def apply_restatements(restated: DataFrame, warehouse: Warehouse) -> DataStreamW
     derives its days' rows from that log, which makes a replay change nothing. Purchases with a
     null in their key go to ``unkeyed_restatements``.
     """
-    facts = warehouse.facts
-    versions = warehouse.table(specs.RESTATEMENT_LOG)
-    unkeyed = warehouse.table(specs.UNKEYED_RESTATEMENTS)
-    has_key = F.least(*(F.col(name).isNotNull() for name in FACT_KEY))
+    has_key = none_null(*FACT_KEY)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "restatements")
-        unkeyed.overwrite_partitions(batch.where(~has_key).withColumn("batch_id", F.lit(batch_id)))
-        keyed = batch.where(has_key)
-        latest = latest_per_key(keyed, FACT_KEY, VERSION)
-        versions.append(latest.withColumn("report_month", month_of("event_date")))
-
-        days = facts.days_of(keyed)
-        logged = versions.read_days({day.replace(day=1) for day in days})
-        winners = latest_per_key(logged.where(day_in("event_date", days)), FACT_KEY, VERSION)
-        winners = winners.select(*specs.FACTS.columns)
-        untouched = salted_join(facts.read_days(days), winners, FACT_KEY, "anti")
-        facts.replace(days, untouched.unionByName(winners))
+        with working_copy(batch, "restatements") as incoming:
+            unkeyed = incoming.where(~has_key).withColumn("batch_id", F.lit(batch_id))
+            warehouse.table(specs.UNKEYED_RESTATEMENTS).overwrite_partitions(unkeyed)
+            _merge_latest(warehouse, incoming.where(has_key))
 
     rows = purchase_facts(restated, keep=[VERSION])
     return resumable(rows, warehouse, "restatements").foreachBatch(merge_batch)
+
+
+def _merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
+    facts = warehouse.for_writing(specs.FACTS)
+    versions = warehouse.for_writing(specs.RESTATEMENT_LOG)
+    latest = latest_per_key(incoming, FACT_KEY, VERSION)
+    versions.append(latest.withColumn("report_month", month_of("event_date")))
+
+    days = facts.days_of(incoming)
+    logged = versions.read_days({day.replace(day=1) for day in days})
+    winners = latest_per_key(logged.where(day_in("event_date", days)), FACT_KEY, VERSION)
+    winners = winners.select(*specs.FACTS.columns)
+    untouched = salted_join(facts.read_days(days), winners, FACT_KEY, "anti")
+    with facts.staging(untouched.unionByName(winners)) as staged:
+        facts.swap_in(staged, days, ())

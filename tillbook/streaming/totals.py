@@ -9,7 +9,7 @@ from tillbook.functions.days import month_of, utc_day
 from tillbook.functions.measures import to_cents
 from tillbook.quality.deliveries import feed_health
 from tillbook.reports.monthly import medium, monthly_report
-from tillbook.scratch import materialize
+from tillbook.scratch import working_copy
 from tillbook.streaming.runner import resumable
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
@@ -17,9 +17,9 @@ from tillbook.warehouse.catalog import Warehouse
 
 def keep_monthly_report(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the report table equal to the monthly report of all purchases streamed so far."""
-    table = warehouse.report
 
     def publish(report: DataFrame, _batch_id: int) -> None:
+        table = warehouse.for_writing(specs.REPORT)
         table.replace(table.days(), report)
 
     totals = monthly_report(purchase_facts(events))
@@ -28,15 +28,15 @@ def keep_monthly_report(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
 def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep purchases and value per UTC hour and medium, merging in the hours that change."""
-    table = warehouse.table(specs.HOURLY_PURCHASES)
     key = ["hour_start", "traffic_source_medium"]
-
-    def merge_hours(changed: DataFrame, _batch_id: int) -> None:
-        month = month_of(utc_day(F.unix_micros("hour_start")))
-        changed = materialize(changed.withColumn("report_month", month), "hours")
-        months = table.days_of(changed)
-        kept = table.read_days(months).join(changed, key, "anti")
-        table.replace(months, kept.unionByName(changed))
+    month = month_of(utc_day(F.unix_micros("hour_start")))
+
+    def merge_hours(batch: DataFrame, _batch_id: int) -> None:
+        table = warehouse.for_writing(specs.HOURLY_PURCHASES)
+        with working_copy(batch.withColumn("report_month", month), "hours") as changed:
+            months = table.days_of(changed)
+            kept = table.read_days(months).join(changed, key, "anti")
+            table.replace(months, kept.unionByName(changed))
 
     totals = (
         purchase_facts(events)

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, named, visitor_events
 from tillbook.functions.days import MINUTE_MICROS, slot_of, utc_day
-from tillbook.scratch import materialize
+from tillbook.scratch import working_copy
 from tillbook.streaming.runner import resumable
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
-from tillbook.warehouse.tables import DatedTable
-
-USER = "user_pseudo_id"
+from tillbook.warehouse.dated import DatedTable
 
 
 def keep_visits(events: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> DataStreamWriter:
@@ -23,15 +22,16 @@ def keep_visits(events: DataFrame, warehouse: Warehouse, gap_minutes: int = 30)
     Each batch is merged with the stored visits near it in time, so a late event can extend a
     visit or join two into one.
     """
-    table = warehouse.table(specs.LIVE_VISITS)
     gap = gap_minutes * MINUTE_MICROS
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        table = warehouse.for_writing(specs.LIVE_VISITS)
         if table.has_batch(str(batch_id)):
             return
-        pieces = materialize(_pieces(batch, gap), "visit-pieces")
-        days = _days_in_reach(table, pieces, gap)
-        table.replace(days, _joined(table.read_days(days).unionByName(pieces), gap), str(batch_id))
+        with working_copy(_pieces(batch, gap), "visit-pieces") as pieces:
+            days = _days_in_reach(table, pieces, gap)
+            visits = _joined(table.read_days(days).unionByName(pieces), gap)
+            table.replace(days, visits, str(batch_id))
 
     rows = visitor_events(events).select(USER, "event_timestamp", "event_name")
     return resumable(rows, warehouse, "visits").foreachBatch(merge_batch)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.scratch import new_folder
+from tillbook.session import share_listing_tasks
 from tillbook.sources.files import Location
 from tillbook.warehouse import specs
+from tillbook.warehouse.dated import DatedTable
 from tillbook.warehouse.specs import TableSpec
-from tillbook.warehouse.tables import DatedTable, Table, sql_text
+from tillbook.warehouse.tables import Table, sql_text
 
 DEFAULT_SCHEMA = "tillbook"
 
@@ -31,6 +33,7 @@ class Warehouse:
         self.data_schema = schema
         self.assertion_schema = f"{schema}_assertions"
         self._tables: dict[str, Table] = {}
+        share_listing_tasks(spark)
         self._create_schema(self.data_schema, "data", "Purchase facts and their reports.")
         self._create_schema(self.assertion_schema, "assertions", "Results of the data checks.")
 
@@ -57,17 +60,20 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table of a declaration; a ``DatedTable`` if it is partitioned by a date."""
         if spec.name not in self._tables:
-            is_check = spec.layer == specs.ASSERTIONS_LAYER
-            schema = self.assertion_schema if is_check else self.data_schema
-            kind = DatedTable if spec.is_dated else Table
-            table = kind(self.spark, spec, f"{schema}.{spec.name}", self._location(spec))
+            table = self._declare(spec)
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def for_writing(self, spec: TableSpec) -> DatedTable:
+        """A dated table for a job that will change it, with any stopped change finished first."""
+        table = self.table(spec)
+        table.recover()
+        return table
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a derived table's content and return it as stored."""
-        table = self.table(spec)
+        table = self.for_writing(spec) if spec.is_dated else self.table(spec)
         table.overwrite(rows)
         return table.read()
 
@@ -79,6 +85,14 @@ class Warehouse:
         """What the catalog says of each column of the facts and the report, with row counts."""
         return reduce(DataFrame.unionByName, map(self._describe, (self.facts, self.report)))
 
+    def _declare(self, spec: TableSpec) -> Table:
+        is_check = spec.layer == specs.ASSERTIONS_LAYER
+        name = f"{self.assertion_schema if is_check else self.data_schema}.{spec.name}"
+        if not spec.is_dated:
+            return Table(self.spark, spec, name, self._location(spec))
+        change_folder = f"{self.root}/changes/{spec.name}"
+        return DatedTable(self.spark, spec, name, self._location(spec), change_folder)
+
     def _location(self, spec: TableSpec) -> str:
         folder = "assertions" if spec.layer == specs.ASSERTIONS_LAYER else "data"
         return f"{self.root}/{folder}/{spec.name}"

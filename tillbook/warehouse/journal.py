@@ -1,24 +1,31 @@
 """The record that lets a restarted job finish the change that a stopped one began."""
 
 import json
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillbook.functions.days import Day
 from tillbook.sources.files import Location
 
-Day = date | None
+# A retry is recognised as long as fewer named batches than this have come after it.
+REMEMBERED_BATCHES = 1000
 
 
 @dataclass(frozen=True)
 class Change:
-    """The days that take their rows from the staging folder, and those that lose all rows."""
+    """The days that take rows from the ``staging`` folder, and those that lose all rows.
 
+    The staged rows replace the content of the ``filled`` days, unless ``earlier_files`` names
+    the files that those days keep, which makes the change an addition.
+    """
+
+    staging: str
     filled: frozenset[Day]
-    emptied: frozenset[Day]
+    emptied: frozenset[Day] = frozenset()
+    earlier_files: frozenset[str] | None = None
 
 
 class Journal:
@@ -34,11 +41,13 @@ class Journal:
 
     def begin(self, change: Change, batch_id: str | None) -> None:
         """Record a change before the table is touched."""
+        batches = self.finished_batches() + ([] if batch_id is None else [batch_id])
         record = {
-            "id": uuid.uuid4().hex,
+            "staging": change.staging,
             "filled": list(change.filled),
             "emptied": list(change.emptied),
-            "batch_id": self.last_batch_id() if batch_id is None else batch_id,
+            "earlier_files": None if change.earlier_files is None else list(change.earlier_files),
+            "batches": batches[-REMEMBERED_BATCHES:],
         }
         self._begun.write_text(json.dumps(record, default=date.isoformat))
 
@@ -51,11 +60,12 @@ class Journal:
         record = _read(self._begun)
         if not record or record == _read(self._done):
             return None
-        return Change(_days(record["filled"]), _days(record["emptied"]))
+        files = None if record["earlier_files"] is None else frozenset(record["earlier_files"])
+        return Change(record["staging"], _days(record["filled"]), _days(record["emptied"]), files)
 
-    def last_batch_id(self) -> str | None:
-        """The most recent batch id that a change was begun with."""
-        return _read(self._begun).get("batch_id")
+    def finished_batches(self) -> list[str]:
+        """The ids of the latest named batches that the table holds, oldest first."""
+        return _read(self._done).get("batches", [])
 
 
 def _read(file: Location) -> dict:

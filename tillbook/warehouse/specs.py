@@ -31,6 +31,11 @@ class TableSpec:
         """The column names in their declared order."""
         return [field.name for field in self.fields]
 
+    @property
+    def required_columns(self) -> list[str]:
+        """The names of the columns that should never be null."""
+        return [field.name for field in self.fields if field.required]
+
     @property
     def schema(self) -> str:
         """The columns and their types as DDL."""
@@ -67,9 +72,6 @@ FIGURES = (
     Field("avg_items_per_purchase", "double", "Items over purchases, to 2 decimals."),
 )
 
-# Identifies a purchase in merges. Loads do not enforce it, so stored rows may repeat it.
-FACT_KEY = (DAY.name, USER.name, SESSION.name, TIMESTAMP.name)
-
 
 def _required(field: Field) -> Field:
     return field._replace(required=True)

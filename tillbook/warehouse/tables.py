@@ -1,26 +1,20 @@
 """Catalog tables over Parquet folders, changed only through Spark's own table statements.
 
-A table expects one job at a time, which is what a scheduler gives a pipeline.
+A table expects one writer at a time, which is what a scheduler gives a pipeline.
 """
 
-import logging
-import random
-from collections.abc import Iterable
-from datetime import date
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.days import day_in
 from tillbook.operators.layout import grouped_for_writing
 from tillbook.sources.files import Location
-from tillbook.warehouse.journal import Change, Day, Journal
 from tillbook.warehouse.specs import TableSpec
 
-log = logging.getLogger(__name__)
-
-# The name that Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Under its own attempt number, an append cannot commit the files that a killed one left behind.
+APPEND = "INTO {table} WITH ('mapreduce.job.application.attempt.id' = '{attempt}')"
+REPLACE_ALL = "OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
+REPLACE_PARTITIONS = "OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic')"
 
 
 def sql_text(text: str) -> str:
@@ -29,7 +23,7 @@ def sql_text(text: str) -> str:
 
 
 class Table:
-    """A declared table that is appended to or rewritten whole."""
+    """A declared table, written in ways that are safe if a stopped job is simply run again."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
         self.spark = spark
@@ -42,13 +36,12 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return
         spec = self.spec
-        has_data = Location(self.spark, self.location).exists()
         columns = ", ".join(
             f"{field.name} {field.data_type} COMMENT {sql_text(field.description)}"
             for field in spec.fields
         )
-        required = ",".join(field.name for field in spec.fields if field.required)
         partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        has_data = Location(self.spark, self.location).exists()
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({columns})
             USING parquet {partitioning}
@@ -57,7 +50,7 @@ class Table:
             TBLPROPERTIES (
                 layer = '{spec.layer}',
                 cluster_by = '{spec.cluster_by or ""}',
-                required_columns = '{required}'
+                required_columns = '{",".join(spec.required_columns)}'
             )
         """)
         if has_data and spec.partition_by:
@@ -69,151 +62,32 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. A stop may leave some of them added."""
-        # Under its own attempt number, a write cannot commit what a killed one left behind.
-        attempt = random.randrange(1, 2**31)
-        self._write(rows, "INTO", f"'mapreduce.job.application.attempt.id' = '{attempt}'")
+        self._write(rows, APPEND)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content by rows that a rerun can compute again."""
-        self._write(rows, "OVERWRITE", "partitionOverwriteMode = 'static'")
+        self._write(rows, REPLACE_ALL)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are rows."""
-        self._write(rows, "OVERWRITE", "partitionOverwriteMode = 'dynamic'")
+        """Replace the partitions for which there are rows that a rerun can compute again."""
+        self._write(rows, REPLACE_PARTITIONS)
 
-    def _write(self, rows: DataFrame, mode: str, options: str) -> None:
+    def _write(self, rows: DataFrame, target: str) -> None:
         if self.spec.partition_by is None:
-            self._insert(rows, mode, options)
+            self._insert(rows, target)
             return
         with grouped_for_writing(rows, self.spec.partition_by) as grouped:
-            self._insert(grouped, mode, options)
+            self._insert(grouped, target)
 
-    def _insert(self, rows: DataFrame, mode: str, options: str) -> None:
+    def _insert(self, rows: DataFrame, target: str) -> None:
         rows = rows.select(*self.spec.columns)
         order = [name for name in (self.spec.partition_by, self.spec.cluster_by) if name]
         if order:
             rows = rows.sortWithinPartitions(*order)
+        clause = target.format(table=self.name, attempt=secrets.randbits(31))
         # The rows of a streaming batch belong to a session of their own.
-        rows.sparkSession.sql(
-            f"INSERT {mode} {self.name} WITH ({options}) BY NAME SELECT * FROM {{rows}}", rows=rows
-        )
+        rows.sparkSession.sql(f"INSERT {clause} BY NAME SELECT * FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)
 
     def _sync_partitions(self) -> None:
         self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-
-
-class DatedTable(Table):
-    """A table partitioned by a date, whose days are replaced all together or not at all.
-
-    Spark swaps partitions one at a time, so a stop could leave a load half visible or a day
-    missing. New rows are therefore staged first, and a journal names the days to be swapped.
-    Swapping again is harmless, and whoever next uses the table finishes an interrupted change.
-    In all sets of days, None stands for the rows without a date.
-    """
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
-        super().__init__(spark, spec, name, location)
-        self._staging = f"{location}.change/rows"
-        self._journal = Journal(spark, f"{location}.change")
-
-    def read(self) -> DataFrame:
-        """All rows, after finishing any interrupted change."""
-        self.recover()
-        return super().read()
-
-    def read_days(self, days: Iterable[Day]) -> DataFrame:
-        """The rows of some days; the files of other days are not even listed."""
-        return self.read().where(day_in(self.spec.partition_by, days))
-
-    def days(self) -> set[Day]:
-        """The stored days, from the catalog alone."""
-        self.recover()
-        return self._catalog_days()
-
-    def days_of(self, rows: DataFrame) -> set[Day]:
-        """The days that some rows fall on, which the calendar keeps few enough to collect."""
-        return {row[0] for row in rows.select(self.spec.partition_by).distinct().collect()}
-
-    def latest_day(self) -> date | None:
-        """The latest stored day, or None if no stored row has a date."""
-        return max(self.days() - {None}, default=None)
-
-    def files(self) -> DataFrame:
-        """One row per data file, with its day, ``file_path`` and ``file_size``."""
-        self.recover()
-        columns = self.spec.partition_by, "_metadata.file_path", "_metadata.file_size"
-        return self.spark.table(self.name).select(*columns).distinct()
-
-    def has_batch(self, batch_id: str | None) -> bool:
-        """Whether the latest change made under a batch id was made under this one."""
-        self.recover()
-        return batch_id is not None and self._journal.last_batch_id() == batch_id
-
-    def replace(self, days: Iterable[Day], rows: DataFrame, batch_id: str | None = None) -> None:
-        """Make ``rows`` the content of their own days; any other of ``days`` vanishes.
-
-        The rows may be computed from the table itself.
-        """
-        filled = self.days_of(self.stage(rows))
-        self.publish(filled, set(days) - filled, batch_id)
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write rows beside the table and return them, with any extra columns, for auditing."""
-        self.recover()
-        with grouped_for_writing(rows, self.spec.partition_by) as grouped:
-            grouped.write.mode("overwrite").parquet(self._staging)
-        return self.spark.read.schema(rows.schema).parquet(self._staging)
-
-    def publish(
-        self, filled: Iterable[Day], emptied: Iterable[Day], batch_id: str | None = None
-    ) -> None:
-        """Swap in the staged rows of the ``filled`` days, and drop the ``emptied`` days."""
-        change = Change(frozenset(filled), frozenset(emptied) & self.days())
-        self._journal.begin(change, batch_id)
-        self._complete(change)
-
-    def discard_staged(self) -> None:
-        """Empty the staging folder, so that no second copy of any row outlives a change."""
-        self.spark.range(0, numPartitions=1).write.mode("overwrite").parquet(self._staging)
-
-    def recover(self) -> None:
-        """Finish the change that a stopped job began, if there is one."""
-        change = self._journal.unfinished()
-        if change is not None:
-            log.warning("finishing an interrupted change of %s", self.name)
-            if Location(self.spark, self.location).exists():
-                self._sync_partitions()
-            self._complete(change)
-
-    def _write(self, rows: DataFrame, mode: str, options: str) -> None:
-        self.recover()
-        super()._write(rows, mode, options)
-
-    def _catalog_days(self) -> set[Day]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (row.partition.split("=")[1] for row in partitions)
-        return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
-
-    def _complete(self, change: Change) -> None:
-        self._swap(change)
-        self._journal.finish()
-        self.discard_staged()
-
-    def _swap(self, change: Change) -> None:
-        column = self.spec.partition_by
-        staged = self.spark.read.schema(self.spec.schema).parquet(self._staging)
-        rows = staged.where(day_in(column, change.filled))
-        if change.emptied and self._catalog_days() <= change.filled | change.emptied:
-            # Nothing is kept, so one statement does what would take one per emptied day.
-            self._insert(rows, "OVERWRITE", "partitionOverwriteMode = 'static'")
-            return
-        if change.filled:
-            self._insert(rows, "OVERWRITE", "partitionOverwriteMode = 'dynamic'")
-        for day in change.emptied:
-            partition = f"PARTITION ({column} = {'NULL' if day is None else sql_text(str(day))})"
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}",
-                nothing=staged.drop(column).where(F.lit(False)),
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
