@@ -8,25 +8,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plain_sql import plain_sql
-
-INPUT_TABLES = (
-    "web_events",
-    "purchase_history",
-    "restated_events",
-    "feed_lines",
-    "erasure_requests",
-)
+from tests.rows import INPUTS
+from tillbook.plain_sql import plain_sql, with_shared_relations
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for source in INPUTS:
+            connection.read_parquet(source.location(data_dir)).create_view(source.name)
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a SELECT that may use the relations which the queries' plain SQL shares."""
+    return rows_of(run_sql(data_dir, with_shared_relations(select)))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A result as tuples, in an order that does not depend on how it was computed."""
     if isinstance(result, DataFrame):

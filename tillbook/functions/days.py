@@ -31,6 +31,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def months_of(days: Iterable[Day]) -> set[Day]:
+    """The first days of the months that some days fall in."""
+    return {day and day.replace(day=1) for day in days}
+
+
 def slot_of(micros: Column, width: int) -> Column:
     """Number the fixed time slot of ``width`` microseconds that an instant falls in."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))

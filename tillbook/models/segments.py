@@ -26,7 +26,7 @@ def segment_buyers(facts: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
 
     # Many buyers share a point, so the fit runs on the different points with their weights.
     points = materialize(placed.groupBy("point").count(), "points")
-    if points.isEmpty():
+    if len(points.take(2)) < 2:
         return buyers.withColumn("segment", F.lit(0))
     features = {"features": array_to_vector("point")}
     k_means = KMeans(k=segments, weightCol="count", seed=seed, tol=TOLERANCE, maxIter=MAX_PASSES)

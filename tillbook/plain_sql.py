@@ -14,7 +14,9 @@ SHARED_RELATIONS = Path(__file__).parent / "sql" / "shared_relations.sql"
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not file.exists():
-        return None
-    shared, own = SHARED_RELATIONS.read_text("utf-8"), file.read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{own})"
+    return with_shared_relations(file.read_text("utf-8")) if file.exists() else None
+
+
+def with_shared_relations(select: str) -> str:
+    """A complete statement from a SELECT that uses the shared relations."""
+    return f"{SHARED_RELATIONS.read_text('utf-8')}SELECT * FROM (\n{select})"

@@ -2,12 +2,12 @@
 
 import logging
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.events.selection import DELETION_MARKER
+from tillbook.functions.days import Day
 from tillbook.quality.blockers import ROW_ISSUES, with_issues
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
@@ -22,16 +22,20 @@ class LoadOptions:
     marker: str = DELETION_MARKER
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.marker:
+            raise ValueError("an empty marker would mark every medium as deleted")
+
 
 LENIENT = LoadOptions()
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The facts that a load took in, their days, and how often each issue occurred."""
+    """The facts that a load took in, the days that it changed, and the count of each issue."""
 
     facts: int = 0
-    days: frozenset[date] = frozenset()
+    days: frozenset[Day] = frozenset()
     issues: dict[str, int] = field(default_factory=dict)
 
 

@@ -175,8 +175,9 @@ def _replace(
     facts = warehouse.facts
     with facts.staging(screen_purchases(events, options.marker)) as staged:
         result = audit(warehouse, staged.rows, options)
-        facts.swap_in(staged, result.days, set(superseded) - result.days)
-    return result
+        emptied = set(superseded) - result.days
+        facts.swap_in(staged, result.days, emptied)
+    return LoadResult(result.facts, result.days | emptied, result.issues)
 
 
 def _contested(updates: DataFrame) -> DataFrame:

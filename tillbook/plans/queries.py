@@ -61,8 +61,9 @@ def assertion_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse, adopt the complete history rows and set it up again, as a later job
-    would; returns the catalog's description of both tables.
+    """Create the schemas and tables; returns the catalog's description of their columns.
+
+    The complete history rows are stored and the setup is repeated, as a later job would do.
     """
     warehouse = Warehouse.in_scratch(spark)
     warehouse.set_up()

@@ -1,10 +1,10 @@
 """Keeping the stored monthly report in step with the facts, and exporting both tables."""
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillbook.functions.days import Day, months_of
 from tillbook.reports.monthly import monthly_report, report_order
 from tillbook.sources.csv_files import write_csv
 from tillbook.warehouse.catalog import Warehouse
@@ -18,10 +18,10 @@ def rebuild_report(warehouse: Warehouse, facts: DataFrame | None = None) -> None
     report.replace(report.days(), monthly_report(source))
 
 
-def refresh_report(warehouse: Warehouse, changed_days: Iterable[date]) -> set[date]:
+def refresh_report(warehouse: Warehouse, changed_days: Iterable[Day]) -> set[Day]:
     """Rebuild only the months of the days whose facts changed, and return those months."""
-    months = {day.replace(day=1) for day in changed_days}
-    days = [day for day in warehouse.facts.days() if day and day.replace(day=1) in months]
+    months = months_of(changed_days)
+    days = [day for day in warehouse.facts.days() if months_of([day]) <= months]
     warehouse.for_writing(REPORT).replace(months, monthly_report(warehouse.facts.read_days(days)))
     return months
 

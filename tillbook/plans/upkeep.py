@@ -21,32 +21,36 @@ from tillbook.warehouse.tables import Table
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
-def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
+def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     """Delete the requesting users' rows from every table with user ids, and rebuild the report.
 
-    Ids are compared exactly. Only days that hold such rows are rewritten.
+    Ids are compared exactly. Only days that hold such rows are rewritten. Returns the names of
+    the tables that changed.
     """
     with working_copy(requests.select(USER).dropna().distinct(), "erasures") as users:
-        for spec in filter(warehouse.holds, specs.USER_TABLES):
-            if spec.is_dated:
-                _erase_by_day(warehouse.for_writing(spec), users)
-            else:
-                _erase_whole(warehouse.table(spec), users)
+        stored = map(warehouse.for_writing, filter(warehouse.holds, specs.USER_TABLES))
+        changed = [table.spec.name for table in stored if _erase_from(table, users)]
     rebuild_report(warehouse)
+    return changed
 
 
-def _erase_by_day(table: DatedTable, users: DataFrame) -> None:
+def _erase_from(table: Table, users: DataFrame) -> bool:
     hot = hot_keys(table.read(), [USER])
-    days = table.days_of(salted_join(table.read(), users, [USER], "semi", hot))
-    if days:
-        table.replace(days, salted_join(table.read_days(days), users, [USER], "anti", hot))
 
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return salted_join(rows, users, [USER], how, hot)
 
-def _erase_whole(table: Table, users: DataFrame) -> None:
-    hot = hot_keys(table.read(), [USER])
-    if not salted_join(table.read(), users, [USER], "semi", hot).isEmpty():
-        with working_copy(salted_join(table.read(), users, [USER], "anti", hot), "kept") as kept:
-            table.overwrite(kept)
+    erased = joined(table.read(), "semi")
+    if isinstance(table, DatedTable):
+        days = table.days_of(erased)
+        if days:
+            table.replace(days, joined(table.read_days(days), "anti"))
+        return bool(days)
+    if erased.isEmpty():
+        return False
+    with working_copy(joined(table.read(), "anti"), "kept") as kept:
+        table.overwrite(kept)
+    return True
 
 
 def compact(table: DatedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Day]:
@@ -58,6 +62,12 @@ def compact(table: DatedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[
     return days
 
 
+def compact_all(warehouse: Warehouse) -> dict[str, int]:
+    """Compact every table that grows by appends; return the partitions rewritten in each."""
+    stored = filter(warehouse.holds, specs.APPENDED_TABLES)
+    return {spec.name: len(compact(warehouse.for_writing(spec))) for spec in stored}
+
+
 def compact_and_compare(warehouse: Warehouse) -> DataFrame:
     """Compact the facts table; return each day's totals with its files before and after."""
     facts = warehouse.for_writing(specs.FACTS)

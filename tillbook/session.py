@@ -1,5 +1,6 @@
 """Spark sessions for running the jobs on a cluster or on one machine."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,12 @@ COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Batch jobs need throughput rather than short pauses. And without its native library, Hadoop
+# starts a process for each local file that it creates, for which Linux has a cheaper way.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC" + (
+    " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+)
+
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MIN_LISTING_TASKS = 8
 
@@ -25,6 +32,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local_settings = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.defaultJavaOptions": LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # On little data, building plans and compiling their code takes longer than running it.

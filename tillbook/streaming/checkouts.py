@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.columns import USER
 from tillbook.events.selection import CHECKOUT, PURCHASE, named, visitor_events
-from tillbook.functions.days import HOUR_MICROS, day_in, month_of, slot_of, utc_day
+from tillbook.functions.days import HOUR_MICROS, day_in, month_of, months_of, slot_of, utc_day
 from tillbook.operators.joins import salted_join
 from tillbook.scratch import working_copy
 from tillbook.streaming.runner import resumable
@@ -78,7 +78,7 @@ def _purchase_spans(purchases: DataFrame) -> DataFrame:
 
 def _spans_near(spans: DatedTable, checkout_days: set[date]) -> DataFrame:
     days = checkout_days | {day + timedelta(days=1) for day in checkout_days}
-    return spans.read_days({day.replace(day=1) for day in days}).where(day_in("span_day", days))
+    return spans.read_days(months_of(days)).where(day_in("span_day", days))
 
 
 def _unsettled(checkouts: DataFrame, spans: DataFrame) -> DataFrame:

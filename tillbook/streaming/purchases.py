@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.columns import FACT_KEY, VERSION
 from tillbook.events.facts import purchase_facts, screen_purchases
-from tillbook.functions.days import day_in, month_of
+from tillbook.functions.days import day_in, month_of, months_of
 from tillbook.functions.measures import none_null
 from tillbook.operators.joins import salted_join
 from tillbook.operators.merge import latest_per_key
@@ -80,7 +80,7 @@ def _merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
     versions.append(latest.withColumn("report_month", month_of("event_date")))
 
     days = facts.days_of(incoming)
-    logged = versions.read_days({day.replace(day=1) for day in days})
+    logged = versions.read_days(months_of(days))
     winners = latest_per_key(logged.where(day_in("event_date", days)), FACT_KEY, VERSION)
     winners = winners.select(*specs.FACTS.columns)
     untouched = salted_join(facts.read_days(days), winners, FACT_KEY, "anti")

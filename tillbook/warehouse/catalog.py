@@ -3,6 +3,7 @@
 import re
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +66,16 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
-    def for_writing(self, spec: TableSpec) -> DatedTable:
-        """A dated table for a job that will change it, with any stopped change finished first."""
+    def for_writing(self, spec: TableSpec) -> Table:
+        """The table for a job that will change it, with any stopped change finished first."""
         table = self.table(spec)
-        table.recover()
+        if isinstance(table, DatedTable):
+            table.recover()
         return table
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a derived table's content and return it as stored."""
-        table = self.for_writing(spec) if spec.is_dated else self.table(spec)
+        table = self.for_writing(spec)
         table.overwrite(rows)
         return table.read()
 
@@ -105,7 +107,8 @@ class Warehouse:
             LOCATION {sql_text(location)}
             WITH DBPROPERTIES (layer = '{layer}')
         """)
-        registered = dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"]
+        details = dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())
+        registered = unquote(details["Location"])
         if Location(self.spark, registered).absolute() != location:
             raise ValueError(f"schema {name} already belongs to the tables in {registered}")
 

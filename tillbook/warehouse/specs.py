@@ -304,6 +304,9 @@ UNKEYED_RESTATEMENTS = TableSpec(
     partition_by="batch_id",
 )
 
+# The dated tables that gain files with every batch, and so need compacting now and then.
+APPENDED_TABLES = (FACTS, UNIQUE_PURCHASES, PURCHASE_SPANS, RESTATEMENT_LOG)
+
 # The tables that hold user ids, which an erasure must therefore reach.
 USER_TABLES = (
     FACTS,
