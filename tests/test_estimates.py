@@ -61,6 +61,19 @@ def test_value_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
             assert bisect_right(exact[medium], estimate) >= (fraction - 0.005) * size
 
 
+def test_value_quantiles_stay_accurate_far_beyond_the_size_of_a_sketch(spark):
+    size = 500_000
+    rows = spark.range(size, numPartitions=16).select(
+        F.lit("purchase").alias("event_name"),
+        F.lit("20241101").alias("event_date"),
+        F.struct(F.when(F.col("id") % 3 == 0, "cpc").alias("medium")).alias("traffic_source"),
+        (F.col("id") / size).alias("event_value_in_usd"),
+    )
+    result = estimates.value_quantiles(rows).collect()
+    assert sum(row.valued_purchases for row in result) == 2 * size
+    assert [row[2:] for row in result] == [pytest.approx((0.5, 0.9, 0.99), abs=0.002)] * 3
+
+
 def test_heavy_users(spark, tables):
     per_user = "SELECT user_pseudo_id, count(*) FROM web_events GROUP BY 1"
     counts = {user: count for user, count in sql_rows(tables, per_user) if user is not None}

@@ -34,7 +34,7 @@ def test_propensity_ranks_next_months_buyers_better_than_recent_activity(spark,
     assert area_under_curve(scored.score, bought) > area_under_curve(scored.december_events, bought)
 
 
-def test_predicted_top_buyers_spend_about_as_much_as_the_most_frequent_ones(spark, large_data):
+def test_predicted_top_buyers_spend_more_than_the_most_frequent_ones(spark, large_data):
     truth = """
         SELECT user_pseudo_id, coalesce(sum(event_value_in_usd), 0) FROM purchase_history
         WHERE event_date BETWEEN '2024-08-02' AND '2024-09-30' GROUP BY 1
@@ -47,7 +47,9 @@ def test_predicted_top_buyers_spend_about_as_much_as_the_most_frequent_ones(spar
         return ranked.spent.head(len(buyers) // 5).sum()
 
     assert np.isfinite(buyers.predicted_value_usd).all() and buyers.predicted_value_usd.min() >= 0
-    assert spent_by_top_fifth("predicted_value_usd") >= 0.95 * spent_by_top_fifth("past_purchases")
+    assert spent_by_top_fifth("predicted_value_usd") > spent_by_top_fifth("past_purchases")
+    busiest = buyers.loc[buyers.past_purchases.idxmax()]
+    assert busiest.predicted_value_usd == pytest.approx(busiest.spent, rel=0.5)
 
 
 def test_rows_from_the_cutoff_onwards_inform_no_prediction(spark, small_data):

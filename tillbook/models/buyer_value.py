@@ -1,7 +1,9 @@
 """What each buyer will spend after a cut-off: expected purchases times expected order value.
 
-The purchase count is learned from the last full horizon before the cut-off. The order value is
-the buyer's own average, pulled towards the shop's while the buyer has few purchases.
+The purchase count is a multiple of the buyer's recent purchases, learned from the last full
+horizon before the cut-off. The order value is the buyer's own average, pulled towards the shop's
+while the buyer has few purchases. If the shop's repeat rate changes after the cut-off, all
+predictions are off by a similar factor, though they still rank the buyers.
 """
 
 from datetime import date, timedelta
@@ -17,6 +19,9 @@ from tillbook.scratch import materialize
 # The shop's average order counts for this many of a buyer's own.
 PRIOR_ORDERS = 5
 
+# However long ago a buyer was last seen, they count for this many recent purchases.
+DORMANT_PURCHASES = 0.01
+
 
 def predicted_spend(facts: DataFrame, cutoff: date, horizon_days: int = 60) -> DataFrame:
     """Each buyer before ``cutoff``, with ``past_purchases`` and ``predicted_value_usd``.
@@ -33,17 +38,17 @@ def predicted_spend(facts: DataFrame, cutoff: date, horizon_days: int = 60) -> D
         )
     )
     activity = materialize(activity, "activity")
-    names = ("past_purchases", "buying_days", "faded_purchases", "days_since_last", "days_known")
-    # The weights keep a shared device with a huge count from deciding the whole fit.
-    count = fit_mean(
-        _profiles(activity, cutoff - timedelta(days=horizon_days), horizon_days),
-        {name: F.log1p(name) for name in names},
-        F.col("next_purchases"),
-        "poisson",
-        weight=1 / F.col("past_purchases"),
-    )
+    # All features lie between 0 and 1, so a shared device's huge counts are not extrapolated.
+    features = {
+        "one_off": 1 / F.col("buying_days"),
+        "occasional": 1 / F.sqrt("buying_days"),
+        "freshness": F.pow(F.lit(0.5), F.col("days_since_last") / (horizon_days / 2)),
+    }
+    recent = F.greatest("faded_purchases", F.lit(DORMANT_PURCHASES))
+    examples = _profiles(activity, cutoff - timedelta(days=horizon_days), horizon_days)
+    count = fit_mean(examples, features, F.col("next_purchases"), "poisson", exposure=recent)
     if count is None:
-        count = F.col("faded_purchases")
+        count = recent
 
     shop_average = activity.agg(F.try_divide(F.sum("spend"), F.sum("purchases"))).scalar()
     order_value = (F.col("past_spend") + PRIOR_ORDERS * shop_average) / (
@@ -63,7 +68,6 @@ def _profiles(activity: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
         F.count_if(age > 0).alias("buying_days"),
         faded("purchases", age, half_life_days=horizon_days / 2).alias("faded_purchases"),
         F.min(F.when(age > 0, age)).alias("days_since_last"),
-        F.max(age).alias("days_known"),
         F.sum(F.when(age <= 0, F.col("purchases")).otherwise(0)).alias("next_purchases"),
     )
     return profiles.where("buying_days > 0")

@@ -25,29 +25,31 @@ def fit_mean(
     features: Mapping[str, Column],
     label: Column,
     family: Literal["binomial", "poisson"],
-    weight: Column | None = None,
+    exposure: Column | None = None,
 ) -> Column | None:
     """Fit the label's mean to the features, and return it as an expression over those features.
 
-    Returns None if the examples hold too few zero or non-zero labels to learn from. The fit is
-    by reweighted least squares, which needs only a handful of passes over the examples.
+    A Poisson mean is taken to be proportional to the ``exposure``. Returns None if the examples
+    hold too few zero or non-zero labels to learn from. The fit is by reweighted least squares,
+    which needs only a handful of passes over the examples.
     """
+    offset = F.lit(0.0) if exposure is None else F.log(exposure)
     training = examples.select(
         F.array(*(feature.cast("double") for feature in features.values())).alias("features"),
         label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
+        offset.alias("offset"),
     )
     training = materialize(training, "examples")
     outcomes = training.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") == 0))
     if min(outcomes.first()) < MIN_EXAMPLES:
         return None
     regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3
+        family=family, offsetCol="offset", regParam=RIDGE_PENALTY, tol=1e-3
     )
     model = regression.fit(training.withColumn("features", array_to_vector("features")))
     terms = (feature * float(c) for feature, c in zip(features.values(), model.coefficients))
-    odds = F.exp(F.least(sum(terms, F.lit(model.intercept)), F.lit(MAX_LINEAR_TERM)))
-    return odds / (1 + odds) if family == "binomial" else odds
+    linear = F.least(sum(terms, F.lit(model.intercept)), F.lit(MAX_LINEAR_TERM)) + offset
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)
 
 
 def faded(amount: Column | str, age_days: Column, half_life_days: float) -> Column:

@@ -9,8 +9,8 @@ from tillbook.reports.monthly import medium, month_and_medium
 # 2^14 HyperLogLog buckets take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# The rank error of a quantile is one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes under 100 KB and gives a rank error below 0.1%.
+QUANTILE_SKETCH_SIZE = 4000
 QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
 # Task sketches are merged in this many groups first, so that no one task has to merge them all.
@@ -23,6 +23,10 @@ def _user_sketch(condition: Column | None = None) -> Column:
     return F.hll_sketch_agg(user if condition is None else F.when(condition, user), SKETCH_BITS)
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def monthly_users(events: DataFrame) -> DataFrame:
     """Events, estimated visitors and estimated buyers per month and medium."""
     return (
@@ -67,17 +71,23 @@ def rolling_users(sketches: DataFrame, periods: tuple[int, ...] = (7, 28)) -> Da
 
 def value_quantiles(events: DataFrame) -> DataFrame:
     """Estimated quantiles of purchase value per medium, and overall under a null medium."""
-    valued = purchases(events).where("event_value_in_usd IS NOT NULL")
-    estimates = F.percentile_approx(
-        "event_value_in_usd", list(QUANTILES.values()), QUANTILE_ACCURACY
+    sketch = F.kll_sketch_agg_double("event_value_in_usd", QUANTILE_SKETCH_SIZE)
+    partial = (
+        purchases(events)
+        .where("event_value_in_usd IS NOT NULL")
+        .groupBy(medium(), _merge_group())
+        .agg(sketch.alias("sketch"))
     )
-    return (
-        valued.select(medium(), "event_value_in_usd")
-        .rollup("traffic_source_medium")
-        .agg(
-            F.count("*").alias("valued_purchases"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    merged = partial.rollup("traffic_source_medium").agg(
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    return merged.select(
+        "traffic_source_medium",
+        F.kll_sketch_get_n_double("sketch").alias("valued_purchases"),
+        *(
+            F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+            for name, fraction in QUANTILES.items()
+        ),
     )
 
 
@@ -92,7 +102,7 @@ def heavy_users(events: DataFrame, one_in: int = 1000) -> DataFrame:
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     partial = (
         events.where("user_pseudo_id IS NOT NULL")
-        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy(_merge_group())
         .agg(accumulated.alias("sketch"), F.count("*").alias("events"))
     )
     # With a constant key no input gives no group; Spark cannot combine zero sketches.
