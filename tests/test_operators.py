@@ -98,8 +98,8 @@ def test_salted_join_gives_what_a_plain_join_gives(how):
     assert_same_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_a_key_that_has_all_rows(spark):
-    rows = spark.range(6400, numPartitions=64).select(F.least("id", F.lit(0)).alias("key"))
+def test_salted_join_spreads_exact_copies_that_one_task_read(spark):
+    rows = spark.range(6400, numPartitions=1).select(F.least("id", F.lit(0)).alias("key"))
     joined = salted_join(rows, spark.range(5).toDF("key"), ["key"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 6400

@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import event, events, fact, facts, frame
@@ -89,6 +90,18 @@ def test_erased_users_remain_in_no_file_of_the_warehouse(warehouse):
     assert_same_rows(warehouse.report.read(), [(NOVEMBER, "organic", 30.0, 6, 3, 2.0)])
 
 
+def test_a_day_of_copies_is_written_by_several_tasks_and_needs_no_compaction(spark, warehouse):
+    day = F.when(F.col("id") < 300_000, NOVEMBER).otherwise(DECEMBER).alias("event_date")
+    values = (F.lit(value).alias(name) for name, value in zip(specs.FACTS.columns[1:], fact()[1:]))
+    loads.import_history(warehouse, spark.range(310_000, numPartitions=1).select(day, *values))
+
+    files = warehouse.facts.files().collect()
+    assert sum(file["count"] for file in files) == 310_000
+    assert max(file["count"] for file in files) <= 150_000
+    assert [file.event_date for file in files].count(DECEMBER) == 1
+    assert upkeep.compact(warehouse.facts) == set()
+
+
 def test_compaction_merges_only_fragmented_days_and_survives_a_stop(warehouse):
     appends = [[fact(medium="b"), fact(None), fact("20241102")], [fact(medium="a"), fact(None)]]
     for rows in appends:

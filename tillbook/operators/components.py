@@ -103,9 +103,11 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by their labels, swapping the ends after each join."""
+    """Replace both ends of each edge by their labels."""
     hubs = hot_keys(_both_ways(edges), ["node"])
-    for _ in range(2):
-        joined = salted_join(edges, labels, ["node"], hot=hubs)
-        edges = joined.select("neighbour", "component").toDF("node", "neighbour")
-    return edges
+
+    def label_and_turn(links: DataFrame) -> DataFrame:
+        joined = salted_join(links, labels, ["node"], hot=hubs)
+        return joined.select("neighbour", "component").toDF("node", "neighbour")
+
+    return label_and_turn(materialize(label_and_turn(edges), "edges"))

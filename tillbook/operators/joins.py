@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.005
@@ -19,6 +19,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return hashes.stat.freqItems(["key_hash"], HOT_SHARE).first()[0]
 
 
+def row_salt(salts: Column) -> Column:
+    """Deal rows out over ``salts`` groups by their position, which separates exact copies too.
+
+    Use it only on rows that come straight from files. Their positions are the same when a lost
+    task is run again, whereas a shuffle delivers its rows in any order.
+    """
+    return (F.monotonically_increasing_id() + F.spark_partition_id()) % salts
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -30,8 +39,8 @@ def salted_join(
 
     The rows of each hot key are spread over ``SALTS`` groups, and only those keys' lookup rows
     are repeated to meet them. ``how`` is 'inner', 'left', 'semi' or 'anti', and the keys must
-    have the same types on both sides. Unless ``hot`` is given, ``rows`` is scanned once more to
-    find the hot keys, so it should be a stored or materialized table.
+    have the same types on both sides. ``rows`` must be read from stored or materialized tables
+    without a shuffle; unless ``hot`` is given, they are scanned once more to find the hot keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat lookup rows")
@@ -40,8 +49,7 @@ def salted_join(
     columns, hashes = ", ".join(f"`{key}`" for key in keys), ", ".join(map(str, hot))
     is_hot = F.expr(f"xxhash64({columns}) IN ({hashes})") if hot else F.lit(False)
     salts = F.when(is_hot, SALTS).otherwise(1)
-    # Unlike a random number, the partition number is the same when a lost task is run again.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    spread = rows.withColumn("_salt", row_salt(salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,22 +1,48 @@
-"""Arranging rows so that a partitioned write gives few, evenly sized files."""
+"""Arranging rows so that a partitioned write gives few files and no overloaded task."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook.operators.joins import row_salt
 from tillbook.session import temporary_settings
 
 # A partitioned write costs per file rather than per byte, so even a small one needs all cores.
 USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
 
+# A group with over one in MAX_PARTS of the rows is cut into up to that many parts of some size.
+MAX_PARTS = 16
+MIN_PART_ROWS = 25_000
+
 
 @contextmanager
-def grouped_for_writing(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+def grouped_for_writing(
+    rows: DataFrame, column: str, from_files: bool = False
+) -> Iterator[DataFrame]:
     """Yield ``rows`` grouped by ``column``, to be written inside the ``with`` block.
 
-    A small group goes to one task and so to one file. Adaptive execution splits a large group
-    over as many tasks as its size calls for.
+    A small group goes to one task and so to one file. Adaptive execution splits a large group by
+    its compressed size, which understates a group of near copies. Rows that come straight
+    ``from_files`` are cheap to count, so their dominant groups are also split by number of rows.
     """
+    grouped = _split_by_count(rows, column) if from_files else rows.hint("rebalance", column)
     with temporary_settings(rows.sparkSession, USE_ALL_CORES):
-        yield rows.hint("rebalance", column)
+        yield grouped
+
+
+def _split_by_count(rows: DataFrame, column: str) -> DataFrame:
+    group = F.xxhash64(column)
+    # One row per partition folder, each of which the write has to keep track of anyway.
+    sizes = dict(rows.groupBy(group).count().collect())
+    dominant_size = max(sum(sizes.values()) / MAX_PARTS, 2 * MIN_PART_ROWS)
+    parts = [
+        F.when(group == group_hash, min(size // MIN_PART_ROWS, MAX_PARTS))
+        for group_hash, size in sizes.items()
+        if size > dominant_size
+    ]
+    if not parts:
+        return rows.hint("rebalance", column)
+    numbered = rows.withColumn("_part", row_salt(F.coalesce(*parts, F.lit(1))))
+    return numbered.hint("rebalance", column, "_part").drop("_part")

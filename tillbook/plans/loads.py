@@ -28,11 +28,11 @@ FIRST_MARK = date(1970, 1, 1)
 
 
 def import_history(warehouse: Warehouse, history: DataFrame, replace: bool = False) -> None:
-    """Start the facts table from facts whose raw events are gone, keeping every row as it is."""
+    """Start the facts table from files of facts whose raw events are gone, keeping every row."""
     facts = warehouse.for_writing(FACTS)
     if facts.days() and not replace:
         raise ValueError(f"{facts.name} already holds facts")
-    facts.overwrite(history)
+    facts.overwrite(history, from_files=True)
 
 
 def high_water_mark(warehouse: Warehouse) -> date:

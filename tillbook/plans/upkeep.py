@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.columns import USER
 from tillbook.functions.days import Day
 from tillbook.operators.joins import hot_keys, salted_join, side_by_side
+from tillbook.operators.layout import MAX_PARTS, MIN_PART_ROWS
 from tillbook.plans.audit import LENIENT, LoadOptions
 from tillbook.plans.loads import backfill
 from tillbook.plans.reporting import rebuild_report
@@ -54,9 +55,12 @@ def _erase_from(table: Table, users: DataFrame) -> bool:
 
 
 def compact(table: DatedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Day]:
-    """Rewrite the days that have several small files, restoring their sort order; return them."""
-    small_files = table.files().where(F.col("file_size") < small_file_bytes)
-    days = table.days_of(small_files.groupBy(table.spec.partition_by).count().where("count > 1"))
+    """Rewrite the days with more small files than a single write leaves, and return them."""
+    per_day = table.files().groupBy(table.spec.partition_by).agg(
+        F.count_if(F.col("file_size") < small_file_bytes).alias("small_files"),
+        F.least(F.sum("count") / MIN_PART_ROWS, F.lit(MAX_PARTS)).alias("parts"),
+    )
+    days = table.days_of(per_day.where("small_files > greatest(parts, 1)"))
     if days:
         table.replace(days, table.read_days(days))
     return days

@@ -12,11 +12,12 @@ SUFFIX = "shard_suffix"
 
 
 def write_shards(events: DataFrame, root: str) -> None:
-    """Add events to the folders ``root/shard_suffix=<suffix>``, leaving earlier files alone.
+    """Add events read from files to the folders ``root/shard_suffix=<suffix>``.
 
-    Rows are sorted by event name, so that a scan for purchases can skip most of each file.
+    Earlier files are left alone. Rows are sorted by event name, so that a scan for purchases can
+    skip most of each file.
     """
-    with grouped_for_writing(events, SUFFIX) as grouped:
+    with grouped_for_writing(events, SUFFIX, from_files=True) as grouped:
         ordered = grouped.sortWithinPartitions(SUFFIX, "event_name", "event_date")
         ordered.write.partitionBy(SUFFIX).mode("append").parquet(root)
 

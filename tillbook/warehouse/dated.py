@@ -15,7 +15,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.days import Day, day_in
-from tillbook.operators.layout import grouped_for_writing
 from tillbook.sources.files import Location, NewFolder
 from tillbook.sources.partitions import partition_value
 from tillbook.warehouse.journal import Change, Journal
@@ -69,16 +68,26 @@ class DatedTable(Table):
         return max(self.days() - {None}, default=None)
 
     def files(self) -> DataFrame:
-        """One row per data file, with its day, ``file_path`` and ``file_size``."""
+        """One row per data file, with its day, ``file_path``, ``file_size`` and row ``count``."""
         self._require_settled()
         columns = self.spec.partition_by, "_metadata.file_path", "_metadata.file_size"
-        return self.spark.table(self.name).select(*columns).distinct()
+        return self.spark.table(self.name).groupBy(*columns).count()
 
     def has_batch(self, batch_id: str | None) -> bool:
         """Whether a recent change was made under this batch id."""
         self._require_settled()
         return batch_id in self._journal.finished_batches()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without staging, for jobs that do not mind if a stop leaves some added."""
+        self._require_settled()
+        super().append(rows)
+
+    def overwrite(self, rows: DataFrame, from_files: bool = False) -> None:
+        """Replace the whole content without staging, by rows that a rerun can compute again."""
+        self._require_settled()
+        super().overwrite(rows, from_files)
+
     def replace(self, days: Iterable[Day], rows: DataFrame, batch_id: str | None = None) -> None:
         """Make ``rows`` the content of their own days; any other of ``days`` vanishes.
 
@@ -94,8 +103,7 @@ class DatedTable(Table):
         self._require_settled()
         folder = NewFolder(self.spark, self._change_folder, "staged")
         try:
-            with grouped_for_writing(rows, self.spec.partition_by) as grouped:
-                grouped.write.parquet(folder.path)
+            rows.write.parquet(folder.path)
             yield Staged(folder.path, self.spark.read.schema(rows.schema).parquet(folder.path))
         finally:
             if self._journal.unfinished() is None:
@@ -130,10 +138,6 @@ class DatedTable(Table):
         if self._journal.unfinished() is not None:
             raise UnfinishedChange(f"{self.name} is being changed; if that job stopped, rerun it")
 
-    def _write(self, rows: DataFrame, target: str) -> None:
-        self._require_settled()
-        super()._write(rows, target)
-
     def _catalog_days(self) -> set[Day]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         values = (partition_value(row.partition) for row in partitions)
@@ -156,27 +160,27 @@ class DatedTable(Table):
         if change.earlier_files is None:
             self._swap(rows, change)
         elif change.filled:
-            self._insert(self._not_yet_added(rows, change), APPEND)
+            self._add_missing(rows, change)
         self._journal.finish()
 
-    def _not_yet_added(self, rows: DataFrame, change: Change) -> DataFrame:
+    def _add_missing(self, rows: DataFrame, change: Change) -> None:
+        """Append the rows, less those in any files that a stopped attempt has already added."""
         new_files = self._file_names(change.filled) - change.earlier_files
-        if not new_files:
-            return rows
-        stored = self._stored(change.filled)
-        added = stored.where(stored.metadataColumn("_metadata")["file_name"].isin(*new_files))
-        missing = rows.exceptAll(added.select(*rows.columns))
-        return missing.hint("rebalance", self.spec.partition_by)
+        if new_files:
+            stored = self._stored(change.filled)
+            added = stored.where(stored.metadataColumn("_metadata")["file_name"].isin(*new_files))
+            rows = rows.exceptAll(added.select(*rows.columns))
+        self._write(rows, APPEND, from_files=not new_files)
 
     def _swap(self, rows: DataFrame, change: Change) -> None:
         column, stored_days = self.spec.partition_by, self._catalog_days()
         emptied = change.emptied & stored_days
         if emptied and stored_days <= change.filled | emptied:
             # Nothing is kept, so one statement does what would take two per emptied day.
-            self._insert(rows, REPLACE_ALL)
+            self._write(rows, REPLACE_ALL, from_files=True)
             return
         if change.filled:
-            self._insert(rows, REPLACE_PARTITIONS)
+            self._write(rows, REPLACE_PARTITIONS, from_files=True)
         for day in emptied:
             # Dropping a partition of an external table would leave its rows in their files.
             partition = f"PARTITION ({column} = {'NULL' if day is None else sql_text(str(day))})"

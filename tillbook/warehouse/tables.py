@@ -64,19 +64,22 @@ class Table:
         """Add rows in new files. A stop may leave some of them added."""
         self._write(rows, APPEND)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole content by rows that a rerun can compute again."""
-        self._write(rows, REPLACE_ALL)
+    def overwrite(self, rows: DataFrame, from_files: bool = False) -> None:
+        """Replace the whole content by rows that a rerun can compute again.
+
+        Saying that the rows come straight ``from_files`` lets the write be balanced better.
+        """
+        self._write(rows, REPLACE_ALL, from_files)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows that a rerun can compute again."""
         self._write(rows, REPLACE_PARTITIONS)
 
-    def _write(self, rows: DataFrame, target: str) -> None:
+    def _write(self, rows: DataFrame, target: str, from_files: bool = False) -> None:
         if self.spec.partition_by is None:
             self._insert(rows, target)
             return
-        with grouped_for_writing(rows, self.spec.partition_by) as grouped:
+        with grouped_for_writing(rows, self.spec.partition_by, from_files) as grouped:
             self._insert(grouped, target)
 
     def _insert(self, rows: DataFrame, target: str) -> None:
