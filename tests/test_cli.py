@@ -7,7 +7,10 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import event, events, fact, restatement, write_table
+from tests.storage import stop_after_writing
 from tillbook import cli
+from tillbook.plans.derived import DERIVED_TABLES
+from tillbook.plans.loads import load_full
 from tillbook.registry import all_queries
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.declarations import (
@@ -21,12 +24,13 @@ from tillbook.warehouse import specs
 
 
 @pytest.fixture
-def tillbook(warehouse, capsys):
+def tillbook(warehouse, tmp_path, capsys):
     """Run a command on the warehouse, check its exit code and return what it printed."""
+    settings = tmp_path / "shop.args"
+    settings.write_text(f"--warehouse={warehouse.root}\n--schema={warehouse.data_schema}\n")
 
     def run(*words, code=cli.SUCCESS) -> dict:
-        place = ["--warehouse", warehouse.root, "--schema", warehouse.data_schema]
-        assert cli.main([*map(str, words), *place]) == code
+        assert cli.main([*map(str, words), f"@{settings}"]) == code
         return json.loads(capsys.readouterr().out)
 
     return run
@@ -70,13 +74,23 @@ def test_deliveries_of_every_kind_reach_one_facts_table(spark, tillbook, table_f
     assert tillbook("append", "--events", delivery, "--batch-id", "shard")["facts"] == 0
     assert tillbook("compact") == {"rewritten_partitions": {"purchase_facts": 1}}
     tillbook("upsert", correction, "--batch-id", "corrections")
-    assert tillbook("erase", requests) == {"rewritten_tables": ["purchase_facts"]}
+    assert tillbook("erase", requests)["rewritten_tables"] == ["purchase_facts"]
     tillbook("export", "facts", tmp_path / "extract")
 
     expected = [fact(value=1.0), fact(user="from feed"), fact(user="from stream")]
     assert_same_rows(read_csv(spark, str(tmp_path / "extract"), specs.FACTS.schema), expected)
 
 
+def test_erasure_fails_while_a_killed_job_has_left_rows_behind(warehouse, tillbook, table_file):
+    with stop_after_writing(warehouse.facts, "false"):
+        load_full(warehouse, events(event(user="gone")))
+    requests = table_file(ERASURE_REQUESTS, (1, "gone", datetime(2025, 1, 1)))
+
+    [leftover] = tillbook("erase", requests, code=cli.CHECKS_FAILED)["leftovers"]
+    assert warehouse.spark.read.parquet(leftover).first().user_pseudo_id == "gone"
+    assert warehouse.facts.read().isEmpty()
+
+
 def test_exit_codes_tell_a_refused_load_from_failed_assertions(tillbook, table_file, tmp_path):
     source = table_file(WEB_EVENTS, event(value=-1.0), event("20241131"))
     refused = tillbook("run", "--events", source, "--strict", code=cli.LOAD_REFUSED)
@@ -89,6 +103,13 @@ def test_exit_codes_tell_a_refused_load_from_failed_assertions(tillbook, table_f
         tillbook("run")
 
 
+@pytest.mark.parametrize("table", DERIVED_TABLES)
+def test_a_derived_table_is_replaced_whole(spark, warehouse, tillbook, table_file, table):
+    for delivery in (event("20241001", user="bob"), event()):
+        assert tillbook("derive", table, "--events", table_file(WEB_EVENTS, delivery))["rows"] == 1
+    assert spark.catalog.tableExists(f"{warehouse.data_schema}.{table}")
+
+
 def test_queries_can_be_listed_and_their_results_stored(spark, small_data, tmp_path, capsys):
     assert cli.main(["list-queries"]) == cli.SUCCESS
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

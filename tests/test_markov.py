@@ -46,11 +46,25 @@ def test_removal_effects_equal_those_of_the_chain_without_each_medium(spark, req
     assert_same_rows(removal_effects(WEB_EVENTS.read(spark, data_dir)), brute_force(data_dir))
 
 
-def test_a_chain_too_large_for_memory_gives_the_same_effects(spark, small_data):
-    result = removal_effects(WEB_EVENTS.read(spark, small_data), max_local_mediums=3)
+@pytest.mark.parametrize("max_hubs", [0, 3])
+def test_mediums_beyond_those_held_in_memory_get_the_same_effects(spark, small_data, max_hubs):
+    result = removal_effects(WEB_EVENTS.read(spark, small_data), max_hubs)
     assert_same_rows(result, brute_force(small_data))
 
 
+def test_thousands_of_rare_mediums_around_one_hub_stay_cheap(spark):
+    users = 20_000
+    rows = []
+    for number in range(users):
+        path = enumerate(["cpc", f"rare{number}", "cpc"])
+        rows += [touch(medium, user=str(number), instant=instant) for instant, medium in path]
+        rows.append(event(user=str(number), instant=9))
+    effects = removal_effects(events(*rows), max_hubs=10)
+    # From the hub, a path buys with chance 1/2 and meets a given rare medium with 1/(2 * users).
+    expected = [(f"rare{number}", 1, 1.0, users / (users + 1)) for number in range(users)]
+    assert_same_rows(effects, [("cpc", 2 * users, 1.0, 0.0), *expected])
+
+
 def test_a_path_ends_with_the_first_purchase(spark):
     buyer = [touch("cpc", instant=1), touch("email", instant=2), event(instant=2)]
     rows = events(*buyer, touch("social", instant=3), touch("cpc", user="bob"), event(user="cy"))

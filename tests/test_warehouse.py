@@ -28,7 +28,7 @@ def table(warehouse):
 
 def add(table, batch_id=None):
     with table.staging(facts(*ADDED)) as staged:
-        table.add(staged, [FIRST, SECOND, THIRD], batch_id)
+        table.add(staged, {FIRST: 1, SECOND: 2, THIRD: 1}, batch_id)
 
 
 def change_files(warehouse):

@@ -6,6 +6,7 @@ from datetime import date
 
 from tillbook.cli import commands
 from tillbook.events.selection import DELETION_MARKER
+from tillbook.plans.derived import DERIVED_TABLES
 from tillbook.plans.runs import LAYERS
 from tillbook.registry import all_queries
 from tillbook.sources.declarations import FILES_PER_BATCH
@@ -27,7 +28,12 @@ def month(text: str) -> date:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tillbook", description="Purchase analytics by traffic medium.")
+    parser = ArgumentParser(
+        prog="tillbook",
+        description="Purchase analytics by traffic medium.",
+        epilog="@FILE stands for the arguments in a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(function: Callable, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -69,6 +75,9 @@ def _parser() -> ArgumentParser:
     refresh = command(commands.refresh_report, _warehouse)
     refresh.add_argument("months", nargs="+", type=month, help="months, as YYYY-MM")
 
+    derive = command(commands.derive, _warehouse, _events)
+    derive.add_argument("table", choices=DERIVED_TABLES)
+
     erase = command(commands.erase, _warehouse)
     erase.add_argument("path", help="Parquet files of erasure requests")
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillbook.functions.days import months_of
-from tillbook.plans import loads, reporting, runs, upkeep
+from tillbook.plans import derived, loads, reporting, runs, upkeep
 from tillbook.plans.audit import LoadOptions, LoadResult
 from tillbook.quality.summaries import validate_layers
 from tillbook.registry import all_queries
@@ -109,11 +109,19 @@ def refresh_report(arguments: Namespace) -> Outcome:
     return {"months": [f"{month:%Y-%m}" for month in arguments.months]}
 
 
+def derive(arguments: Namespace) -> Outcome:
+    """Rebuild a further table from the raw events: item lines, sessions or other reports."""
+    table = derived.rebuild(_warehouse(arguments), arguments.table, _events(arguments))
+    return {"table": arguments.table, "rows": table.count()}
+
+
 def erase(arguments: Namespace) -> Outcome:
     """Delete the rows of users who asked for it, and rebuild the report."""
     warehouse = _warehouse(arguments)
     requests = ERASURE_REQUESTS.read_path(warehouse.spark, arguments.path)
-    return {"rewritten_tables": upkeep.erase_users(warehouse, requests)}
+    rewritten = upkeep.erase_users(warehouse, requests)
+    leftovers = upkeep.unerased_leftovers(warehouse)
+    return {"rewritten_tables": rewritten, "leftovers": leftovers, "passed": not leftovers}
 
 
 def compact(arguments: Namespace) -> Outcome:

@@ -6,39 +6,31 @@ expected visits to j from Start. The chance of ever reaching j is then v[j] / N[
 purchases lost without j are that chance times b[j]. One N thus answers for all mediums.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, SESSION_START, named, touch_medium, visitor_events
+from tillbook.operators.chains import GOAL, MAX_HUBS, solve_chain
 from tillbook.operators.running import with_preceding
 from tillbook.scratch import materialize
 
+# The instant at which the path of a user without a purchase ends.
 NEVER = 2**63 - 1
 
-# Up to this many mediums, the chain's matrix (8 MB) is inverted in memory; beyond it, by joins.
-MAX_LOCAL_MEDIUMS = 1000
-NEGLIGIBLE = 1e-18
 
-
-def removal_effects(events: DataFrame, max_local_mediums: int = MAX_LOCAL_MEDIUMS) -> DataFrame:
+def removal_effects(events: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     """Per medium: its touches, the chance of a purchase, and that chance without the medium."""
     moves = materialize(observed_moves(events), "moves")
     states = materialize(_states(moves), "states")
-    mediums, paths, buys = states.agg(F.count("*"), F.sum("starts"), F.sum("buys")).first()
-    steps = moves.dropna(subset=["source", "target"]).join(
-        states.select(F.col("medium").alias("source"), "touches"), "source"
-    )
-    steps = steps.select("source", "target", (F.col("moves") / F.col("touches")).alias("weight"))
-    solve = _solve_in_memory if mediums <= max_local_mediums else _solve_by_squaring
+    solved = solve_chain(states, materialize(_steps(moves, states), "steps"), max_hubs)
 
     # In a chain fitted to whole paths, expected visits and outcomes equal the observed ones.
+    paths, buys = states.agg(F.sum("starts"), F.sum("buys")).first()
     buy_probability = F.lit(buys / paths if paths else 0.0)
     reach = F.col("touches") / F.lit(paths) / F.col("own_visits")
-    without = F.greatest(buy_probability - reach * F.col("buy_chance"), F.lit(0.0))
-    return states.join(solve(states, steps), "medium").select(
+    without = F.greatest(buy_probability - reach * F.col("goal_chance"), F.lit(0.0))
+    return states.join(solved, "state").select(
         F.col("medium").alias("touch_medium"),
         "touches",
         buy_probability.alias("buy_probability"),
@@ -97,57 +89,21 @@ def _stations(events: DataFrame) -> DataFrame:
 
 
 def _states(moves: DataFrame) -> DataFrame:
-    """Per medium: its touches, the paths that start with it and those that go from it to Buy."""
+    """Per medium: a number, its touches, the paths that start there and those that buy there."""
     count = F.col("moves")
-    return moves.groupBy(F.coalesce("target", "source").alias("medium")).agg(
+    mediums = moves.groupBy(F.coalesce("target", "source").alias("medium")).agg(
         F.sum(F.when(F.col("target").isNotNull(), count)).alias("touches"),
         F.sum(F.when(F.col("source").isNull(), count).otherwise(0)).alias("starts"),
         F.sum(F.when(F.col("bought"), count).otherwise(0)).alias("buys"),
     )
+    return mediums.withColumn("state", F.monotonically_increasing_id())
 
 
-def _exits(states: DataFrame) -> DataFrame:
-    return states.select("medium", (F.col("buys") / F.col("touches")).alias("to_buy"))
-
-
-def _solve_in_memory(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per medium, ``own_visits`` (N's diagonal) and ``buy_chance``, with N as an inverse."""
-    exits = dict(_exits(states).collect())
-    index = {medium: position for position, medium in enumerate(exits)}
-    system = np.eye(len(index))
-    for source, target, weight in steps.collect():
-        system[index[source], index[target]] -= weight
-    visits = np.linalg.inv(system)
-    solution = {
-        "medium": pa.array(exits, pa.string()),
-        "own_visits": visits.diagonal(),
-        "buy_chance": visits @ np.array(list(exits.values())),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _solve_by_squaring(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """The same from N = (I + Q)(I + Q^2)(I + Q^4)..., doubling the path length in each pass."""
-
-    def products(left: DataFrame, right: DataFrame) -> DataFrame:
-        paired = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
-        return paired.select("source", "target", (F.col("a") * F.col("b")).alias("weight"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        entries = terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        return materialize(entries.where(F.col("weight") > NEGLIGIBLE), "chain")
-
-    visits = states.select("medium", "medium", F.lit(1.0)).toDF("source", "target", "weight")
-    power = summed(steps)
-    while not power.isEmpty():
-        visits = summed(visits.union(products(visits, power)))
-        power = summed(products(power, power))
-    weight = F.col("weight")
-    return (
-        visits.join(_exits(states).withColumnRenamed("medium", "target"), "target")
-        .groupBy(F.col("source").alias("medium"))
-        .agg(
-            F.sum(F.when(F.col("source") == F.col("target"), weight)).alias("own_visits"),
-            F.sum(weight * F.col("to_buy")).alias("buy_chance"),
-        )
-    )
+def _steps(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The probability of each move from a medium to another or to Buy, between state numbers."""
+    sources = states.select(F.col("medium").alias("source"), "state", "touches")
+    targets = states.select(F.col("medium").alias("target"), F.col("state").alias("next_state"))
+    onward = moves.join(sources, "source").join(targets, "target")
+    to_medium = onward.select("state", "next_state", F.col("moves") / F.col("touches"))
+    to_buy = states.select("state", F.lit(GOAL), F.col("buys") / F.col("touches"))
+    return to_medium.union(to_buy).toDF("source", "target", "weight")

@@ -1,7 +1,8 @@
 """Arranging rows so that a partitioned write gives few files and no overloaded task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +17,36 @@ USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"
 MAX_PARTS = 16
 MIN_PART_ROWS = 25_000
 
+# The number of rows per value of a partition column.
+Sizes = Mapping[Any, int]
+
+
+def group_sizes(rows: DataFrame, column: str) -> Sizes:
+    """Count the rows per partition folder, of which a write has to keep a list anyway."""
+    return dict(rows.groupBy(column).count().collect())
+
 
 @contextmanager
 def grouped_for_writing(
-    rows: DataFrame, column: str, from_files: bool = False
+    rows: DataFrame, column: str, sizes: Sizes | None = None
 ) -> Iterator[DataFrame]:
     """Yield ``rows`` grouped by ``column``, to be written inside the ``with`` block.
 
     A small group goes to one task and so to one file. Adaptive execution splits a large group by
-    its compressed size, which understates a group of near copies. Rows that come straight
-    ``from_files`` are cheap to count, so their dominant groups are also split by number of rows.
+    its compressed size, which understates a group of near copies. For rows that come straight
+    from files, give their ``sizes`` to have dominant groups split by number of rows as well.
     """
-    grouped = _split_by_count(rows, column) if from_files else rows.hint("rebalance", column)
-    with temporary_settings(rows.sparkSession, USE_ALL_CORES):
-        yield grouped
-
-
-def _split_by_count(rows: DataFrame, column: str) -> DataFrame:
-    group = F.xxhash64(column)
-    # One row per partition folder, each of which the write has to keep track of anyway.
-    sizes = dict(rows.groupBy(group).count().collect())
-    dominant_size = max(sum(sizes.values()) / MAX_PARTS, 2 * MIN_PART_ROWS)
+    sizes = sizes or {}
+    dominant = max(sum(sizes.values()) / MAX_PARTS, 2 * MIN_PART_ROWS)
     parts = [
-        F.when(group == group_hash, min(size // MIN_PART_ROWS, MAX_PARTS))
-        for group_hash, size in sizes.items()
-        if size > dominant_size
+        F.when(F.col(column).eqNullSafe(value), min(size // MIN_PART_ROWS, MAX_PARTS))
+        for value, size in sizes.items()
+        if size > dominant
     ]
-    if not parts:
-        return rows.hint("rebalance", column)
-    numbered = rows.withColumn("_part", row_salt(F.coalesce(*parts, F.lit(1))))
-    return numbered.hint("rebalance", column, "_part").drop("_part")
+    if parts:
+        numbered = rows.withColumn("_part", row_salt(F.coalesce(*parts, F.lit(1))))
+        grouped = numbered.hint("rebalance", column, "_part").drop("_part")
+    else:
+        grouped = rows.hint("rebalance", column)
+    with temporary_settings(rows.sparkSession, USE_ALL_CORES):
+        yield grouped

@@ -32,11 +32,21 @@ LENIENT = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The facts that a load took in, the days that it changed, and the count of each issue."""
+    """The facts that a load took in per day, the days that it emptied, and its issues' counts."""
 
-    facts: int = 0
-    days: frozenset[Day] = frozenset()
+    per_day: dict[Day, int] = field(default_factory=dict)
     issues: dict[str, int] = field(default_factory=dict)
+    emptied: frozenset[Day] = frozenset()
+
+    @property
+    def facts(self) -> int:
+        """The number of facts taken in."""
+        return sum(self.per_day.values())
+
+    @property
+    def days(self) -> frozenset[Day]:
+        """The days that the load changed."""
+        return self.emptied.union(self.per_day)
 
 
 class LoadRefused(Exception):
@@ -66,9 +76,7 @@ def audit(
         issues = _record_issues(warehouse, screened, more_issues)
     if issues and options.strict:
         raise LoadRefused(issues)
-    valid = [day for day in per_day if day.event_date is not None]
-    days = frozenset(day.event_date for day in valid)
-    return LoadResult(sum(day.rows for day in valid), days, issues)
+    return LoadResult({day.event_date: day.rows for day in per_day if day.event_date}, issues)
 
 
 def _record_issues(

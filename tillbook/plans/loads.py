@@ -15,6 +15,7 @@ from tillbook.columns import FACT_KEY, VERSION
 from tillbook.events.facts import loadable, screen_purchases
 from tillbook.events.selection import PURCHASE
 from tillbook.functions.days import Day, day_text, parse_day
+from tillbook.operators.layout import group_sizes
 from tillbook.operators.merge import KeyedMerge
 from tillbook.plans.audit import LENIENT, LoadOptions, LoadResult, audit
 from tillbook.quality.blockers import AMBIGUOUS_MATCH
@@ -32,7 +33,7 @@ def import_history(warehouse: Warehouse, history: DataFrame, replace: bool = Fal
     facts = warehouse.for_writing(FACTS)
     if facts.days() and not replace:
         raise ValueError(f"{facts.name} already holds facts")
-    facts.overwrite(history, from_files=True)
+    facts.overwrite(history, group_sizes(history, FACTS.partition_by))
 
 
 def high_water_mark(warehouse: Warehouse) -> date:
@@ -105,7 +106,7 @@ def add_screened(
         return LoadResult()
     with facts.staging(screened) as staged:
         result = audit(warehouse, staged.rows, options)
-        facts.add(staged, result.days, batch_id)
+        facts.add(staged, result.per_day, batch_id)
     return result
 
 
@@ -130,8 +131,7 @@ def upsert(
         merge = KeyedMerge(facts.read_days(facts.days_of(incoming)), incoming, FACT_KEY, VERSION)
         with working_copy(merge.updates(), "updates") as updates:
             result = audit(warehouse, screened, options, _contested(updates))
-            with facts.staging(merge.result(updates)) as staged:
-                facts.swap_in(staged, result.days, (), batch_id)
+            facts.replace(result.days, merge.result(updates), batch_id)
     return result
 
 
@@ -175,9 +175,9 @@ def _replace(
     facts = warehouse.facts
     with facts.staging(screen_purchases(events, options.marker)) as staged:
         result = audit(warehouse, staged.rows, options)
-        emptied = set(superseded) - result.days
-        facts.swap_in(staged, result.days, emptied)
-    return LoadResult(result.facts, result.days | emptied, result.issues)
+        emptied = frozenset(superseded) - result.days
+        facts.swap_in(staged, result.per_day, emptied)
+    return LoadResult(result.per_day, result.issues, emptied)
 
 
 def _contested(updates: DataFrame) -> DataFrame:

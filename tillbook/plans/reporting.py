@@ -14,8 +14,7 @@ from tillbook.warehouse.specs import REPORT
 def rebuild_report(warehouse: Warehouse, facts: DataFrame | None = None) -> None:
     """Replace the report by that of ``facts``, which default to the warehouse's own."""
     source = warehouse.facts.read() if facts is None else facts
-    report = warehouse.for_writing(REPORT)
-    report.replace(report.days(), monthly_report(source))
+    warehouse.store(REPORT, monthly_report(source))
 
 
 def refresh_report(warehouse: Warehouse, changed_days: Iterable[Day]) -> set[Day]:

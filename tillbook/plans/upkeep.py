@@ -35,6 +35,12 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     return changed
 
 
+def unerased_leftovers(warehouse: Warehouse) -> list[str]:
+    """The folders of killed jobs that may hold user ids, for an operator to remove."""
+    stored = filter(warehouse.holds, specs.USER_TABLES)
+    return [folder for spec in stored for folder in warehouse.table(spec).leftovers()]
+
+
 def _erase_from(table: Table, users: DataFrame) -> bool:
     hot = hot_keys(table.read(), [USER])
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.layout import grouped_for_writing
+from tillbook.operators.layout import group_sizes, grouped_for_writing
 from tillbook.session import share_listing_tasks
 from tillbook.sources.declarations import WEB_EVENTS
 from tillbook.sources.files import Location
@@ -17,7 +17,7 @@ def write_shards(events: DataFrame, root: str) -> None:
     Earlier files are left alone. Rows are sorted by event name, so that a scan for purchases can
     skip most of each file.
     """
-    with grouped_for_writing(events, SUFFIX, from_files=True) as grouped:
+    with grouped_for_writing(events, SUFFIX, group_sizes(events, SUFFIX)) as grouped:
         ordered = grouped.sortWithinPartitions(SUFFIX, "event_name", "event_date")
         ordered.write.partitionBy(SUFFIX).mode("append").parquet(root)
 

@@ -19,8 +19,7 @@ def keep_monthly_report(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Keep the report table equal to the monthly report of all purchases streamed so far."""
 
     def publish(report: DataFrame, _batch_id: int) -> None:
-        table = warehouse.for_writing(specs.REPORT)
-        table.replace(table.days(), report)
+        warehouse.store(specs.REPORT, report)
 
     totals = monthly_report(purchase_facts(events))
     return resumable(totals, warehouse, "report").outputMode("complete").foreachBatch(publish)
@@ -53,10 +52,9 @@ def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> DataStream
 
 def monitor_feed(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each feed file's counts of faulty lines and purchases in the assertion schema."""
-    table = warehouse.table(specs.FEED_HEALTH)
 
     def publish(health: DataFrame, _batch_id: int) -> None:
-        table.overwrite(health)
+        warehouse.store(specs.FEED_HEALTH, health)
 
     writer = resumable(feed_health(lines), warehouse, "feed_health")
     return writer.outputMode("complete").foreachBatch(publish)

@@ -76,7 +76,10 @@ class Warehouse:
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a derived table's content and return it as stored."""
         table = self.for_writing(spec)
-        table.overwrite(rows)
+        if isinstance(table, DatedTable):
+            table.replace(table.days(), rows)
+        else:
+            table.overwrite(rows)
         return table.read()
 
     def holds(self, spec: TableSpec) -> bool:

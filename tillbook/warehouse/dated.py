@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.days import Day, day_in
+from tillbook.operators.layout import Sizes, group_sizes
 from tillbook.sources.files import Location, NewFolder
 from tillbook.sources.partitions import partition_value
 from tillbook.warehouse.journal import Change, Journal
@@ -23,6 +24,8 @@ from tillbook.warehouse.tables import APPEND, REPLACE_ALL, REPLACE_PARTITIONS, T
 
 log = logging.getLogger(__name__)
 
+STAGED = "staged"
+
 
 class UnfinishedChange(Exception):
     """A table was read while a job is changing it, or after that job stopped midway."""
@@ -83,10 +86,10 @@ class DatedTable(Table):
         self._require_settled()
         super().append(rows)
 
-    def overwrite(self, rows: DataFrame, from_files: bool = False) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the whole content without staging, by rows that a rerun can compute again."""
         self._require_settled()
-        super().overwrite(rows, from_files)
+        super().overwrite(rows, sizes)
 
     def replace(self, days: Iterable[Day], rows: DataFrame, batch_id: str | None = None) -> None:
         """Make ``rows`` the content of their own days; any other of ``days`` vanishes.
@@ -94,14 +97,14 @@ class DatedTable(Table):
         The rows may be computed from the table itself.
         """
         with self.staging(rows) as staged:
-            filled = self.days_of(staged.rows)
-            self.swap_in(staged, filled, set(days) - filled, batch_id)
+            filled = group_sizes(staged.rows, self.spec.partition_by)
+            self.swap_in(staged, filled, set(days) - set(filled), batch_id)
 
     @contextmanager
     def staging(self, rows: DataFrame) -> Iterator[Staged]:
         """Write rows beside the table, with any extra columns, to be audited and published."""
         self._require_settled()
-        folder = NewFolder(self.spark, self._change_folder, "staged")
+        folder = NewFolder(self.spark, self._change_folder, STAGED)
         try:
             rows.write.parquet(folder.path)
             yield Staged(folder.path, self.spark.read.schema(rows.schema).parquet(folder.path))
@@ -110,19 +113,15 @@ class DatedTable(Table):
                 folder.remove()
 
     def swap_in(
-        self,
-        staged: Staged,
-        filled: Iterable[Day],
-        emptied: Iterable[Day],
-        batch_id: str | None = None,
+        self, staged: Staged, filled: Sizes, emptied: Iterable[Day], batch_id: str | None = None
     ) -> None:
-        """Replace the ``filled`` days by their staged rows, and drop the ``emptied`` days."""
-        self._commit(Change(staged.folder, frozenset(filled), frozenset(emptied)), batch_id)
+        """Replace the days counted in ``filled`` by their staged rows, and drop the ``emptied``."""
+        self._commit(Change(staged.folder, filled, frozenset(emptied)), batch_id)
 
-    def add(self, staged: Staged, days: Iterable[Day], batch_id: str | None = None) -> None:
-        """Append the staged rows of ``days`` exactly once, without touching any stored file."""
-        days = frozenset(days)
-        self._commit(Change(staged.folder, days, earlier_files=self._file_names(days)), batch_id)
+    def add(self, staged: Staged, filled: Sizes, batch_id: str | None = None) -> None:
+        """Append the staged rows of the days counted in ``filled``, exactly once."""
+        earlier_files = self._file_names(filled)
+        self._commit(Change(staged.folder, filled, earlier_files=earlier_files), batch_id)
 
     def recover(self) -> None:
         """Finish the change that a stopped job began, if there is one."""
@@ -132,7 +131,14 @@ class DatedTable(Table):
         if Location(self.spark, self.location).exists():
             self._sync_partitions()
         self._complete(change)
-        log.warning("finished a stopped change of %s; %s can be removed", self.name, change.staging)
+        log.warning("finished a stopped change of %s; now unused: %s", self.name, self.leftovers())
+
+    def leftovers(self) -> list[str]:
+        """The working folders of killed jobs, which are of no use once their change is finished."""
+        self._require_settled()
+        names = Location(self.spark, self._change_folder).entry_names()
+        staged = [f"{self._change_folder}/{name}" for name in names if name.startswith(STAGED)]
+        return super().leftovers() + staged
 
     def _require_settled(self) -> None:
         if self._journal.unfinished() is not None:
@@ -169,18 +175,19 @@ class DatedTable(Table):
         if new_files:
             stored = self._stored(change.filled)
             added = stored.where(stored.metadataColumn("_metadata")["file_name"].isin(*new_files))
-            rows = rows.exceptAll(added.select(*rows.columns))
-        self._write(rows, APPEND, from_files=not new_files)
+            self._write(rows.exceptAll(added.select(*rows.columns)), APPEND)
+        else:
+            self._write(rows, APPEND, change.filled)
 
     def _swap(self, rows: DataFrame, change: Change) -> None:
         column, stored_days = self.spec.partition_by, self._catalog_days()
         emptied = change.emptied & stored_days
-        if emptied and stored_days <= change.filled | emptied:
+        if emptied and stored_days <= emptied.union(change.filled):
             # Nothing is kept, so one statement does what would take two per emptied day.
-            self._write(rows, REPLACE_ALL, from_files=True)
+            self._write(rows, REPLACE_ALL, change.filled)
             return
         if change.filled:
-            self._write(rows, REPLACE_PARTITIONS, from_files=True)
+            self._write(rows, REPLACE_PARTITIONS, change.filled)
         for day in emptied:
             # Dropping a partition of an external table would leave its rows in their files.
             partition = f"PARTITION ({column} = {'NULL' if day is None else sql_text(str(day))})"

@@ -1,7 +1,7 @@
 """The record that lets a restarted job finish the change that a stopped one began."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,12 +18,12 @@ REMEMBERED_BATCHES = 1000
 class Change:
     """The days that take rows from the ``staging`` folder, and those that lose all rows.
 
-    The staged rows replace the content of the ``filled`` days, unless ``earlier_files`` names
-    the files that those days keep, which makes the change an addition.
+    ``filled`` has the number of staged rows per day. They replace the content of those days,
+    unless ``earlier_files`` names the files that the days keep, which makes the change an addition.
     """
 
     staging: str
-    filled: frozenset[Day]
+    filled: Mapping[Day, int]
     emptied: frozenset[Day] = frozenset()
     earlier_files: frozenset[str] | None = None
 
@@ -44,7 +44,7 @@ class Journal:
         batches = self.finished_batches() + ([] if batch_id is None else [batch_id])
         record = {
             "staging": change.staging,
-            "filled": list(change.filled),
+            "filled": list(change.filled.items()),
             "emptied": list(change.emptied),
             "earlier_files": None if change.earlier_files is None else list(change.earlier_files),
             "batches": batches[-REMEMBERED_BATCHES:],
@@ -60,8 +60,12 @@ class Journal:
         record = _read(self._begun)
         if not record or record == _read(self._done):
             return None
-        files = None if record["earlier_files"] is None else frozenset(record["earlier_files"])
-        return Change(record["staging"], _days(record["filled"]), _days(record["emptied"]), files)
+        return Change(
+            record["staging"],
+            {_day(text): size for text, size in record["filled"]},
+            frozenset(map(_day, record["emptied"])),
+            None if record["earlier_files"] is None else frozenset(record["earlier_files"]),
+        )
 
     def finished_batches(self) -> list[str]:
         """The ids of the latest named batches that the table holds, oldest first."""
@@ -75,5 +79,5 @@ def _read(file: Location) -> dict:
         return {}
 
 
-def _days(texts: Iterable[str | None]) -> frozenset[Day]:
-    return frozenset(None if text is None else date.fromisoformat(text) for text in texts)
+def _day(text: str | None) -> Day:
+    return None if text is None else date.fromisoformat(text)

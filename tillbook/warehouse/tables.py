@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.layout import grouped_for_writing
+from tillbook.operators.layout import Sizes, grouped_for_writing
 from tillbook.sources.files import Location
 from tillbook.warehouse.specs import TableSpec
 
@@ -16,6 +16,9 @@ APPEND = "INTO {table} WITH ('mapreduce.job.application.attempt.id' = '{attempt}
 REPLACE_ALL = "OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
 REPLACE_PARTITIONS = "OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic')"
 
+# How Spark names the folders in which it gathers a write's files.
+WRITE_FOLDERS = ("_temporary", ".spark-staging-")
+
 
 def sql_text(text: str) -> str:
     """Quote text as a SQL string literal, for the DDL clauses that take no parameters."""
@@ -64,22 +67,27 @@ class Table:
         """Add rows in new files. A stop may leave some of them added."""
         self._write(rows, APPEND)
 
-    def overwrite(self, rows: DataFrame, from_files: bool = False) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the whole content by rows that a rerun can compute again.
 
-        Saying that the rows come straight ``from_files`` lets the write be balanced better.
+        If they come straight from files, the ``sizes`` of their partitions help balance the write.
         """
-        self._write(rows, REPLACE_ALL, from_files)
+        self._write(rows, REPLACE_ALL, sizes)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows that a rerun can compute again."""
         self._write(rows, REPLACE_PARTITIONS)
 
-    def _write(self, rows: DataFrame, target: str, from_files: bool = False) -> None:
+    def leftovers(self) -> list[str]:
+        """The working folders of killed writes. No reader sees them, but they hold rows."""
+        names = Location(self.spark, self.location).entry_names()
+        return [f"{self.location}/{name}" for name in names if name.startswith(WRITE_FOLDERS)]
+
+    def _write(self, rows: DataFrame, target: str, sizes: Sizes | None = None) -> None:
         if self.spec.partition_by is None:
             self._insert(rows, target)
             return
-        with grouped_for_writing(rows, self.spec.partition_by, from_files) as grouped:
+        with grouped_for_writing(rows, self.spec.partition_by, sizes) as grouped:
             self._insert(grouped, target)
 
     def _insert(self, rows: DataFrame, target: str) -> None:
