@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, sql_rows
@@ -18,6 +19,14 @@ def area_under_curve(scores, outcomes) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
+@pytest.fixture(params=[0, 9000], ids=["as stored", "with a day of copies"])
+def history(request, spark, large_data) -> DataFrame:
+    """The stored purchases, to which a faulty load may have added one purchase many times."""
+    stored = PURCHASE_HISTORY.read(spark, large_data)
+    early_buyer = stored.where("event_date < '2024-03-01'").agg(F.max("user_pseudo_id")).first()[0]
+    return stored.union(facts(*[fact("20240720", early_buyer, "email")] * request.param))
+
+
 def test_propensity_ranks_next_months_buyers_better_than_recent_activity(spark, large_data):
     truth = """
         SELECT user_pseudo_id, count(*) FILTER (report_month = '2024-12-01'),
@@ -34,12 +43,12 @@ def test_propensity_ranks_next_months_buyers_better_than_recent_activity(spark,
     assert area_under_curve(scored.score, bought) > area_under_curve(scored.december_events, bought)
 
 
-def test_predicted_top_buyers_spend_more_than_the_most_frequent_ones(spark, large_data):
+def test_predicted_top_buyers_spend_more_than_the_most_frequent_ones(history, large_data):
     truth = """
         SELECT user_pseudo_id, coalesce(sum(event_value_in_usd), 0) FROM purchase_history
         WHERE event_date BETWEEN '2024-08-02' AND '2024-09-30' GROUP BY 1
     """
-    buyers = queries.buyer_value_prediction(spark, large_data).toPandas()
+    buyers = buyer_value.predicted_spend(history, date(2024, 8, 2)).toPandas()
     buyers["spent"] = buyers.user_pseudo_id.map(dict(sql_rows(large_data, truth))).fillna(0)
 
     def spent_by_top_fifth(column: str) -> float:
@@ -48,7 +57,7 @@ def test_predicted_top_buyers_spend_more_than_the_most_frequent_ones(spark, larg
 
     assert np.isfinite(buyers.predicted_value_usd).all() and buyers.predicted_value_usd.min() >= 0
     assert spent_by_top_fifth("predicted_value_usd") > spent_by_top_fifth("past_purchases")
-    busiest = buyers.loc[buyers.past_purchases.idxmax()]
+    busiest = buyers.loc[buyers.spent.idxmax()]
     assert busiest.predicted_value_usd == pytest.approx(busiest.spent, rel=0.5)
 
 
@@ -83,8 +92,8 @@ def test_identical_buyers_share_one_segment(spark):
     assert_same_rows(segments.segment_buyers(rows), [(u, 0, 1, 10.0, 0) for u in ("ann", "bob")])
 
 
-def test_forecast_errs_no_more_than_the_recent_mean(spark, large_data):
-    days = queries.medium_purchase_forecast(spark, large_data).toPandas()
+def test_forecast_errs_no_more_than_the_recent_mean(history):
+    days = forecast.backtest(history).toPandas()
     errors = days[["forecast_purchases", "baseline_purchases"]].sub(days.actual_purchases, axis=0)
     assert days.actual_purchases.sum() >= 500 and days.forecast_purchases.min() >= 0
     assert errors.forecast_purchases.abs().sum() <= 1.05 * errors.baseline_purchases.abs().sum()

@@ -1,9 +1,10 @@
-"""What each buyer will spend after a cut-off: expected purchases times expected order value.
+"""What each buyer will spend after a cut-off: expected buying days times the spend per such day.
 
-The purchase count is a multiple of the buyer's recent purchases, learned from the last full
-horizon before the cut-off. The order value is the buyer's own average, pulled towards the shop's
-while the buyer has few purchases. If the shop's repeat rate changes after the cut-off, all
-predictions are off by a similar factor, though they still rank the buyers.
+The days are a multiple of the buyer's recent ones, learned from the last full horizon before the
+cut-off. Counting days rather than purchases keeps one busy device from deciding that fit. The
+spend is the buyer's own average, pulled towards the shop's while the buyer has few days. If the
+shop's repeat rate changes after the cut-off, all predictions are off by a similar factor, though
+they still rank the buyers.
 """
 
 from datetime import date, timedelta
@@ -16,11 +17,11 @@ from tillbook.models.regression import faded, fit_mean
 from tillbook.reports.buyers import identified
 from tillbook.scratch import materialize
 
-# The shop's average order counts for this many of a buyer's own.
-PRIOR_ORDERS = 5
+# The shop's average spend counts for this many of a buyer's own days.
+PRIOR_DAYS = 5
 
-# However long ago a buyer was last seen, they count for this many recent purchases.
-DORMANT_PURCHASES = 0.01
+# However long ago a buyer was last seen, they count for this many recent buying days.
+DORMANT_DAYS = 0.01
 
 
 def predicted_spend(facts: DataFrame, cutoff: date, horizon_days: int = 60) -> DataFrame:
@@ -38,36 +39,34 @@ def predicted_spend(facts: DataFrame, cutoff: date, horizon_days: int = 60) -> D
         )
     )
     activity = materialize(activity, "activity")
-    # All features lie between 0 and 1, so a shared device's huge counts are not extrapolated.
+    # All features lie between 0 and 1, so a longer record than any in training does no harm.
     features = {
-        "one_off": 1 / F.col("buying_days"),
-        "occasional": 1 / F.sqrt("buying_days"),
+        "one_off": 1 / F.col("past_days"),
+        "occasional": 1 / F.sqrt("past_days"),
+        "habit": F.col("faded_days") / horizon_days,
         "freshness": F.pow(F.lit(0.5), F.col("days_since_last") / (horizon_days / 2)),
     }
-    recent = F.greatest("faded_purchases", F.lit(DORMANT_PURCHASES))
+    recent = F.greatest("faded_days", F.lit(DORMANT_DAYS))
     examples = _profiles(activity, cutoff - timedelta(days=horizon_days), horizon_days)
-    count = fit_mean(examples, features, F.col("next_purchases"), "poisson", exposure=recent)
-    if count is None:
-        count = recent
+    fitted = fit_mean(examples, features, F.col("next_days"), "poisson", exposure=recent)
+    days = F.least(recent if fitted is None else fitted, F.lit(horizon_days))
 
-    shop_average = activity.agg(F.try_divide(F.sum("spend"), F.sum("purchases"))).scalar()
-    order_value = (F.col("past_spend") + PRIOR_ORDERS * shop_average) / (
-        F.col("past_purchases") + PRIOR_ORDERS
-    )
+    prior_spend = PRIOR_DAYS * activity.agg(F.avg("spend")).scalar()
+    daily_spend = (F.col("past_spend") + prior_spend) / (F.col("past_days") + PRIOR_DAYS)
     return _profiles(activity, cutoff, horizon_days).select(
-        USER, "past_purchases", (count * order_value).alias("predicted_value_usd")
+        USER, "past_purchases", (days * daily_spend).alias("predicted_value_usd")
     )
 
 
 def _profiles(activity: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """Each buyer's record before ``as_of``, and the purchases that ``activity`` shows since."""
+    """Each buyer's record before ``as_of``, and the buying days that ``activity`` shows since."""
     age = F.datediff(F.lit(as_of), "event_date")
     profiles = activity.groupBy(USER).agg(
         F.sum(F.when(age > 0, F.col("purchases"))).alias("past_purchases"),
         F.sum(F.when(age > 0, F.col("spend"))).alias("past_spend"),
-        F.count_if(age > 0).alias("buying_days"),
-        faded("purchases", age, half_life_days=horizon_days / 2).alias("faded_purchases"),
+        F.count_if(age > 0).alias("past_days"),
+        faded(F.lit(1), age, half_life_days=horizon_days / 2).alias("faded_days"),
         F.min(F.when(age > 0, age)).alias("days_since_last"),
-        F.sum(F.when(age <= 0, F.col("purchases")).otherwise(0)).alias("next_purchases"),
+        F.count_if(age <= 0).alias("next_days"),
     )
-    return profiles.where("buying_days > 0")
+    return profiles.where("past_days > 0")

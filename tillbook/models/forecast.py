@@ -2,14 +2,14 @@
 
 Most mediums sell too little to show a weekly pattern of their own. The shop's total is therefore
 forecast first, from medians, which ignore sale days and lost loads. Each medium then gets its
-recent share of that total.
+recent share of that total, in which no day weighs much more than an ordinary one.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from statistics import fmean, median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.models.regression import faded
@@ -20,6 +20,9 @@ BASELINE_DAYS = 28
 PATTERN_DAYS = 84
 SHARE_HALF_LIFE_DAYS = 28
 
+# In the shares, a day counts for at most this many times the busiest day expected.
+MAX_DAY_WEIGHT = 1.5
+
 
 def backtest(facts: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast the last ``horizon_days`` stored days from the earlier ones, per medium.
@@ -36,12 +39,15 @@ def backtest(facts: DataFrame, horizon_days: int = 14) -> DataFrame:
 
     age = F.datediff(F.lit(test_days[0]), "event_date")
     recent = F.sum(F.when(age <= BASELINE_DAYS, F.col("count")).otherwise(0))
+    day_total = F.sum("count").over(Window.partitionBy("event_date"))
+    damping = F.least(MAX_DAY_WEIGHT * max(expected) / day_total, F.lit(1.0))
     mediums = (
         daily.where(age > 0)
+        .withColumn("damped", F.col("count") * damping)
         .groupBy("traffic_source_medium")
         .agg(
             (recent / BASELINE_DAYS).alias("baseline_purchases"),
-            faded("count", age, SHARE_HALF_LIFE_DAYS).alias("weight"),
+            faded("damped", age, SHARE_HALF_LIFE_DAYS).alias("weight"),
         )
     )
     share = F.try_divide("weight", mediums.agg(F.sum("weight")).scalar())
