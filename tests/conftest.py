@@ -40,7 +40,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """Enough rows to judge estimates and models."""
+    """Enough rows to measure the accuracy of estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

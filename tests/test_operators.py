@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import frame
+from tillbook.operators import running
 from tillbook.operators.calendar import with_missing_days
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_sets
@@ -29,17 +30,20 @@ KEYS = ["hot"] * 4 + ["a", "b", "", None]
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(running, "SLICE_ROWS", 7)
     with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_running_aggregates_carry_over_slices_and_partitions(keys):
+@pytest.mark.parametrize("keys, listed_groups", [(["key"], 100), (["key"], 2), ([], 100)])
+def test_running_aggregates_carry_over_slices_and_partitions(monkeypatch, keys, listed_groups):
+    monkeypatch.setattr(running, "MAX_LISTED_GROUPS", listed_groups)
     random = Random(1)
     places = random.sample(range(1000), 400)
     amounts = [None] * 99 + list(range(-99, 99))
     rows = [(random.choice(KEYS), place, random.choice(amounts)) for place in places]
+    rows += [("small", 2, 5), ("small", 1, None), ("small", 3, -1), ("single", 1, 1)]
     amount = F.col("amount")
     result = with_preceding(
         frame("key STRING, place INT, amount INT", rows),
@@ -48,7 +52,6 @@ def test_running_aggregates_carry_over_slices_and_partitions(keys):
         sums={"total": amount},
         maxima={"most": amount},
         minima={"least": amount},
-        slice_rows=7,
     )
 
     def expected(key, place, own):

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import assert_query_matches_sql
+from tillbook.operators import running
 from tillbook.plain_sql import plain_sql
 from tillbook.registry import all_queries
 
@@ -17,6 +18,12 @@ def test_query_gives_what_its_sql_gives(spark, request, name, tables):
     assert_query_matches_sql(spark, QUERIES[name], request.getfixturevalue(tables))
 
 
+@pytest.mark.parametrize("name", ["last_click_attribution", "linear_attribution", "buyer_rfm"])
+def test_query_gives_the_same_when_busy_groups_are_sliced(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr(running, "SLICE_ROWS", 20)
+    assert_query_matches_sql(spark, QUERIES[name], odd_data)
+
+
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_open_ended_query_copes_with_awkward_and_empty_tables(spark, odd_data, empty_data, name):
     awkward, empty = (QUERIES[name](spark, data).toArrow() for data in (odd_data, empty_data))

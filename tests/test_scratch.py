@@ -1,5 +1,7 @@
 """Where working files go, and when they are removed."""
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest import mock
 
@@ -29,6 +31,22 @@ def test_a_working_copy_is_removed_even_if_its_block_fails(spark):
     assert not list(shared.glob("*/short-lived-*"))
 
 
+def test_an_application_removes_its_own_working_files_and_no_others(tmp_path):
+    other = tmp_path / "tillbook-of-another-run"
+    other.mkdir()
+    application = f"""
+from tillbook.scratch import materialize
+from tillbook.session import local_session
+spark = local_session(1, {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+print(materialize(spark.range(1), "numbers").inputFiles()[0])
+"""
+    output = subprocess.check_output(
+        [sys.executable, "-c", application], cwd=Path(__file__).parents[1], text=True, timeout=300
+    )
+    assert f"{tmp_path}/tillbook-" in output
+    assert list(tmp_path.glob("tillbook-*")) == [other]
+
+
 def test_only_a_local_session_may_use_a_local_temporary_folder():
     assert shared_folder(session_without_checkpoint_folder("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

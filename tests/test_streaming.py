@@ -92,7 +92,7 @@ def test_the_highest_restatement_wins_in_any_order(spark, warehouse, run_roughly
     merged = run_roughly(purchases.apply_restatements, RESTATED_EVENTS)
     assert_matches_sql(merged.facts.read(), queries.stream_facts_upsert, odd_data)
     unkeyed = "FROM restated_facts WHERE user_pseudo_id IS NULL OR ga_session_id IS NULL"
-    set_aside = merged.table(specs.UNKEYED_RESTATEMENTS).read().drop("batch_id")
+    set_aside = merged.table(specs.UNKEYED_RESTATEMENTS).read().drop("report_month")
     assert_same_rows(set_aside, sql_rows(odd_data, unkeyed))
 
 

@@ -19,8 +19,10 @@ def param_count(key: str) -> Column:
 
 def param_value(key: str, field: str) -> Column:
     """A value field of the only parameter with this key; null if the key is absent or repeats."""
-    index = F.array_position("event_params.key", key).cast("int") - 1
-    return F.get(f"event_params.value.{field}", F.when(param_count(key) == 1, index))
+    keys = F.col("event_params.key")
+    first = F.array_position(keys, key)
+    last = F.array_size(keys) + 1 - F.array_position(F.reverse(keys), key)
+    return F.get(f"event_params.value.{field}", F.when(first == last, first.cast("int") - 1))
 
 
 def param_number(key: str) -> Column:

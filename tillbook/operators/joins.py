@@ -19,6 +19,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return hashes.stat.freqItems(["key_hash"], HOT_SHARE).first()[0]
 
 
+def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the hash of a row's key columns is among the given ones."""
+    if not hashes:
+        return F.lit(False)
+    # As text, a long list reaches the JVM in one call instead of one per element.
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, hashes))})")
+
+
 def row_salt(salts: Column) -> Column:
     """Deal rows out over ``salts`` groups by their position, which separates exact copies too.
 
@@ -46,9 +55,7 @@ def salted_join(
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat lookup rows")
     if hot is None:
         hot = hot_keys(rows, keys)
-    columns, hashes = ", ".join(f"`{key}`" for key in keys), ", ".join(map(str, hot))
-    is_hot = F.expr(f"xxhash64({columns}) IN ({hashes})") if hot else F.lit(False)
-    salts = F.when(is_hot, SALTS).otherwise(1)
+    salts = F.when(has_key_hash(keys, hot), SALTS).otherwise(1)
     spread = rows.withColumn("_salt", row_salt(salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

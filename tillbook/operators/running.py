@@ -1,19 +1,25 @@
 """Running totals over ordered groups of any size.
 
-A window function needs a whole group in one task. Here all rows are sorted on group and order
-together, which Spark does in parallel, and cut into consecutive slices of limited length. Each
-slice is then windowed alone, seeded with the total of the group's earlier slices.
+A window function needs a whole group in one task, so only small groups get one. The rows of large
+groups are sorted on group and order together, which Spark does in parallel, and cut into slices.
+Each slice is then windowed alone, seeded with the total of the group's earlier slices.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import has_key_hash
 from tillbook.scratch import materialize
 
+# No window sees more rows than this.
 SLICE_ROWS = 2**14
 
+# If more groups than this are large, they are not listed, and all groups are sliced.
+MAX_LISTED_GROUPS = 10_000
+
 
 def with_preceding(
     rows: DataFrame,
@@ -22,7 +28,6 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     minima: Mapping[str, Column] | None = None,
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add aggregates over the rows that have the same ``keys`` and come earlier in ``order``.
 
@@ -35,27 +40,18 @@ def with_preceding(
     inputs = {name: value for columns in kinds.values() for name, value in columns.items()}
     folds = {name: fold(name) for fold, columns in kinds.items() for name in columns}
 
-    def before(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold.over(earlier) for name, fold in folds.items()}
-
-    # A sort takes its ranges from a sample, so places are written down before they are used twice.
-    placed = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
-    slice_number = F.call_function("div", F.col("_place"), F.lit(slice_rows))
-    sliced = materialize(placed, "sorted").withColumns(inputs | {"_slice": slice_number})
-
-    slices_of_group = Window.partitionBy(*keys).orderBy("_slice")
-    seeds = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(fold.alias(name) for name, fold in folds.items()))
-        .withColumns(before(slices_of_group) | {"_rank": F.row_number().over(slices_of_group)})
-        .where("_rank > 1")
-        .drop("_rank")
-    )
+    small, large = _by_group_size(rows, keys)
+    parts = []
+    if small is not None:
+        parts.append(small.withColumns(inputs | {"_slice": F.lit(0), "_place": F.lit(0)}))
+    if large is not None:
+        sliced = _sliced(large, keys, order).withColumns(inputs)
+        parts.append(sliced.unionByName(_seeds(sliced, keys, folds), allowMissingColumns=True))
     # A seed has no place, so it sorts before the rows of its slice.
+    one_slice = Window.partitionBy(*keys, "_slice").orderBy("_place", *order)
     return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(before(Window.partitionBy(*keys, "_slice").orderBy("_place")))
+        reduce(DataFrame.unionByName, parts)
+        .withColumns(_before(folds, one_slice))
         .where("_place IS NOT NULL")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
         .drop("_slice", "_place")
@@ -84,3 +80,45 @@ def with_covering(
     amounts = {name: F.col(name) for name in sums}
     totals = with_preceding(sweep, keys, ["instant", "_phase"], amounts)
     return totals.where(F.col("_phase") == inside).drop("_phase")
+
+
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of groups known to fit in a slice, and all others; None stands for no rows."""
+    if not keys:
+        return None, rows
+    stored = materialize(rows, "groups")
+    sizes = stored.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > SLICE_ROWS)
+    large = sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1)
+    if not large:
+        return stored, None
+    if len(large) > MAX_LISTED_GROUPS:
+        return None, stored
+    is_large = has_key_hash(keys, [key_hash for key_hash, _ in large])
+    return stored.where(~is_large), stored.where(is_large)
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # A sort takes its ranges from a sample, so places are written down before they are used twice.
+    placed = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
+    slice_number = F.call_function("div", F.col("_place"), F.lit(SLICE_ROWS))
+    return materialize(placed, "sorted").withColumn("_slice", slice_number)
+
+
+def _seeds(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Column]) -> DataFrame:
+    """For each slice after a group's first, a row with the aggregates of the earlier ones."""
+    slices_of_group = Window.partitionBy(*keys).orderBy("_slice")
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(fold.alias(name) for name, fold in folds.items()))
+        .withColumn("_rank", F.row_number().over(slices_of_group))
+        .withColumns(_before(folds, slices_of_group))
+        .where("_rank > 1")
+        .drop("_rank")
+    )
+
+
+def _before(folds: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: fold.over(earlier) for name, fold in folds.items()}

@@ -95,9 +95,10 @@ def backfill_and_compare(
     warehouse: Warehouse, events: DataFrame, first: date, last: date, options: LoadOptions = LENIENT
 ) -> DataFrame:
     """Backfill a range of days; return each stored day with its rows before and after."""
-    before = materialize(warehouse.facts.read().groupBy("event_date").count(), "days")
+    facts = warehouse.for_writing(specs.FACTS)
+    before = materialize(facts.read().groupBy("event_date").count(), "days")
     backfill(warehouse, events, first, last, options)
-    days = side_by_side(summarise_days(warehouse.facts.read()), before, keys=["event_date"])
+    days = side_by_side(summarise_days(facts.read()), before, keys=["event_date"])
     return days.where("row_count IS NOT NULL").select(
         "event_date",
         F.col("event_date").between(first, last).eqNullSafe(True).alias("backfilled"),

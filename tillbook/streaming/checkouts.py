@@ -48,7 +48,7 @@ def abandoned_checkouts(warehouse: Warehouse, as_of_micros: int | None = None) -
 
 
 def _settle(waiting: DatedTable, spans: DatedTable, arrived: DataFrame, batch_id: str) -> None:
-    """Note the batch's purchases, then judge again all checkouts of the days that it can affect."""
+    """Note the batch's purchases, then check again all checkouts of the days that it can affect."""
     # A replay may append spans twice, which changes no first or last purchase.
     spans.append(_purchase_spans(arrived.where(named(PURCHASE))))
 

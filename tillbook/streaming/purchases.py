@@ -65,19 +65,19 @@ def apply_restatements(restated: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with working_copy(batch, "restatements") as incoming:
-            unkeyed = incoming.where(~has_key).withColumn("batch_id", F.lit(batch_id))
-            warehouse.table(specs.UNKEYED_RESTATEMENTS).overwrite_partitions(unkeyed)
+            set_aside = warehouse.for_writing(specs.UNKEYED_RESTATEMENTS)
+            set_aside.append_once(incoming.where(~has_key), str(batch_id))
             _merge_latest(warehouse, incoming.where(has_key))
 
-    rows = purchase_facts(restated, keep=[VERSION])
+    month = month_of("event_date")
+    rows = purchase_facts(restated, keep=[VERSION]).withColumn("report_month", month)
     return resumable(rows, warehouse, "restatements").foreachBatch(merge_batch)
 
 
 def _merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:
     facts = warehouse.for_writing(specs.FACTS)
     versions = warehouse.for_writing(specs.RESTATEMENT_LOG)
-    latest = latest_per_key(incoming, FACT_KEY, VERSION)
-    versions.append(latest.withColumn("report_month", month_of("event_date")))
+    versions.append(latest_per_key(incoming, FACT_KEY, VERSION))
 
     days = facts.days_of(incoming)
     logged = versions.read_days(months_of(days))

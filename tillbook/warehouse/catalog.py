@@ -58,7 +58,7 @@ class Warehouse:
         self.facts.create()
         self.report.create()
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> Table | DatedTable:
         """The table of a declaration; a ``DatedTable`` if it is partitioned by a date."""
         if spec.name not in self._tables:
             table = self._declare(spec)
@@ -66,20 +66,16 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
-    def for_writing(self, spec: TableSpec) -> Table:
+    def for_writing(self, spec: TableSpec) -> Table | DatedTable:
         """The table for a job that will change it, with any stopped change finished first."""
         table = self.table(spec)
-        if isinstance(table, DatedTable):
-            table.recover()
+        table.recover()
         return table
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a derived table's content and return it as stored."""
         table = self.for_writing(spec)
-        if isinstance(table, DatedTable):
-            table.replace(table.days(), rows)
-        else:
-            table.overwrite(rows)
+        table.rebuild(rows)
         return table.read()
 
     def holds(self, spec: TableSpec) -> bool:

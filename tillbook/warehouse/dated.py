@@ -81,10 +81,10 @@ class DatedTable(Table):
         self._require_settled()
         return batch_id in self._journal.finished_batches()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows without staging, for jobs that do not mind if a stop leaves some added."""
         self._require_settled()
-        super().append(rows)
+        super().append(rows, sizes)
 
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the whole content without staging, by rows that a rerun can compute again."""
@@ -100,6 +100,16 @@ class DatedTable(Table):
             filled = group_sizes(staged.rows, self.spec.partition_by)
             self.swap_in(staged, filled, set(days) - set(filled), batch_id)
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace all days, so that a stop leaves either the old content or the new."""
+        self.replace(self.days(), rows)
+
+    def append_once(self, rows: DataFrame, batch_id: str) -> None:
+        """Add rows unless the table has this batch already."""
+        if not self.has_batch(batch_id):
+            with self.staging(rows) as staged:
+                self.add(staged, group_sizes(staged.rows, self.spec.partition_by), batch_id)
+
     @contextmanager
     def staging(self, rows: DataFrame) -> Iterator[Staged]:
         """Write rows beside the table, with any extra columns, to be audited and published."""

@@ -300,14 +300,15 @@ UNKEYED_RESTATEMENTS = TableSpec(
     name="unkeyed_restatements",
     layer=ASSERTIONS_LAYER,
     description="Streamed restatements that cannot be merged because their key has a null.",
-    fields=(*FACT_FIELDS, RESTATEMENT, Field("batch_id", "bigint", "Batch that delivered it.")),
-    partition_by="batch_id",
+    fields=(*FACT_FIELDS, RESTATEMENT, MONTH),
+    partition_by=MONTH.name,
 )
 
 # The dated tables that gain files with every batch, and so need compacting now and then.
-APPENDED_TABLES = (FACTS, UNIQUE_PURCHASES, PURCHASE_SPANS, RESTATEMENT_LOG)
+APPENDED_TABLES = (FACTS, UNIQUE_PURCHASES, PURCHASE_SPANS, RESTATEMENT_LOG, UNKEYED_RESTATEMENTS)
 
-# The tables that hold user ids, which an erasure must therefore reach.
+# The tables that hold user ids, which an erasure must therefore reach. A stopped erasure can empty
+# one that is not dated, so those must be tables that can be rebuilt.
 USER_TABLES = (
     FACTS,
     ITEM_FACTS,

@@ -26,7 +26,10 @@ def sql_text(text: str) -> str:
 
 
 class Table:
-    """A declared table, written in ways that are safe if a stopped job is simply run again."""
+    """A declared table, written in ways that are safe if a stopped job is simply run again.
+
+    For rows that come straight from files, the ``sizes`` of their partitions help balance a write.
+    """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
         self.spark = spark
@@ -63,21 +66,25 @@ class Table:
         """All rows, with the columns in their declared order."""
         return self.spark.table(self.name).select(*self.spec.columns)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows in new files. A stop may leave some of them added."""
-        self._write(rows, APPEND)
+        self._write(rows, APPEND, sizes)
 
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Replace the whole content by rows that a rerun can compute again.
-
-        If they come straight from files, the ``sizes`` of their partitions help balance the write.
-        """
+        """Replace the whole content by rows that a rerun can compute again."""
         self._write(rows, REPLACE_ALL, sizes)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows that a rerun can compute again."""
         self._write(rows, REPLACE_PARTITIONS)
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace the whole content in the safest way that the table has."""
+        self.overwrite(rows)
+
+    def recover(self) -> None:
+        """Finish what a stopped job began. A plain table leaves that to the job's rerun."""
+
     def leftovers(self) -> list[str]:
         """The working folders of killed writes. No reader sees them, but they hold rows."""
         names = Location(self.spark, self.location).entry_names()
