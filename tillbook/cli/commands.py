@@ -167,8 +167,8 @@ def query(arguments: Namespace) -> Outcome:
 
 def list_queries(_arguments: Namespace) -> Outcome:
     """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_queries().items()}
+    print("\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items()))
     return {}
 
 
