@@ -29,6 +29,15 @@ def test_shards_come_back_unchanged_and_ranges_compare_as_text(spark, tmp_path):
         read_shards(spark, str(tmp_path / "mistyped"))
 
 
+@pytest.mark.parametrize("suffix, files", [("id DIV 200", 4), ("id % 2", 2)])
+def test_events_are_shuffled_only_if_their_shards_are_mixed(spark, tmp_path, suffix, files):
+    columns = f"string({suffix}) AS shard_suffix", "'scroll' AS event_name", "'' AS event_date"
+    rows = spark.range(400, numPartitions=4).selectExpr(*columns)
+    write_shards(rows, str(tmp_path), min_file_rows=100)
+    assert len(list(tmp_path.glob("*/*.parquet"))) == files
+    assert read_shards(spark, str(tmp_path)).count() == 400
+
+
 def test_fields_that_old_shards_lack_read_as_null(spark, tmp_path):
     new = events(event(device={"category": "mobile", "browser": "b"}, geo={"country": "Peru"}))
     write_shards(new.drop("geo").withColumn("device", F.struct("device.category")), str(tmp_path))

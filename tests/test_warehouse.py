@@ -11,7 +11,7 @@ from tests.rows import fact, facts
 from tests.storage import Stopped, files_by_partition, local_path, restarted, stop_after_writing
 from tillbook.plans.queries import catalog_setup
 from tillbook.warehouse.catalog import Warehouse
-from tillbook.warehouse.dated import UnfinishedChange
+from tillbook.warehouse.dated import ConcurrentChange, UnfinishedChange
 from tillbook.warehouse.journal import Journal
 from tillbook.warehouse.specs import FACTS
 
@@ -149,6 +149,15 @@ def test_readers_refuse_a_half_changed_table_and_do_not_write(warehouse, table):
     assert files_by_partition(table) == before
 
 
+def test_of_two_overlapping_jobs_only_the_first_to_publish_does(warehouse, table):
+    with pytest.raises(ConcurrentChange), table.staging(facts(*ADDED)) as staged:
+        add(restarted(warehouse).for_writing(FACTS))
+        table.add(staged, {THIRD: 1})
+
+    assert_same_rows(warehouse.for_writing(FACTS).read(), STORED + ADDED)
+    assert table.leftovers() == []
+
+
 def test_a_torn_description_forgets_no_finished_batch(warehouse, table):
     add(table, "monday")
     # A made-up record, cut off as if the writer had died.

@@ -1,8 +1,9 @@
 """Raw events stored as one folder per daily delivery, and read back as one table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators.layout import group_sizes, grouped_for_writing
+from tillbook.operators.layout import grouped_for_writing
 from tillbook.session import share_listing_tasks
 from tillbook.sources.declarations import WEB_EVENTS
 from tillbook.sources.files import Location
@@ -10,16 +11,30 @@ from tillbook.sources.partitions import partition_value
 
 SUFFIX = "shard_suffix"
 
+# Events are shuffled only if their files would otherwise have fewer rows than this on average.
+MIN_FILE_ROWS = 100_000
 
-def write_shards(events: DataFrame, root: str) -> None:
+
+def write_shards(events: DataFrame, root: str, min_file_rows: int = MIN_FILE_ROWS) -> None:
     """Add events read from files to the folders ``root/shard_suffix=<suffix>``.
 
-    Earlier files are left alone. Rows are sorted by event name, so that a scan for purchases can
-    skip most of each file.
+    Earlier files are left alone. Moving whole events is the costliest shuffle there is here, so
+    a pass over the suffixes first finds out whether they already come shard by shard.
     """
-    with grouped_for_writing(events, SUFFIX, group_sizes(events, SUFFIX)) as grouped:
-        ordered = grouped.sortWithinPartitions(SUFFIX, "event_name", "event_date")
-        ordered.write.partitionBy(SUFFIX).mode("append").parquet(root)
+    per_task = events.groupBy(SUFFIX, F.spark_partition_id()).count()
+    shards = per_task.groupBy(SUFFIX).agg(F.sum("count"), F.count("*")).collect()
+    sizes = {suffix: rows for suffix, rows, _ in shards}
+    if sum(sizes.values()) >= min_file_rows * sum(tasks for _, _, tasks in shards):
+        _append(events, root)
+    else:
+        with grouped_for_writing(events, SUFFIX, sizes) as grouped:
+            _append(grouped, root)
+
+
+def _append(events: DataFrame, root: str) -> None:
+    """Write sorted by event name, so that a scan for purchases can skip most of each file."""
+    ordered = events.sortWithinPartitions(SUFFIX, "event_name", "event_date")
+    ordered.write.partitionBy(SUFFIX).mode("append").parquet(root)
 
 
 def read_shards(

@@ -31,6 +31,10 @@ class UnfinishedChange(Exception):
     """A table was read while a job is changing it, or after that job stopped midway."""
 
 
+class ConcurrentChange(Exception):
+    """Another job changed the table while this one prepared a change, which was not published."""
+
+
 class Staged(NamedTuple):
     """Rows that lie in a folder beside the table, ready to be published."""
 
@@ -47,6 +51,7 @@ class DatedTable(Table):
         super().__init__(spark, spec, name, location)
         self._change_folder = change_folder
         self._journal = Journal(spark, change_folder)
+        self._known_change = self._journal.latest_id()
 
     def read(self) -> DataFrame:
         """All rows, with the columns in their declared order."""
@@ -119,7 +124,8 @@ class DatedTable(Table):
             rows.write.parquet(folder.path)
             yield Staged(folder.path, self.spark.read.schema(rows.schema).parquet(folder.path))
         finally:
-            if self._journal.unfinished() is None:
+            unfinished = self._journal.unfinished()
+            if unfinished is None or unfinished.staging != folder.path:
                 folder.remove()
 
     def swap_in(
@@ -134,14 +140,15 @@ class DatedTable(Table):
         self._commit(Change(staged.folder, filled, earlier_files=earlier_files), batch_id)
 
     def recover(self) -> None:
-        """Finish the change that a stopped job began, if there is one."""
-        change = self._journal.unfinished()
-        if change is None:
-            return
-        if Location(self.spark, self.location).exists():
+        """Catch up with other jobs' changes, and finish the one that a stopped job began."""
+        latest, change = self._journal.latest_id(), self._journal.unfinished()
+        stale = change is not None or latest != self._known_change
+        if stale and Location(self.spark, self.location).exists():
             self._sync_partitions()
-        self._complete(change)
-        log.warning("finished a stopped change of %s; now unused: %s", self.name, self.leftovers())
+        self._known_change = latest
+        if change is not None:
+            self._complete(change)
+            log.warning("finished a stopped change of %s; unused: %s", self.name, self.leftovers())
 
     def leftovers(self) -> list[str]:
         """The working folders of killed jobs, which are of no use once their change is finished."""
@@ -167,7 +174,10 @@ class DatedTable(Table):
         return frozenset(path.rsplit("/", 1)[-1] for path in self._stored(days).inputFiles())
 
     def _commit(self, change: Change, batch_id: str | None) -> None:
+        if self._journal.latest_id() != self._known_change:
+            raise ConcurrentChange(f"another job has changed {self.name}; run this one again")
         self._journal.begin(change, batch_id)
+        self._known_change = change.staging
         self._complete(change)
 
     def _complete(self, change: Change) -> None:

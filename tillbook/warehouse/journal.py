@@ -67,6 +67,10 @@ class Journal:
             None if record["earlier_files"] is None else frozenset(record["earlier_files"]),
         )
 
+    def latest_id(self) -> str | None:
+        """What tells the latest change, finished or not, from all others: its staging folder."""
+        return _read(self._begun).get("staging")
+
     def finished_batches(self) -> list[str]:
         """The ids of the latest named batches that the table holds, oldest first."""
         return _read(self._done).get("batches", [])
