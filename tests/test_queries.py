@@ -1,5 +1,7 @@
 """Every ready-made query against its plain SQL: on ordinary, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_query_matches_sql
@@ -32,5 +34,7 @@ def test_open_ended_query_copes_with_awkward_and_empty_tables(spark, odd_data, e
     assert empty.schema.types == awkward.schema.types
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_documentation_lists_every_query_with_its_purpose():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in page

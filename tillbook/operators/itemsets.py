@@ -19,13 +19,18 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     """
     empty_set = F.slice("items", 1, 0)
     branches = baskets.select(empty_set.alias("prefix"), F.col("items").alias("rest"), "weight")
-    candidates = _candidates(branches)
-    level = singles = found = _frequent(candidates, min_count)
+    level = found = _frequent(_candidates(branches), min_count)
     for size in range(2, max_size + 1):
         if level.isEmpty():
             break
-        branches = _extended(branches, level, prune_rest=size > 2)
-        candidates = _candidates(branches).join(singles.select("item"), "item", "semi")
+        if size == 2:
+            # The empty prefix is followed by every frequent item, too many to list in one row.
+            singles = level.select("item")
+            branches = _extended(_steps(branches).join(singles, "item", "semi"))
+            candidates = _candidates(branches).join(singles, "item", "semi")
+        else:
+            branches = _extended(_steps(_pruned(branches, level)))
+            candidates = _candidates(branches)
         level = _frequent(candidates, min_count)
         found = found.unionByName(level)
     return found.select(_grown_prefix().alias("item_set"), "count")
@@ -49,17 +54,21 @@ def _frequent(candidates: DataFrame, min_count: int) -> DataFrame:
     return materialize(counts.where(F.col("count") >= min_count), "item-sets")
 
 
-def _extended(branches: DataFrame, level: DataFrame, prune_rest: bool) -> DataFrame:
-    """Move each frequent item into the prefix, keeping the items after it as the new rest."""
-    if prune_rest:
-        followers = level.groupBy("prefix").agg(F.collect_list("item").alias("followers"))
-        branches = branches.join(materialize(followers, "followers"), "prefix").withColumn(
-            "rest", F.array_intersect("rest", "followers")
-        )
-    steps = branches.where(F.array_size("rest") > 1).select(
+def _pruned(branches: DataFrame, level: DataFrame) -> DataFrame:
+    """Keep in each rest only the items that are frequent together with the prefix."""
+    followers = level.groupBy("prefix").agg(F.collect_list("item").alias("followers"))
+    matched = branches.join(materialize(followers, "followers"), "prefix")
+    return matched.withColumn("rest", F.array_intersect("rest", "followers"))
+
+
+def _steps(branches: DataFrame) -> DataFrame:
+    """Each item by which a branch's prefix can grow, with its position in the rest."""
+    return branches.where(F.array_size("rest") > 1).select(
         "prefix", "rest", "weight", F.posexplode("rest").alias("position", "item")
     )
-    if not prune_rest:
-        steps = steps.join(level.select("item"), "item", "semi")
+
+
+def _extended(steps: DataFrame) -> DataFrame:
+    """Move each step's item into the prefix, keeping the items after it as the new rest."""
     after = F.slice("rest", F.col("position") + 2, F.array_size("rest"))
     return steps.select(_grown_prefix().alias("prefix"), after.alias("rest"), "weight")
