@@ -12,6 +12,7 @@ from tests.rows import event, events, fact, write_table
 from tests.storage import local_path, restarted
 from tillbook.functions.days import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS
 from tillbook.plans.loads import import_history
+from tillbook.session import temporary_settings
 from tillbook.sources.declarations import (
     FEED_LINES,
     PURCHASE_HISTORY,
@@ -147,6 +148,13 @@ def test_a_late_purchase_after_midnight_settles_checkouts_of_the_hour_before(del
     assert abandoned(as_of=bought + HOUR_MICROS) == [too_early]
 
 
+def test_running_totals_keep_few_state_files_in_a_session_sized_for_more(spark, deliver):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        root = local_path(deliver(totals.keep_monthly_report, event()).root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "400"
+    assert len(list(root.glob("checkpoints/report/state/0/[0-9]*"))) == 8
+
+
 def test_a_running_stream_follows_new_shard_folders(spark, warehouse, tmp_path):
     root = str(tmp_path / "shards")
     write_shards(events(event()), root)

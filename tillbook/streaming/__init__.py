@@ -4,6 +4,6 @@ Events come up to weeks late and all of them must count, so no job uses a waterm
 store holds only report-sized totals. What grows with users or purchases is kept in partitioned
 tables, of which a batch reads and writes only the days that it touches.
 
-Each job returns a writer that has its checkpoint in the warehouse. Hand it to ``runner.drain`` or
-``runner.follow``; starting the same job again resumes it.
+Each function here returns a ``StreamJob``. Hand it to ``runner.drain`` or ``runner.follow``;
+starting the same job again resumes it.
 """

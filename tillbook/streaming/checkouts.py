@@ -9,14 +9,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.columns import USER
 from tillbook.events.selection import CHECKOUT, PURCHASE, named, visitor_events
 from tillbook.functions.days import HOUR_MICROS, day_in, month_of, months_of, slot_of, utc_day
 from tillbook.operators.joins import salted_join
 from tillbook.scratch import working_copy
-from tillbook.streaming.runner import resumable
+from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import DatedTable
@@ -24,7 +23,7 @@ from tillbook.warehouse.dated import DatedTable
 CHECKOUT_COLUMNS = (USER, "event_timestamp", "traffic_source_medium", "event_value_in_usd")
 
 
-def watch_checkouts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def watch_checkouts(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``unsettled_checkouts``; a purchase removes its checkouts whichever arrives first."""
 
     def settle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -34,9 +33,9 @@ def watch_checkouts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter
             with working_copy(batch, "checkouts") as arrived:
                 _settle(waiting, spans, arrived, str(batch_id))
 
-    rows = visitor_events(events).where(named(CHECKOUT, PURCHASE))
-    writer = resumable(rows.select(*CHECKOUT_COLUMNS, "event_name"), warehouse, "checkouts")
-    return writer.foreachBatch(settle_batch)
+    relevant = visitor_events(events).where(named(CHECKOUT, PURCHASE))
+    rows = relevant.select(*CHECKOUT_COLUMNS, "event_name")
+    return StreamJob("checkouts", rows, warehouse, settle_batch)
 
 
 def abandoned_checkouts(warehouse: Warehouse, as_of_micros: int | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.columns import FACT_KEY, VERSION
 from tillbook.events.facts import purchase_facts, screen_purchases
@@ -13,14 +12,14 @@ from tillbook.operators.merge import latest_per_key
 from tillbook.plans.audit import LENIENT, LoadOptions
 from tillbook.plans.loads import add_screened
 from tillbook.scratch import working_copy
-from tillbook.streaming.runner import resumable
+from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 
 
 def append_facts(
     events: DataFrame, warehouse: Warehouse, options: LoadOptions = LENIENT
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append every purchase to the facts table exactly once, however late it comes.
 
     Each batch is an audited load like any other, so the table can be reported on, compacted and
@@ -30,11 +29,10 @@ def append_facts(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         add_screened(warehouse, batch, options, f"stream-{batch_id}")
 
-    screened = screen_purchases(events, options.marker)
-    return resumable(screened, warehouse, "facts").foreachBatch(add_batch)
+    return StreamJob("facts", screen_purchases(events, options.marker), warehouse, add_batch)
 
 
-def drop_redeliveries(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def drop_redeliveries(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append one purchase per key to ``unique_purchases``; nulls in a key equal each other.
 
     The table itself is the memory of the keys seen, so it lasts as long as the data does, and a
@@ -51,10 +49,10 @@ def drop_redeliveries(events: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             table.append(unique.select(key, "*").join(seen, "key", "anti"))
 
     rows = purchase_facts(events).select(*specs.UNIQUE_PURCHASES.columns)
-    return resumable(rows, warehouse, "unique_purchases").foreachBatch(append_unseen)
+    return StreamJob("unique_purchases", rows, warehouse, append_unseen)
 
 
-def apply_restatements(restated: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def apply_restatements(restated: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Leave one row per restated key in the facts table: its highest version so far.
 
     Versions are logged, so that an older one arriving later cannot undo a newer one. Each batch
@@ -71,7 +69,7 @@ def apply_restatements(restated: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     month = month_of("event_date")
     rows = purchase_facts(restated, keep=[VERSION]).withColumn("report_month", month)
-    return resumable(rows, warehouse, "restatements").foreachBatch(merge_batch)
+    return StreamJob("restatements", rows, warehouse, merge_batch)
 
 
 def _merge_latest(warehouse: Warehouse, incoming: DataFrame) -> None:

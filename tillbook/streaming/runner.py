@@ -1,23 +1,53 @@
-"""Starting the streaming jobs."""
+"""Describing and starting the streaming jobs."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import temporary_settings
 from tillbook.warehouse.catalog import Warehouse
 
+# Running totals are as small as a report. Spread over the session's shuffle partitions, as is the
+# default, they would cost thousands of state files per batch on a large cluster.
+TOTALS_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
-def resumable(rows: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
-    """A writer whose checkpoint lies with the tables that it feeds, so the two stay in step."""
-    return rows.writeStream.queryName(f"{warehouse.data_schema}.{job}").option(
-        "checkpointLocation", f"{warehouse.root}/checkpoints/{job}"
-    )
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream of ``rows``, and the function that stores each batch of them in the warehouse.
+
+    The checkpoint lies in the warehouse under the job's ``name``, so the two stay in step.
+    """
+
+    name: str
+    rows: DataFrame
+    warehouse: Warehouse
+    store_batch: Callable[[DataFrame, int], None]
+    output_mode: Literal["append", "update", "complete"] = "append"
 
-def drain(writer: DataStreamWriter) -> None:
+
+def drain(job: StreamJob) -> None:
     """Process everything that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _start(job, availableNow=True).awaitTermination()
 
 
-def follow(writer: DataStreamWriter, interval: str) -> StreamingQuery:
+def follow(job: StreamJob, interval: str) -> StreamingQuery:
     """Keep processing new files every ``interval``, such as '5 minutes', until stopped."""
-    return writer.trigger(processingTime=interval).start()
+    return _start(job, processingTime=interval)
+
+
+def _start(job: StreamJob, **trigger: bool | str) -> StreamingQuery:
+    writer = (
+        job.rows.writeStream.queryName(f"{job.warehouse.data_schema}.{job.name}")
+        .option("checkpointLocation", f"{job.warehouse.root}/checkpoints/{job.name}")
+        .outputMode(job.output_mode)
+        .foreachBatch(job.store_batch)
+        .trigger(**trigger)
+    )
+    # A stream keeps the settings that its session had when it started.
+    settings = {} if job.output_mode == "append" else TOTALS_SETTINGS
+    with temporary_settings(job.rows.sparkSession, settings):
+        return writer.start()

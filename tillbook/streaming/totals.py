@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.events.facts import purchase_facts
 from tillbook.functions.days import month_of, utc_day
@@ -10,22 +9,22 @@ from tillbook.functions.measures import to_cents
 from tillbook.quality.deliveries import feed_health
 from tillbook.reports.monthly import medium, monthly_report
 from tillbook.scratch import working_copy
-from tillbook.streaming.runner import resumable
+from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 
 
-def keep_monthly_report(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_monthly_report(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the report table equal to the monthly report of all purchases streamed so far."""
 
     def publish(report: DataFrame, _batch_id: int) -> None:
         warehouse.store(specs.REPORT, report)
 
     totals = monthly_report(purchase_facts(events))
-    return resumable(totals, warehouse, "report").outputMode("complete").foreachBatch(publish)
+    return StreamJob("report", totals, warehouse, publish, "complete")
 
 
-def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep purchases and value per UTC hour and medium, merging in the hours that change."""
     key = ["hour_start", "traffic_source_medium"]
     month = month_of(utc_day(F.unix_micros("hour_start")))
@@ -47,14 +46,13 @@ def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> DataStream
         .withColumn("hour_start", F.col("window.start"))
         .drop("window")
     )
-    return resumable(totals, warehouse, "hourly").outputMode("update").foreachBatch(merge_hours)
+    return StreamJob("hourly", totals, warehouse, merge_hours, "update")
 
 
-def monitor_feed(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def monitor_feed(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each feed file's counts of faulty lines and purchases in the assertion schema."""
 
     def publish(health: DataFrame, _batch_id: int) -> None:
         warehouse.store(specs.FEED_HEALTH, health)
 
-    writer = resumable(feed_health(lines), warehouse, "feed_health")
-    return writer.outputMode("complete").foreachBatch(publish)
+    return StreamJob("feed_health", feed_health(lines), warehouse, publish, "complete")

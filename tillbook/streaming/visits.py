@@ -4,19 +4,18 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, named, visitor_events
 from tillbook.functions.days import MINUTE_MICROS, slot_of, utc_day
 from tillbook.scratch import working_copy
-from tillbook.streaming.runner import resumable
+from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import DatedTable
 
 
-def keep_visits(events: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> DataStreamWriter:
+def keep_visits(events: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> StreamJob:
     """Keep ``live_visits``, where a pause of more than ``gap_minutes`` ends a user's visit.
 
     Each batch is merged with the stored visits near it in time, so a late event can extend a
@@ -34,7 +33,7 @@ def keep_visits(events: DataFrame, warehouse: Warehouse, gap_minutes: int = 30)
             table.replace(days, visits, str(batch_id))
 
     rows = visitor_events(events).select(USER, "event_timestamp", "event_name")
-    return resumable(rows, warehouse, "visits").foreachBatch(merge_batch)
+    return StreamJob("visits", rows, warehouse, merge_batch)
 
 
 def _end_day() -> Column:
