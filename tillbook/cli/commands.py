@@ -146,12 +146,12 @@ def export(arguments: Namespace) -> Outcome:
 def stream(arguments: Namespace) -> Outcome:
     """Resume a streaming job, until it has caught up or for good."""
     warehouse = _warehouse(arguments)
-    job, read = STREAMS[arguments.job]
-    writer = job(read(warehouse.spark, arguments.path, arguments.files_per_batch), warehouse)
+    define, read = STREAMS[arguments.job]
+    job = define(read(warehouse.spark, arguments.path, arguments.files_per_batch), warehouse)
     if arguments.every:
-        runner.follow(writer, arguments.every).awaitTermination()
+        runner.follow(job, arguments.every).awaitTermination()
     else:
-        runner.drain(writer)
+        runner.drain(job)
     return {"job": arguments.job}
 
 

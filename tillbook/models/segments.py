@@ -16,8 +16,8 @@ MAX_PASSES = 100
 def segment_buyers(facts: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each buyer's recency, purchases and positive spend, with a ``segment``.
 
-    Segments are numbered from 0 by their spending, lowest first, so the numbers mean something
-    and tend to stay the same from run to run.
+    Segments are numbered from 0 by the spending at their fitted centres, lowest first. Two that
+    spend alike, and differ only in recency or frequency, can swap numbers between runs.
     """
     positive_value = F.greatest("event_value_in_usd", F.lit(0.0))
     buyers = buyer_totals(facts, positive_value).withColumnRenamed("spend", "value_usd")
