@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import frame
-from tillbook.operators import running
+from tillbook.operators import components, running
 from tillbook.operators.calendar import with_missing_days
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_sets
@@ -127,7 +127,9 @@ def test_missing_days_are_added_between_the_first_and_the_last():
     assert_same_rows(series, [*known, (date(2024, 2, 29), None)])
 
 
-def test_components_follow_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 10_000])
+def test_components_follow_long_chains_hubs_and_cycles(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     random = Random(4)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     edges += [("hub", f"spoke{n}") for n in range(200)]

@@ -9,8 +9,9 @@ lowest hashes. That keeps all connections, breaks up hubs and saves the many las
 graph that has become small.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import islice
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import hot_keys, salted_join
-from tillbook.scratch import materialize
+from tillbook.scratch import Store, materialize, working_copy, workspace
 
-# A task holds this many Arrow batches at a time: half a million edges with Spark's defaults.
-BATCHES_IN_MEMORY = 50
+# A task holds at most this many edges at a time, plus one Arrow batch.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,34 +31,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for every node linked to another. The label is the id of
     one of the component's nodes.
     """
-    passes = []
-    edges = _simplified(edges, seed=0)
-    while not edges.isEmpty():
-        labels = materialize(_lowest_neighbours(edges, seed=len(passes)), "labels")
-        passes.append(labels)
-        edges = _simplified(_relabelled(edges, labels), seed=len(passes))
-    if not passes:
-        return edges.withColumnRenamed("neighbour", "component")
-
-    # Composing from the last pass backwards joins each table only with a smaller one.
-    components = passes.pop()
-    for labels in reversed(passes):
-        later = components.select(F.col("node").alias("label"), "component")
-        joined = salted_join(labels.toDF("node", "label"), later, ["label"], "left")
-        composed = joined.select("node", F.coalesce("component", "label").alias("component"))
-        components = materialize(composed, "components")
-    return components
+    spark = edges.sparkSession
+    with workspace(spark) as store, ExitStack() as this_pass:
+        passes = []
+        edges = this_pass.enter_context(working_copy(_plain(edges), "edges"))
+        while (tasks := math.ceil(edges.count() / EDGES_PER_TASK)) > 1:
+            # The edges of a pass are released as soon as those of the next are written.
+            with this_pass.pop_all(), workspace(spark) as briefly:
+                stars = briefly(_as_local_stars(edges.coalesce(tasks), len(passes)), "stars")
+                passes.append(store(_lowest_neighbours(stars, len(passes)), "labels"))
+                contracted = _plain(_relabelled(stars, passes[-1], briefly))
+                edges = this_pass.enter_context(working_copy(contracted, "edges"))
+
+        # What is left fits in one task, so its stars are whole components.
+        ends = F.explode(F.array("node", "neighbour"))
+        stars = _as_local_stars(edges.coalesce(1), len(passes))
+        components = stars.select(ends, "neighbour").toDF("node", "component").distinct()
+
+        # Composing from the last pass backwards joins each table only with a smaller one.
+        for labels in reversed(passes):
+            later = store(components, "components").withColumnRenamed("node", "label")
+            joined = salted_join(labels.toDF("node", "label"), later, ["label"], "left")
+            components = joined.select("node", F.coalesce("component", "label").alias("component"))
+        return materialize(components, "components")
 
 
 def _priority(name: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), name)
 
 
-def _simplified(edges: DataFrame, seed: int) -> DataFrame:
-    """A stored graph with the same components, no loops and at most as many edges."""
+def _plain(edges: DataFrame) -> DataFrame:
+    """The same graph without loops and repeated edges."""
     ends = F.least("node", "neighbour"), F.greatest("node", "neighbour")
     links = edges.where(F.col("node") != F.col("neighbour")).select(*ends)
-    return materialize(_as_local_stars(links.toDF("node", "neighbour").distinct(), seed), "edges")
+    return links.toDF("node", "neighbour").distinct()
 
 
 def _as_local_stars(edges: DataFrame, seed: int) -> DataFrame:
@@ -73,8 +80,19 @@ def _as_local_stars(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return root
 
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= EDGES_PER_TASK:
+                yield held
+                held, rows = [], 0
+        if held:
+            yield held
+
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+        for held in portions(batches):
             columns = pa.Table.from_batches(held).columns
             ends = pa.concat_arrays(columns[0].chunks + columns[1].chunks).dictionary_encode()
             positions, priority = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
@@ -102,7 +120,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return candidates.groupBy("node").agg(lowest.alias("component"))
 
 
-def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _relabelled(edges: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
     """Replace both ends of each edge by their labels."""
     hubs = hot_keys(_both_ways(edges), ["node"])
 
@@ -110,4 +128,4 @@ def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
         joined = salted_join(links, labels, ["node"], hot=hubs)
         return joined.select("neighbour", "component").toDF("node", "neighbour")
 
-    return label_and_turn(materialize(label_and_turn(edges), "edges"))
+    return label_and_turn(store(label_and_turn(edges), "edges"))

@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.005
 SALTS = 128
 
+BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark stored rows of at most ``row_bytes`` each for broadcast, if their count allows it.
+
+    Use it where the other side of a join is wide, so that not shuffling it is worth a count.
+    """
+    return F.broadcast(rows) if rows.count() * row_bytes <= BROADCAST_BYTES else rows
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of all keys that hold over ``HOT_SHARE`` of the rows, and possibly a few more.

@@ -6,7 +6,7 @@ them. Each application works in a subfolder of its own, which is removed when it
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from tillbook.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Takes rows and a label for their folder, writes them, and returns a scan of the files.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _application_folders: dict[tuple[str, str], NewFolder] = {}
 
 
@@ -43,15 +46,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def working_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, so that a stream leaves no trail."""
-    folder = NewFolder(rows.sparkSession, _application_folder(rows.sparkSession), label)
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` whose files last only for the length of a ``with`` block."""
+    folder = NewFolder(spark, _application_folder(spark), "work")
     try:
-        yield _written(rows, folder.path)
+        yield lambda rows, label: _written(rows, f"{folder.path}/{label}-{uuid.uuid4().hex}")
     finally:
         folder.remove()
 
 
+@contextmanager
+def working_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a stream leaves no trail."""
+    with workspace(rows.sparkSession) as store:
+        yield store(rows, label)
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
@@ -63,5 +73,5 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
