@@ -29,10 +29,13 @@ class Shingles(NamedTuple):
     hashes: Ragged
     weights: np.ndarray
 
-    def of_text(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and weights of one text."""
-        part = slice(*self.hashes.bounds[row : row + 2])
-        return self.hashes.values[part], self.weights[part]
+    def of_text(self, row: int) -> slice:
+        """Where one text's hashes and weights lie."""
+        return slice(*self.hashes.bounds[row : row + 2])
+
+    def shares(self) -> np.ndarray:
+        """Each weight as a share of its text's total."""
+        return self.weights / np.repeat(self.hashes.sums(self.weights), self.hashes.sizes)
 
 
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
@@ -95,18 +98,43 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     return _mixed(winners.reshape(texts, size) ^ salts).astype(np.uint8)
 
 
-def similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
-    """The exact probability Jaccard similarity of two texts' hashes and weights."""
-    _, in_left, in_right = np.intersect1d(left[0], right[0], True, return_indices=True)
-    x, y = left[1][in_left], right[1][in_right]
+def similarity(shingles: Shingles, one: int, other: int) -> float:
+    """The exact probability Jaccard similarity of two of the texts."""
+    left, right, hashes = shingles.of_text(one), shingles.of_text(other), shingles.hashes.values
+    _, in_left, in_right = np.intersect1d(hashes[left], hashes[right], True, return_indices=True)
+    x, y = shingles.weights[left][in_left], shingles.weights[right][in_right]
     order = np.argsort(x / y)
     x, y = x[order], y[order]
     # The maximum falls to y for the shingles up to this one in ratio, and to x for the rest.
-    from_x = left[1].sum() - np.cumsum(x)
-    from_y = right[1].sum() - y.sum() + np.cumsum(y)
+    from_x = shingles.weights[left].sum() - np.cumsum(x)
+    from_y = shingles.weights[right].sum() - y.sum() + np.cumsum(y)
     return float(np.sum(1 / (from_x / x + from_y / y)))
 
 
+class SimilarityCeilings:
+    """Upper bounds on the similarity of one text to many, at a fraction of the exact cost.
+
+    If the shared shingles make up the parts a and b of two texts' weights, their similarity is at
+    most 1 / (1 / a + 1 / b - 1), and equal to it if no shingle repeats.
+    """
+
+    def __init__(self, shingles: Shingles):
+        self._shingles, self._shares = shingles, shingles.shares()
+        self._codes, distinct = numbered(shingles.hashes.values)
+        self._spread = np.zeros(len(distinct))
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The bound for ``one`` text and each of the ``others``."""
+        own, bounds = self._shingles.of_text(one), self._shingles.hashes.bounds
+        sizes = bounds[others + 1] - bounds[others]
+        theirs = Ragged.sized(ranges(bounds[others], sizes), sizes)
+        self._spread[self._codes[own]] = self._shares[own]
+        met = self._spread[self._codes[theirs.values]]
+        self._spread[self._codes[own]] = 0
+        a, b = theirs.sums(met), theirs.sums(self._shares[theirs.values] * (met > 0))
+        return a * b / np.maximum(a + b - a * b, np.finfo(float).tiny)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * MULTIPLIERS[0]
     values = (values ^ (values >> 27)) * MULTIPLIERS[1]
