@@ -62,8 +62,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``capacity`` fit nowhere and get nulls. All rows and other columns stay.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    row = F.struct(*pieces.drop("sequence_id", "offset"))
-    numbered = pieces.select(row, F.coalesce(length, F.lit(0)), F.monotonically_increasing_id())
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*"), F.coalesce(length, F.lit(0)), F.monotonically_increasing_id()
+    )
     stored = materialize(numbered.toDF("row", "size", "number"), "pieces")
 
     # Both this and the slots are bounded by the capacity, whatever the number of pieces.

@@ -67,8 +67,9 @@ def assign(documents: DataFrame, shards: DataFrame) -> DataFrame:
     entries = broadcast_if_small(shards, 32).select(
         "shard_id", "depth", _prefix(F.col("shard_id"), F.col("depth"), common).alias("index")
     )
-    row = F.struct(*documents.drop("shard_id", "shard_prefix"))
-    rows = documents.select(row.alias("row"), _address().alias("address"))
+    rows = documents.drop("shard_id", "shard_prefix").select(
+        F.struct("*").alias("row"), _address().alias("address")
+    )
     address = F.col("address")
     matches = (_prefix(address, ADDRESS_BITS, common) == F.col("index")) & (
         _prefix(address, ADDRESS_BITS, F.col("depth")) == F.col("shard_id")
