@@ -46,12 +46,33 @@ def test_removal_effects_equal_those_of_the_chain_without_each_medium(spark, req
     assert_same_rows(removal_effects(WEB_EVENTS.read(spark, data_dir)), brute_force(data_dir))
 
 
-@pytest.mark.parametrize("max_hubs", [0, 3])
-def test_mediums_beyond_those_held_in_memory_get_the_same_effects(spark, small_data, max_hubs):
-    result = removal_effects(WEB_EVENTS.read(spark, small_data), max_hubs)
+@pytest.mark.parametrize("tile_states", [2, 5])
+def test_the_size_of_the_tiles_changes_no_effect(spark, small_data, tile_states):
+    result = removal_effects(WEB_EVENTS.read(spark, small_data), tile_states)
     assert_same_rows(result, brute_force(small_data))
 
 
+def test_many_well_mixed_mediums_match_a_direct_solve(spark):
+    mediums, random = 1500, np.random.default_rng(1)
+    paths = random.permutation(np.arange(12_000) % mediums).reshape(-1, 6)
+    rows, moves = [], np.zeros((mediums, mediums))
+    for user, path in enumerate(paths):
+        rows += [touch(str(each), user=str(user), instant=n) for n, each in enumerate(path)]
+        rows += [event(user=str(user), instant=9)] * (user % 3 == 0)
+        np.add.at(moves, (path[:-1], path[1:]), 1)
+    touches, starts, buys = (
+        np.bincount(some.ravel(), minlength=mediums) for some in (paths, paths[:, 0], paths[::3, -1])
+    )
+    effects = {int(row[0]): row[3] for row in removal_effects(events(*rows)).collect()}
+
+    assert len(effects) == mediums
+    for removed in range(0, mediums, 97):
+        kept = np.arange(mediums) != removed
+        system = np.eye(mediums - 1) - (moves / touches[:, None])[kept][:, kept]
+        chances = np.linalg.solve(system, (buys / touches)[kept])
+        assert effects[removed] == pytest.approx(starts[kept] @ chances / len(paths), rel=1e-10)
+
+
 def test_thousands_of_rare_mediums_around_one_hub_stay_cheap(spark):
     users = 20_000
     rows = []
@@ -59,7 +80,7 @@ def test_thousands_of_rare_mediums_around_one_hub_stay_cheap(spark):
         path = enumerate(["cpc", f"rare{number}", "cpc"])
         rows += [touch(medium, user=str(number), instant=instant) for instant, medium in path]
         rows.append(event(user=str(number), instant=9))
-    effects = removal_effects(events(*rows), max_hubs=10)
+    effects = removal_effects(events(*rows))
     # From the hub, a path buys with chance 1/2 and meets a given rare medium with 1/(2 * users).
     expected = [(f"rare{number}", 1, 1.0, users / (users + 1)) for number in range(users)]
     assert_same_rows(effects, [("cpc", 2 * users, 1.0, 0.0), *expected])

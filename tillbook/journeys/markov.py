@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, SESSION_START, named, touch_medium, visitor_events
-from tillbook.operators.chains import GOAL, MAX_HUBS, solve_chain
+from tillbook.operators.chains import GOAL, TILE_STATES, solve_chain
 from tillbook.operators.running import with_preceding
 from tillbook.scratch import materialize
 
@@ -19,14 +19,14 @@ from tillbook.scratch import materialize
 NEVER = 2**63 - 1
 
 
-def removal_effects(events: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def removal_effects(events: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     """Per medium: its touches, the chance of a purchase, and that chance without the medium."""
     moves = materialize(observed_moves(events), "moves")
     states = materialize(_states(moves), "states")
-    solved = solve_chain(states, materialize(_steps(moves, states), "steps"), max_hubs)
+    mediums, paths, buys = states.agg(F.count("*"), F.sum("starts"), F.sum("buys")).first()
+    solved = solve_chain(_steps(moves, states), mediums, tile_states)
 
     # In a chain fitted to whole paths, expected visits and outcomes equal the observed ones.
-    paths, buys = states.agg(F.sum("starts"), F.sum("buys")).first()
     buy_probability = F.lit(buys / paths if paths else 0.0)
     reach = F.col("touches") / F.lit(paths) / F.col("own_visits")
     without = F.greatest(buy_probability - reach * F.col("goal_chance"), F.lit(0.0))
@@ -89,14 +89,14 @@ def _stations(events: DataFrame) -> DataFrame:
 
 
 def _states(moves: DataFrame) -> DataFrame:
-    """Per medium: a number, its touches, the paths that start there and those that buy there."""
+    """Per medium: its rank by rarity, its touches, the paths that start and that buy there."""
     count = F.col("moves")
     mediums = moves.groupBy(F.coalesce("target", "source").alias("medium")).agg(
         F.sum(F.when(F.col("target").isNotNull(), count)).alias("touches"),
         F.sum(F.when(F.col("source").isNull(), count).otherwise(0)).alias("starts"),
         F.sum(F.when(F.col("bought"), count).otherwise(0)).alias("buys"),
     )
-    return mediums.withColumn("state", F.monotonically_increasing_id())
+    return with_preceding(mediums, [], ["touches", "medium"], sums={"state": F.lit(1)})
 
 
 def _steps(moves: DataFrame, states: DataFrame) -> DataFrame:

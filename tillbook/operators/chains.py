@@ -1,99 +1,158 @@
-"""Expected visits in an absorbing Markov chain with a few common states and a long tail.
+"""Expected visits in an absorbing Markov chain, by block elimination on the executors.
 
-With the step probabilities Q, the expected visits between all states are N = (I - Q)^-1. The
-common states, or hubs, connect nearly everything, so N is dense and must never be formed whole.
-Paths that stay among the rare states are few, and are summed by joins. Each such detour then counts
-as one step between two hubs, which leaves a matrix of limited size to invert. This is block
-inversion by the Schur complement, so no state or path is left out.
+With the step probabilities Q, the expected visits between all states are N = (I - Q)^-1. Only its
+diagonal and the goal's column are wanted. I - Q is cut into dense square tiles, of which only those
+with a step are stored. Rare states come first, since they touch few others and so fill few tiles
+when they are eliminated. N is then worked out on just the tiles that exist (Takahashi, Fagan and
+Chin, 1973). No state or path is left out, and a task never holds more than a few tiles.
 
-Matrices are DataFrames of ``source``, ``target`` and ``weight``.
+Matrices are DataFrames of ``row``, ``column`` and ``tile``, a compressed array of doubles.
 """
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.scratch import materialize
+from tillbook.scratch import Store, materialize, workspace
 
 # The absorbing state whose chance is wanted.
 GOAL = -1
 
-MAX_HUBS = 500
+TILE_STATES = 512
 
-# Longer paths are added until their weight is too small to change a double near 1.
-NEGLIGIBLE = 1e-18
+PLACE = ["row", "column"]
+MATRIX = "row long, column long, tile binary"
 
 
-def solve_chain(states: DataFrame, steps: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def solve_chain(steps: DataFrame, states: int, tile_states: int = TILE_STATES) -> DataFrame:
     """Per ``state``, its ``own_visits`` and its ``goal_chance`` on a path that starts there.
 
-    ``states`` has a number from 0 in ``state``, and in ``touches`` how common it is. ``steps`` is
-    the stored matrix Q, which includes the steps to ``GOAL``.
+    ``steps`` is Q as ``source``, ``target`` and ``weight``, including the steps to ``GOAL``. The
+    ``states`` are numbered from 0 without gaps, the rarest first.
     """
-    commonest = states.orderBy(F.desc("touches"), "state").select("state").take(max_hubs + 1)
-    hubs = [GOAL, *(row.state for row in commonest[:max_hubs])]
-    if len(commonest) <= max_hubs:
-        visits = _inverted(steps, hubs)
-    else:
-        visits = _visits_with_tail(states.where(~F.col("state").isin(hubs)), steps, hubs)
-    source, target, weight = F.col("source"), F.col("target"), F.col("weight")
-    per_state = visits.groupBy(source.alias("state")).agg(
-        F.sum(F.when(target == source, weight)).alias("own_visits"),
-        F.sum(F.when(target == GOAL, weight).otherwise(0.0)).alias("goal_chance"),
-    )
-    return per_state.where(F.col("state") != GOAL)
-
-
-def _visits_with_tail(rare: DataFrame, steps: DataFrame, hubs: list[int]) -> DataFrame:
-    """Terms of N, which are complete on its diagonal and in the goal's column."""
-    from_hub, to_hub = F.col("source").isin(hubs), F.col("target").isin(hubs)
-    leaving_hubs = steps.where(from_hub & ~to_hub)
-    among_rare = _path_sums(rare, steps.where(~from_hub & ~to_hub))
-    hub_to_rare = _summed(_products(leaving_hubs, among_rare))
-    rare_to_hub = _summed(_products(among_rare, steps.where(~from_hub & to_hub)))
-    detours = _products(leaving_hubs, rare_to_hub)
-    among_hubs = _inverted(_summed(steps.where(from_hub & to_hub).union(detours)), hubs)
-
-    to_goal = _products(rare_to_hub, among_hubs.where(F.col("target") == GOAL))
-    returns = (
-        rare_to_hub.toDF("state", "source", "away")
-        .join(hub_to_rare.toDF("target", "state", "back"), "state")
-        .join(among_hubs, ["source", "target"])
-        .select("state", "state", F.col("away") * F.col("weight") * F.col("back"))
-    )
-    return among_hubs.union(among_rare).union(to_goal).union(returns)
-
-
-def _inverted(steps: DataFrame, hubs: list[int]) -> DataFrame:
-    """N of a chain that has only hubs, so that its steps are few enough to collect."""
-    index = {state: position for position, state in enumerate(hubs)}
-    system = np.eye(len(hubs))
-    for source, target, weight in steps.collect():
-        system[index[source], index[target]] -= weight
-    entries = {
-        "source": np.repeat(hubs, len(hubs)),
-        "target": np.tile(hubs, len(hubs)),
-        "weight": np.linalg.inv(system).ravel(),
-    }
-    return steps.sparkSession.createDataFrame(pa.table(entries))
-
-
-def _path_sums(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """N as (I + Q)(I + Q^2)(I + Q^4)..., doubling the length of the paths in each pass."""
-    visits = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "weight")
-    power = steps
-    while not power.isEmpty():
-        visits = _summed(visits.union(_products(visits, power)))
-        power = _summed(_products(power, power))
-    return visits
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    paired = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
-    return paired.select("source", "target", (F.col("a") * F.col("b")).alias("weight"))
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    entries = terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return materialize(entries.where(F.col("weight") > NEGLIGIBLE), "chain")
+    blocks = math.ceil((states + 1) / tile_states)
+    side = math.ceil((states + 1) / blocks)
+    with workspace(steps.sparkSession) as store:
+        tiles = _Tiles(side, store)
+        visits = tiles.inverse(tiles.system(steps, blocks))
+        own = tiles.entries(visits.where("row = column"), np.diagonal, "own_visits")
+        last_column = visits.where(F.col("column") == blocks - 1)
+        to_goal = tiles.entries(last_column, lambda tile: tile[:, -1], "goal_chance")
+        return materialize(own.join(to_goal, "state").where(F.col("state") < states), "chain")
+
+
+class _Tiles:
+    """Algebra on matrices of tiles with the given side."""
+
+    def __init__(self, side: int, store: Store):
+        self._side, self._store = side, store
+
+        # Nested functions are sent by value, so the executors need not have this package.
+        def packed(tile: np.ndarray) -> bytes:
+            return pa.compress(tile.tobytes(), "lz4", asbytes=True)
+
+        def unpacked(cell: pa.Scalar) -> np.ndarray:
+            data = pa.decompress(cell.as_buffer(), 8 * side * side, "lz4")
+            return np.frombuffer(data).reshape(side, side)
+
+        self._packed, self._unpacked = packed, unpacked
+
+    def system(self, steps: DataFrame, blocks: int) -> DataFrame:
+        """I - Q with the goal as its last state. Every tile's mirror image exists too."""
+        side, packed = self._side, self._packed
+        goal = F.lit(blocks * side - 1)
+        target = F.when(F.col("target") == GOAL, goal).otherwise(F.col("target"))
+        every_state = steps.sparkSession.range(blocks * side)
+        entries = (
+            steps.select("source", target, -F.col("weight"))
+            .union(every_state.select("id", "id", F.lit(1.0)))
+            .union(every_state.select("id", goal, F.lit(0.0)))
+            .toDF("i", "j", "x")
+        )
+
+        def filled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = np.zeros((side, side))
+            for batch in batches:
+                i, j, x = (batch[name].to_numpy() for name in "ijx")
+                np.add.at(tile, (i % side, j % side), x)
+            yield pa.record_batch({"row": key[:1], "column": key[1:], "tile": [packed(tile)]})
+
+        mirrored = entries.selectExpr("inline(array((i, j, x), (j AS i, i AS j, 0D AS x)))")
+        placed = mirrored.selectExpr("*", f"i DIV {side} AS row", f"j DIV {side} AS column")
+        return self._store(placed.groupBy(*PLACE).applyInArrow(filled, MATRIX), "tiles")
+
+    def inverse(self, matrix: DataFrame) -> DataFrame:
+        """The inverse, at least on the tiles that the matrix has."""
+        levels = []
+        while pivots := self._first_among_their_neighbours(matrix):
+            in_row, in_column = F.col("row").isin(pivots), F.col("column").isin(pivots)
+            diagonal = matrix.where(in_row & in_column)
+            inverted = diagonal.withColumn("tile", self._applied(np.linalg.inv, "tile"))
+            inverted, rest = self._store(inverted, "tiles"), matrix.where(~in_row & ~in_column)
+            if rest.isEmpty():
+                break
+            beside = matrix.where(in_row & ~in_column)
+            lower = self._summed(self._minus_products(matrix.where(~in_row & in_column), inverted))
+            levels.append((inverted, lower, self._summed(self._minus_products(inverted, beside))))
+            matrix = self._summed(rest.union(self._products(lower, beside)))
+
+        visits = inverted
+        for inverted, lower, upper in reversed(levels):
+            below = self._summed(self._products(visits, lower, only=lower))
+            corner = inverted.union(self._products(upper, below, only=inverted))
+            above = self._summed(corner.union(self._products(upper, visits, only=upper)))
+            visits = visits.union(below).union(above)
+        return visits
+
+    def entries(self, matrix: DataFrame, pick: Callable, name: str) -> DataFrame:
+        """For each ``state`` of each tile's rows, the number that ``pick`` takes from the tile."""
+        unpacked = self._unpacked
+
+        @F.arrow_udf("array<double>")
+        def picked(tiles: pa.Array) -> pa.Array:
+            return pa.array([pick(unpacked(tile)).tolist() for tile in tiles])
+
+        numbers = matrix.select("row", F.posexplode(picked("tile")).alias("place", name))
+        return numbers.select((F.col("row") * self._side + F.col("place")).alias("state"), name)
+
+    @staticmethod
+    def _first_among_their_neighbours(matrix: DataFrame) -> list[int]:
+        """These blocks share no tile, so they can be eliminated together."""
+        firsts = matrix.groupBy("row").agg(F.min("column").alias("first")).where("row = first")
+        return [block.row for block in firsts.collect()]
+
+    def _applied(self, function: Callable, *names: str) -> Column:
+        packed, unpacked = self._packed, self._unpacked
+
+        def apply(*columns: pa.Array) -> pa.Array:
+            return pa.array([packed(function(*map(unpacked, cells))) for cells in zip(*columns)])
+
+        return F.arrow_udf(apply, "binary")(*names)
+
+    def _products(
+        self, left: DataFrame, right: DataFrame, only: DataFrame | None = None, sign: int = 1
+    ) -> DataFrame:
+        """The terms of a matrix product, or those at the places of ``only``."""
+        left, right = left.toDF("row", "via", "a"), right.toDF("via", "column", "b")
+        terms = left.drop("a").join(right.drop("b"), "via")
+        if only is not None:
+            terms = terms.join(only.select(*PLACE), PLACE, "semi")
+        paired = terms.join(left, ["row", "via"]).join(right, ["via", "column"])
+        product = self._applied(lambda a, b: sign * (a @ b), "a", "b")
+        return paired.repartition("row", "via", "column").select(*PLACE, product.alias("tile"))
+
+    def _minus_products(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return self._products(left, right, sign=-1)
+
+    def _summed(self, terms: DataFrame) -> DataFrame:
+        packed, unpacked = self._packed, self._unpacked
+
+        def added(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = sum(unpacked(term) for batch in batches for term in batch["tile"])
+            yield pa.record_batch({"row": key[:1], "column": key[1:], "tile": [packed(tile)]})
+
+        return self._store(terms.groupBy(*PLACE).applyInArrow(added, MATRIX), "tiles")
