@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, sql_rows
-from tests.rows import event, events, fact, facts, touch
+from tests.rows import event, events, fact, facts, frame, touch
 from tillbook.functions.days import DAY_MICROS
 from tillbook.models import buyer_value, forecast, lift, propensity, queries, segments, suspects
+from tillbook.models.regression import fit_mean
 from tillbook.sources.declarations import PURCHASE_HISTORY, WEB_EVENTS
 
 
@@ -61,6 +62,29 @@ def test_predicted_top_buyers_spend_more_than_the_most_frequent_ones(history, la
     assert busiest.predicted_value_usd == pytest.approx(busiest.spent, rel=0.5)
 
 
+@pytest.mark.parametrize("cutoff", [date(2024, 6, 1), date(2024, 6, 16), date(2024, 7, 1)])
+def test_predicted_spend_of_ordinary_buyers_is_near_their_true_spend(spark, large_data, cutoff):
+    stored = PURCHASE_HISTORY.read(spark, large_data)
+    horizon = stored.where(F.col("event_date").between(cutoff, cutoff + timedelta(days=59)))
+    spent = horizon.groupBy("user_pseudo_id").agg(F.sum("event_value_in_usd").alias("spent"))
+    buyers = buyer_value.predicted_spend(stored, cutoff).join(spent, "user_pseudo_id", "left")
+    ordinary = buyers.toPandas().sort_values("past_purchases")[:-1]
+    assert ordinary.predicted_value_usd.sum() == pytest.approx(ordinary.spent.sum(), rel=0.3)
+
+
+@pytest.mark.parametrize("family", ["binomial", "poisson"])
+def test_any_number_of_examples_is_fitted(spark, family):
+    def means(*examples: tuple) -> list[float]:
+        mean = fit_mean(frame("x INT, y INT", examples), {"x": F.col("x")}, F.col("y"), family)
+        return [row[0] for row in frame("x INT", [(0,), (1,)]).select(mean).collect()]
+
+    assert means() == pytest.approx([0.5, 0.5], abs=0.01)
+    assert 0 < max(means(*[(0, 0), (1, 0)] * 10)) < 0.1
+    assert 0.9 < min(means(*[(0, 1), (1, 1)] * 10))
+    low, high = means((0, 0), (0, 0), (1, 1), (1, 1))
+    assert low < 0.4 and high > 0.8
+
+
 def test_rows_from_the_cutoff_onwards_inform_no_prediction(spark, small_data):
     raw, cutoff = WEB_EVENTS.read(spark, small_data), date(2025, 1, 1)
     assert_same_rows(

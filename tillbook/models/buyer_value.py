@@ -1,15 +1,19 @@
 """What each buyer will spend after a cut-off: expected buying days times the spend per such day.
 
-The days are a multiple of the buyer's recent ones, learned from the last full horizon before the
-cut-off. Counting days rather than purchases keeps one busy device from deciding that fit. The
-spend is the buyer's own average, pulled towards the shop's while the buyer has few days. If the
-shop's repeat rate changes after the cut-off, all predictions are off by a similar factor, though
-they still rank the buyers.
+The days are a multiple of the buyer's recent ones, learned from several earlier cut-offs whose
+outcomes are known. Each older cut-off gets a level of its own, so the level of the predictions is
+that of the last full horizon. A day counts in inverse proportion to the shop's buyers on it, which
+keeps past sales from being forecast again, and counting days rather than purchases keeps one busy
+device from deciding the fit. The spend is the buyer's own average, pulled towards the typical
+buyer's while the buyer has few days.
+
+If the shop's repeat rate changes after the cut-off, all predictions are off by a similar factor,
+though they still rank the buyers.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.columns import USER
@@ -17,56 +21,70 @@ from tillbook.models.regression import faded, fit_mean
 from tillbook.reports.buyers import identified
 from tillbook.scratch import materialize
 
-# The shop's average spend counts for this many of a buyer's own days.
+# The typical buyer's spend counts for this many of a buyer's own days.
 PRIOR_DAYS = 5
 
 # However long ago a buyer was last seen, they count for this many recent buying days.
 DORMANT_DAYS = 0.01
 
+# How many horizons before the real cut-off each of the training cut-offs lies.
+TRAINING_LAGS = (1.0, 1.5, 2.0)
+
 
 def predicted_spend(facts: DataFrame, cutoff: date, horizon_days: int = 60) -> DataFrame:
     """Each buyer before ``cutoff``, with ``past_purchases`` and ``predicted_value_usd``.
 
     Facts dated on or after the cut-off are filtered out at the scan and inform nothing.
     """
-    activity = (
-        identified(facts)
-        .where(F.col("event_date") < cutoff)
-        .groupBy(USER, "event_date")
-        .agg(
-            F.count("*").alias("purchases"),
-            F.sum(F.greatest("event_value_in_usd", F.lit(0.0))).alias("spend"),
-        )
-    )
-    activity = materialize(activity, "activity")
-    # All features lie between 0 and 1, so a longer record than any in training does no harm.
+    activity = _buying_days(identified(facts).where(F.col("event_date") < cutoff))
+    # All features lie near 0 to 1, so a longer record than any in training does no harm.
     features = {
         "one_off": 1 / F.col("past_days"),
         "occasional": 1 / F.sqrt("past_days"),
         "habit": F.col("faded_days") / horizon_days,
         "freshness": F.pow(F.lit(0.5), F.col("days_since_last") / (horizon_days / 2)),
     }
+    features |= {f"lag_{lag}": (F.col("lag") == lag).cast("double") for lag in TRAINING_LAGS[1:]}
     recent = F.greatest("faded_days", F.lit(DORMANT_DAYS))
-    examples = _profiles(activity, cutoff - timedelta(days=horizon_days), horizon_days)
+    examples = _profiles(activity, cutoff, horizon_days, TRAINING_LAGS)
     fitted = fit_mean(examples, features, F.col("next_days"), "poisson", exposure=recent)
-    days = F.least(recent if fitted is None else fitted, F.lit(horizon_days))
+    days = F.least(fitted, F.lit(horizon_days))
 
-    prior_spend = PRIOR_DAYS * activity.agg(F.avg("spend")).scalar()
+    buyers = _profiles(activity, cutoff, horizon_days, (0.0,))
+    prior_spend = PRIOR_DAYS * buyers.agg(F.avg(F.expr("past_spend / past_days"))).scalar()
     daily_spend = (F.col("past_spend") + prior_spend) / (F.col("past_days") + PRIOR_DAYS)
-    return _profiles(activity, cutoff, horizon_days).select(
-        USER, "past_purchases", (days * daily_spend).alias("predicted_value_usd")
+    return buyers.select(USER, "past_purchases", (days * daily_spend).alias("predicted_value_usd"))
+
+
+def _buying_days(facts: DataFrame) -> DataFrame:
+    """Each buyer's days, with a ``weight`` that is 1 on a day with the median number of buyers."""
+    days = facts.groupBy(USER, "event_date").agg(
+        F.count("*").alias("purchases"),
+        F.sum(F.greatest("event_value_in_usd", F.lit(0.0))).alias("spend"),
     )
+    days = materialize(days, "activity")
+    # Both the window and the broadcast hold one row per day of the calendar.
+    weight = F.median("count").over(Window.partitionBy()) / F.col("count")
+    weights = days.groupBy("event_date").count().select("event_date", weight.alias("weight"))
+    return days.join(F.broadcast(weights), "event_date")
 
 
-def _profiles(activity: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """Each buyer's record before ``as_of``, and the buying days that ``activity`` shows since."""
-    age = F.datediff(F.lit(as_of), "event_date")
-    profiles = activity.groupBy(USER).agg(
-        F.sum(F.when(age > 0, F.col("purchases"))).alias("past_purchases"),
-        F.sum(F.when(age > 0, F.col("spend"))).alias("past_spend"),
-        F.count_if(age > 0).alias("past_days"),
-        faded(F.lit(1), age, half_life_days=horizon_days / 2).alias("faded_days"),
-        F.min(F.when(age > 0, age)).alias("days_since_last"),
-        F.count_if(age <= 0).alias("next_days"),
+def _profiles(
+    activity: DataFrame, cutoff: date, horizon_days: int, lags: tuple[float, ...]
+) -> DataFrame:
+    """Each buyer's record some horizons before the cut-off, and their days in the next horizon."""
+    age = F.datediff(F.lit(cutoff), "event_date") - F.ceil(F.col("lag") * horizon_days)
+    is_next = age.between(1 - horizon_days, 0)
+    profiles = (
+        activity.withColumn("lag", F.explode(F.lit(list(lags))))
+        .groupBy(USER, "lag")
+        .agg(
+            F.sum(F.when(age > 0, F.col("purchases"))).alias("past_purchases"),
+            F.sum(F.when(age > 0, F.col("spend"))).alias("past_spend"),
+            F.count_if(age > 0).alias("past_days"),
+            faded("weight", age, half_life_days=horizon_days / 2).alias("faded_days"),
+            F.min(F.when(age > 0, age)).alias("days_since_last"),
+            F.sum(F.when(is_next, F.col("weight")).otherwise(0.0)).alias("next_days"),
+        )
     )
     return profiles.where("past_days > 0")

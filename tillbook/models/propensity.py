@@ -15,9 +15,6 @@ from tillbook.functions.days import day_text
 from tillbook.models.regression import faded, fit_mean
 from tillbook.scratch import materialize
 
-# Without enough outcomes to learn from, this many events in the last month score 0.5.
-UNTRAINED_MIDPOINT = 100
-
 
 def purchase_scores(events: DataFrame, cutoff: date, month_days: int = 31) -> DataFrame:
     """Each user seen before ``cutoff``, with their ``recent_events`` and a ``score`` from 0 to 1.
@@ -34,8 +31,6 @@ def purchase_scores(events: DataFrame, cutoff: date, month_days: int = 31) -> Da
     examples = _profiles(activity, cutoff - timedelta(days=month_days), month_days)
     features = {name: F.log1p(name) for name in examples.columns if name not in (USER, "buys_next")}
     score = fit_mean(examples, features, F.col("buys_next"), "binomial")
-    if score is None:
-        score = F.col("recent_events") / (F.col("recent_events") + UNTRAINED_MIDPOINT)
     profiles = _profiles(activity, cutoff, month_days)
     return profiles.select(USER, "recent_events", score.alias("score"))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.scratch import materialize
 
-# With fewer examples of an outcome than this, a fit would mostly learn noise.
-MIN_EXAMPLES = 30
+# One imagined example of each outcome, with all features 0, lets any input be fitted: also one
+# that has a single outcome, or no example at all.
+PRIOR_LABELS = (0.0, 1.0)
 
 # Keeps the fit stable where features repeat each other or separate the outcomes.
 RIDGE_PENALTY = 0.01
@@ -26,12 +27,11 @@ def fit_mean(
     label: Column,
     family: Literal["binomial", "poisson"],
     exposure: Column | None = None,
-) -> Column | None:
+) -> Column:
     """Fit the label's mean to the features, and return it as an expression over those features.
 
-    A Poisson mean is taken to be proportional to the ``exposure``. Returns None if the examples
-    hold too few zero or non-zero labels to learn from. The fit is by reweighted least squares,
-    which needs only a handful of passes over the examples.
+    A Poisson mean is taken to be proportional to the ``exposure``. The fit is by reweighted least
+    squares, which needs only a handful of passes over the examples.
     """
     offset = F.lit(0.0) if exposure is None else F.log(exposure)
     training = examples.select(
@@ -39,10 +39,10 @@ def fit_mean(
         label.cast("double").alias("label"),
         offset.alias("offset"),
     )
-    training = materialize(training, "examples")
-    outcomes = training.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") == 0))
-    if min(outcomes.first()) < MIN_EXAMPLES:
-        return None
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        F.array_repeat(F.lit(0.0), len(features)), F.explode(F.lit(list(PRIOR_LABELS))), F.lit(0.0)
+    )
+    training = materialize(training.union(prior), "examples")
     regression = GeneralizedLinearRegression(
         family=family, offsetCol="offset", regParam=RIDGE_PENALTY, tol=1e-3
     )
