@@ -64,6 +64,16 @@ def test_each_feed_line_gets_an_event_or_a_defect(spark):
     assert_same_rows(parsed.select("json_text", "defect", F.isnotnull("event")), expected)
 
 
+def test_whole_numbers_are_read_exactly_in_any_notation(spark):
+    readable = {"2.0": 2, "1.7e15": 17 * 10**14, "-3E0": -3, "9223372036854775807.0": 2**63 - 1}
+    numbers = readable | dict.fromkeys(["2.5", "1e19", "1e400", '"2"', '"2.0"'])
+    line = '{"event_timestamp": %s, "items": [{"quantity": 1.0}, {}], "event_value_in_usd": 0.1}'
+    parsed = parse_lines(lines(*(line % number for number in numbers))).orderBy("line_id").collect()
+    assert [row.event and row.event.event_timestamp for row in parsed] == list(numbers.values())
+    assert [row.defect for row in parsed] == [None] * 4 + ["wrong_type"] * 5
+    assert [item.quantity for item in parsed[0].event["items"]] == [1, None]
+
+
 def test_feed_files_keep_their_names_and_blank_lines(spark, tmp_path):
     (tmp_path / "09.jsonl").write_text("{}\n\n{}\n")
     (tmp_path / "10.jsonl").write_text("{}")

@@ -1,5 +1,7 @@
 """The intraday feed: files with one JSON event per line, some of them damaged."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from tillbook.sources.declarations import CORE_EVENT_FIELDS, FILES_PER_BATCH, IT
 
 FEED_EVENT = f"STRUCT<{CORE_EVENT_FIELDS}, {ITEMS_FIELD}>"
 
+# Spark reads an integer field only from plain digits, and a decimal one also from text. So for
+# whole numbers like 2.0 or 1.7e15, doubles show that they are numbers and decimals give their value.
+WITH_DOUBLES = FEED_EVENT.replace("BIGINT", "DOUBLE")
+WITH_DECIMALS = FEED_EVENT.replace("BIGINT", "DECIMAL(38, 18)")
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,19 +42,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (a field that does not fit the event schema). No field of such a line is kept.
     """
     one_value = F.json_array_length(_enclosed("[", "]")) == 1
-    parsed = select_once(lines, "*", _parse(FEED_EVENT).alias("typed"), one_value.alias("single"))
-    readable = F.col("single") & _accepted(F.col("typed"))
+    event = F.when(one_value, F.coalesce(_parse(FEED_EVENT), _with_whole_numbers()))
     defect = (
-        F.when(readable, None)
+        F.when(F.col("event").isNotNull(), None)
         .when(F.coalesce(F.trim("json_text"), F.lit("")) == "", "blank")
-        .when(F.col("single") & _accepted(_parse("MAP<STRING, STRING>")), "wrong_type")
+        .when(one_value & _parse("MAP<STRING, STRING>").isNotNull(), "wrong_type")
         .otherwise("not_json")
     )
-    return parsed.select(
-        *lines.columns,
-        F.when(readable, F.col("typed.event")).alias("event"),
-        defect.alias("defect"),
-    )
+    return select_once(lines, "*", event.alias("event")).withColumn("defect", defect)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
@@ -64,9 +66,20 @@ def _enclosed(opening: str, closing: str) -> Column:
 
 
 def _parse(event_type: str) -> Column:
+    """The line as a value of the type, or null if any part of it does not fit."""
     schema = f"event {event_type}, rejected STRING"
-    return F.from_json(_enclosed('{"event":', "}"), schema, STRICT_JSON)
+    parsed = F.from_json(_enclosed('{"event":', "}"), schema, STRICT_JSON)
+    return _provided(parsed, lambda each: each["rejected"].isNull())["event"]
+
+
+def _with_whole_numbers() -> Column:
+    def is_whole(event: Column) -> Column:
+        return event.try_cast(FEED_EVENT).cast(WITH_DECIMALS) == event
+
+    whole = _provided(_parse(WITH_DECIMALS), is_whole).try_cast(FEED_EVENT)
+    return F.when(_parse(WITH_DOUBLES).isNotNull(), whole)
 
 
-def _accepted(parsed: Column) -> Column:
-    return parsed["rejected"].isNull() & parsed["event"].isNotNull()
+def _provided(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """The value if it meets the condition, computed once for both."""
+    return F.get(F.filter(F.array(value), condition), 0)
