@@ -1,14 +1,14 @@
 """The session, warehouses and folders of input tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.rows import INPUTS, write_table
-from tests.storage import open_warehouse
+from tests.storage import open_warehouse, restarted, restarted_with_catalog
 from tillbook.session import local_session
 from tillbook.warehouse.catalog import Warehouse
 
@@ -33,6 +33,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return open_warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture(params=[restarted, restarted_with_catalog])
+def restart(request) -> Callable[[Warehouse], Warehouse]:
+    return request.param
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

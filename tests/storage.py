@@ -3,13 +3,16 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.dated import DatedTable
 from tillbook.warehouse.tables import Table
 
 
@@ -27,6 +30,11 @@ def restarted(warehouse: Warehouse) -> Warehouse:
     return open_warehouse(warehouse.spark, warehouse.root)
 
 
+def restarted_with_catalog(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as a new process sees it when the catalog outlives the old one."""
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.data_schema)
+
+
 def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
@@ -40,13 +48,18 @@ def files_by_partition(table: Table) -> dict[str, set[str]]:
 
 
 @contextmanager
-def stop_after_writing(table: Table, condition: str) -> Iterator[None]:
-    """Let the block's first write to the table store only the rows that meet a SQL condition."""
-    insert = table._insert
+def stop_after_publishing(table: DatedTable, days: int) -> Iterator[None]:
+    """Stop the block's first change of the table once it has moved in so many days, latest first.
+
+    If it has no more days than that, it stops before they are entered in the catalog.
+    """
+    move_in, moves = table._move_in, count()
 
-    def insert_some(rows: DataFrame, target: str) -> None:
-        insert(rows.where(condition), target)
-        raise Stopped
+    def move_some(*arguments) -> None:
+        if next(moves) == days:
+            raise Stopped
+        move_in(*arguments)
 
-    with mock.patch.object(table, "_insert", insert_some), pytest.raises(Stopped):
+    stops = {"_move_in": move_some, "_register": mock.Mock(side_effect=Stopped)}
+    with mock.patch.multiple(table, **stops), pytest.raises((Stopped, StreamingQueryException)):
         yield

@@ -2,12 +2,13 @@
 
 import json
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import event, events, fact, restatement, write_table
-from tests.storage import stop_after_writing
+from tests.storage import Stopped
 from tillbook import cli
 from tillbook.plans.derived import DERIVED_TABLES
 from tillbook.plans.loads import load_full
@@ -19,8 +20,10 @@ from tillbook.sources.declarations import (
     RESTATED_EVENTS,
     WEB_EVENTS,
 )
+from tillbook.sources.files import NewFolder
 from tillbook.sources.shards import write_shards
 from tillbook.warehouse import specs
+from tillbook.warehouse.journal import Journal
 
 
 @pytest.fixture
@@ -46,14 +49,16 @@ def test_daily_runs_and_the_repair_of_a_late_purchase(spark, tillbook, table_fil
     write_shards(events(event("20241101"), event("20241201"), late), shards)
     history = table_file(PURCHASE_HISTORY, fact("20241001"))
 
-    assert len(tillbook("setup")["tables"]) == 2
+    assert len(tillbook("setup", "--label", "team=growth")["tables"]) == 2
     assert tillbook("import-history", history) == {"mark": "2024-10-01"}
     assert tillbook("run", "--events", shards, "--last-shard", "20241130")["months"] == ["2024-11"]
     assert tillbook("run", "--events", shards)["facts"] == 1
     assert tillbook("backfill", "2024-11-01", "2024-11-30", "--events", shards)["facts"] == 2
     assert not tillbook("validate", "--events", shards, code=cli.CHECKS_FAILED)["counts_match"]
     tillbook("refresh-report", "2024-11")
-    assert tillbook("validate", "--events", shards)["row_count"] == 4
+    validated = tillbook("validate", "--events", shards)
+    assert validated["row_count"] == 4
+    assert list(validated["source"].values()) == [3, 1, "20241101", "20241201"]
 
     tillbook("export", "report", tmp_path / "export")
     exported = read_csv(spark, str(tmp_path / "export"), specs.REPORT.schema)
@@ -82,8 +87,11 @@ def test_deliveries_of_every_kind_reach_one_facts_table(spark, tillbook, table_f
 
 
 def test_erasure_fails_while_a_killed_job_has_left_rows_behind(warehouse, tillbook, table_file):
-    with stop_after_writing(warehouse.facts, "false"):
+    # A killed process tidies nothing up.
+    killed = mock.patch.object(Journal, "begin", side_effect=Stopped)
+    with killed, mock.patch.object(NewFolder, "remove"), pytest.raises(Stopped):
         load_full(warehouse, events(event(user="gone")))
+    load_full(warehouse, events(event(user="gone")))
     requests = table_file(ERASURE_REQUESTS, (1, "gone", datetime(2025, 1, 1)))
 
     [leftover] = tillbook("erase", requests, code=cli.CHECKS_FAILED)["leftovers"]

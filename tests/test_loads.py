@@ -7,11 +7,12 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import event, events, fact, facts, lines, param, restatement, restatements
-from tests.storage import files_by_partition, restarted, stop_after_writing
+from tests.storage import files_by_partition, stop_after_publishing
 from tillbook.plans import loads
 from tillbook.plans.audit import LoadOptions, LoadRefused
 from tillbook.quality.reconcile import source_drift
 from tillbook.warehouse import specs
+from tillbook.warehouse.dated import UnfinishedChange
 
 STRICT = LoadOptions(strict=True)
 TWO_SESSIONS = [param("ga_session_id", 5)] * 2
@@ -35,6 +36,17 @@ def test_history_is_not_imported_over_stored_facts_by_accident(loaded):
     assert_same_rows(loaded.facts.read(), [fact()])
 
 
+def test_a_stopped_import_is_refused_to_readers_and_finished_by_the_next_job(loaded, restart):
+    history = [fact("20240101"), fact("20240102"), fact("20240103")]
+    with stop_after_publishing(loaded.facts, 1):
+        loads.import_history(loaded, facts(*history), replace=True)
+    reopened = restart(loaded)
+    with pytest.raises(UnfinishedChange):
+        loads.high_water_mark(reopened)
+    loads.load_incremental(reopened, purchases_on("20240104"))
+    assert_same_rows(reopened.facts.read(), [*history, fact("20240104")])
+
+
 def test_first_incremental_load_takes_everything_after_the_epoch(warehouse):
     loads.load_incremental(warehouse, purchases_on("19700101", "19700102", "20241101"))
     assert_same_rows(warehouse.facts.read(), [fact("19700102"), fact("20241101")])
@@ -52,11 +64,11 @@ def test_incremental_load_adds_only_later_days_and_only_once(loaded):
     assert before.items() <= files_by_partition(loaded.facts).items()
 
 
-def test_a_half_written_load_does_not_move_the_mark_past_missing_days(loaded):
+def test_a_half_written_load_does_not_move_the_mark_past_missing_days(loaded, restart):
     source = purchases_on("20241106", "20241107")
-    with stop_after_writing(loaded.facts, "event_date = '2024-11-07'"):
+    with stop_after_publishing(loaded.facts, 1):
         loads.load_incremental(loaded, source)
-    reopened = restarted(loaded)
+    reopened = restart(loaded)
     loads.load_incremental(reopened, source)
     assert_same_rows(reopened.facts.read(), [*HISTORY, fact("20241106"), fact("20241107")])
 
@@ -126,9 +138,23 @@ def test_strict_load_refuses_the_whole_batch(loaded, load):
     assert files_by_partition(loaded.facts) == before
 
 
-def test_an_invalid_day_in_an_old_shard_does_not_block_later_strict_loads(loaded):
-    source = events(event("unknown", shard_suffix="20241101"), event("20241106"))
-    assert loads.load_incremental(loaded, source, STRICT).facts == 1
+@pytest.mark.parametrize("invalid", ["20241131", "2024", None])
+def test_an_invalid_day_is_reported_from_a_shard_before_the_mark_too(loaded, invalid):
+    source = events(*(event(day, shard_suffix="20241105") for day in (invalid, "20241106")))
+    with pytest.raises(LoadRefused):
+        loads.load_incremental(loaded, source, STRICT)
+    result = loads.load_incremental(loaded, source)
+    assert (result.facts, result.issues) == (1, {"invalid_day": 1})
+    recorded = loaded.table(specs.LOAD_ISSUES).read().drop("found_at")
+    assert_same_rows(recorded, [("invalid_day", invalid, 1)] * 2)
+
+
+def test_a_null_user_refuses_a_load_only_on_request(warehouse):
+    source = events(event(), event(user=None))
+    with pytest.raises(LoadRefused) as refusal:
+        loads.load_full(warehouse, source, LoadOptions(require_user=True))
+    assert refusal.value.issues == {"missing_user": 1} and warehouse.facts.read().isEmpty()
+    assert loads.load_full(warehouse, source, STRICT).facts == 2
 
 
 def test_upsert_updates_every_copy_and_inserts_all_that_match_nothing(warehouse):
@@ -159,12 +185,12 @@ def test_strict_upsert_refuses_two_updates_of_one_stored_row(loaded):
     assert not loads.upsert(loaded, restatements(update, new, new), STRICT).issues
 
 
-def test_a_stopped_upsert_is_not_applied_twice(loaded):
+def test_a_stopped_upsert_is_not_applied_twice(loaded, restart):
     update, unkeyed = restatement(1, user="old", value=1.0), restatement(2, "20241104", user=None)
     batch = restatements(update, unkeyed)
-    with stop_after_writing(loaded.facts, "event_date = '2024-11-04'"):
+    with stop_after_publishing(loaded.facts, 1):
         loads.upsert(loaded, batch, batch_id="corrections")
-    reopened = restarted(loaded)
+    reopened = restart(loaded)
     loads.upsert(reopened, batch, batch_id="corrections")
     expected = [fact(user="old", value=1.0), *HISTORY[1:], fact("20241104", user=None)]
     assert_same_rows(reopened.facts.read(), expected)
@@ -195,3 +221,21 @@ def test_drift_tells_matching_days_from_those_with_other_rows(spark):
             (None, 0, 1, "not_in_source"),
         ],
     )
+
+
+def test_backfilling_every_differing_day_loses_no_imported_history(loaded):
+    late_for_history = event("20241105", shard_suffix="20241106")
+    delivered = [late_for_history, event("20241106"), event("20241107")]
+    loads.load_incremental(loaded, events(*delivered))
+    source = events(*delivered, event("20241106", user="late", shard_suffix="20241108"))
+
+    def statuses() -> dict[int, str]:
+        days = source_drift(source, loaded.facts.read()).collect()
+        return {row.event_date.day: row.status for row in days}
+
+    found = statuses()
+    assert found == {1: "expired", 4: "expired", 5: "expired", 6: "differs", 7: "matches"}
+    for day in (date(2024, 11, day) for day, status in found.items() if status == "differs"):
+        loads.backfill(loaded, source, day, day)
+    assert statuses() == found | {6: "matches"}
+    assert_same_rows(loaded.facts.read().where("user_pseudo_id = 'old'"), HISTORY)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import frame
-from tillbook.operators import components, running
+from tillbook.operators import components, joins, running
 from tillbook.operators.calendar import with_missing_days
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_sets
@@ -61,24 +61,37 @@ def test_running_aggregates_carry_over_slices_and_partitions(monkeypatch, keys,
     assert_same_rows(result, [expected(*row) for row in rows])
 
 
-def test_covering_sums_equal_a_range_join_with_both_ends_included():
+@pytest.mark.parametrize("reach", [0, 5])
+def test_covering_sums_equal_a_range_join_with_both_ends_included(reach):
     random = Random(2)
-    points = [(random.choice(KEYS), random.randint(0, 30)) for _ in range(100)]
-    starts = [(random.choice(KEYS), random.randint(0, 30)) for _ in range(100)]
-    spans = [(key, start, start + random.randint(0, 5), start % 7) for key, start in starts]
+    points = {(random.choice(KEYS), random.randint(-15, 15)) for _ in range(100)}
+    starts = [(random.choice(KEYS), random.randint(-15, 15)) for _ in range(100)]
+    spans = [(key, start, 1e300 if start == 3 else start / 7) for key, start in starts]
     result = with_covering(
         frame("key STRING, instant INT", points),
-        frame("key STRING, start INT, end INT, amount INT", spans),
+        frame("key STRING, start INT, amount DOUBLE", spans),
         ["key"],
         {"total": F.col("amount")},
+        reach,
     )
     expected = [
-        (key, instant, sum(a for k, start, end, a in spans if k == key and start <= instant <= end))
-        for key, instant in points
+        (key, at, sum((a for k, start, a in spans if k == key and 0 <= at - start <= reach), 0.0))
+        for key, at in points
     ]
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("bits", [128, joins.SIEVE_BITS])
+def test_a_sieve_splits_the_rows_and_lets_every_match_through(monkeypatch, bits):
+    monkeypatch.setattr(joins, "SIEVE_BITS", bits)
+    rows = [(key, n) for key in ("a", "", None) for n in range(200)]
+    wanted = rows[::20]
+    kept, rest = joins.sieve(*(frame("key STRING, n INT", r) for r in (rows, wanted)), ["key", "n"])
+    assert_same_rows(kept.union(rest), rows)
+    assert set(wanted) <= set(map(tuple, kept.collect()))
+    assert kept.count() < (200 if bits == 128 else 31)
+
+
 def test_percentiles_interpolate_like_numpy():
     random = Random(3)
     rows = [(random.choice(KEYS), random.choice([None, 5.0, random.random()])) for _ in range(300)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import event, events, fact, facts, frame
-from tests.storage import files_by_partition, local_path, restarted, stop_after_writing
+from tests.storage import files_by_partition, local_path, stop_after_publishing
 from tillbook.journeys.visits import sessions
 from tillbook.plans import loads, reporting, runs, upkeep
 from tillbook.reports.monthly import monthly_report
@@ -46,11 +46,11 @@ def test_each_layer_can_run_alone(warehouse):
             runs.run(warehouse, None, layers)
 
 
-def test_a_run_stopped_in_the_report_layer_can_simply_be_repeated(warehouse):
+def test_a_run_stopped_in_the_report_layer_can_simply_be_repeated(warehouse, restart):
     source = events(event(), event("20241201"))
-    with stop_after_writing(warehouse.report, "report_month = '2024-12-01'"):
+    with stop_after_publishing(warehouse.report, 1):
         runs.run(warehouse, source)
-    reopened = restarted(warehouse)
+    reopened = restart(warehouse)
     runs.run(reopened, source)
     expected = [(month, "organic", 10.0, 2, 1, 2.0) for month in (NOVEMBER, DECEMBER)]
     assert_same_rows(reopened.report.read(), expected)
@@ -90,27 +90,52 @@ def test_erased_users_remain_in_no_file_of_the_warehouse(warehouse):
     assert_same_rows(warehouse.report.read(), [(NOVEMBER, "organic", 30.0, 6, 3, 2.0)])
 
 
-def test_a_day_of_copies_is_written_by_several_tasks_and_needs_no_compaction(spark, warehouse):
+def test_a_day_of_copies_is_written_by_several_tasks(spark, warehouse):
     day = F.when(F.col("id") < 300_000, NOVEMBER).otherwise(DECEMBER).alias("event_date")
     values = (F.lit(value).alias(name) for name, value in zip(specs.FACTS.columns[1:], fact()[1:]))
     loads.import_history(warehouse, spark.range(310_000, numPartitions=1).select(day, *values))
 
-    files = warehouse.facts.files().collect()
-    assert sum(file["count"] for file in files) == 310_000
-    assert max(file["count"] for file in files) <= 150_000
-    assert [file.event_date for file in files].count(DECEMBER) == 1
-    assert upkeep.compact(warehouse.facts) == set()
-
-
-def test_compaction_merges_only_fragmented_days_and_survives_a_stop(warehouse):
+    folder = local_path(warehouse.facts.location)
+    sizes = [pq.read_metadata(file).num_rows for file in folder.glob("*/*.parquet")]
+    assert sum(sizes) == 310_000 and max(sizes) <= 150_000
+    assert warehouse.facts.usage()[DECEMBER].files == 1
+
+
+def test_large_days_are_compacted_to_as_many_files_as_their_bytes_call_for(spark, warehouse):
+    table = warehouse.facts
+    rows = spark.range(20 * 30_000).selectExpr(
+        "DATE '2024-11-01' + int(id % 20) AS event_date",
+        "string(pmod(hash(id), 9)) AS traffic_source_medium",
+        "string(id) AS user_pseudo_id",
+        *(f"id AS {name}" for name in specs.FACTS.columns[3:]),
+    )
+    for _ in range(3):
+        table.append(rows)
+    checksum = F.count("*"), F.sum(F.hash(*specs.FACTS.columns))
+    before = table.read().agg(*checksum).first()
+
+    two_thirds_of_a_day = table.usage()[NOVEMBER].size * 2 // 3
+    assert len(upkeep.compact(table, two_thirds_of_a_day)) == 20
+    assert {usage.files for usage in table.usage().values()} == {2}
+
+    assert len(upkeep.compact(table)) == 20 and upkeep.compact(table) == set()
+    assert table.read().agg(*checksum).first() == before
+    files = list(local_path(table.location).glob("*/*.parquet"))
+    assert len(files) == 20
+    for file in files:
+        mediums = pq.ParquetFile(file).read()["traffic_source_medium"].combine_chunks()
+        assert len(mediums) == 90_000 and mediums.equals(mediums.sort())
+
+
+def test_compaction_merges_only_fragmented_days_and_survives_a_stop(warehouse, restart):
     appends = [[fact(medium="b"), fact(None), fact("20241102")], [fact(medium="a"), fact(None)]]
     for rows in appends:
         warehouse.facts.append(facts(*rows))
     whole_day = files_by_partition(warehouse.facts)["2024-11-02"]
-    with stop_after_writing(warehouse.facts, "event_date IS NULL"):
+    with stop_after_publishing(warehouse.facts, 1):
         upkeep.compact(warehouse.facts)
 
-    reopened = restarted(warehouse)
+    reopened = restart(warehouse)
     assert upkeep.compact_all(reopened) == {"purchase_facts": 0}
     files = files_by_partition(reopened.facts)
     assert [len(names) for names in files.values()] == [1, 1, 1]

@@ -9,9 +9,10 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.rows import event, events, fact, write_table
-from tests.storage import local_path, restarted
+from tests.storage import files_by_partition, local_path, restarted, stop_after_publishing
 from tillbook.functions.days import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS
 from tillbook.plans.loads import import_history
+from tillbook.plans.upkeep import compact_all
 from tillbook.session import temporary_settings
 from tillbook.sources.declarations import (
     FEED_LINES,
@@ -46,7 +47,7 @@ def forget_last_commit(warehouse: Warehouse) -> None:
 
 @pytest.fixture
 def run_roughly(warehouse, odd_data, tmp_path):
-    """Stream a table in three files, with a restart and a replay of the second before the third."""
+    """Stream a table in three files, with a compaction and a replay of the second in between."""
 
     def run(job: Callable, source: Source) -> Warehouse:
         table, inbox = pq.read_table(source.location(odd_data)), tmp_path / "inbox"
@@ -55,6 +56,7 @@ def run_roughly(warehouse, odd_data, tmp_path):
         pq.write_table(table[:third], inbox / "a.parquet")
         pq.write_table(table[third : 2 * third], inbox / "b.parquet")
         resume(job, source, inbox, warehouse)
+        compact_all(restarted(warehouse))
         forget_last_commit(warehouse)
         pq.write_table(table[2 * third :], inbox / "c.parquet")
         resume(job, source, inbox, warehouse)
@@ -108,13 +110,13 @@ def test_late_purchases_count_in_their_own_hour(run_roughly, odd_data):
 
 
 def test_feed_monitor_counts_every_line_once(run_roughly, odd_data):
-    table = run_roughly(totals.monitor_feed, FEED_LINES).table(specs.FEED_HEALTH)
-    assert_matches_sql(table.read(), queries.stream_feed_monitor, odd_data)
+    health = totals.feed_health(run_roughly(totals.monitor_feed, FEED_LINES))
+    assert_matches_sql(health, queries.stream_feed_monitor, odd_data)
 
 
 def test_visits_do_not_depend_on_batch_cuts(run_roughly, odd_data):
-    table = run_roughly(visits.keep_visits, WEB_EVENTS).table(specs.LIVE_VISITS)
-    assert_matches_sql(table.read().drop("end_day"), queries.stream_inactivity_sessions, odd_data)
+    result = visits.current_visits(run_roughly(visits.keep_visits, WEB_EVENTS))
+    assert_matches_sql(result, queries.stream_inactivity_sessions, odd_data)
 
 
 def test_abandoned_checkouts_do_not_depend_on_batch_cuts(run_roughly, odd_data):
@@ -126,9 +128,8 @@ def test_a_late_event_joins_a_visit_to_one_that_ends_days_later(deliver):
     gap = 30 * MINUTE_MICROS
     all_day = [event(name="scroll", instant=n) for n in range(gap, 3 * DAY_MICROS + 1, gap)]
     deliver(visits.keep_visits, event(instant=-2 * gap - 1), event(instant=-gap), *all_day)
-    table = deliver(visits.keep_visits, event(instant=0)).table(specs.LIVE_VISITS)
     assert_same_rows(
-        table.read().drop("end_day"),
+        visits.current_visits(deliver(visits.keep_visits, event(instant=0))),
         [("ann", -2 * gap - 1, -2 * gap - 1, 1, 1), ("ann", -gap, 3 * DAY_MICROS, 146, 2)],
     )
 
@@ -148,6 +149,53 @@ def test_a_late_purchase_after_midnight_settles_checkouts_of_the_hour_before(del
     assert abandoned(as_of=bought + HOUR_MICROS) == [too_early]
 
 
+@pytest.mark.parametrize(
+    "job, spec, copies",
+    [
+        (visits.keep_visits, specs.LIVE_VISITS, [-1, 1]),
+        (checkouts.watch_checkouts, specs.UNSETTLED_CHECKOUTS, [-1]),
+    ],
+)
+def test_a_late_event_writes_only_what_it_changes(deliver, job, spec, copies):
+    instants = [0, 5 * HOUR_MICROS, DAY_MICROS]
+    rows = [event(name="begin_checkout", user=u, instant=n) for u in ("ann", "bob") for n in instants]
+    folder = local_path(deliver(job, *rows).table(spec).location)
+    before = {file: file.read_bytes() for file in folder.glob("*/*.parquet")}
+    changed = deliver(job, event(instant=MINUTE_MICROS))
+
+    assert all(file.read_bytes() == content for file, content in before.items())
+    [added] = set(folder.glob("*/*.parquet")) - set(before)
+    entries = pq.ParquetFile(added).read(["user_pseudo_id", "copies"])
+    assert_same_rows(entries, [("ann", n) for n in copies])
+
+    assert compact_all(changed)[spec.name] == 1
+    assert_same_rows(changed.table(spec).read().select("copies"), [(1,)] * (6 + sum(copies)))
+
+
+def test_a_key_stays_unique_after_a_stop_before_its_day_is_registered(warehouse, restart, tmp_path):
+    def run(opened: Warehouse) -> None:
+        arriving = WEB_EVENTS.stream_path(opened.spark, str(tmp_path / "inbox"))
+        drain(purchases.drop_redeliveries(arriving, opened))
+
+    write_table(WEB_EVENTS, [event()], tmp_path / "inbox" / "a.parquet")
+    with stop_after_publishing(warehouse.table(specs.UNIQUE_PURCHASES), 1):
+        run(warehouse)
+    assert files_by_partition(warehouse.table(specs.UNIQUE_PURCHASES))
+    write_table(WEB_EVENTS, [event()], tmp_path / "inbox" / "b.parquet")
+    run(reopened := restart(warehouse))
+    assert reopened.table(specs.UNIQUE_PURCHASES).read().count() == 1
+
+
+def test_feed_monitor_writes_only_the_counts_of_new_files(spark, warehouse, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for name in ("09.jsonl", "10.jsonl"):
+        (tmp_path / "feed" / name).write_text(json.dumps(event()))
+        drain(totals.monitor_feed(stream_line_files(spark, str(tmp_path / "feed")), warehouse))
+    files = local_path(warehouse.table(specs.FEED_HEALTH).location).glob("*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [1, 1]
+    assert not list(local_path(warehouse.root).glob("checkpoints/*/state"))
+
+
 def test_running_totals_keep_few_state_files_in_a_session_sized_for_more(spark, deliver):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
         root = local_path(deliver(totals.keep_monthly_report, event()).root)
@@ -174,4 +222,4 @@ def test_feed_monitor_reads_plain_line_files(spark, warehouse, tmp_path):
     (tmp_path / "feed" / "09.jsonl").write_text(f"{json.dumps(event(user=None))}\n\n")
     drain(totals.monitor_feed(stream_line_files(spark, str(tmp_path / "feed")), warehouse))
     expected = [("09.jsonl", 2, 1, 1, 0, 1, 0, False)]
-    assert_same_rows(warehouse.table(specs.FEED_HEALTH).read(), expected)
+    assert_same_rows(totals.feed_health(warehouse), expected)

@@ -1,18 +1,21 @@
 """The catalog, and dated tables whose changes are stopped at every point."""
 
 import shutil
+from contextlib import suppress
 from datetime import date
+from itertools import count
 from unittest import mock
 
 import pytest
 
 from tests.comparison import assert_same_rows, sql_rows
 from tests.rows import fact, facts
-from tests.storage import Stopped, files_by_partition, local_path, restarted, stop_after_writing
+from tests.storage import Stopped, files_by_partition, local_path, restarted, stop_after_publishing
 from tillbook.plans.queries import catalog_setup
+from tillbook.sources.files import Location
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import ConcurrentChange, UnfinishedChange
-from tillbook.warehouse.journal import Journal
+from tillbook.warehouse.journal import Change, Journal, StreamBatch
 from tillbook.warehouse.specs import FACTS
 
 FIRST, SECOND, THIRD = (date(2024, 11, day) for day in (1, 2, 3))
@@ -27,8 +30,7 @@ def table(warehouse):
 
 
 def add(table, batch_id=None):
-    with table.staging(facts(*ADDED)) as staged:
-        table.add(staged, {FIRST: 1, SECOND: 2, THIRD: 1}, batch_id)
+    table.append(facts(*ADDED), batch=batch_id)
 
 
 def change_files(warehouse):
@@ -92,44 +94,62 @@ def test_replacing_days_leaves_others_alone_and_emptied_ones_vanish(warehouse, t
     assert not list(change_files(warehouse).glob("staged-*"))
 
 
-@pytest.mark.parametrize(
-    "written", ["false", "event_date > '2024-11-01'", "user_pseudo_id = 'ann'"]
-)
-def test_a_stopped_addition_is_finished_without_doubling_copies(warehouse, table, written):
+@pytest.mark.parametrize("days", [0, 1, 2, 3])
+def test_a_stopped_addition_is_finished_without_doubling_copies(warehouse, table, restart, days):
     before = files_by_partition(table)
-    with stop_after_writing(table, written):
+    with stop_after_publishing(table, days):
         add(table, "monday")
 
-    recovered = restarted(warehouse).for_writing(FACTS)
+    recovered = restart(warehouse).for_writing(FACTS)
     assert_same_rows(recovered.read(), STORED + ADDED)
-    assert recovered.has_batch("monday")
+    assert recovered.has_batch("monday") and recovered.leftovers() == []
     assert all(files <= files_by_partition(table)[day] for day, files in before.items())
 
 
-def test_a_recovery_may_itself_be_stopped(warehouse, table):
-    with stop_after_writing(table, "event_date = '2024-11-03'"):
+def test_a_recovery_may_itself_be_stopped(warehouse, table, restart):
+    with stop_after_publishing(table, 1):
         add(table)
-    for written in ("user_pseudo_id = 'bob'", "true"):
-        attempt = restarted(warehouse).facts
-        with stop_after_writing(attempt, written):
+    for days in (2, 3):
+        attempt = restart(warehouse).facts
+        with stop_after_publishing(attempt, days):
             attempt.recover()
-    assert_same_rows(restarted(warehouse).for_writing(FACTS).read(), STORED + ADDED)
+    assert_same_rows(restart(warehouse).for_writing(FACTS).read(), STORED + ADDED)
 
 
-def test_a_swap_stopped_while_a_day_is_missing_loses_no_row(warehouse, table):
-    with stop_after_writing(table, "event_date = '2024-11-01'"):
+def test_a_swap_stopped_while_a_day_is_missing_loses_no_row(warehouse, table, restart):
+    with stop_after_publishing(table, 1):
         table.replace([FIRST, SECOND], table.read_days([FIRST, SECOND]))
-    # Spark removes a partition's old folder just before it moves the new one in.
-    shutil.rmtree(local_path(table.location) / "event_date=2024-11-02")
+    assert not files_by_partition(table).get("2024-11-01")
+    assert_same_rows(restart(warehouse).for_writing(FACTS).read(), STORED)
 
-    assert_same_rows(restarted(warehouse).for_writing(FACTS).read(), STORED)
 
-
-def test_a_stopped_replacement_of_the_whole_table_is_finished(warehouse, table):
-    with stop_after_writing(table, "false"):
+def test_a_stopped_replacement_of_the_whole_table_is_finished(warehouse, table, restart):
+    with stop_after_publishing(table, 0):
         table.replace(table.days(), table.read_days([FIRST, SECOND]))
     assert not files_by_partition(table)
-    assert_same_rows(restarted(warehouse).for_writing(FACTS).read(), STORED[:3])
+    assert_same_rows(restart(warehouse).for_writing(FACTS).read(), STORED[:3])
+
+
+def test_a_swap_stopped_before_any_file_operation_is_all_or_nothing(warehouse, restart):
+    new = [fact("20241102", user="bob"), fact("20241103")]
+    for allowed in count():
+        warehouse.facts.overwrite(facts(*STORED))
+        steps = count()
+
+        def or_stop(operation):
+            return lambda *given: (stop if next(steps) == allowed else operation)(*given)
+
+        stop = mock.Mock(side_effect=Stopped)
+        fallible = {name: or_stop(getattr(Location, name)) for name in ("write_text", "_rename")}
+        with mock.patch.multiple(Location, **fallible), suppress(Stopped):
+            warehouse.facts.replace([None], facts(*new), batch=str(allowed))
+        warehouse = restart(warehouse)
+        recovered = warehouse.for_writing(FACTS)
+        assert recovered.has_batch(str(allowed)) == (allowed > 0)
+        assert_same_rows(recovered.read(), [STORED[0], *new] if allowed else STORED)
+        if not stop.called:
+            break
+    assert allowed > 5
 
 
 def test_a_swap_stopped_before_its_confirmation_brings_no_emptied_day_back(warehouse, table):
@@ -140,7 +160,7 @@ def test_a_swap_stopped_before_its_confirmation_brings_no_emptied_day_back(wareh
 
 
 def test_readers_refuse_a_half_changed_table_and_do_not_write(warehouse, table):
-    with stop_after_writing(table, "event_date = '2024-11-03'"):
+    with stop_after_publishing(table, 1):
         add(table)
     before, reader = files_by_partition(table), restarted(warehouse).facts
     for read in (reader.read, reader.latest_day):
@@ -150,9 +170,9 @@ def test_readers_refuse_a_half_changed_table_and_do_not_write(warehouse, table):
 
 
 def test_of_two_overlapping_jobs_only_the_first_to_publish_does(warehouse, table):
-    with pytest.raises(ConcurrentChange), table.staging(facts(*ADDED)) as staged:
-        add(restarted(warehouse).for_writing(FACTS))
-        table.add(staged, {THIRD: 1})
+    add(restarted(warehouse).for_writing(FACTS))
+    with pytest.raises(ConcurrentChange):
+        add(table)
 
     assert_same_rows(warehouse.for_writing(FACTS).read(), STORED + ADDED)
     assert table.leftovers() == []
@@ -176,3 +196,30 @@ def test_an_append_does_not_commit_the_files_of_a_killed_write(table):
     shutil.copy(next(folder.glob("event_date=2024-11-02/*.parquet")), leftover / "part-9.parquet")
     add(table)
     assert_same_rows(table.read(), STORED + ADDED)
+
+
+def test_a_retry_adds_nothing_however_many_batches_have_come_since(spark, warehouse, table):
+    add(table, "a/b: ünusual")
+    add(table, StreamBatch("live", 0))
+    journal = Journal(spark, str(change_files(warehouse)))
+    for number in range(1, 1100):
+        batch = StreamBatch("live", number) if number % 2 else f"later {number}"
+        journal.begin(Change(f"unused-{number}", frozenset(), frozenset()), batch)
+        journal.finish()
+
+    reopened = restarted(warehouse).for_writing(FACTS)
+    add(reopened, "a/b: ünusual")
+    add(reopened, StreamBatch("live", 0))
+    assert_same_rows(reopened.read(), STORED + ADDED * 2)
+    assert not reopened.has_batch(StreamBatch("live", 1100))
+    assert not reopened.has_batch(StreamBatch("other", 0))
+    assert (change_files(warehouse) / "done.json").stat().st_size < 200
+
+
+def test_labels_are_set_on_schemas_and_tables(spark, tmp_path):
+    labelled = Warehouse(spark, str(tmp_path), "labelled", {"team": "growth's", "layer": "own"})
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {labelled.facts.name}").collect())
+    assert (properties["label.team"], properties["layer"]) == ("growth's", "facts")
+    for schema in (labelled.data_schema, labelled.assertion_schema):
+        details = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect())
+        assert "(label.team,growth's)" in details["Properties"]

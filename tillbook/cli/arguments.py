@@ -8,6 +8,7 @@ from tillbook.cli import commands
 from tillbook.events.selection import DELETION_MARKER
 from tillbook.plans.derived import DERIVED_TABLES
 from tillbook.plans.runs import LAYERS
+from tillbook.plans.upkeep import TARGET_FILE_BYTES
 from tillbook.registry import all_queries
 from tillbook.sources.declarations import FILES_PER_BATCH
 from tillbook.warehouse.catalog import DEFAULT_SCHEMA
@@ -27,6 +28,12 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def label(text: str) -> tuple[str, str]:
+    """A label written as KEY=VALUE."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="tillbook",
@@ -81,7 +88,9 @@ def _parser() -> ArgumentParser:
     erase = command(commands.erase, _warehouse)
     erase.add_argument("path", help="Parquet files of erasure requests")
 
-    command(commands.compact, _warehouse)
+    compact = command(commands.compact, _warehouse)
+    compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="target size")
+
     command(commands.validate, _warehouse, _events, _marker)
 
     export = command(commands.export, _warehouse)
@@ -106,6 +115,7 @@ def _parser() -> ArgumentParser:
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables")
     parser.add_argument("--schema", default=DEFAULT_SCHEMA, help="their schema in the catalog")
+    parser.add_argument("--label", type=label, action="append", help="KEY=VALUE for new tables")
 
 
 def _events(parser: ArgumentParser, required: bool = True) -> None:
@@ -121,6 +131,7 @@ def _marker(parser: ArgumentParser) -> None:
 def _load(parser: ArgumentParser) -> None:
     _marker(parser)
     parser.add_argument("--strict", action="store_true", help="refuse a batch with any issue")
+    parser.add_argument("--require-user", action="store_true", help="refuse one with a null user")
 
 
 def _batch(parser: ArgumentParser) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.days import months_of
 from tillbook.plans import derived, loads, reporting, runs, upkeep
 from tillbook.plans.audit import LoadOptions, LoadResult
-from tillbook.quality.summaries import validate_layers
+from tillbook.quality.summaries import summarise_source, validate_layers
 from tillbook.registry import all_queries
 from tillbook.session import submitted_session
 from tillbook.sources.declarations import (
@@ -126,14 +126,16 @@ def erase(arguments: Namespace) -> Outcome:
 
 def compact(arguments: Namespace) -> Outcome:
     """Merge the small files that appends have left in the tables."""
-    return {"rewritten_partitions": upkeep.compact_all(_warehouse(arguments))}
+    rewritten = upkeep.compact_all(_warehouse(arguments), arguments.file_mb * 2**20)
+    return {"rewritten_partitions": rewritten}
 
 
 def validate(arguments: Namespace) -> Outcome:
     """Profile the source and both stored tables, and check them against each other."""
-    warehouse = _warehouse(arguments)
+    warehouse, events = _warehouse(arguments), _events(arguments)
     facts, report = warehouse.facts.read(), warehouse.report.read()
-    return _validated(validate_layers(_events(arguments), facts, report, arguments.marker))
+    baseline = {"source": summarise_source(events).first().asDict()}
+    return baseline | _validated(validate_layers(events, facts, report, arguments.marker))
 
 
 def export(arguments: Namespace) -> Outcome:
@@ -173,7 +175,8 @@ def list_queries(_arguments: Namespace) -> Outcome:
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(submitted_session(), arguments.warehouse, arguments.schema)
+    labels = dict(arguments.label or [])
+    return Warehouse(submitted_session(), arguments.warehouse, arguments.schema, labels)
 
 
 def _events(arguments: Namespace) -> DataFrame:
@@ -184,7 +187,7 @@ def _events(arguments: Namespace) -> DataFrame:
 
 
 def _options(arguments: Namespace) -> LoadOptions:
-    return LoadOptions(arguments.marker, arguments.strict)
+    return LoadOptions(arguments.marker, arguments.strict, arguments.require_user)
 
 
 def _loaded(result: LoadResult) -> Outcome:

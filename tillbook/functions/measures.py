@@ -1,4 +1,4 @@
-"""Rounding, labels and orderings that must be the same in every report."""
+"""Labels and orderings that must be the same in every report."""
 
 from functools import reduce
 from operator import and_
@@ -18,15 +18,6 @@ def or_not_set(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(NOT_SET))
 
 
-def to_cents(amount: Column | str) -> Column:
-    """An amount to 2 decimals, halves away from zero.
-
-    The error of a floating-point sum depends on the order of its terms. Removing it first keeps
-    an exact half cent from falling either way with the partitioning.
-    """
-    return F.round(F.round(amount, 8), 2)
-
-
 def none_null(*names: str) -> Column:
     """Whether all of the columns have a value."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, SESSION_START, named, not_deleted, touch_medium
 from tillbook.functions.days import DAY_MICROS, month_of, parse_day
-from tillbook.functions.measures import or_not_set, to_cents
+from tillbook.functions.measures import or_not_set
+from tillbook.functions.money import amount, to_cents, total
 from tillbook.operators.joins import salted_join
 from tillbook.operators.projection import select_once
 from tillbook.operators.running import with_covering, with_preceding
@@ -39,7 +40,7 @@ def _timeline(events: DataFrame) -> DataFrame:
     return (
         rows.where("touch_medium IS NOT NULL OR report_month IS NOT NULL")
         .groupBy(USER, "instant", "touch_medium", "report_month", "traffic_source_medium")
-        .agg(F.count("*").alias("copies"), F.sum("event_value_in_usd").alias("value"))
+        .agg(F.count("*").alias("copies"), total(amount("event_value_in_usd")).alias("value"))
     )
 
 
@@ -56,7 +57,7 @@ def last_click(events: DataFrame, window_days: int = 30) -> DataFrame:
     return (
         traced.where("report_month IS NOT NULL")
         .groupBy("report_month", "traffic_source_medium", credited.alias("last_click_medium"))
-        .agg(F.sum("copies").alias("purchases"), to_cents(F.sum("value")).alias("value_usd"))
+        .agg(F.sum("copies").alias("purchases"), to_cents(total("value")).alias("value_usd"))
     )
 
 
@@ -67,25 +68,21 @@ def linear(events: DataFrame, window_days: int = 30) -> DataFrame:
     second sweep adds up, for each touch, the shares of the purchases that reach back to it.
     """
     instant, window = F.col("instant"), window_days * DAY_MICROS
-    timeline = materialize(_timeline(events).fillna({"value": 0.0}), "timeline")
+    timeline = _timeline(events).withColumn("value", F.zeroifnull("value.rough"))
+    timeline = materialize(timeline, "timeline")
     touches = timeline.where("touch_medium IS NOT NULL").select(
         USER, "instant", "touch_medium", "copies"
     )
-    bought = timeline.where("report_month IS NOT NULL").select(
-        USER, "instant", "report_month", "copies", "value"
-    )
-
-    def spans(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        return rows.withColumns({"start": start, "end": end})
+    bought = timeline.where("report_month IS NOT NULL").drop("touch_medium")
 
-    reach = spans(touches, instant, instant + window)
-    counted = with_covering(bought, reach, [USER], {"touches": F.col("copies")})
+    reach = touches.withColumn("start", instant)
+    counted = with_covering(bought, reach, [USER], {"touches": F.col("copies")}, window)
     bought = materialize(counted, "purchases")
-    shared = spans(bought.where("touches > 0"), instant - window, instant)
+    shared = bought.where("touches > 0").withColumn("start", instant - window)
 
     # Shares are kept apart by purchase month, so a touch is listed under each month it may serve.
     months = shared.groupBy(USER, "report_month").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+        F.min("start").alias("start"), F.max(instant).alias("end")
     )
     listed = salted_join(touches, months, [USER]).where("instant BETWEEN start AND end")
     shares = {
@@ -93,7 +90,8 @@ def linear(events: DataFrame, window_days: int = 30) -> DataFrame:
         "purchase_share": F.col("copies") / F.col("touches"),
         "value_share": F.col("value") / F.col("touches"),
     }
-    earned = with_covering(listed.drop("start", "end"), shared, [USER, "report_month"], shares)
+    keys = [USER, "report_month"]
+    earned = with_covering(listed.drop("start", "end"), shared, keys, shares, window)
     credits = earned.where("served > 0").select(
         "report_month",
         "touch_medium",

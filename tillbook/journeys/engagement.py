@@ -12,7 +12,8 @@ from tillbook.events.selection import (
     visitor_days,
     visitor_sessions,
 )
-from tillbook.functions.measures import or_not_set, to_cents
+from tillbook.functions.measures import or_not_set
+from tillbook.functions.money import sum_to_cents
 from tillbook.functions.nested import param_flag, param_value, session_id
 from tillbook.operators.joins import salted_join
 from tillbook.reports.monthly import medium, month_and_medium
@@ -92,7 +93,7 @@ def landing_pages(sessions: DataFrame) -> DataFrame:
         F.count_if((F.col("page_views") <= 1) & ~bought).alias("bounces"),
         F.count_if(bought).alias("converting_sessions"),
         (F.count_if(bought) / F.count("*")).alias("conversion_rate"),
-        to_cents(F.sum("value_usd")).alias("value_usd"),
+        sum_to_cents("value_usd").alias("value_usd"),
     )
 
 

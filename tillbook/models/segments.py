@@ -20,7 +20,7 @@ def segment_buyers(facts: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
     spend alike, and differ only in recency or frequency, can swap numbers between runs.
     """
     positive_value = F.greatest("event_value_in_usd", F.lit(0.0))
-    buyers = buyer_totals(facts, positive_value).withColumnRenamed("spend", "value_usd")
+    buyers = buyer_totals(facts, F.sum(positive_value)).withColumnRenamed("spend", "value_usd")
     axes = [F.col("recency_days").cast("double"), F.log("purchases"), F.log1p("value_usd")]
     placed = buyers.withColumn("point", _standardised(buyers, axes))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, named, visitor_events
 from tillbook.functions.days import HOUR_MICROS, MINUTE_MICROS, slot_of
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import amount, to_cents, total
 from tillbook.scratch import materialize
 
 # Each signal, with a level that is unremarkable for one person whatever the other users do.
@@ -65,12 +65,12 @@ def _signals(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.count_if(named(PURCHASE)).alias("purchases"),
-            F.sum(F.when(named(PURCHASE), F.col("event_value_in_usd"))).alias("value"),
+            total(amount(F.when(named(PURCHASE), F.col("event_value_in_usd")))).alias("value"),
         )
     )
 
-    def per(facet: str, amount: str) -> Column:
-        return F.when(F.col(facet).isNotNull(), F.col(amount))
+    def per(facet: str, name: str) -> Column:
+        return F.when(F.col(facet).isNotNull(), F.col(name))
 
     return counts.groupBy(USER).agg(
         F.sum(per("hour", "events")).alias("events"),
@@ -80,5 +80,5 @@ def _signals(events: DataFrame) -> DataFrame:
         F.count("account").alias("accounts"),
         F.count("setup").alias("setups"),
         F.sum(per("hour", "purchases")).alias("purchases"),
-        to_cents(F.sum(per("hour", "value"))).alias("purchase_value_usd"),
+        to_cents(total(per("hour", "value"))).alias("purchase_value_usd"),
     )

@@ -11,6 +11,9 @@ SALTS = 128
 
 BROADCAST_BYTES = 32 * 2**20
 
+# As rows of a number and a 64-bit word, a full bitmap is as large as BROADCAST_BYTES.
+SIEVE_BITS = 2**27
+
 
 def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
     """Mark stored rows of at most ``row_bytes`` each for broadcast, if their count allows it.
@@ -71,6 +74,20 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may share a key with ``others`` or not.
+
+    The others' keys are hashed into a bitmap of fixed size, which is broadcast. The more keys there
+    are, the more rows are needlessly let through. The keys must have the same types on both sides.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_BITS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(marks.alias("_marks")))
+    is_marked = (word == F.col("_word")) & (F.getbit("_marks", bit) == 1)
+    return rows.join(bitmap, is_marked, "semi"), rows.join(bitmap, is_marked, "anti")
+
+
 def side_by_side(*summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Put together the columns of summaries that each have one row per key, or just one row.
 

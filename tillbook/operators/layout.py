@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import row_salt
@@ -50,3 +51,23 @@ def grouped_for_writing(
         grouped = rows.hint("rebalance", column)
     with temporary_settings(rows.sparkSession, USE_ALL_CORES):
         yield grouped
+
+
+def dealt_into_files(rows: DataFrame, column: str, files: Sizes, lot: Column) -> DataFrame:
+    """Spread the rows of each value of ``column`` over as many tasks as it is to have ``files``.
+
+    ``lot`` is an evenly spread number that a retried task gives the same rows again.
+    """
+    spark = rows.sparkSession
+    kind = rows.schema[column].dataType.simpleString()
+    plan = spark.createDataFrame(
+        list(zip(files, files.values(), accumulate(files.values(), initial=0))),
+        f"_value {kind}, _files INT, _first INT",
+    ).coalesce(1)
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(sum(files.values()), max(usual_tasks, *files.values()))
+    task = (F.col("_first") + F.pmod(lot, "_files")) % tasks
+    # The plan has a row per partition folder.
+    planned = rows.join(F.broadcast(plan), F.col(column).eqNullSafe(F.col("_value")))
+    numbered = planned.withColumn("_task", task.cast("int"))
+    return numbered.repartitionById(tasks, "_task").select(*rows.columns)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import hot_keys, salted_join
+from tillbook.operators.joins import hot_keys, salted_join, sieve
+from tillbook.scratch import Store
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -20,21 +21,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 class KeyedMerge:
     """A merge of ``incoming`` into ``stored`` rows, in two steps so that it can be checked between.
 
-    A key with a null matches nothing. The stored rows are only ever joined to one row per
-    incoming key, so they need no shuffle while those are few enough for Spark to broadcast.
+    A key with a null matches nothing. One scan sets aside the few stored rows that may match, and
+    only those are searched for hot keys and joined. All others pass straight into the result.
     """
 
-    def __init__(self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str):
-        self._stored = stored
+    def __init__(
+        self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str, store: Store
+    ):
         self._incoming = incoming
         self._keys = keys
         self._version = version
-        self._hot = hot_keys(stored.select(*keys).union(incoming.select(*keys)), keys)
+        candidates, self._unaffected = sieve(stored, incoming, keys)
+        self._candidates = store(candidates, "candidates")
+        self._hot = hot_keys(self._candidates.select(*keys).union(incoming.select(*keys)), keys)
 
     def updates(self) -> DataFrame:
         """``latest_per_key`` of the incoming rows whose key is stored."""
         latest = latest_per_key(self._incoming, self._keys, self._version)
-        return self._join(self._stored.select(*self._keys), latest, "inner").distinct()
+        return latest.join(self._candidates.select(*self._keys).distinct(), [*self._keys], "semi")
 
     def result(self, updates: DataFrame) -> DataFrame:
         """The stored rows with the ``updates`` applied, and the incoming rows that match none.
@@ -42,15 +46,15 @@ class KeyedMerge:
         As in SQL's MERGE, nothing is de-duplicated: every stored copy of a key is updated, and
         every incoming copy of a new key is inserted.
         """
-        keys, columns = self._keys, self._stored.columns
+        keys, columns = self._keys, self._unaffected.columns
         values = F.struct(*(name for name in columns if name not in keys))
         updated = (
-            self._join(self._stored, updates.select(*keys, values.alias("_update")), "left")
+            self._join(self._candidates, updates.select(*keys, values.alias("_update")), "left")
             .select(*keys, F.coalesce("_update", values).alias("_values"))
             .select(*keys, "_values.*")
         )
         inserted = self._join(self._incoming, updates.select(*keys), "anti")
-        return updated.select(*columns).union(inserted.select(*columns))
+        return self._unaffected.union(updated.select(*columns)).union(inserted.select(*columns))
 
     def _join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         return salted_join(rows, lookup, self._keys, how, self._hot)

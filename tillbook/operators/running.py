@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.days import slot_of
 from tillbook.operators.joins import has_key_hash
 from tillbook.scratch import materialize
 
@@ -59,27 +60,36 @@ def with_preceding(
 
 
 def with_covering(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], reach: int
 ) -> DataFrame:
-    """Add to each point sums over the spans that have its ``keys`` and contain it.
+    """Add to each distinct point sums over the spans that have its ``keys`` and contain it.
 
-    Points have an integer ``instant``; spans have a ``start`` and an ``end``, both included. The
-    result is that of a range join and an aggregation, but no pair is ever formed: each span adds
-    its amounts to a running total where it starts, and takes them back where it ends.
+    Points have an integer ``instant``; spans run from ``start`` to ``start + reach``, both
+    included. The result is that of a range join and an aggregation, but no pair is ever formed.
+    Time is cut into periods as long as a span, so each span covers the end of one period and the
+    beginning of the next. One running total goes forwards through a period and one backwards.
+    Nothing is subtracted, so a huge amount leaves no trace outside its own span.
     """
-    opening, inside, closing = range(3)
 
-    def edge(instant: str, phase: int, sign: int) -> Column:
-        amounts = ((amount * sign).alias(name) for name, amount in sums.items())
-        return F.struct(F.col(instant).alias("instant"), F.lit(phase).alias("_phase"), *amounts)
-
-    edges = F.inline(F.array(edge("start", opening, 1), edge("end", closing, -1)))
-    sweep = points.withColumn("_phase", F.lit(inside)).unionByName(
-        spans.select(*keys, edges), allowMissingColumns=True
+    def place(instant: Column, way: int) -> Column:
+        period = slot_of(instant, reach + 1).alias("_period")
+        return F.struct(period, F.lit(way).alias("_way"), (instant * way).alias("_at"))
+
+    instant, start = F.col("instant"), F.col("start")
+    # A span that coincides with a period is met going forwards alone.
+    ways = F.when(F.pmod(start, F.lit(reach + 1)) == 0, 1).otherwise(2)
+    edges = spans.select(
+        *keys,
+        *(amount.alias(name) for name, amount in sums.items()),
+        F.inline(F.slice(F.array(place(start, 1), place(start + reach, -1)), 1, ways)),
+        F.lit(False).alias("_is_point"),
     )
-    amounts = {name: F.col(name) for name in sums}
-    totals = with_preceding(sweep, keys, ["instant", "_phase"], amounts)
-    return totals.where(F.col("_phase") == inside).drop("_phase")
+    stops = points.select("*", F.inline(F.array(place(instant, 1), place(instant, -1))))
+    sweep = stops.withColumn("_is_point", F.lit(True)).unionByName(edges, allowMissingColumns=True)
+    running = {name: F.col(name) for name in sums}
+    totals = with_preceding(sweep, [*keys, "_period", "_way"], ["_at", "_is_point"], running)
+    both_ways = totals.where("_is_point").groupBy(*points.columns)
+    return both_ways.agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def _by_group_size(

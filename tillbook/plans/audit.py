@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from tillbook.events.selection import DELETION_MARKER
 from tillbook.functions.days import Day
-from tillbook.quality.blockers import ROW_ISSUES, with_issues
+from tillbook.quality.assertions import matching_rows
+from tillbook.quality.blockers import ROW_ISSUES
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
+MISSING_USER = "missing_user"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """The text that marks deleted rows, and whether any issue refuses the whole batch."""
+    """The text that marks deleted rows, and whether any issue refuses the whole batch.
+
+    A purchase without a user is no issue, unless ``require_user`` has it refuse the batch.
+    """
 
     marker: str = DELETION_MARKER
     strict: bool = False
+    require_user: bool = False
 
     def __post_init__(self) -> None:
         if not self.marker:
@@ -50,10 +57,10 @@ class LoadResult:
 
 
 class LoadRefused(Exception):
-    """A strict load met doubtful purchases and left the facts table as it was."""
+    """A load met doubtful purchases and left the facts table as it was."""
 
     def __init__(self, issues: dict[str, int]):
-        super().__init__(f"strict load refused: {issues}")
+        super().__init__(f"load refused: {issues}")
         self.issues = issues
 
 
@@ -69,20 +76,21 @@ def audit(
     purchases with an invalid day are left out and an ambiguous session is loaded as null.
     ``more_issues`` are further rows of ``reason``, ``day_text`` and ``purchases`` to report.
     """
-    doubtful = F.count_if(F.expr(" OR ".join(ROW_ISSUES.values()))).alias("doubtful")
+    checks = ROW_ISSUES | ({MISSING_USER: "user_pseudo_id IS NULL"} if options.require_user else {})
+    doubtful = F.count_if(F.expr(" OR ".join(checks.values()))).alias("doubtful")
     per_day = screened.groupBy("event_date").agg(F.count("*").alias("rows"), doubtful).collect()
     issues = {}
     if more_issues is not None or any(day.doubtful for day in per_day):
-        issues = _record_issues(warehouse, screened, more_issues)
-    if issues and options.strict:
+        issues = _record_issues(warehouse, matching_rows(screened, checks, "reason"), more_issues)
+    if issues and options.strict or MISSING_USER in issues:
         raise LoadRefused(issues)
     return LoadResult({day.event_date: day.rows for day in per_day if day.event_date}, issues)
 
 
 def _record_issues(
-    warehouse: Warehouse, screened: DataFrame, more_issues: DataFrame | None
+    warehouse: Warehouse, doubtful: DataFrame, more_issues: DataFrame | None
 ) -> dict[str, int]:
-    found = with_issues(screened).select("reason", "day_text", F.lit(1).alias("purchases"))
+    found = doubtful.select("reason", "day_text", F.lit(1).alias("purchases"))
     if more_issues is not None:
         found = found.unionByName(more_issues)
     total = F.sum("purchases").alias("purchases")

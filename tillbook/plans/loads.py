@@ -19,9 +19,10 @@ from tillbook.operators.layout import group_sizes
 from tillbook.operators.merge import KeyedMerge
 from tillbook.plans.audit import LENIENT, LoadOptions, LoadResult, audit
 from tillbook.quality.blockers import AMBIGUOUS_MATCH
-from tillbook.scratch import working_copy
+from tillbook.scratch import cached, working_copy, workspace
 from tillbook.sources.feed import parse_lines
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.journal import Batch
 from tillbook.warehouse.specs import FACTS, UNREADABLE_LINES
 
 # The mark of a table without dated rows.
@@ -92,21 +93,21 @@ def add_purchases(
     """Append all purchases among newly delivered events, whatever their date.
 
     Nothing in the rows tells a retry from a new delivery, so name the delivery in ``batch_id``:
-    repeating a recent batch does nothing.
+    repeating a batch does nothing, however long ago it was loaded.
     """
     return add_screened(warehouse, screen_purchases(events, options.marker), options, batch_id)
 
 
 def add_screened(
-    warehouse: Warehouse, screened: DataFrame, options: LoadOptions, batch_id: str | None
+    warehouse: Warehouse, screened: DataFrame, options: LoadOptions, batch: Batch
 ) -> LoadResult:
     """``add_purchases`` for events that ``screen_purchases`` has already flattened."""
     facts = warehouse.for_writing(FACTS)
-    if facts.has_batch(batch_id):
+    if facts.has_batch(batch):
         return LoadResult()
-    with facts.staging(screened) as staged:
-        result = audit(warehouse, staged.rows, options)
-        facts.add(staged, result.per_day, batch_id)
+    with cached(screened):
+        result = audit(warehouse, screened, options)
+        facts.append(loadable(screened), result.per_day, batch)
     return result
 
 
@@ -126,12 +127,13 @@ def upsert(
     if facts.has_batch(batch_id):
         return LoadResult()
     flattened = screen_purchases(restated, options.marker, [VERSION])
-    with working_copy(flattened, "restatements") as screened:
+    with cached(flattened) as screened, workspace(warehouse.spark) as store:
         incoming = loadable(screened, [VERSION])
-        merge = KeyedMerge(facts.read_days(facts.days_of(incoming)), incoming, FACT_KEY, VERSION)
-        with working_copy(merge.updates(), "updates") as updates:
-            result = audit(warehouse, screened, options, _contested(updates))
-            facts.replace(result.days, merge.result(updates), batch_id)
+        stored = facts.read_days(facts.days_of(incoming))
+        merge = KeyedMerge(stored, incoming, FACT_KEY, VERSION, store)
+        updates = store(merge.updates(), "updates")
+        result = audit(warehouse, screened, options, _contested(updates))
+        facts.replace(result.days, merge.result(updates), batch=batch_id)
     return result
 
 
@@ -156,27 +158,29 @@ def ingest_feed(
 
 
 def _events_of(events: DataFrame, in_period: Callable[[Column], Column]) -> DataFrame:
-    """The events dated in a period, and those with an invalid day that its shards delivered.
+    """The events dated in a period, and all with an invalid day, which may belong to any.
 
     The period is tested on the unparsed text, and other shards are scanned separately, so that
-    the test reaches Parquet and their row groups are skipped unless they hold such a day.
+    the test reaches Parquet and their row groups are skipped unless they hold such a day. The
+    search for their invalid days reads none of their lists, which are most of their bytes.
     """
     in_shards, in_days = in_period(F.col("shard_suffix")), in_period(F.col("event_date"))
     invalid = parse_day("event_date").isNull()
     own_shards = events.where(in_shards & (in_days | invalid))
     other_shards = events.where(~in_shards | F.col("shard_suffix").isNull())
-    return own_shards.union(other_shards.where(in_days & ~invalid))
+    undated = other_shards.where(invalid).select("event_name", "event_date", "traffic_source")
+    dated = other_shards.where(in_days & ~invalid)
+    return own_shards.union(dated).unionByName(undated, allowMissingColumns=True)
 
 
 def _replace(
     warehouse: Warehouse, events: DataFrame, superseded: Iterable[Day], options: LoadOptions
 ) -> LoadResult:
     """Make the events' purchases the content of their days, and drop other superseded days."""
-    facts = warehouse.facts
-    with facts.staging(screen_purchases(events, options.marker)) as staged:
-        result = audit(warehouse, staged.rows, options)
+    with cached(screen_purchases(events, options.marker)) as screened:
+        result = audit(warehouse, screened, options)
         emptied = frozenset(superseded) - result.days
-        facts.swap_in(staged, result.per_day, emptied)
+        warehouse.facts.replace(emptied, loadable(screened), result.per_day)
     return LoadResult(result.per_day, result.issues, emptied)
 
 

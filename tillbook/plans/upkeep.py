@@ -1,14 +1,16 @@
 """Upkeep of stored tables: erasing users, merging small files and repairing days."""
 
+import math
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.columns import USER
 from tillbook.functions.days import Day
 from tillbook.operators.joins import hot_keys, salted_join, side_by_side
-from tillbook.operators.layout import MAX_PARTS, MIN_PART_ROWS
+from tillbook.operators.layout import dealt_into_files
 from tillbook.plans.audit import LENIENT, LoadOptions
 from tillbook.plans.loads import backfill
 from tillbook.plans.reporting import rebuild_report
@@ -17,9 +19,10 @@ from tillbook.scratch import materialize, working_copy
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import DatedTable
+from tillbook.warehouse.ledgers import balances
 from tillbook.warehouse.tables import Table
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+TARGET_FILE_BYTES = 256 * 2**20
 
 
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
@@ -60,35 +63,42 @@ def _erase_from(table: Table, users: DataFrame) -> bool:
     return True
 
 
-def compact(table: DatedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Day]:
-    """Rewrite the days with more small files than a single write leaves, and return them."""
-    per_day = table.files().groupBy(table.spec.partition_by).agg(
-        F.count_if(F.col("file_size") < small_file_bytes).alias("small_files"),
-        F.least(F.sum("count") / MIN_PART_ROWS, F.lit(MAX_PARTS)).alias("parts"),
-    )
-    days = table.days_of(per_day.where("small_files > greatest(parts, 1)"))
-    if days:
-        table.replace(days, table.read_days(days))
-    return days
-
+def compact(table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
+    """Rewrite every day that has more files than its bytes call for, and return those days.
 
-def compact_all(warehouse: Warehouse) -> dict[str, int]:
+    A day gets one file per ``target_file_bytes``, each written by a task of its own. The entries of
+    a ledger are folded on the way.
+    """
+    usage = table.usage()
+    needed = {day: math.ceil(each.size / target_file_bytes) for day, each in usage.items()}
+    files = {day: count for day, count in needed.items() if usage[day].files > count > 0}
+    if files:
+        rows, lot = table.read_days(files), F.xxhash64(F.monotonically_increasing_id())
+        if table.spec.summed:
+            rows, lot = balances(rows, table.spec), F.xxhash64(*table.spec.columns)
+        table.replace_as_dealt(files, dealt_into_files(rows, table.spec.partition_by, files, lot))
+    return set(files)
+
+
+def compact_all(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Compact every table that grows by appends; return the partitions rewritten in each."""
-    stored = filter(warehouse.holds, specs.APPENDED_TABLES)
-    return {spec.name: len(compact(warehouse.for_writing(spec))) for spec in stored}
+    stored = map(warehouse.for_writing, filter(warehouse.holds, specs.APPENDED_TABLES))
+    return {table.spec.name: len(compact(table, target_file_bytes)) for table in stored}
 
 
 def compact_and_compare(warehouse: Warehouse) -> DataFrame:
     """Compact the facts table; return each day's totals with its files before and after."""
     facts = warehouse.for_writing(specs.FACTS)
-
-    def file_counts(name: str) -> DataFrame:
-        return facts.files().groupBy("event_date").agg(F.count("*").alias(name))
-
-    before = materialize(file_counts("files_before"), "files")
+    before = facts.usage()
     compact(facts)
-    totals = summarise_days(facts.read())
-    return side_by_side(totals, before, file_counts("files_after"), keys=["event_date"])
+    after = facts.usage()
+    files = {
+        "event_date": pa.array(list(after), pa.date32()),
+        "files_before": pa.array([before[day].files for day in after], pa.int64()),
+        "files_after": pa.array([each.files for each in after.values()], pa.int64()),
+    }
+    counts = warehouse.spark.createDataFrame(pa.table(files))
+    return side_by_side(summarise_days(facts.read()), counts, keys=["event_date"])
 
 
 def backfill_and_compare(

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +74,21 @@ def outcomes(rows: DataFrame, suite: Suite) -> DataFrame:
 def check(warehouse: Warehouse, suite: Suite, rows: DataFrame) -> dict[str, int]:
     """Check a layer's rows, replacing its earlier results and failing rows in the warehouse.
 
-    Returns the number of failing rows per broken assertion, so an empty answer is a pass.
+    Returns the number of failing rows per broken assertion, so an empty answer is a pass. The rows
+    are read once: failures are counted among those kept, and the total comes from file footers.
     """
-    warehouse.table(suite.failed_rows).overwrite(matching_rows(rows, suite.breaches, "assertion"))
-    results = warehouse.table(specs.ASSERTION_RESULTS)
-    results.overwrite_partitions(outcomes(rows, suite))
-    failed = results.read().where((F.col("layer") == suite.layer) & ~F.col("passed"))
-    failures = dict(failed.select("assertion", "rows_failed").collect())
+    failed_rows = warehouse.table(suite.failed_rows)
+    failed_rows.overwrite(matching_rows(rows, suite.breaches, "assertion"))
+    totals = failed_rows.read().groupBy("assertion").count()
+    failures = dict(totals.union(rows.agg(F.lit(None), F.count("*"))).collect())
+    checked = failures.pop(None)
+    results = [
+        (suite.layer, name, checked, failures.get(name, 0), name not in failures)
+        for name in suite.breaches
+    ]
+    table = pa.table(list(map(list, zip(*results))), names=specs.ASSERTION_RESULTS.columns)
+    stored = warehouse.table(specs.ASSERTION_RESULTS)
+    stored.overwrite_partitions(warehouse.spark.createDataFrame(table))
     if failures:
         log.warning("failed assertions on the %s: %s", suite.layer, failures)
     return failures

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.columns import FACT_KEY, VERSION
 from tillbook.events.facts import purchase_facts, screen_purchases
 from tillbook.functions.days import month_of
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import sum_to_cents
 from tillbook.operators.joins import salted_join
 from tillbook.operators.merge import KeyedMerge
 from tillbook.quality.assertions import matching_rows
@@ -48,7 +48,7 @@ def merge_impact(facts: DataFrame, restated: DataFrame) -> DataFrame:
     """The months and mediums whose purchases or value a merge would change. No table changes."""
     incoming = materialize(purchase_facts(restated, keep=[VERSION]), "restatements")
     stored = _within_months_of(facts, incoming)
-    merge = KeyedMerge(stored, incoming, FACT_KEY, VERSION)
+    merge = KeyedMerge(stored, incoming, FACT_KEY, VERSION, materialize)
     merged = merge.result(materialize(merge.updates(), "updates"))
     both = stored.withColumn("stage", F.lit("before")).union(
         merged.withColumn("stage", F.lit("after"))
@@ -58,7 +58,7 @@ def merge_impact(facts: DataFrame, restated: DataFrame) -> DataFrame:
     compared = both.groupBy(*month_and_medium()).agg(
         *(F.count_if(rows).alias(f"purchases_{stage}") for stage, rows in stages.items()),
         *(
-            to_cents(F.sum(F.when(rows, value).otherwise(0.0))).alias(f"value_{stage}_usd")
+            sum_to_cents(F.when(rows, value).otherwise(0.0)).alias(f"value_{stage}_usd")
             for stage, rows in stages.items()
         ),
     )

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.events.selection import PURCHASE, named, not_deleted
 from tillbook.functions.days import parse_day
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import sum_to_cents
 from tillbook.operators.calendar import with_missing_days
 from tillbook.sources.feed import parse_lines
 
+FEED_FAULTS = ("unreadable_lines", "bad_day", "null_user", "negative_value")
+
 
 def shard_calendar(events: DataFrame) -> DataFrame:
     """Each day from the first shard to the last: whether it came, its volume and its late rows."""
@@ -40,7 +42,7 @@ def shard_activity(events: DataFrame) -> DataFrame:
     return events.groupBy("shard_suffix", "event_name").agg(
         F.count("*").alias("events"),
         F.count_distinct("user_pseudo_id").alias("distinct_users"),
-        to_cents(F.sum("event_value_in_usd")).alias("value_usd"),
+        sum_to_cents("event_value_in_usd").alias("value_usd"),
     )
 
 
@@ -70,11 +72,8 @@ def line_statuses(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_health(lines: DataFrame) -> DataFrame:
-    """Per feed file, its unreadable lines and the purchases that would break an assertion.
-
-    ``lines`` may be a batch or a stream.
-    """
+def feed_counts(lines: DataFrame) -> DataFrame:
+    """Per feed file, its unreadable lines and the purchases that would break an assertion."""
     is_purchase = (F.col("event.event_name") == PURCHASE) & not_deleted(
         "event.traffic_source.medium"
     )
@@ -83,7 +82,7 @@ def feed_health(lines: DataFrame) -> DataFrame:
         "null_user": F.col("event.user_pseudo_id").isNull(),
         "negative_value": F.col("event.event_value_in_usd") < 0,
     }
-    counts = (
+    return (
         parse_lines(lines)
         .groupBy("file_name")
         .agg(
@@ -93,4 +92,3 @@ def feed_health(lines: DataFrame) -> DataFrame:
             *(F.count_if(is_purchase & fault).alias(name) for name, fault in faults.items()),
         )
     )
-    return counts.withColumn("passed", F.greatest("unreadable_lines", *faults) == 0)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.events.facts import purchase_facts
+from tillbook.plans.loads import import_history, load_incremental
 from tillbook.quality import anomalies, assertions, blockers, deliveries, reconcile, summaries
 from tillbook.reports.monthly import monthly_report
 from tillbook.scratch import materialize, new_folder
@@ -87,9 +88,11 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day of the stored history or the raw events, and whether the two agree on it."""
-    history = PURCHASE_HISTORY.read(spark, data_dir)
-    return reconcile.source_drift(WEB_EVENTS.read(spark, data_dir), history)
+    """Load the history and the new purchases, then tell for each day if the source agrees."""
+    events, warehouse = WEB_EVENTS.read(spark, data_dir), Warehouse.in_scratch(spark)
+    import_history(warehouse, PURCHASE_HISTORY.read(spark, data_dir))
+    load_incremental(warehouse, events)
+    return reconcile.source_drift(events, warehouse.facts.read())
 
 
 def feed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Comparisons between the layers, which show stale reports and purchases that never loaded."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.events.facts import purchase_facts
 from tillbook.events.selection import DELETION_MARKER, PURCHASE, named, not_deleted, purchases
 from tillbook.functions.days import parse_day
-from tillbook.functions.measures import nulls_last, to_cents
+from tillbook.functions.measures import nulls_last
+from tillbook.functions.money import amount, to_cents, total
 from tillbook.operators.joins import side_by_side
 from tillbook.operators.running import with_preceding
 from tillbook.warehouse.specs import FACTS
 
-LOOKBACK_CHOICES = (0, 1, 2, 3, 7, 14, 28)
+LONGEST_LOOKBACK = 28
 
 
 def reconcile_report(facts: DataFrame, report: DataFrame) -> DataFrame:
@@ -40,12 +40,12 @@ def reconcile_source(
         .withColumn("day", parse_day("event_date"))
     )
     stored = facts.groupBy(F.col("event_date").alias("day")).agg(F.count("*").alias("stored"))
-    day, total, kept = F.col("day"), F.col("source_purchases"), F.col("kept")
+    day, sent, kept = F.col("day"), F.col("source_purchases"), F.col("kept")
     return per_day.join(stored, "day", "left").select(
         "event_date",
-        total,
-        F.when(day.isNull(), total).otherwise(0).alias("invalid_day_rows"),
-        F.when(day.isNotNull(), total - kept).otherwise(0).alias("deleted_rows"),
+        sent,
+        F.when(day.isNull(), sent).otherwise(0).alias("invalid_day_rows"),
+        F.when(day.isNotNull(), sent - kept).otherwise(0).alias("deleted_rows"),
         F.when(day <= mark, kept).otherwise(0).alias("skipped_rows"),
         F.when(day > mark, kept).otherwise(0).alias("loaded_rows"),
         F.coalesce("stored", F.lit(0)).alias("stored_rows"),
@@ -57,7 +57,13 @@ def source_drift(events: DataFrame, facts: DataFrame, marker: str = DELETION_MAR
 
     Each side is reduced to a count and a sum of row hashes per day, so no row is shuffled. A day
     also differs if it was corrected by a merge or an erasure, which a backfill would undo.
+
+    A day before the source's first shard has ``expired``: the source holds only its late rows, so
+    a backfill would delete the rest. Append those rows instead. Only days whose status is
+    ``differs`` or ``not_loaded`` are safe to backfill.
     """
+    shards = events.select("shard_suffix").distinct()
+    first_shard = shards.agg(F.min(parse_day("shard_suffix"))).first()[0] or date.max
 
     def fingerprints(rows: DataFrame, side: str) -> DataFrame:
         row_hash = F.xxhash64(nulls_last(*FACTS.columns)).cast("decimal(28, 0)")
@@ -71,7 +77,8 @@ def source_drift(events: DataFrame, facts: DataFrame, marker: str = DELETION_MAR
         keys=["event_date"],
     ).fillna(0, ["source_rows", "stored_rows"])
     status = (
-        F.when(F.col("source_rows") == 0, "not_in_source")
+        F.when(F.col("event_date") < first_shard, "expired")
+        .when(F.col("source_rows") == 0, "not_in_source")
         .when(F.col("stored_rows") == 0, "not_loaded")
         .when(F.expr("source_rows = stored_rows AND source_hash = stored_hash"), "matches")
         .otherwise("differs")
@@ -93,32 +100,36 @@ def missed_purchases(events: DataFrame) -> DataFrame:
     )
 
 
-def lookback_gains(events: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
-    """Per length of lookback, how much of ``missed_purchases`` it would recover or still miss."""
-
-    def outcome(days: int) -> Column:
-        reached = F.datediff("mark", "event_date") <= days
-
-        def total(name: str, condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
-
-        return F.struct(
-            F.lit(days).alias("lookback_days"),
-            total("purchases", reached).alias("recovered_purchases"),
-            to_cents(total("value", reached)).alias("recovered_value_usd"),
-            total("purchases", ~reached).alias("missed_purchases"),
-            to_cents(total("value", ~reached)).alias("missed_value_usd"),
-        )
-
-    outcomes = _behind_the_mark(events).agg(F.array(*map(outcome, choices)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+def lookback_gains(events: DataFrame, longest: int = LONGEST_LOOKBACK) -> DataFrame:
+    """For each lookback from 0 days up, how much of ``missed_purchases`` it recovers or misses."""
+    lag = F.least(F.datediff("mark", "event_date"), F.lit(longest + 1)).alias("lookback_days")
+    lookbacks = events.sparkSession.range(longest + 1, numPartitions=1)
+    per_lag = (
+        _behind_the_mark(events)
+        .select(lag, "purchases", "value")
+        .unionByName(lookbacks.selectExpr("int(id) AS lookback_days"), allowMissingColumns=True)
+        .groupBy("lookback_days")
+        .agg(F.sum("purchases").alias("purchases"), total("value").alias("value"))
+    )
+    # The windows see a row per lookback, and one for all that is later still.
+    by_lag = Window.orderBy("lookback_days")
+    outcomes = {
+        "recovered": by_lag.rowsBetween(Window.unboundedPreceding, 0),
+        "missed": by_lag.rowsBetween(1, Window.unboundedFollowing),
+    }
+    figures = {}
+    for outcome, lags in outcomes.items():
+        figures[f"{outcome}_purchases"] = F.zeroifnull(F.sum("purchases").over(lags))
+        figures[f"{outcome}_value_usd"] = F.zeroifnull(to_cents(total("value", lags)))
+    gains = per_lag.withColumns(figures).drop("purchases", "value")
+    return gains.where(F.col("lookback_days") <= longest)
 
 
 def _behind_the_mark(events: DataFrame) -> DataFrame:
     deliveries = (
         purchases(events)
         .groupBy("event_date", "shard_suffix")
-        .agg(F.count("*").alias("purchases"), F.sum("event_value_in_usd").alias("value"))
+        .agg(F.count("*").alias("purchases"), total(amount("event_value_in_usd")).alias("value"))
     )
     # A shard moves the mark only with its last row, so that its own rows do not see the move.
     latest = F.max("event_date").over(Window.partitionBy("shard_suffix"))

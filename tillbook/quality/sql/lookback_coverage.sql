@@ -12,5 +12,5 @@ SELECT lookback_days,
     round(sum(if(days_behind <= lookback_days, amount, 0)), 2)::DOUBLE AS recovered_value_usd,
     count(*) FILTER (days_behind > lookback_days) AS missed_purchases,
     round(sum(if(days_behind > lookback_days, amount, 0)), 2)::DOUBLE AS missed_value_usd
-FROM (SELECT unnest([0, 1, 2, 3, 7, 14, 28]) AS lookback_days) LEFT JOIN late ON true
+FROM (SELECT unnest(range(29))::INTEGER AS lookback_days) LEFT JOIN late ON true
 GROUP BY 1

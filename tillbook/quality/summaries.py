@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.events.selection import DELETION_MARKER, PURCHASE, named
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import sum_to_cents
 from tillbook.operators.joins import side_by_side
 
 
@@ -35,7 +35,7 @@ def summarise_days(facts: DataFrame) -> DataFrame:
     return facts.groupBy("event_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("traffic_source_medium").alias("distinct_mediums"),
-        to_cents(F.sum("event_value_in_usd")).alias("value_usd"),
+        sum_to_cents("event_value_in_usd").alias("value_usd"),
         F.sum("total_items").alias("item_sum"),
     )
 
@@ -46,7 +46,7 @@ def summarise_report(report: DataFrame) -> DataFrame:
         F.count("*").alias("total_rows"),
         F.count_distinct("report_month").alias("distinct_months"),
         F.count_distinct("traffic_source_medium").alias("distinct_mediums"),
-        to_cents(F.sum("purchased_value_usd")).alias("grand_total_usd"),
+        sum_to_cents("purchased_value_usd").alias("grand_total_usd"),
         F.sum("total_purchases").alias("grand_total_purchases"),
     )
 

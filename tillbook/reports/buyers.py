@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import USER
 from tillbook.functions.days import month_of
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import amount, sum_to_cents, to_cents, total
 from tillbook.operators.running import with_preceding
 from tillbook.reports.monthly import medium, month_and_medium
 from tillbook.scratch import materialize
@@ -29,7 +29,7 @@ def cohorts(facts: DataFrame) -> DataFrame:
         .groupBy(USER, month_of("event_date").alias("month"))
         .agg(
             F.min(F.struct("event_date", medium())).alias("first"),
-            F.coalesce(F.sum("event_value_in_usd"), F.lit(0.0)).alias("value"),
+            total(amount(F.zeroifnull("event_value_in_usd"))).alias("value"),
         )
         .withColumn("first", F.min("first").over(Window.partitionBy(USER)))
     )
@@ -38,7 +38,7 @@ def cohorts(facts: DataFrame) -> DataFrame:
         cohort_month.alias("cohort_month"),
         F.col("first.traffic_source_medium").alias("first_medium"),
         F.months_between("month", cohort_month).cast("int").alias("months_since"),
-    ).agg(F.count("*").alias("active_buyers"), F.sum("value").alias("value"))
+    ).agg(F.count("*").alias("active_buyers"), total("value").alias("value"))
     so_far = Window.partitionBy("cohort_month", "first_medium").orderBy("months_since")
     return activity.select(
         "cohort_month",
@@ -47,7 +47,7 @@ def cohorts(facts: DataFrame) -> DataFrame:
         F.first("active_buyers").over(so_far).alias("cohort_size"),
         "active_buyers",
         to_cents("value").alias("value_usd"),
-        to_cents(F.sum("value").over(so_far)).alias("cumulative_value_usd"),
+        to_cents(total("value", so_far)).alias("cumulative_value_usd"),
     )
 
 
@@ -59,7 +59,7 @@ def new_and_returning(facts: DataFrame, history: DataFrame) -> DataFrame:
     earlier = identified(history).select("event_date", USER)
     both = facts.withColumn("counted", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
     per_user = both.groupBy(USER, *month_and_medium()).agg(
-        F.count("counted").alias("purchases"), F.sum("event_value_in_usd").alias("value")
+        F.count("counted").alias("purchases"), total(amount("event_value_in_usd")).alias("value")
     )
     first_month = F.min("report_month").over(Window.partitionBy(USER))
     buyer_type = (
@@ -74,20 +74,23 @@ def new_and_returning(facts: DataFrame, history: DataFrame) -> DataFrame:
         .agg(
             F.count(USER).alias("buyers"),
             F.sum("purchases").alias("purchases"),
-            to_cents(F.sum("value")).alias("value_usd"),
+            to_cents(total("value")).alias("value_usd"),
         )
     )
 
 
 def buyer_totals(facts: DataFrame, spend: Column) -> DataFrame:
-    """Per buyer: ``recency_days`` before anyone's last purchase, ``purchases`` and ``spend``."""
+    """Per buyer: ``recency_days`` before anyone's last purchase, ``purchases`` and ``spend``.
+
+    ``spend`` is an aggregate over the buyer's facts.
+    """
     totals = (
         identified(facts)
         .groupBy(USER)
         .agg(
             F.max("event_date").alias("last_day"),
             F.count("*").alias("purchases"),
-            F.coalesce(F.sum(spend), F.lit(0.0)).alias("spend"),
+            spend.alias("spend"),
         )
     )
     totals = materialize(totals, "buyers")
@@ -102,11 +105,11 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
     Ranking the different values of each measure yields the lowest value that earns each score.
     Those few thresholds then score the buyers, with no sort of all buyers and no join.
     """
-    buyers = buyer_totals(facts, F.col("event_value_in_usd")).select(
+    buyers = buyer_totals(facts, sum_to_cents(F.zeroifnull("event_value_in_usd"))).select(
         USER,
         "recency_days",
         F.col("purchases").alias("frequency"),
-        to_cents("spend").alias("monetary_usd"),
+        F.col("spend").alias("monetary_usd"),
     )
     merits = {
         "recency_score": (-F.col("recency_days")).cast("double"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.days import month_of
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import amount, to_cents, total
 from tillbook.operators.percentiles import exact_percentiles
 from tillbook.reports.monthly import medium, month_and_medium, monthly_report
 
@@ -28,7 +28,7 @@ def ranking(facts: DataFrame) -> DataFrame:
         "total_purchases",
         F.rank().over(month.orderBy(value.desc_nulls_last())).alias("value_rank"),
         F.rank().over(month.orderBy(F.desc("total_purchases"))).alias("volume_rank"),
-        F.try_divide(value, to_cents(F.sum(value).over(month))).alias("value_share"),
+        F.try_divide(value, to_cents(total(amount(value), month))).alias("value_share"),
     )
 
 
@@ -39,15 +39,15 @@ def month_over_month(facts: DataFrame) -> DataFrame:
     # Each total counts once in its own month and once as the next month's previous total.
     twice = monthly_report(dated).withColumn("lag", F.explode(F.array(F.lit(0), F.lit(1))))
 
-    def total(name: str, lag: int) -> Column:
+    def lagged(name: str, lag: int) -> Column:
         return F.coalesce(F.max(F.when(F.col("lag") == lag, F.col(name))), F.lit(0))
 
     month = F.add_months("report_month", "lag").alias("report_month")
     compared = twice.groupBy(month, "traffic_source_medium").agg(
-        total("total_purchases", 0).alias("purchases"),
-        total("purchased_value_usd", 0).alias("value_usd"),
-        total("total_purchases", 1).alias("previous_purchases"),
-        total("purchased_value_usd", 1).alias("previous_value_usd"),
+        lagged("total_purchases", 0).alias("purchases"),
+        lagged("purchased_value_usd", 0).alias("value_usd"),
+        lagged("total_purchases", 1).alias("previous_purchases"),
+        lagged("purchased_value_usd", 1).alias("previous_value_usd"),
     )
     previous = F.col("previous_value_usd")
     growth = F.when(previous > 0, (F.col("value_usd") - previous) / previous)
@@ -61,14 +61,14 @@ def daily_trend(facts: DataFrame) -> DataFrame:
         .groupBy("event_date", medium())
         .agg(
             F.count("*").alias("purchases"),
-            F.coalesce(F.sum("event_value_in_usd"), F.lit(0.0)).alias("value"),
+            total(amount(F.zeroifnull("event_value_in_usd"))).alias("value"),
         )
     )
     by_day = Window.partitionBy("traffic_source_medium").orderBy(F.unix_date("event_date"))
     month = Window.partitionBy("traffic_source_medium", month_of("event_date"))
 
     def value_over(window: WindowSpec) -> Column:
-        return to_cents(F.sum("value").over(window))
+        return to_cents(total("value", window))
 
     return daily.select(
         "event_date",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.events.selection import purchases
 from tillbook.functions.days import month_of
-from tillbook.functions.measures import or_not_set, to_cents
+from tillbook.functions.measures import or_not_set
+from tillbook.functions.money import sum_to_cents
 from tillbook.functions.nested import total_items
 
 
@@ -28,7 +29,7 @@ def figures() -> list[Column]:
     """Value, items, purchases and average basket of a group of facts."""
     items, purchase_count = F.sum("total_items"), F.count("*")
     return [
-        to_cents(F.sum("event_value_in_usd")).alias("purchased_value_usd"),
+        sum_to_cents("event_value_in_usd").alias("purchased_value_usd"),
         items.alias("total_purchased_items"),
         purchase_count.alias("total_purchases"),
         F.round(F.try_divide(items, purchase_count), 2).alias("avg_items_per_purchase"),

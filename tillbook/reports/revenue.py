@@ -1,13 +1,13 @@
 """Where purchase value comes from, and what remains of it after refunds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.events.facts import first_per_order, order_id, order_purchases
 from tillbook.events.selection import PURCHASE, REFUND, named, not_deleted, purchases
 from tillbook.functions.days import month_of, parse_day
-from tillbook.functions.measures import or_not_set, to_cents
-from tillbook.operators.joins import side_by_side
+from tillbook.functions.measures import or_not_set
+from tillbook.functions.money import amount, negated, sum_to_cents, to_cents, total
 from tillbook.operators.projection import select_once
 from tillbook.reports.monthly import month_and_medium
 
@@ -28,7 +28,7 @@ def source_rollup(events: DataFrame) -> DataFrame:
     totals = rows.rollup(*dimensions).agg(
         F.count("*").alias("total_purchases"),
         F.count_distinct("user_pseudo_id").alias("buyers"),
-        to_cents(F.sum("event_value_in_usd")).alias("purchased_value_usd"),
+        sum_to_cents("event_value_in_usd").alias("purchased_value_usd"),
     )
     depth = sum(F.col(name).isNotNull().cast("int") for name in dimensions)
     return totals.select(depth.alias("depth"), "*")
@@ -62,21 +62,20 @@ def net_value(events: DataFrame) -> DataFrame:
     sets = rows.groupingSets([["month", "medium"], ["order_id"]], "month", "medium", "order_id")
     totals = sets.agg(
         F.min("purchase").alias("first"),
-        F.sum(F.when(refund, 0.0).otherwise(F.col("value"))).alias("gross"),
-        F.sum(F.when(refund, F.col("value")).otherwise(0.0)).alias("refunded"),
+        total(amount(F.when(refund, 0.0).otherwise(F.col("value")))).alias("gross"),
+        total(amount(F.when(refund, F.col("value")).otherwise(0.0))).alias("refunded"),
         F.count_if(refund).alias("refunds"),
     )
     per_order = F.col("month").isNull()
-    gross = F.sum(F.when(~per_order, F.col("gross")))
-    refunded = F.sum(F.when(per_order, F.col("refunded")).otherwise(0.0))
+    gross, refunded = F.when(~per_order, F.col("gross")), F.when(per_order, F.col("refunded"))
     return (
         totals.where("first IS NOT NULL")
         .select("*", "first.*")
         .groupBy(*month_and_medium())
         .agg(
-            to_cents(gross).alias("gross_usd"),
-            to_cents(refunded).alias("refunded_usd"),
-            to_cents(gross - refunded).alias("net_usd"),
+            to_cents(total(gross)).alias("gross_usd"),
+            F.zeroifnull(to_cents(total(refunded))).alias("refunded_usd"),
+            to_cents(total(F.coalesce(gross, negated(refunded)))).alias("net_usd"),
             F.sum(F.when(per_order, F.col("refunds")).otherwise(0)).alias("refunds"),
         )
     )
@@ -87,21 +86,18 @@ def double_counting(events: DataFrame) -> DataFrame:
 
     An order belongs to the month and medium of its first purchase. Null values count as 0.
     """
+    sent = order_purchases(events)
+    orders = first_per_order(sent).withColumn("is_order", F.lit(True))
+    rows = sent.withColumn("is_order", F.lit(False)).unionByName(orders, allowMissingColumns=True)
 
-    def totals(rows: DataFrame, count: str, value: str) -> DataFrame:
-        return rows.groupBy(*month_and_medium()).agg(
-            F.count("*").alias(count), F.sum("event_value_in_usd").alias(value)
-        )
+    def value(of_purchases: int, of_orders: int) -> Column:
+        sign = F.when(F.col("is_order"), of_orders).otherwise(of_purchases)
+        return sum_to_cents(sign * F.zeroifnull("event_value_in_usd"))
 
-    sent, group = order_purchases(events), ["report_month", "traffic_source_medium"]
-    reported = totals(sent, "purchases", "reported")
-    ordered = totals(first_per_order(sent), "orders", "ordered")
-    compared = side_by_side(reported, ordered, keys=group).fillna(0)
-    return compared.select(
-        *group,
-        "purchases",
-        "orders",
-        to_cents("reported").alias("reported_usd"),
-        to_cents("ordered").alias("ordered_usd"),
-        to_cents(F.col("reported") - F.col("ordered")).alias("overstated_usd"),
+    return rows.groupBy(*month_and_medium()).agg(
+        F.count_if(~F.col("is_order")).alias("purchases"),
+        F.count_if("is_order").alias("orders"),
+        value(1, 0).alias("reported_usd"),
+        value(0, 1).alias("ordered_usd"),
+        value(1, -1).alias("overstated_usd"),
     )

@@ -1,7 +1,7 @@
 """Working files in the folder that all executors share.
 
-Intermediate results are written here instead of being cached, so losing an executor never loses
-them. Each application works in a subfolder of its own, which is removed when it ends.
+Intermediate results that took a shuffle are written here, so losing an executor never loses them.
+Each application works in a subfolder of its own, which is removed when it ends.
 """
 
 import tempfile
@@ -62,6 +62,15 @@ def working_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield store(rows, label)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of a plain scan on the executors for a block; lost ones are scanned again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)

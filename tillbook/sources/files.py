@@ -1,17 +1,34 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """The number of files in a folder, and their size in bytes."""
+
+    files: int
+    size: int
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, beside: "Location | None" = None):
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._new_path = beside._new_path if beside else spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        if beside:
+            self._file_system = beside._file_system
+        else:
+            self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> "Location":
+        """An entry of this folder."""
+        return Location(self._spark, f"{self.path}/{name}", beside=self)
 
     def absolute(self) -> str:
         """The path with its scheme, resolved against the working directory."""
@@ -31,6 +48,26 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def usage(self) -> Usage:
+        """What the folder holds, at any depth."""
+        summary = self._file_system.getContentSummary(self._path)
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def make_folder(self) -> None:
+        """Create the folder if it is absent."""
+        self._file_system.mkdirs(self._path)
+
+    def move_files_to(self, target: "Location") -> None:
+        """Move this folder's files into another, overwriting none. A rerun resumes the move."""
+        if not self.exists():
+            return
+        if not target.exists():
+            self._rename(target)
+            return
+        for name in self.entry_names():
+            if not (moved := target.child(name)).exists():
+                self.child(name)._rename(moved)
+
     def read_text(self) -> str:
         """The content of a small file; empty if it is absent."""
         if not self.exists():
@@ -49,6 +86,10 @@ class Location:
         finally:
             stream.close()
 
+    def _rename(self, target: "Location") -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
 
 class NewFolder(Location):
     """A folder that this run makes under a fresh name, and so the only kind that can be removed."""
@@ -62,5 +103,5 @@ class NewFolder(Location):
 
     def remove_at_exit(self) -> None:
         """Create the folder now, and have it removed when the application ends."""
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._path)

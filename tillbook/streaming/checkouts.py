@@ -13,25 +13,33 @@ from pyspark.sql import functions as F
 from tillbook.columns import USER
 from tillbook.events.selection import CHECKOUT, PURCHASE, named, visitor_events
 from tillbook.functions.days import HOUR_MICROS, day_in, month_of, months_of, slot_of, utc_day
-from tillbook.operators.joins import salted_join
-from tillbook.scratch import working_copy
+from tillbook.operators.joins import salted_join, sieve
+from tillbook.scratch import Store, workspace
 from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import DatedTable
+from tillbook.warehouse.journal import StreamBatch
+from tillbook.warehouse.ledgers import balances, withdrawals
 
 CHECKOUT_COLUMNS = (USER, "event_timestamp", "traffic_source_medium", "event_value_in_usd")
 
 
 def watch_checkouts(events: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep ``unsettled_checkouts``; a purchase removes its checkouts whichever arrives first."""
+    """Keep the ledger ``unsettled_checkouts``, whether a checkout or its purchase arrives first."""
 
-    def settle_batch(batch: DataFrame, batch_id: int) -> None:
+    def settle_batch(batch: DataFrame, batch_id: StreamBatch) -> None:
         waiting = warehouse.for_writing(specs.UNSETTLED_CHECKOUTS)
         spans = warehouse.for_writing(specs.PURCHASE_SPANS)
-        if not waiting.has_batch(str(batch_id)):
-            with working_copy(batch, "checkouts") as arrived:
-                _settle(waiting, spans, arrived, str(batch_id))
+        if waiting.has_batch(batch_id):
+            return
+        with workspace(batch.sparkSession) as store:
+            arrived = store(batch, "arrived")
+            new_spans = _purchase_spans(arrived.where(named(PURCHASE)))
+            spans.append(new_spans, batch=batch_id)
+            opened = _newly_waiting(waiting, spans, arrived.where(named(CHECKOUT)))
+            closed = withdrawals(_newly_settled(waiting, new_spans, store), waiting.spec)
+            waiting.append(balances(opened.unionByName(closed), waiting.spec), batch=batch_id)
 
     relevant = visitor_events(events).where(named(CHECKOUT, PURCHASE))
     rows = relevant.select(*CHECKOUT_COLUMNS, "event_name")
@@ -40,23 +48,29 @@ def watch_checkouts(events: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def abandoned_checkouts(warehouse: Warehouse, as_of_micros: int | None = None) -> DataFrame:
     """The unsettled checkouts; with ``as_of_micros``, only those whose hour has run out by then."""
-    checkouts = warehouse.table(specs.UNSETTLED_CHECKOUTS).read().select(*CHECKOUT_COLUMNS)
-    if as_of_micros is None:
-        return checkouts
-    return checkouts.where(F.col("event_timestamp") < as_of_micros - HOUR_MICROS)
+    entries = warehouse.table(specs.UNSETTLED_CHECKOUTS).read()
+    if as_of_micros is not None:
+        entries = entries.where(F.col("event_timestamp") < as_of_micros - HOUR_MICROS)
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    checkouts = balances(entries, specs.UNSETTLED_CHECKOUTS).select(*CHECKOUT_COLUMNS, each_copy)
+    return checkouts.select(*CHECKOUT_COLUMNS)
 
 
-def _settle(waiting: DatedTable, spans: DatedTable, arrived: DataFrame, batch_id: str) -> None:
-    """Note the batch's purchases, then check again all checkouts of the days that it can affect."""
-    # A replay may append spans twice, which changes no first or last purchase.
-    spans.append(_purchase_spans(arrived.where(named(PURCHASE))))
+def _newly_waiting(waiting: DatedTable, spans: DatedTable, arrived: DataFrame) -> DataFrame:
+    """Entries for the batch's checkouts that no purchase so far settles."""
+    day = utc_day(F.col("event_timestamp")).alias("checkout_day")
+    checkouts = arrived.select(*CHECKOUT_COLUMNS, day, F.lit(1).alias("copies"))
+    of_users, _ = sieve(_spans_near(spans, waiting.days_of(checkouts)), checkouts, [USER])
+    return _with_outcome(checkouts, of_users, settled=False)
 
-    instant = F.col("event_timestamp")
-    affected = F.explode(F.array(utc_day(instant), utc_day(instant - HOUR_MICROS)))
-    days = waiting.days_of(arrived.select(affected.alias("checkout_day")))
-    new_checkouts = arrived.where(named(CHECKOUT)).select(*CHECKOUT_COLUMNS, utc_day(instant))
-    checkouts = waiting.read_days(days).union(new_checkouts)
-    waiting.replace(days, _unsettled(checkouts, _spans_near(spans, days)), batch_id)
+
+def _newly_settled(waiting: DatedTable, new_spans: DataFrame, store: Store) -> DataFrame:
+    """The stored entries of the checkouts that the batch's purchases settle."""
+    first = F.col("first_timestamp")
+    affected = F.explode(F.array(utc_day(first), utc_day(first - HOUR_MICROS)))
+    days = waiting.days_of(new_spans.select(affected.alias("checkout_day")))
+    of_buyers, _ = sieve(waiting.read_days(days), new_spans, [USER])
+    return _with_outcome(store(of_buyers, "waiting"), new_spans, settled=True)
 
 
 def _hour(name: str) -> Column:
@@ -80,7 +94,8 @@ def _spans_near(spans: DatedTable, checkout_days: set[date]) -> DataFrame:
     return spans.read_days(months_of(days)).where(day_in("span_day", days))
 
 
-def _unsettled(checkouts: DataFrame, spans: DataFrame) -> DataFrame:
+def _with_outcome(checkouts: DataFrame, spans: DataFrame, settled: bool) -> DataFrame:
+    """The checkouts that these purchases settle, or those that they do not."""
     own_hour = F.col("hours_back") == 0
     per_hour = (
         spans.withColumn("hours_back", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -91,7 +106,7 @@ def _unsettled(checkouts: DataFrame, spans: DataFrame) -> DataFrame:
         )
     )
     instant = F.col("event_timestamp")
-    settled = (F.col("last_in_hour") >= instant) | (F.col("first_in_next") <= instant + HOUR_MICROS)
+    in_time = (F.col("last_in_hour") >= instant) | (F.col("first_in_next") <= instant + HOUR_MICROS)
     hourly = checkouts.withColumn("hour", _hour("event_timestamp"))
     matched = salted_join(hourly, per_hour, [USER, "hour"], "left")
-    return matched.where(~settled.eqNullSafe(True)).select(*checkouts.columns)
+    return matched.where(in_time.eqNullSafe(True) == settled).select(*checkouts.columns)

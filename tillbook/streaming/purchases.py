@@ -15,6 +15,7 @@ from tillbook.scratch import working_copy
 from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.journal import StreamBatch
 
 
 def append_facts(
@@ -26,8 +27,8 @@ def append_facts(
     erased from between runs of the stream.
     """
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        add_screened(warehouse, batch, options, f"stream-{batch_id}")
+    def add_batch(batch: DataFrame, batch_id: StreamBatch) -> None:
+        add_screened(warehouse, batch, options, batch_id)
 
     return StreamJob("facts", screen_purchases(events, options.marker), warehouse, add_batch)
 
@@ -35,18 +36,17 @@ def append_facts(
 def drop_redeliveries(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append one purchase per key to ``unique_purchases``; nulls in a key equal each other.
 
-    The table itself is the memory of the keys seen, so it lasts as long as the data does, and a
-    replayed batch adds only what its first attempt did not.
+    The table itself is the memory of the keys seen, so it lasts as long as the data does.
     """
     key = F.struct(*FACT_KEY).alias("key")
     one_copy = F.min(F.struct("traffic_source_medium", "event_value_in_usd")).alias("copy")
 
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
+    def append_unseen(batch: DataFrame, batch_id: StreamBatch) -> None:
         table = warehouse.for_writing(specs.UNIQUE_PURCHASES)
         per_key = batch.groupBy(*FACT_KEY).agg(one_copy).select(*FACT_KEY, "copy.*")
         with working_copy(per_key, "purchases") as unique:
             seen = table.read_days(table.days_of(unique)).select(key)
-            table.append(unique.select(key, "*").join(seen, "key", "anti"))
+            table.append(unique.select(key, "*").join(seen, "key", "anti"), batch=batch_id)
 
     rows = purchase_facts(events).select(*specs.UNIQUE_PURCHASES.columns)
     return StreamJob("unique_purchases", rows, warehouse, append_unseen)
@@ -61,10 +61,10 @@ def apply_restatements(restated: DataFrame, warehouse: Warehouse) -> StreamJob:
     """
     has_key = none_null(*FACT_KEY)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: StreamBatch) -> None:
         with working_copy(batch, "restatements") as incoming:
             set_aside = warehouse.for_writing(specs.UNKEYED_RESTATEMENTS)
-            set_aside.append_once(incoming.where(~has_key), str(batch_id))
+            set_aside.append(incoming.where(~has_key), batch=batch_id)
             _merge_latest(warehouse, incoming.where(has_key))
 
     month = month_of("event_date")

@@ -50,14 +50,14 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the raw feed for unreadable lines and faulty purchases; returns the counts per file."""
     warehouse = Warehouse.in_scratch(spark)
     drain(totals.monitor_feed(FEED_LINES.stream(spark, data_dir), warehouse))
-    return warehouse.table(specs.FEED_HEALTH).read()
+    return totals.feed_health(warehouse)
 
 
 def stream_inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group live events into visits by 30 minutes of inactivity; returns all visits."""
     warehouse = Warehouse.in_scratch(spark)
     drain(visits.keep_visits(WEB_EVENTS.stream(spark, data_dir), warehouse))
-    return warehouse.table(specs.LIVE_VISITS).read().drop("end_day")
+    return visits.current_visits(warehouse)
 
 
 def stream_abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import temporary_settings
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.journal import StreamBatch
 
 # Running totals are as small as a report. Spread over the session's shuffle partitions, as is the
 # default, they would cost thousands of state files per batch on a large cluster.
@@ -25,7 +26,7 @@ class StreamJob:
     name: str
     rows: DataFrame
     warehouse: Warehouse
-    store_batch: Callable[[DataFrame, int], None]
+    store_batch: Callable[[DataFrame, StreamBatch], None]
     output_mode: Literal["append", "update", "complete"] = "append"
 
 
@@ -44,7 +45,7 @@ def _start(job: StreamJob, **trigger: bool | str) -> StreamingQuery:
         job.rows.writeStream.queryName(f"{job.warehouse.data_schema}.{job.name}")
         .option("checkpointLocation", f"{job.warehouse.root}/checkpoints/{job.name}")
         .outputMode(job.output_mode)
-        .foreachBatch(job.store_batch)
+        .foreachBatch(lambda rows, number: job.store_batch(rows, StreamBatch(job.name, number)))
         .trigger(**trigger)
     )
     # A stream keeps the settings that its session had when it started.

@@ -1,23 +1,25 @@
-"""Running totals of a stream. Batches write totals, not increments, so replays are harmless."""
+"""Running totals of a stream, which a replayed batch leaves as they are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.events.facts import purchase_facts
 from tillbook.functions.days import month_of, utc_day
-from tillbook.functions.measures import to_cents
-from tillbook.quality.deliveries import feed_health
+from tillbook.functions.money import sum_to_cents
+from tillbook.quality.deliveries import FEED_FAULTS, feed_counts
 from tillbook.reports.monthly import medium, monthly_report
 from tillbook.scratch import working_copy
 from tillbook.streaming.runner import StreamJob
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.journal import StreamBatch
+from tillbook.warehouse.ledgers import balances
 
 
 def keep_monthly_report(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the report table equal to the monthly report of all purchases streamed so far."""
 
-    def publish(report: DataFrame, _batch_id: int) -> None:
+    def publish(report: DataFrame, _batch_id: StreamBatch) -> None:
         warehouse.store(specs.REPORT, report)
 
     totals = monthly_report(purchase_facts(events))
@@ -29,7 +31,7 @@ def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     key = ["hour_start", "traffic_source_medium"]
     month = month_of(utc_day(F.unix_micros("hour_start")))
 
-    def merge_hours(batch: DataFrame, _batch_id: int) -> None:
+    def merge_hours(batch: DataFrame, _batch_id: StreamBatch) -> None:
         table = warehouse.for_writing(specs.HOURLY_PURCHASES)
         with working_copy(batch.withColumn("report_month", month), "hours") as changed:
             months = table.days_of(changed)
@@ -41,7 +43,7 @@ def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> StreamJob:
         .groupBy(F.window(F.timestamp_micros("event_timestamp"), "1 hour"), medium())
         .agg(
             F.count("*").alias("purchases"),
-            to_cents(F.sum("event_value_in_usd")).alias("value_usd"),
+            sum_to_cents("event_value_in_usd").alias("value_usd"),
         )
         .withColumn("hour_start", F.col("window.start"))
         .drop("window")
@@ -50,9 +52,20 @@ def keep_hourly_purchases(events: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def monitor_feed(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep each feed file's counts of faulty lines and purchases in the assertion schema."""
+    """Count each feed file's faulty lines and purchases into a ledger in the assertion schema.
 
-    def publish(health: DataFrame, _batch_id: int) -> None:
-        warehouse.store(specs.FEED_HEALTH, health)
+    A batch appends the counts of its own lines, so the stream keeps no state however many files
+    have come.
+    """
 
-    return StreamJob("feed_health", feed_health(lines), warehouse, publish, "complete")
+    def add_counts(batch: DataFrame, batch_id: StreamBatch) -> None:
+        counts = feed_counts(batch).withColumn("checked_day", F.current_date())
+        warehouse.for_writing(specs.FEED_HEALTH).append(counts, batch=batch_id)
+
+    return StreamJob("feed_health", lines, warehouse, add_counts)
+
+
+def feed_health(warehouse: Warehouse) -> DataFrame:
+    """Each monitored file's counts so far, and whether it has ``passed`` without any fault."""
+    entries = warehouse.table(specs.FEED_HEALTH).read().drop("checked_day")
+    return balances(entries, specs.FEED_HEALTH).withColumn("passed", F.greatest(*FEED_FAULTS) == 0)

@@ -1,41 +1,52 @@
 """Visits separated by inactivity, kept current as events arrive in any order."""
 
-from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.columns import USER
 from tillbook.events.selection import PURCHASE, named, visitor_events
-from tillbook.functions.days import MINUTE_MICROS, slot_of, utc_day
-from tillbook.scratch import working_copy
+from tillbook.functions.days import DAY_MICROS, MINUTE_MICROS, slot_of, utc_day
+from tillbook.operators.joins import sieve
+from tillbook.scratch import workspace
 from tillbook.streaming.runner import StreamJob
-from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import DatedTable
+from tillbook.warehouse.journal import StreamBatch
+from tillbook.warehouse.ledgers import balances, withdrawals
+from tillbook.warehouse.specs import LIVE_VISITS
 
 
 def keep_visits(events: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> StreamJob:
-    """Keep ``live_visits``, where a pause of more than ``gap_minutes`` ends a user's visit.
+    """Keep the ledger ``live_visits``, where a pause of over ``gap_minutes`` ends a user's visit.
 
-    Each batch is merged with the stored visits near it in time, so a late event can extend a
-    visit or join two into one.
+    Each batch is merged with its own users' stored visits near it in time, so a late event can
+    extend a visit or join two into one. Only visits that change are withdrawn and entered anew.
     """
     gap = gap_minutes * MINUTE_MICROS
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table = warehouse.for_writing(specs.LIVE_VISITS)
-        if table.has_batch(str(batch_id)):
+    def merge_batch(batch: DataFrame, batch_id: StreamBatch) -> None:
+        table = warehouse.for_writing(LIVE_VISITS)
+        if table.has_batch(batch_id):
             return
-        with working_copy(_pieces(batch, gap), "visit-pieces") as pieces:
-            days = _days_in_reach(table, pieces, gap)
-            visits = _joined(table.read_days(days).unionByName(pieces), gap)
-            table.replace(days, visits, str(batch_id))
+        with workspace(batch.sparkSession) as store:
+            pieces = store(_pieces(batch, gap), "pieces")
+            before = store(balances(_entries_in_reach(table, pieces, gap), LIVE_VISITS), "visits")
+            after = _joined(before.drop("copies").unionByName(pieces), gap)
+            entries = after.withColumn("copies", F.lit(1))
+            changes = entries.unionByName(withdrawals(before, LIVE_VISITS))
+            table.append(balances(changes, LIVE_VISITS), batch=batch_id)
 
     rows = visitor_events(events).select(USER, "event_timestamp", "event_name")
     return StreamJob("visits", rows, warehouse, merge_batch)
 
 
+def current_visits(warehouse: Warehouse) -> DataFrame:
+    """All visits as they stand, including those that may still grow."""
+    return balances(warehouse.table(LIVE_VISITS).read(), LIVE_VISITS).drop("end_day", "copies")
+
+
 def _end_day() -> Column:
     return utc_day(F.col("last_timestamp"))
 
@@ -59,18 +70,24 @@ def _pieces(events: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _days_in_reach(table: DatedTable, pieces: DataFrame, gap: int) -> set[date]:
-    """The table's days that hold a visit running through any day within the gap of a piece."""
-
-    def days_spanned(margin: int) -> Column:
-        first, last = F.col("first_timestamp") - margin, F.col("last_timestamp") + margin
-        return F.sequence(utc_day(first), utc_day(last))
+def _entries_in_reach(table: DatedTable, pieces: DataFrame, gap: int) -> DataFrame:
+    """The entries, for the pieces' users, of visits on any day within the gap of a piece.
 
-    near = table.days_of(pieces.select(F.explode(days_spanned(gap)).alias("end_day")))
-    if not near:
-        return set()
-    later = table.read().where(F.col("end_day") >= min(near))
-    return table.days_of(later.where(F.arrays_overlap(days_spanned(0), F.lit(sorted(near)))))
+    The test on instants reaches Parquet, whose statistics rule out the files of other days.
+    """
+    first, last = F.col("first_timestamp") - gap, F.col("last_timestamp") + gap
+    spanned = F.explode(F.sequence(slot_of(first, DAY_MICROS), slot_of(last, DAY_MICROS)))
+    days = sorted(row[0] for row in pieces.select(spanned).distinct().collect())
+    if not days:
+        return table.read_days([])
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(days), lambda d: d[1] - d[0])]
+    overlaps = " OR ".join(
+        f"last_timestamp >= {run[0] * DAY_MICROS} AND first_timestamp < {(run[-1] + 1) * DAY_MICROS}"
+        for run in runs
+    )
+    near = table.read().where(F.col("end_day") >= F.date_from_unix_date(F.lit(days[0])))
+    of_users, _ = sieve(near.where(overlaps), pieces, [USER])
+    return of_users
 
 
 def _joined(spans: DataFrame, gap: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
@@ -14,7 +15,7 @@ from tillbook.sources.files import Location
 from tillbook.warehouse import specs
 from tillbook.warehouse.dated import DatedTable
 from tillbook.warehouse.specs import TableSpec
-from tillbook.warehouse.tables import Table, sql_text
+from tillbook.warehouse.tables import Table, sql_properties, sql_text
 
 DEFAULT_SCHEMA = "tillbook"
 
@@ -23,16 +24,24 @@ class Warehouse:
     """Hands out the tables under ``root``, creating each in the catalog when first asked for.
 
     All state lives in the folder, so a warehouse can be reopened under a catalog that does not
-    know it yet, such as Spark's default in-memory one.
+    know it yet, such as Spark's default in-memory one. The schemas and tables that it creates carry
+    the ``labels``, such as an owner or a cost centre.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str = DEFAULT_SCHEMA):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str = DEFAULT_SCHEMA,
+        labels: Mapping[str, str] | None = None,
+    ):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", schema):
             raise ValueError(f"{schema!r} is not a plain schema name")
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.data_schema = schema
         self.assertion_schema = f"{schema}_assertions"
+        self._labels = labels
         self._tables: dict[str, Table] = {}
         share_listing_tasks(spark)
         self._create_schema(self.data_schema, "data", "Purchase facts and their reports.")
@@ -55,14 +64,14 @@ class Warehouse:
 
     def set_up(self) -> None:
         """Create the facts table and the report if they are absent; stored data is kept."""
-        self.facts.create()
-        self.report.create()
+        self.facts.create(self._labels)
+        self.report.create(self._labels)
 
     def table(self, spec: TableSpec) -> Table | DatedTable:
         """The table of a declaration; a ``DatedTable`` if it is partitioned by a date."""
         if spec.name not in self._tables:
             table = self._declare(spec)
-            table.create()
+            table.create(self._labels)
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
@@ -75,7 +84,7 @@ class Warehouse:
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a derived table's content and return it as stored."""
         table = self.for_writing(spec)
-        table.rebuild(rows)
+        table.overwrite(rows)
         return table.read()
 
     def holds(self, spec: TableSpec) -> bool:
@@ -104,7 +113,7 @@ class Warehouse:
             CREATE SCHEMA IF NOT EXISTS {name}
             COMMENT {sql_text(description)}
             LOCATION {sql_text(location)}
-            WITH DBPROPERTIES (layer = '{layer}')
+            WITH DBPROPERTIES ({sql_properties({"layer": layer}, self._labels)})
         """)
         details = dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())
         registered = unquote(details["Location"])

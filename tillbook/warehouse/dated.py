@@ -1,31 +1,34 @@
 """Tables partitioned by a date, whose changes survive a stop at any point.
 
 Spark publishes partitions one at a time, so a stop could leave a load half visible or a day
-missing. New rows are therefore staged first, and a journal names the days that they go to.
-Publishing again is harmless, so the next writer finishes an interrupted change. Until then the
+missing. New rows are therefore written beside the table, once and in their final layout. A journal
+then names the days concerned, Spark empties those that are replaced, and the staged files are moved
+in. Each step can be resumed, so the next writer finishes an interrupted change. Until then the
 table refuses to be read.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.days import Day, day_in
-from tillbook.operators.layout import Sizes, group_sizes
-from tillbook.sources.files import Location, NewFolder
-from tillbook.sources.partitions import partition_value
-from tillbook.warehouse.journal import Change, Journal
+from tillbook.operators.layout import Sizes, grouped_for_writing
+from tillbook.sources.files import Location, NewFolder, Usage
+from tillbook.sources.partitions import NO_VALUE, partition_value
+from tillbook.warehouse.journal import Batch, Change, Journal
 from tillbook.warehouse.specs import TableSpec
-from tillbook.warehouse.tables import APPEND, REPLACE_ALL, REPLACE_PARTITIONS, Table, sql_text
+from tillbook.warehouse.tables import REPLACE_ALL, Table, sql_text
 
 log = logging.getLogger(__name__)
 
 STAGED = "staged"
 
+# Emptying a day is a write without rows, whose time is all waiting.
+DAYS_EMPTIED_AT_ONCE = 8
+
 
 class UnfinishedChange(Exception):
     """A table was read while a job is changing it, or after that job stopped midway."""
@@ -35,20 +38,18 @@ class ConcurrentChange(Exception):
     """Another job changed the table while this one prepared a change, which was not published."""
 
 
-class Staged(NamedTuple):
-    """Rows that lie in a folder beside the table, ready to be published."""
-
-    folder: str
-    rows: DataFrame
-
-
 class DatedTable(Table):
-    """A table with one folder per day. In all sets of days, None stands for the undated rows."""
+    """A table with one folder per day. In all sets of days, None stands for the undated rows.
+
+    The rows of any change may be computed from the table itself. A change is skipped if the table
+    already has its ``batch``.
+    """
 
     def __init__(
         self, spark: SparkSession, spec: TableSpec, name: str, location: str, change_folder: str
     ):
         super().__init__(spark, spec, name, location)
+        self._folder = Location(spark, location)
         self._change_folder = change_folder
         self._journal = Journal(spark, change_folder)
         self._known_change = self._journal.latest_id()
@@ -75,75 +76,44 @@ class DatedTable(Table):
         """The latest stored day, or None if no stored row has a date."""
         return max(self.days() - {None}, default=None)
 
-    def files(self) -> DataFrame:
-        """One row per data file, with its day, ``file_path``, ``file_size`` and row ``count``."""
-        self._require_settled()
-        columns = self.spec.partition_by, "_metadata.file_path", "_metadata.file_size"
-        return self.spark.table(self.name).groupBy(*columns).count()
+    def usage(self) -> dict[Day, Usage]:
+        """The files and bytes of each day, from a listing alone."""
+        return {day: self._folder.child(self._folder_name(day)).usage() for day in self.days()}
 
-    def has_batch(self, batch_id: str | None) -> bool:
-        """Whether a recent change was made under this batch id."""
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a change was ever made under this batch."""
         self._require_settled()
-        return batch_id in self._journal.finished_batches()
+        return self._journal.has_finished(batch)
 
-    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Add rows without staging, for jobs that do not mind if a stop leaves some added."""
-        self._require_settled()
-        super().append(rows, sizes)
+    def append(self, rows: DataFrame, sizes: Sizes | None = None, batch: Batch = None) -> None:
+        """Add rows in new files, leaving all stored files as they are."""
+        with grouped_for_writing(rows, self.spec.partition_by, sizes) as grouped:
+            self._change(grouped, None, batch)
 
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Replace the whole content without staging, by rows that a rerun can compute again."""
-        self._require_settled()
-        super().overwrite(rows, sizes)
-
-    def replace(self, days: Iterable[Day], rows: DataFrame, batch_id: str | None = None) -> None:
-        """Make ``rows`` the content of their own days; any other of ``days`` vanishes.
-
-        The rows may be computed from the table itself.
-        """
-        with self.staging(rows) as staged:
-            filled = group_sizes(staged.rows, self.spec.partition_by)
-            self.swap_in(staged, filled, set(days) - set(filled), batch_id)
-
-    def rebuild(self, rows: DataFrame) -> None:
-        """Replace all days, so that a stop leaves either the old content or the new."""
-        self.replace(self.days(), rows)
-
-    def append_once(self, rows: DataFrame, batch_id: str) -> None:
-        """Add rows unless the table has this batch already."""
-        if not self.has_batch(batch_id):
-            with self.staging(rows) as staged:
-                self.add(staged, group_sizes(staged.rows, self.spec.partition_by), batch_id)
-
-    @contextmanager
-    def staging(self, rows: DataFrame) -> Iterator[Staged]:
-        """Write rows beside the table, with any extra columns, to be audited and published."""
-        self._require_settled()
-        folder = NewFolder(self.spark, self._change_folder, STAGED)
-        try:
-            rows.write.parquet(folder.path)
-            yield Staged(folder.path, self.spark.read.schema(rows.schema).parquet(folder.path))
-        finally:
-            unfinished = self._journal.unfinished()
-            if unfinished is None or unfinished.staging != folder.path:
-                folder.remove()
+        """Replace all days."""
+        self.replace(self.days(), rows, sizes)
 
-    def swap_in(
-        self, staged: Staged, filled: Sizes, emptied: Iterable[Day], batch_id: str | None = None
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the days for which there are rows."""
+        self.replace([], rows)
+
+    def replace(
+        self, days: Iterable[Day], rows: DataFrame, sizes: Sizes | None = None, batch: Batch = None
     ) -> None:
-        """Replace the days counted in ``filled`` by their staged rows, and drop the ``emptied``."""
-        self._commit(Change(staged.folder, filled, frozenset(emptied)), batch_id)
+        """Make ``rows`` the content of their own days; any other of ``days`` vanishes."""
+        with grouped_for_writing(rows, self.spec.partition_by, sizes) as grouped:
+            self._change(grouped, frozenset(days), batch)
 
-    def add(self, staged: Staged, filled: Sizes, batch_id: str | None = None) -> None:
-        """Append the staged rows of the days counted in ``filled``, exactly once."""
-        earlier_files = self._file_names(filled)
-        self._commit(Change(staged.folder, filled, earlier_files=earlier_files), batch_id)
+    def replace_as_dealt(self, days: Iterable[Day], rows: DataFrame) -> None:
+        """Like ``replace``, but each partition of ``rows`` becomes one file in each of its days."""
+        self._change(rows, frozenset(days), None)
 
     def recover(self) -> None:
         """Catch up with other jobs' changes, and finish the one that a stopped job began."""
         latest, change = self._journal.latest_id(), self._journal.unfinished()
         stale = change is not None or latest != self._known_change
-        if stale and Location(self.spark, self.location).exists():
+        if stale and self._folder.exists():
             self._sync_partitions()
         self._known_change = latest
         if change is not None:
@@ -151,11 +121,11 @@ class DatedTable(Table):
             log.warning("finished a stopped change of %s; unused: %s", self.name, self.leftovers())
 
     def leftovers(self) -> list[str]:
-        """The working folders of killed jobs, which are of no use once their change is finished."""
+        """The working folders of killed jobs that still hold rows, which no change will need."""
         self._require_settled()
-        names = Location(self.spark, self._change_folder).entry_names()
-        staged = [f"{self._change_folder}/{name}" for name in names if name.startswith(STAGED)]
-        return super().leftovers() + staged
+        changes = Location(self.spark, self._change_folder)
+        staged = (changes.child(name) for name in changes.entry_names() if name.startswith(STAGED))
+        return super().leftovers() + [folder.path for folder in staged if folder.usage().size]
 
     def _require_settled(self) -> None:
         if self._journal.unfinished() is not None:
@@ -163,56 +133,78 @@ class DatedTable(Table):
 
     def _catalog_days(self) -> set[Day]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (partition_value(row.partition) for row in partitions)
-        return {date.fromisoformat(value) if value else None for value in values}
+        return {_day_of(row.partition) for row in partitions}
 
-    def _stored(self, days: Iterable[Day]) -> DataFrame:
-        return self.spark.table(self.name).where(day_in(self.spec.partition_by, days))
+    def _folder_name(self, day: Day) -> str:
+        return f"{self.spec.partition_by}={day or NO_VALUE}"
 
-    def _file_names(self, days: Iterable[Day]) -> frozenset[str]:
-        """The names of the days' files. Each holds the id of the write that made it."""
-        return frozenset(path.rsplit("/", 1)[-1] for path in self._stored(days).inputFiles())
+    def _partition(self, day: Day) -> str:
+        return f"PARTITION ({self.spec.partition_by} = {sql_text(str(day)) if day else 'NULL'})"
 
-    def _commit(self, change: Change, batch_id: str | None) -> None:
-        if self._journal.latest_id() != self._known_change:
-            raise ConcurrentChange(f"another job has changed {self.name}; run this one again")
-        self._journal.begin(change, batch_id)
-        self._known_change = change.staging
-        self._complete(change)
+    def _change(self, rows: DataFrame, replaced: frozenset[Day] | None, batch: Batch) -> None:
+        """Stage and publish rows. Unless ``replaced`` is None, those days and the rows' own go."""
+        if self.has_batch(batch):
+            return
+        staging = NewFolder(self.spark, self._change_folder, STAGED)
+        try:
+            self._as_stored(rows).write.partitionBy(self.spec.partition_by).parquet(staging.path)
+            filled = frozenset(_day_of(name) for name in staging.entry_names() if "=" in name)
+            superseded = frozenset() if replaced is None else (replaced | filled) & self.days()
+            if self._journal.latest_id() != self._known_change:
+                raise ConcurrentChange(f"another job has changed {self.name}; run this one again")
+            change = Change(staging.path, filled, superseded)
+            self._journal.begin(change, batch)
+            self._known_change = change.staging
+            self._complete(change)
+        finally:
+            unfinished = self._journal.unfinished()
+            if unfinished is None or unfinished.staging != staging.path:
+                staging.remove()
 
     def _complete(self, change: Change) -> None:
-        staged = self.spark.read.schema(self.spec.schema).parquet(change.staging)
-        rows = staged.where(day_in(self.spec.partition_by, change.filled))
-        if change.earlier_files is None:
-            self._swap(rows, change)
-        elif change.filled:
-            self._add_missing(rows, change)
+        if change.superseded and not self._journal.is_cleared():
+            self._clear(change)
+            self._journal.confirm_cleared()
+        staging = Location(self.spark, change.staging)
+        self._folder.make_folder()
+        for day in sorted(change.filled, key=str, reverse=True):
+            self._move_in(staging, day)
+        self._register(change.filled)
         self._journal.finish()
 
-    def _add_missing(self, rows: DataFrame, change: Change) -> None:
-        """Append the rows, less those in any files that a stopped attempt has already added."""
-        new_files = self._file_names(change.filled) - change.earlier_files
-        if new_files:
-            stored = self._stored(change.filled)
-            added = stored.where(stored.metadataColumn("_metadata")["file_name"].isin(*new_files))
-            self._write(rows.exceptAll(added.select(*rows.columns)), APPEND)
-        else:
-            self._write(rows, APPEND, change.filled)
-
-    def _swap(self, rows: DataFrame, change: Change) -> None:
-        column, stored_days = self.spec.partition_by, self._catalog_days()
-        emptied = change.emptied & stored_days
-        if emptied and stored_days <= emptied.union(change.filled):
-            # Nothing is kept, so one statement does what would take two per emptied day.
-            self._write(rows, REPLACE_ALL, change.filled)
+    def _clear(self, change: Change) -> None:
+        """Have Spark overwrite the superseded days with no rows."""
+        column = self.spec.partition_by
+        nothing = self.spark.createDataFrame([], self.spec.schema).limit(0)
+        if self._catalog_days() <= change.superseded:
+            self._insert(nothing, REPLACE_ALL)
             return
-        if change.filled:
-            self._write(rows, REPLACE_PARTITIONS, change.filled)
-        for day in emptied:
+
+        def empty_folder(day: Day) -> None:
+            writer = nothing.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(f"{self.location}/{self._folder_name(day)}", "overwrite", column)
+
+        with ThreadPoolExecutor(DAYS_EMPTIED_AT_ONCE) as pool:
+            list(pool.map(empty_folder, change.superseded & change.filled))
+        for partition in map(self._partition, change.superseded - change.filled):
             # Dropping a partition of an external table would leave its rows in their files.
-            partition = f"PARTITION ({column} = {'NULL' if day is None else sql_text(str(day))})"
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}",
-                nothing=rows.drop(column).limit(0),
+                nothing=nothing.drop(column),
             )
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+    def _move_in(self, staging: Location, day: Day) -> None:
+        name = self._folder_name(day)
+        staging.child(name).move_files_to(self._folder.child(name))
+
+    def _register(self, days: frozenset[Day]) -> None:
+        if new_days := days - self._catalog_days():
+            partitions = " ".join(map(self._partition, new_days))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
+
+
+def _day_of(folder_name: str) -> Day:
+    value = partition_value(folder_name)
+    return date.fromisoformat(value) if value else None

@@ -1,79 +1,98 @@
 """The record that lets a restarted job finish the change that a stopped one began."""
 
 import json
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tillbook.functions.days import Day
 from tillbook.sources.files import Location
 
-# A retry is recognised as long as fewer named batches than this have come after it.
-REMEMBERED_BATCHES = 1000
+
+class StreamBatch(NamedTuple):
+    """A stream's batches come in the order of their numbers, so the highest stands for all."""
+
+    stream: str
+    number: int
+
+
+# What a change is made under, so that it is made only once: a stream's batch, or any name.
+Batch = StreamBatch | str | None
 
 
 @dataclass(frozen=True)
 class Change:
-    """The days that take rows from the ``staging`` folder, and those that lose all rows.
-
-    ``filled`` has the number of staged rows per day. They replace the content of those days,
-    unless ``earlier_files`` names the files that the days keep, which makes the change an addition.
-    """
+    """The ``superseded`` days lose their rows, then the ``filled`` ones gain the staged files."""
 
     staging: str
-    filled: Mapping[Day, int]
-    emptied: frozenset[Day] = frozenset()
-    earlier_files: frozenset[str] | None = None
+    filled: frozenset[Day]
+    superseded: frozenset[Day]
 
 
 class Journal:
-    """Two small files: one describes the latest change, the other repeats it once it is done.
+    """One small file describes the latest change, and two more repeat it as its steps are done.
 
-    Neither write needs to be atomic. A torn description means that the change never began, and a
-    torn confirmation only makes the change run again.
+    No write needs to be atomic. A torn description means that the change never began, and a torn
+    confirmation only makes its step run again. Batches are remembered for good: a named one by a
+    marker file, and those of a stream by their highest number.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._begun = Location(spark, f"{folder}/begun.json")
-        self._done = Location(spark, f"{folder}/done.json")
+        self._folder = Location(spark, folder)
+        self._begun = self._folder.child("begun.json")
+        self._cleared = self._folder.child("cleared.json")
+        self._done = self._folder.child("done.json")
 
-    def begin(self, change: Change, batch_id: str | None) -> None:
+    def begin(self, change: Change, batch: Batch) -> None:
         """Record a change before the table is touched."""
-        batches = self.finished_batches() + ([] if batch_id is None else [batch_id])
+        streams = _read(self._done).get("streams", {})
         record = {
             "staging": change.staging,
-            "filled": list(change.filled.items()),
-            "emptied": list(change.emptied),
-            "earlier_files": None if change.earlier_files is None else list(change.earlier_files),
-            "batches": batches[-REMEMBERED_BATCHES:],
+            "filled": list(change.filled),
+            "superseded": list(change.superseded),
+            "name": batch if isinstance(batch, str) else None,
+            "streams": streams | dict([batch] if isinstance(batch, StreamBatch) else []),
         }
         self._begun.write_text(json.dumps(record, default=date.isoformat))
 
+    def confirm_cleared(self) -> None:
+        """Record that the superseded days are empty, and must not be emptied again."""
+        self._cleared.write_text(self._begun.read_text())
+
+    def is_cleared(self) -> bool:
+        """Whether the latest change has emptied its superseded days."""
+        return _read(self._cleared) == _read(self._begun)
+
     def finish(self) -> None:
         """Record that the table holds all of the latest change."""
-        self._done.write_text(self._begun.read_text())
+        record = _read(self._begun)
+        if record["name"] is not None:
+            self._marker(record["name"]).write_text(record["name"])
+        self._done.write_text(json.dumps(record))
 
     def unfinished(self) -> Change | None:
         """The change that was begun but not finished, if there is one."""
         record = _read(self._begun)
         if not record or record == _read(self._done):
             return None
-        return Change(
-            record["staging"],
-            {_day(text): size for text, size in record["filled"]},
-            frozenset(map(_day, record["emptied"])),
-            None if record["earlier_files"] is None else frozenset(record["earlier_files"]),
-        )
+        days = (frozenset(map(_day, record[part])) for part in ("filled", "superseded"))
+        return Change(record["staging"], *days)
 
     def latest_id(self) -> str | None:
         """What tells the latest change, finished or not, from all others: its staging folder."""
         return _read(self._begun).get("staging")
 
-    def finished_batches(self) -> list[str]:
-        """The ids of the latest named batches that the table holds, oldest first."""
-        return _read(self._done).get("batches", [])
+    def has_finished(self, batch: Batch) -> bool:
+        """Whether any finished change was made under this batch."""
+        if isinstance(batch, StreamBatch):
+            return batch.number <= _read(self._done).get("streams", {}).get(batch.stream, -1)
+        return batch is not None and self._marker(batch).exists()
+
+    def _marker(self, name: str) -> Location:
+        return self._folder.child(f"batches/{sha256(name.encode()).hexdigest()}")
 
 
 def _read(file: Location) -> dict:

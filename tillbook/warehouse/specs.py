@@ -17,7 +17,10 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table with one folder per ``partition_by`` value and files sorted by ``cluster_by``."""
+    """A table with one folder per ``partition_by`` value and files sorted by ``cluster_by``.
+
+    With ``summed`` columns it is a ledger, whose entries are added up on reading.
+    """
 
     name: str
     layer: str
@@ -25,6 +28,7 @@ class TableSpec:
     fields: tuple[Field, ...]
     partition_by: str | None = None
     cluster_by: str | None = None
+    summed: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +67,7 @@ PURCHASES_VALUE = Field("value_usd", "double", "Value of the purchases in US dol
 ASSERTION = Field("assertion", "string", "Name of the assertion.")
 FILE_NAME = Field("file_name", "string", "Feed file that delivered the lines.")
 RESTATEMENT = Field("restatement_id", "bigint", "Version of the purchase; higher is later.")
+COPIES = Field("copies", "bigint", "Copies of the row that this entry adds, or withdraws if below 0.")
 
 FACT_FIELDS = (DAY, MEDIUM, USER, SESSION, VALUE, TIMESTAMP, ITEMS)
 FIGURES = (
@@ -186,7 +191,7 @@ UNIQUE_PURCHASES = TableSpec(
 LIVE_VISITS = TableSpec(
     name="live_visits",
     layer="facts",
-    description="Visits separated by inactivity, including those that may still grow.",
+    description="Ledger of the visits separated by inactivity, including those that may still grow.",
     fields=(
         USER,
         FIRST_TIMESTAMP,
@@ -194,17 +199,20 @@ LIVE_VISITS = TableSpec(
         EVENTS,
         PURCHASES,
         Field("end_day", "date", "UTC day of the visit's latest event."),
+        COPIES,
     ),
     partition_by="end_day",
     cluster_by=FIRST_TIMESTAMP.name,
+    summed=(COPIES.name,),
 )
 
 UNSETTLED_CHECKOUTS = TableSpec(
     name="unsettled_checkouts",
     layer="facts",
-    description="Checkouts that no purchase has followed in time so far.",
-    fields=(USER, TIMESTAMP, MEDIUM, VALUE, Field("checkout_day", "date", "UTC day.")),
+    description="Ledger of the checkouts that no purchase has followed in time so far.",
+    fields=(USER, TIMESTAMP, MEDIUM, VALUE, Field("checkout_day", "date", "UTC day."), COPIES),
     partition_by="checkout_day",
+    summed=(COPIES.name,),
 )
 
 PURCHASE_SPANS = TableSpec(
@@ -282,7 +290,7 @@ UNREADABLE_LINES = TableSpec(
 FEED_HEALTH = TableSpec(
     name="feed_health",
     layer=ASSERTIONS_LAYER,
-    description="Unreadable lines and doubtful purchases per feed file.",
+    description="Ledger of the unreadable lines and doubtful purchases per feed file.",
     fields=(
         FILE_NAME,
         Field("lines", "bigint", "Number of lines."),
@@ -291,9 +299,11 @@ FEED_HEALTH = TableSpec(
         Field("bad_day", "bigint", "Purchases without a valid day."),
         Field("null_user", "bigint", "Purchases without a user."),
         Field("negative_value", "bigint", "Purchases with a value below 0."),
-        Field("passed", "boolean", "Whether the file has none of these faults."),
+        Field("checked_day", "date", "Day on which the stream met the lines."),
     ),
+    partition_by="checked_day",
     cluster_by=FILE_NAME.name,
+    summed=("lines", "unreadable_lines", "purchases", "bad_day", "null_user", "negative_value"),
 )
 
 UNKEYED_RESTATEMENTS = TableSpec(
@@ -305,7 +315,16 @@ UNKEYED_RESTATEMENTS = TableSpec(
 )
 
 # The dated tables that gain files with every batch, and so need compacting now and then.
-APPENDED_TABLES = (FACTS, UNIQUE_PURCHASES, PURCHASE_SPANS, RESTATEMENT_LOG, UNKEYED_RESTATEMENTS)
+APPENDED_TABLES = (
+    FACTS,
+    UNIQUE_PURCHASES,
+    LIVE_VISITS,
+    UNSETTLED_CHECKOUTS,
+    PURCHASE_SPANS,
+    RESTATEMENT_LOG,
+    FEED_HEALTH,
+    UNKEYED_RESTATEMENTS,
+)
 
 # The tables that hold user ids, which an erasure must therefore reach. A stopped erasure can empty
 # one that is not dated, so those must be tables that can be rebuilt.

@@ -1,11 +1,13 @@
-"""Catalog tables over Parquet folders, changed only through Spark's own table statements.
+"""Catalog tables over Parquet folders. Stored files are only ever removed by Spark's overwrites.
 
 A table expects one writer at a time, which is what a scheduler gives a pipeline.
 """
 
 import secrets
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.layout import Sizes, grouped_for_writing
 from tillbook.sources.files import Location
@@ -25,6 +27,12 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_properties(own: Mapping[str, str], labels: Mapping[str, str] | None) -> str:
+    """A list of catalog properties, in which the caller's labels appear as ``label.<key>``."""
+    named = {f"label.{key}": value for key, value in (labels or {}).items()}
+    return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in (own | named).items())
+
+
 class Table:
     """A declared table, written in ways that are safe if a stopped job is simply run again.
 
@@ -37,7 +45,7 @@ class Table:
         self.name = name
         self.location = location
 
-    def create(self) -> None:
+    def create(self, labels: Mapping[str, str] | None = None) -> None:
         """Enter the table in the catalog if it is absent, adopting data already in its folder."""
         if self.spark.catalog.tableExists(self.name):
             return
@@ -47,17 +55,18 @@ class Table:
             for field in spec.fields
         )
         partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        properties = {
+            "layer": spec.layer,
+            "cluster_by": spec.cluster_by or "",
+            "required_columns": ",".join(spec.required_columns),
+        }
         has_data = Location(self.spark, self.location).exists()
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({columns})
             USING parquet {partitioning}
             LOCATION {sql_text(self.location)}
             COMMENT {sql_text(spec.description)}
-            TBLPROPERTIES (
-                layer = '{spec.layer}',
-                cluster_by = '{spec.cluster_by or ""}',
-                required_columns = '{",".join(spec.required_columns)}'
-            )
+            TBLPROPERTIES ({sql_properties(properties, labels)})
         """)
         if has_data and spec.partition_by:
             self._sync_partitions()
@@ -78,10 +87,6 @@ class Table:
         """Replace the partitions for which there are rows that a rerun can compute again."""
         self._write(rows, REPLACE_PARTITIONS)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Replace the whole content in the safest way that the table has."""
-        self.overwrite(rows)
-
     def recover(self) -> None:
         """Finish what a stopped job began. A plain table leaves that to the job's rerun."""
 
@@ -97,11 +102,14 @@ class Table:
         with grouped_for_writing(rows, self.spec.partition_by, sizes) as grouped:
             self._insert(grouped, target)
 
-    def _insert(self, rows: DataFrame, target: str) -> None:
-        rows = rows.select(*self.spec.columns)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The declared columns and types, in the order that files have."""
+        rows = rows.select(*(F.col(f.name).cast(f.data_type) for f in self.spec.fields))
         order = [name for name in (self.spec.partition_by, self.spec.cluster_by) if name]
-        if order:
-            rows = rows.sortWithinPartitions(*order)
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _insert(self, rows: DataFrame, target: str) -> None:
+        rows = self._as_stored(rows)
         clause = target.format(table=self.name, attempt=secrets.randbits(31))
         # The rows of a streaming batch belong to a session of their own.
         rows.sparkSession.sql(f"INSERT {clause} BY NAME SELECT * FROM {{rows}}", rows=rows)
