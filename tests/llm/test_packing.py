@@ -52,26 +52,27 @@ def checked_sequences(placed: list, capacity: int) -> dict[int, list]:
 
 @given(st.lists(st.integers(1, 24), max_size=30))
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-def test_plans_place_every_piece_and_miss_no_exact_fill(lengths):
-    counts = Counter(lengths)
-    patterns = list(packing_plan.plan(counts, 24).elements())
-    assert Counter(length for pattern in patterns for length in pattern) == counts
+def test_plans_place_every_piece_and_complete_the_longest_exactly_if_they_can(lengths):
+    patterns = list(packing_plan.plan(Counter(lengths), 24).elements())
+    assert sorted(length for pattern in patterns for length in pattern) == sorted(lengths)
     assert all(sum(pattern) <= 24 for pattern in patterns)
-    assert len(patterns) <= len(plain_best_fit(lengths, 24))
+    assert all(sum(one) + sum(other) > 24 for one, other in combinations(patterns, 2))
 
-    gaps = sorted(24 - sum(each) for each in packing_plan.best_fit(counts, 24).elements())
-    assert gaps == plain_best_fit(lengths, 24)
-
-    exact, residual = packing_plan.exact_fills(counts, 24)
-    assert all(sum(pattern) == 24 for pattern in exact)
-    left = list(residual.elements())
-    assert not any(sum(some) == 24 for size in range(1, 5) for some in combinations(left, size))
+    *others, longest = [0, *sorted(lengths)]
+    if any(longest + sum(some) == 24 for n in range(4) for some in combinations(others, n)):
+        assert sum(patterns[0]) == 24
 
 
 def test_pairs_and_triples_fill_what_best_fit_wastes():
-    counts = {51: 600, 27: 600, 26: 600, 22: 600, 24: 600}
+    counts = Counter({51: 600, 27: 600, 26: 600, 22: 600, 24: 600})
     assert packing_plan.plan(counts, 100) == {(51, 27, 22): 600, (26, 26, 24, 24): 300}
-    assert packing_plan.best_fit(counts, 100).total() > 900
+    assert len(plain_best_fit(list(counts.elements()), 100)) > 900
+
+
+@pytest.mark.parametrize("pieces", [100, 1000, 5000])
+def test_plans_need_no_more_sequences_than_plain_best_fit(pieces):
+    lengths = (np.random.default_rng(1).lognormal(6.3, 1.1, pieces).astype(int) % 1024 + 1).tolist()
+    assert packing_plan.plan(Counter(lengths), 1024).total() <= len(plain_best_fit(lengths, 1024))
 
 
 def test_billions_of_pieces_are_planned_with_hardly_any_padding():

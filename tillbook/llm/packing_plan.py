@@ -4,8 +4,7 @@ The work depends on the capacity and not on the number of pieces: a pattern is f
 used as often as its lengths are available.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -13,70 +12,32 @@ import numpy as np
 # The lengths in one sequence, longest first.
 Pattern = tuple[int, ...]
 
-# A pattern uses at most this share of the pieces of a filling length in one go. Drawing evenly on
-# the lengths keeps complements available for the gaps that come later.
+# A pattern of three or more lengths uses only this share of their pieces in one go. Drawing evenly
+# on the lengths keeps complements available for the gaps that come later.
 DRAW = 0.5
 
+# A single piece that fills a gap to within this share of the capacity is not passed over for an
+# exact pair or triple, whose short pieces are worth more in later gaps.
+NEAR_FIT = 1 / 128
+
 
 def plan(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How often to use each pattern, so that every piece has a place and few sequences are needed.
 
-    The longest remaining piece is completed by one, two or three others that fill its sequence
-    exactly. What has no such complement is packed by best fit, longest first. Exact complements
-    can use up short pieces that best fit would have needed, so if best fit alone gives fewer
-    sequences, that is the plan.
+    The longest remaining piece opens a sequence, and one, two or three others that fill its gap
+    exactly complete it. A gap without such a complement takes the piece that fits it best, and what
+    then remains is looked up again.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must lie between 1 and the capacity of {capacity}")
-    exact, residual = exact_fills(counts, capacity)
-    patterns = exact + best_fit(residual, capacity)
-    return min(patterns, best_fit(counts, capacity), key=Counter.total)
-
-
-def exact_fills(counts: Mapping[int, int], capacity: int) -> tuple[Counter[Pattern], Counter[int]]:
-    """The patterns that leave no gap, and the count of each length that is left over."""
     stock, patterns = _Stock(counts, capacity), Counter()
-    for length in sorted(counts, reverse=True):
-        while stock.available[length]:
-            # The piece to complete cannot be part of its own complement.
-            stock.available[length] -= 1
-            filling = stock.complement(capacity - length)
-            stock.available[length] += 1
-            if filling is None:
-                break
-            patterns[_ordered(length, *filling)] += stock.consume(length, filling)
-    return patterns, +Counter(dict(enumerate(stock.available.tolist())))
-
-
-def best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
-    """Best fit decreasing, with all sequences of the same content handled together."""
-    by_gap: dict[int, Counter[Pattern]] = defaultdict(Counter)
-    gaps: list[int] = []
-
-    def add(pattern: Pattern, sequences: int) -> None:
-        gap = capacity - sum(pattern)
-        if sequences and pattern:
-            if not by_gap[gap]:
-                insort(gaps, gap)
-            by_gap[gap][pattern] += sequences
-
-    for length, waiting in sorted(counts.items(), reverse=True):
-        while waiting:
-            tightest = bisect_left(gaps, length)
-            if tightest == len(gaps):
-                gap, pattern, sequences = capacity, (), waiting
-            else:
-                gap = gaps[tightest]
-                pattern, sequences = by_gap[gap].popitem()
-                if not by_gap[gap]:
-                    del gaps[tightest]
-            # A sequence stays the tightest fit until no more pieces of this length go in.
-            each = min(gap // length, waiting)
-            filled = min(sequences, waiting // each)
-            add(pattern + (length,) * each, filled)
-            add(pattern, sequences - filled)
-            waiting -= filled * each
-    return Counter({pattern: n for same in by_gap.values() for pattern, n in same.items()})
+    while longest := stock.best_fit(capacity):
+        pattern = stock.take((longest,))
+        while best := stock.best_fit(gap := capacity - sum(pattern)):
+            exact = None if 0 < gap - best <= NEAR_FIT * capacity else stock.complement(gap)
+            pattern += stock.take(exact or (best,))
+        patterns[tuple(sorted(pattern, reverse=True))] += 1 + stock.take_more(pattern)
+    return patterns
 
 
 class _Stock:
@@ -87,27 +48,30 @@ class _Stock:
     """
 
     def __init__(self, counts: Mapping[int, int], capacity: int):
-        self.available = np.zeros(capacity + 1, np.int64)
-        self.available[list(counts)] = list(counts.values())
+        self._available = np.zeros(capacity + 1, np.int64)
+        self._available[list(counts)] = list(counts.values())
         # A pair is known by its shorter length, a triple by its longest and the pair for the rest.
         self._pairs: dict[int, np.ndarray] = {}
         self._triples: dict[int, np.ndarray] = {}
 
+    def best_fit(self, gap: int) -> int:
+        """The longest available length that fits in ``gap``, or 0 if none does."""
+        return int(np.flatnonzero(self._available[: gap + 1]).max(initial=0))
+
     def complement(self, gap: int) -> Pattern | None:
         """The fewest available lengths that add up to ``gap``, preferring those most plentiful."""
-        if gap == 0:
-            return ()
-        return (gap,) if self.available[gap] else self._pair(gap) or self._triple(gap)
-
-    def consume(self, length: int, filling: Pattern) -> int:
-        """Take the pieces for as many sequences as is prudent, and return that number."""
-        needed = Counter((length, *filling))
-        possible = {each: int(self.available[each]) // n for each, n in needed.items()}
-        if len(filling) > 1:
-            possible |= {each: max(1, int(possible[each] * DRAW)) for each in filling}
-        sequences = min(possible.values())
-        for each, n in needed.items():
-            self.available[each] -= n * sequences
+        return (gap,) if self._available[gap] else self._pair(gap) or self._triple(gap)
+
+    def take(self, lengths: Pattern, times: int = 1) -> Pattern:
+        """Remove pieces of the given lengths, and return the lengths."""
+        np.subtract.at(self._available, list(lengths), times)
+        return lengths
+
+    def take_more(self, pattern: Pattern) -> int:
+        """Take the pieces for as many more such sequences as is prudent, and return that number."""
+        possible = min(self._available[length] // n for length, n in Counter(pattern).items())
+        sequences = int(possible if len(pattern) <= 2 else possible * DRAW)
+        self.take(pattern, sequences)
         return sequences
 
     def _pair(self, total: int, reserved: int = 0) -> Pattern | None:
@@ -121,20 +85,16 @@ class _Stock:
         return total - best, best
 
     def _pair_supply(self, shorter: np.ndarray, total: int, reserved: int) -> np.ndarray:
-        sides = [self.available[side] - (side == reserved) for side in (shorter, total - shorter)]
+        sides = [self._available[side] - (side == reserved) for side in (shorter, total - shorter)]
         return np.minimum(*sides) // (1 + (2 * shorter == total))
 
     def _triple(self, total: int) -> Pattern | None:
         longest = self._triples.setdefault(total, np.arange((total + 2) // 3, total - 1))
-        longest = longest[self.available[longest] > 0]
-        longest = longest[np.argsort(-self.available[longest], kind="stable")]
+        longest = longest[self._available[longest] > 0]
+        longest = longest[np.argsort(-self._available[longest], kind="stable")]
         for tried, first in enumerate(longest.tolist()):
             if rest := self._pair(total - first, reserved=first):
                 self._triples[total] = longest[tried:]
                 return first, *rest
         self._triples[total] = longest[:0]
         return None
-
-
-def _ordered(*lengths: int) -> Pattern:
-    return tuple(sorted(lengths, reverse=True))
