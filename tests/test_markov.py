@@ -60,9 +60,8 @@ def test_many_well_mixed_mediums_match_a_direct_solve(spark):
         rows += [touch(str(each), user=str(user), instant=n) for n, each in enumerate(path)]
         rows += [event(user=str(user), instant=9)] * (user % 3 == 0)
         np.add.at(moves, (path[:-1], path[1:]), 1)
-    touches, starts, buys = (
-        np.bincount(some.ravel(), minlength=mediums) for some in (paths, paths[:, 0], paths[::3, -1])
-    )
+    counted = paths.ravel(), paths[:, 0], paths[::3, -1]
+    touches, starts, buys = (np.bincount(some, minlength=mediums) for some in counted)
     effects = {int(row[0]): row[3] for row in removal_effects(events(*rows)).collect()}
 
     assert len(effects) == mediums

@@ -157,8 +157,8 @@ def test_a_late_purchase_after_midnight_settles_checkouts_of_the_hour_before(del
     ],
 )
 def test_a_late_event_writes_only_what_it_changes(deliver, job, spec, copies):
-    instants = [0, 5 * HOUR_MICROS, DAY_MICROS]
-    rows = [event(name="begin_checkout", user=u, instant=n) for u in ("ann", "bob") for n in instants]
+    users, instants = ["ann", "bob"], [0, 5 * HOUR_MICROS, DAY_MICROS]
+    rows = [event(name="begin_checkout", user=u, instant=n) for u in users for n in instants]
     folder = local_path(deliver(job, *rows).table(spec).location)
     before = {file: file.read_bytes() for file in folder.glob("*/*.parquet")}
     changed = deliver(job, event(instant=MINUTE_MICROS))

@@ -140,7 +140,11 @@ def test_one_page_without_a_purchase_is_a_bounce():
     )
     assert_same_rows(
         engagement.landing_pages(visits.sessions(rows)),
-        [("/a", 3, 1, 1, 1 / 3, 2.5), ("/b", 1, 0, 0, 0.0, None), ("(not set)", 1, 1, 0, 0.0, None)],
+        [
+            ("/a", 3, 1, 1, 1 / 3, 2.5),
+            ("/b", 1, 0, 0, 0.0, None),
+            ("(not set)", 1, 1, 0, 0.0, None),
+        ],
     )
 
 

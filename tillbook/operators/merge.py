@@ -26,7 +26,12 @@ class KeyedMerge:
     """
 
     def __init__(
-        self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str, store: Store
+        self,
+        stored: DataFrame,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        version: str,
+        store: Store,
     ):
         self._incoming = incoming
         self._keys = keys

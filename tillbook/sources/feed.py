@@ -11,7 +11,7 @@ from tillbook.sources.declarations import CORE_EVENT_FIELDS, FILES_PER_BATCH, IT
 FEED_EVENT = f"STRUCT<{CORE_EVENT_FIELDS}, {ITEMS_FIELD}>"
 
 # Spark reads an integer field only from plain digits, and a decimal one also from text. So for
-# whole numbers like 2.0 or 1.7e15, doubles show that they are numbers and decimals give their value.
+# whole numbers like 2.0 or 1.7e15, doubles show that they are numbers, and decimals which ones.
 WITH_DOUBLES = FEED_EVENT.replace("BIGINT", "DOUBLE")
 WITH_DECIMALS = FEED_EVENT.replace("BIGINT", "DECIMAL(38, 18)")
 

@@ -81,10 +81,8 @@ def _entries_in_reach(table: DatedTable, pieces: DataFrame, gap: int) -> DataFra
     if not days:
         return table.read_days([])
     runs = [[day for _, day in run] for _, run in groupby(enumerate(days), lambda d: d[1] - d[0])]
-    overlaps = " OR ".join(
-        f"last_timestamp >= {run[0] * DAY_MICROS} AND first_timestamp < {(run[-1] + 1) * DAY_MICROS}"
-        for run in runs
-    )
+    periods = ((run[0] * DAY_MICROS, (run[-1] + 1) * DAY_MICROS) for run in runs)
+    overlaps = " OR ".join(f"last_timestamp >= {a} AND first_timestamp < {b}" for a, b in periods)
     near = table.read().where(F.col("end_day") >= F.date_from_unix_date(F.lit(days[0])))
     of_users, _ = sieve(near.where(overlaps), pieces, [USER])
     return of_users

@@ -67,7 +67,7 @@ PURCHASES_VALUE = Field("value_usd", "double", "Value of the purchases in US dol
 ASSERTION = Field("assertion", "string", "Name of the assertion.")
 FILE_NAME = Field("file_name", "string", "Feed file that delivered the lines.")
 RESTATEMENT = Field("restatement_id", "bigint", "Version of the purchase; higher is later.")
-COPIES = Field("copies", "bigint", "Copies of the row that this entry adds, or withdraws if below 0.")
+COPIES = Field("copies", "bigint", "Copies of the row that are added, or withdrawn if below 0.")
 
 FACT_FIELDS = (DAY, MEDIUM, USER, SESSION, VALUE, TIMESTAMP, ITEMS)
 FIGURES = (
@@ -191,7 +191,7 @@ UNIQUE_PURCHASES = TableSpec(
 LIVE_VISITS = TableSpec(
     name="live_visits",
     layer="facts",
-    description="Ledger of the visits separated by inactivity, including those that may still grow.",
+    description="Ledger of visits separated by inactivity, including those that may still grow.",
     fields=(
         USER,
         FIRST_TIMESTAMP,
