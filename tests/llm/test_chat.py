@@ -38,7 +38,8 @@ def test_turns_of_one_role_merge_wherever_parts_are_cut(spark, turns_per_part):
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
-    random, bits = Random(1), [*"<<||\\\\>\n%+ é", chat.START, chat.SEPARATOR, chat.END, "assistant"]
+    random = Random(1)
+    bits = [*"<<||\\\\>\n%+ é", chat.START, chat.SEPARATOR, chat.END, "assistant"]
 
     def hostile() -> str:
         return "".join(random.choices(bits, k=random.randrange(7)))

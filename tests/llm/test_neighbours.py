@@ -60,7 +60,8 @@ def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     good = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (3, [1.0, 0.0]), (4, [3.0]), (5, [2.0])]
     good += [(6, [1.0] * 5000), (7, [1e-30, 3e38])]
     bad = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
-    rows = with_clashing_columns(frame(VECTORS, [*good * 2, *enumerate(bad, 10), (None, [1.0, 1.0])]))
+    given = [*good * 2, *enumerate(bad, 10), (None, [1.0, 1.0])]
+    rows = with_clashing_columns(frame(VECTORS, given))
     assert rows_of(neighbours.search(rows, rows, 20)) == rows_of(brute_force(good, good, 20))
 
 

@@ -77,7 +77,8 @@ def test_the_first_rule_that_holds_is_the_reason(spark):
     texts = [prose(1, 40).upper(), prose(2, 30).upper(), prose(3, 40), "SHORT"]
     given = with_clashing_columns(documents(enumerate(texts)))
     reasons = ["n_words > 30.0 AND capital_share > 0.5", "capital_share > 0.5", None, "base"]
-    assert_same_rows(quality.assess(given, rules).select("doc_id", "rejected_by"), enumerate(reasons))
+    verdicts = quality.assess(given, rules)
+    assert_same_rows(verdicts.select("doc_id", "rejected_by"), enumerate(reasons))
     assert quality.keep_good(given, rules).collect() == given.where("doc_id = 2").collect()
 
 

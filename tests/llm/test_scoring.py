@@ -91,7 +91,8 @@ def test_odd_rows_are_scored_one_by_one(spark):
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     scores = scoring.score(documents([(1, "né"), (2, None)]), F.lit(True))
     expected = [(1, 0, 0.0, -32 * math.log10(2), 8.0), (2, 0, 0.0, -8 * math.log10(2), 8.0)]
-    assert_close(scores.select("doc_id", "n_known", "base_score", "score", "bits_per_byte"), expected)
+    columns = "doc_id", "n_known", "base_score", "score", "bits_per_byte"
+    assert_close(scores.select(*columns), expected)
 
 
 def test_empty_table(spark):

@@ -18,7 +18,8 @@ ACCESS_KEY = "AKIA" + "MADEUP12" * 2
 
 
 def plain_base(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assign, re.I | re.A), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),

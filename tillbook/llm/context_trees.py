@@ -87,7 +87,7 @@ def _decision(decided: int) -> Column:
 
 
 def _parents(children: DataFrame, context_bytes: int) -> DataFrame:
-    """The level above, with ``stop``: the posterior probability that longer contexts add nothing."""
+    """The level above, with ``stop``: the posterior chance that longer contexts add nothing."""
     nodes = children.groupBy(F.col("node").bitwiseAND(_mask(context_bytes)).alias("node")).agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split")
     )

@@ -58,7 +58,7 @@ def count(texts: DataFrame, keys: Keys) -> DataFrame:
 
 
 def commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows of stored counts: all short keys from some number of occurrences up."""
+    """At most ``limit`` rows of stored counts: all short keys above some frequency."""
     short = counts.where(F.octet_length(F.col("key").cast("string")) <= BROADCAST_KEY_BYTES)
     # Eight levels per doubling make a histogram of 512 rows at most.
     level = F.floor(8 * F.log2("occurrences"))

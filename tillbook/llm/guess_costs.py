@@ -129,7 +129,7 @@ def _dates(value: str, start: int) -> Iterator[Segment]:
 
 
 def _walks(value: str, start: int, layout: Mapping[str, tuple[int, int]]) -> Iterator[Segment]:
-    """A walk is guessed by its first key, its length, and the places and directions of its turns."""
+    """A walk is guessed by its first key, its length, and where and how it turns."""
     heading, stretches = None, 0
     for end in range(start + 2, min(start + LONGEST_PATTERN, len(value)) + 1):
         here, there = layout.get(value[end - 2]), layout.get(value[end - 1])

@@ -88,7 +88,7 @@ class Code:
     def decode(
         self, payload: Ragged, checkpoints: Ragged, starts: np.ndarray, stops: np.ndarray
     ) -> Ragged:
-        """Each row's ids from ``starts`` up to ``stops``, touching only the blocks that hold them."""
+        """Each row's ids from ``starts`` up to ``stops``, from just the blocks that hold them."""
         first_blocks = starts // BLOCK_TOKENS
         blocks = _blocks_in(stops) - first_blocks
         wanted = ranges(first_blocks, blocks)
@@ -103,7 +103,9 @@ class Code:
             ids = ids[ranges(row_starts + skipped, stops - starts)]
         return Ragged.sized(ids, stops - starts)
 
-    def _decode_blocks(self, data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _decode_blocks(
+        self, data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
         padded = np.concatenate([data, np.zeros(4, np.uint8)])
         from_each_byte = np.ndarray(len(data) + 1, ">u4", padded, strides=1).astype(np.uint32)
         # With the longest blocks first, those still running are always the first few.

@@ -94,8 +94,8 @@ def scan(documents: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
     """Add ``secrets``: each finding's ``kind``, ``start``, ``end`` and ``guess_cost``.
 
     A span covers the secret value, in code points with the end excluded. Spans may overlap, and are
-    ordered by start and then as in ``KINDS``. Only strong and weak ones have a cost. A null or empty
-    text has no spans. All rows and other columns stay.
+    ordered by start and then as in ``KINDS``. Only strong and weak ones have a cost. A null or
+    empty text has no spans. All rows and other columns stay.
     """
     arrow_type = pa.list_(pa.struct({name: kinds[1] for name, kinds in SPAN_FIELDS.items()}))
     fields = ", ".join(f"{name}: {kinds[0]}" for name, kinds in SPAN_FIELDS.items())

@@ -170,6 +170,7 @@ def _in_order(coded: DataFrame) -> DataFrame:
 
     return (
         coded.orderBy(F.asc_nulls_last("doc_id"), "content", "place")
-        .select("doc_id", "n_tokens", "payload", "checkpoints", F.spark_partition_id().alias("part"))
+        .select("doc_id", "n_tokens", "payload", "checkpoints")
+        .withColumn("part", F.spark_partition_id())
         .mapInArrow(number, DOCUMENTS_SCHEMA)
     )
