@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import event, events, fact, facts, frame, param
 from tillbook.events.facts import item_lines, purchase_facts
 from tillbook.functions.days import DAY_MICROS, day_in, parse_day, utc_day
-from tillbook.functions.measures import to_cents
+from tillbook.functions.money import sum_to_cents
 from tillbook.reports.monthly import monthly_report, report_order
 from tillbook.session import temporary_settings
 
@@ -67,9 +67,10 @@ def test_a_set_of_days_can_include_the_undated_rows(spark):
 
 
 def test_half_cents_round_away_from_zero_despite_floating_point_error(spark):
-    amounts = [1.005, -1.005, 0.125, 0.7 + 0.1 + 0.005, 0.0049, 1e300, None]
-    rounded = frame("amount DOUBLE", [(amount,) for amount in amounts]).select(to_cents("amount"))
-    assert [row[0] for row in rounded.collect()] == [1.01, -1.01, 0.13, 0.81, 0.0, 1e300, None]
+    groups = [[1.005], [-1.005], [0.125], [0.7, 0.1, 0.005], [0.0049], [1e300], [None]]
+    rows = frame("n INT, amount DOUBLE", [(n, x) for n, group in enumerate(groups) for x in group])
+    rounded = rows.groupBy("n").agg(sum_to_cents("amount")).orderBy("n")
+    assert [row[1] for row in rounded.collect()] == [1.01, -1.01, 0.13, 0.81, 0.0, 1e300, None]
 
 
 def test_report_joins_null_to_not_set_and_keeps_other_mediums_apart(spark):
