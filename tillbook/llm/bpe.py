@@ -7,7 +7,6 @@ almost linearly with its length. Neither direction shuffles.
 """
 
 import base64
-import struct
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
@@ -17,8 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Ragged, map_slices, per_worker, running_total, whole_text
-from tillbook.llm.tokenizing import TextEncoder
+from tillbook.llm.batches import Ragged, as_list, map_slices, per_worker, running_total, whole_text
+from tillbook.llm.tokenizing import TextEncoder, as_token_bytes
 
 # The pre-tokens of the common 50k vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,10 +153,10 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
 def _encoder(ranks: dict[bytes, int], pattern: str) -> TextEncoder:
     pre_tokens, queue = regex.compile(pattern).finditer, RankQueue(max(ranks.values()))
 
-    def encode_chunk(chunk: bytes) -> bytes:
+    def ids_of(chunk: bytes) -> list[int]:
         ids = []
         for match in pre_tokens(chunk.decode()):
             ids += merge_pairs(match[0].encode(), ranks, queue)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return ids
 
-    return TextEncoder(lambda chunks: list(map(encode_chunk, chunks)))
+    return TextEncoder(lambda chunks: as_token_bytes(list(map(ids_of, as_list(chunks)))))

@@ -6,27 +6,30 @@ word ends, the distinct chunks are encoded, and the ids are gathered back into t
 
 import os
 from collections.abc import Callable
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillbook.llm.batches import Ragged, as_list, numbered, per_worker
+from tillbook.llm.batches import Ragged, as_list, numbered, per_worker, ranges
 
 # Token ids are kept in binary columns as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-# About 80 MB in each worker. Longer chunks are encoded each time they are met.
-REMEMBERED_CHUNKS = 500_000
-REMEMBERED_BYTES = 32
+# A worker's memory of chunks takes 80 bytes for each, and starts afresh when it is full.
+REMEMBERED_CHUNKS = 1_500_000
+
+# The tokenizers library is given this many chunks in a call.
+CHUNKS_PER_CALL = 256
 
 # A tokenizer is given chunks only if that makes no difference on this text.
 PROBE = "It's one of the  2 000 tests, e.g. of A.B.,c and é . \n\n Go.\tOn,\r\n in the end... "
 
-# Takes UTF-8 chunks and returns the ids of each, as ``TOKEN`` bytes.
-ChunkEncoder = Callable[[list[bytes]], list[bytes]]
+# Takes an array of UTF-8 chunks and returns the ids of each, as ``TOKEN`` bytes.
+ChunkEncoder = Callable[[pa.Array], pa.Array]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,35 +37,68 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def as_token_bytes(ids: list[list[int]]) -> pa.Array:
+    """Each list of ids as ``TOKEN`` bytes."""
+    flat = np.fromiter(chain.from_iterable(ids), TOKEN)
+    return Ragged.sized(flat, np.fromiter(map(len, ids), np.int64)).binary()
+
+
 class TextEncoder:
     """Encodes arrays of texts, and remembers the ids of a bounded number of chunks."""
 
     def __init__(self, encode_chunks: ChunkEncoder):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
-        chunks = as_list(_cut_at_word_ends(Ragged.of(pa.array([PROBE]))).binary())
-        self._separable = [b"".join(encode_chunks(chunks))] == encode_chunks([PROBE.encode()])
+        self._memory = _ChunkMemory(REMEMBERED_CHUNKS)
+        probe = Ragged.of(pa.array([PROBE]))
+        whole, cut = (encode_chunks(each.binary()) for each in (probe, _cut_at_word_ends(probe)))
+        self._separable = np.array_equal(Ragged.of(whole).values, Ragged.of(cut).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         whole = Ragged.of(texts)
         chunks = _cut_at_word_ends(whole) if self._separable else whole
         positions, distinct = numbered(chunks.binary())
-        encoded = pa.array(self._ids_of(as_list(distinct)), pa.large_binary())
-        ids = Ragged.of(encoded.take(positions), TOKEN)
+        ids = Ragged.of(self._memory.ids_of(distinct, self._encode_chunks).take(positions), TOKEN)
         return Ragged(ids.values, ids.bounds[np.searchsorted(chunks.bounds, whole.bounds)])
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_CHUNKS:
-            # Frequent chunks tend to be met early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS // 2))
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_chunks([chunks[place] for place in missing])):
-            found[place] = ids
-            if len(chunks[place]) <= REMEMBERED_BYTES:
-                self._known[chunks[place]] = ids
-        return found
+
+class _ChunkMemory:
+    """A cache that answers for whole arrays. A hash suggests an entry, whose bytes must match."""
+
+    def __init__(self, entries: int):
+        self._multipliers = np.random.default_rng(0).integers(1, 2**44, 64)
+        self._entry_by_hash = np.zeros(5 * entries, np.int32)
+        # Row 2n holds the chunk of entry n, and the next row its ids. Entry 0 is empty.
+        self._rows = Ragged(np.zeros(44 * entries, np.uint8), np.zeros(2 * entries + 1, np.int64))
+        self._used = 1
+
+    def ids_of(self, chunks: pa.Array, encode: ChunkEncoder) -> pa.Array:
+        """The ids of distinct chunks; those that are new are encoded and remembered."""
+        spelled = Ragged.of(chunks)
+        terms = self._multipliers[ranges(0, spelled.sizes) & 63] * spelled.values
+        slots = spelled.sums(terms) % len(self._entry_by_hash)
+        rows = 2 * self._entry_by_hash[slots]
+        buffers = [None, pa.py_buffer(self._rows.bounds), pa.py_buffer(self._rows.values)]
+        stored = pa.Array.from_buffers(pa.large_binary(), 2 * self._used, buffers)
+        is_new = pc.not_equal(stored.take(rows), chunks)
+        new_chunks = chunks.filter(is_new)
+        new_ids = encode(new_chunks)
+        ids = pc.replace_with_mask(stored.take(rows + 1).cast(pa.binary()), is_new, new_ids)
+        self._add(slots[is_new.to_numpy(zero_copy_only=False)], new_chunks, new_ids)
+        return ids
+
+    def _add(self, slots: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
+        in_pairs = np.arange(2 * len(slots)).reshape(2, -1).T.ravel()
+        new = Ragged.of(pa.concat_arrays([chunks, ids]).take(in_pairs))
+        free_bounds = self._rows.bounds[2 * self._used :]
+        free_bytes = self._rows.values[free_bounds[0] :]
+        if len(new.bounds) > len(free_bounds) or len(new.values) > len(free_bytes):
+            self._entry_by_hash[:], self._used = 0, 1
+            return
+        free_bytes[: len(new.values)] = new.values
+        free_bounds[: len(new.bounds)] = free_bounds[0] + new.bounds
+        self._entry_by_hash[slots] = self._used + np.arange(len(slots))
+        self._used += len(slots)
 
 
 def document_encoder(
@@ -90,16 +126,39 @@ def _library_encoder(definition: str) -> TextEncoder:
     tokenizer.no_padding()
     # Spark already runs a worker on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    at_once = 1024
-
-    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(chunks), at_once):
-            texts = [chunk.decode() for chunk in chunks[first : first + at_once]]
-            ids = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), TOKEN)
-            encoded += as_list(Ragged.sized(flat, np.fromiter(map(len, ids), np.int64)).binary())
-        return encoded
+    # Vocabularies mark either the tokens that end a word, or those that start with a space.
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+    is_marked[list(vocabulary.values())] = [
+        token.endswith(suffix) if suffix else token.startswith(("Ġ", "▁")) for token in vocabulary
+    ]
+
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def one_by_one(chunks: list[str]) -> pa.Array:
+        return as_token_bytes(ids_of(chunks))
+
+    def as_one_text(words: list[str]) -> pa.Array:
+        """Twice as fast, wherever the marks show which tokens belong to which word."""
+        ids = np.array(ids_of(["".join(words)])[0], TOKEN)
+        marks = np.flatnonzero(is_marked[ids])
+        bounds = np.append(0, marks + 1) if suffix else np.append(marks, len(ids))
+        is_clear = len(marks) == len(words) and bounds[0] == 0 and bounds[-1] == len(ids)
+        return Ragged(ids, bounds).binary() if is_clear else one_by_one(words)
+
+    def in_calls(encode: Callable[[list[str]], pa.Array], chunks: pa.Array) -> pa.Array:
+        texts, firsts = as_list(chunks), range(0, len(chunks), CHUNKS_PER_CALL)
+        parts = [encode(texts[first : first + CHUNKS_PER_CALL]) for first in firsts]
+        return pa.concat_arrays(parts or [as_token_bytes([])])
+
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        texts = chunks.view(pa.string())
+        is_word = pc.match_substring_regex(texts, r"^ \pL+$")
+        for encode, chosen in ((as_one_text, is_word), (one_by_one, pc.invert(is_word))):
+            chunks = pc.replace_with_mask(chunks, chosen, in_calls(encode, texts.filter(chosen)))
+        return chunks
 
     return TextEncoder(encode_chunks)
 
