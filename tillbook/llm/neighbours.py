@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Ragged, ranges
+from tillbook.llm.batches import Ragged, numbered, ranges
 from tillbook.scratch import Store, materialize, workspace
 
 # A block has about this many components, and at most about this many rows.
@@ -48,7 +48,7 @@ class Block(NamedTuple):
     norms: np.ndarray
     errors: np.ndarray
 
-    def rows(self, part: slice) -> "Block":
+    def rows(self, part: slice | np.ndarray) -> "Block":
         """Some of the vectors."""
         return Block(*(field[part] for field in self))
 
@@ -162,6 +162,8 @@ class _Heaps:
 
     def search(self, candidates: Block) -> None:
         """Offer a block of candidates to all queries."""
+        # Of equal vectors the smallest ids win every tie, and one of them may be the query's own.
+        candidates = _first_copies(candidates, self._k + 1)
         for first in range(0, len(self._heaps), TILE_QUERIES):
             asking, offered = self._survivors(slice(first, first + TILE_QUERIES), candidates)
             scores = _inner_products(self._queries.vectors, asking, candidates.vectors, offered)
@@ -190,9 +192,7 @@ class _Heaps:
         return asking + part.start, offered
 
     def _merge(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        best_first = Ragged.sized(np.lexsort((ids, -scores, asking)), np.bincount(asking))
-        leading = ranges(best_first.bounds[:-1], np.minimum(best_first.sizes, self._k))
-        chosen = best_first.values[leading]
+        chosen = _first_of_each(asking, (-scores, ids), self._k)
         # Ids are inverted, so that of equal scores the larger id is the worse entry.
         entries = zip(scores[chosen].tolist(), (~ids[chosen]).tolist())
         for query, entry in zip(asking[chosen].tolist(), entries):
@@ -202,6 +202,19 @@ class _Heaps:
                 self._floors[query] = heap[0][0]
 
 
+def _first_copies(block: Block, most: int) -> Block:
+    """The block with at most so many rows of each distinct vector, those with the smallest ids."""
+    spelled = Ragged.sized(block.vectors.ravel(), np.full(*block.vectors.shape))
+    kinds, _ = numbered(spelled.binary())
+    return block.rows(_first_of_each(kinds, (block.ids,), most))
+
+
+def _first_of_each(groups: np.ndarray, keys: tuple[np.ndarray, ...], most: int) -> np.ndarray:
+    """The positions of each numbered group's first entries, in the order of the keys."""
+    ordered = Ragged.sized(np.lexsort((*keys[::-1], groups)), np.bincount(groups))
+    return ordered.values[ranges(ordered.bounds[:-1], np.minimum(ordered.sizes, most))]
+
+
 def _inner_products(
     left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:
