@@ -18,13 +18,13 @@ OVERFLOW_GAP = 8192
 
 def amount(value: Column | str) -> Column:
     """A double as an amount, whose parts are null if the value is."""
-    rough = F.col(value) if isinstance(value, str) else value
+    rough = _column(value)
     return _amount(rough.try_cast(EXACT), rough)
 
 
 def total(amounts: Column | str, window: WindowSpec | None = None) -> Column:
     """The sum of amounts over a group or a window. Its parts are null if all values are."""
-    amounts = F.col(amounts) if isinstance(amounts, str) else amounts
+    amounts = _column(amounts)
     sums = F.try_sum(amounts["exact"]), F.sum(amounts["rough"])
     return _amount(*(each if window is None else each.over(window) for each in sums))
 
@@ -34,11 +34,15 @@ def negated(amounts: Column) -> Column:
     return _amount(-amounts["exact"], -amounts["rough"])
 
 
+def to_dollars(amounts: Column) -> Column:
+    """An amount as the nearest double."""
+    return _exact_unless_overflown(amounts["exact"], amounts["rough"])
+
+
 def to_cents(amounts: Column | str) -> Column:
     """An amount as a double of 2 decimals, halves away from zero."""
-    amounts = F.col(amounts) if isinstance(amounts, str) else amounts
-    exact, rough = F.round(amounts["exact"], 2).cast("double"), amounts["rough"]
-    return F.when(F.abs(exact - rough) < OVERFLOW_GAP, exact).otherwise(F.round(rough, 2))
+    amounts = _column(amounts)
+    return _exact_unless_overflown(F.round(amounts["exact"], 2), F.round(amounts["rough"], 2))
 
 
 def sum_to_cents(value: Column | str) -> Column:
@@ -48,3 +52,12 @@ def sum_to_cents(value: Column | str) -> Column:
 
 def _amount(exact: Column, rough: Column) -> Column:
     return F.struct(exact.alias("exact"), rough.alias("rough"))
+
+
+def _exact_unless_overflown(exact: Column, rough: Column) -> Column:
+    nearest = exact.cast("double")
+    return F.when(F.abs(nearest - rough) < OVERFLOW_GAP, nearest).otherwise(rough)
+
+
+def _column(given: Column | str) -> Column:
+    return F.col(given) if isinstance(given, str) else given

@@ -21,6 +21,7 @@ from tillbook.events.selection import (
 )
 from tillbook.functions.days import DAY_MICROS, HOUR_MICROS
 from tillbook.functions.measures import nulls_last
+from tillbook.functions.money import amount, to_dollars, total
 from tillbook.functions.nested import param_value, session_id
 from tillbook.operators.joins import salted_join
 from tillbook.reports.monthly import medium, month_and_medium
@@ -39,6 +40,7 @@ def sessions(events: DataFrame) -> DataFrame:
     """One row per user and session id, with its span, activity, purchases and landing page."""
     page = F.when(named(PAGE_VIEW), param_value("page_location", "string_value")).alias("page")
     page_view = F.when(F.col("page").isNotNull(), F.struct("event_timestamp", "page"))
+    spent = amount(F.when(named(PURCHASE), F.col("event_value_in_usd")))
     return (
         visitor_sessions(events, "event_name", "event_timestamp", "event_value_in_usd", page)
         .groupBy(USER, SESSION)
@@ -48,7 +50,7 @@ def sessions(events: DataFrame) -> DataFrame:
             F.count("*").alias("events"),
             F.count_if(named(PAGE_VIEW)).alias("page_views"),
             F.count_if(named(PURCHASE)).alias("purchases"),
-            F.sum(F.when(named(PURCHASE), F.col("event_value_in_usd"))).alias("value_usd"),
+            to_dollars(total(spent)).alias("value_usd"),
             F.min(page_view)["page"].alias("landing_page"),
         )
     )

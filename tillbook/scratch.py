@@ -46,9 +46,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
+def workspace(spark: SparkSession, name: str = "work") -> Iterator[Store]:
     """A ``materialize`` whose files last only for the length of a ``with`` block."""
-    folder = NewFolder(spark, _application_folder(spark), "work")
+    folder = NewFolder(spark, _application_folder(spark), name)
     try:
         yield lambda rows, label: _written(rows, f"{folder.path}/{label}-{uuid.uuid4().hex}")
     finally:
@@ -58,7 +58,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 @contextmanager
 def working_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, so that a stream leaves no trail."""
-    with workspace(rows.sparkSession) as store:
+    with workspace(rows.sparkSession, label) as store:
         yield store(rows, label)
 
 
