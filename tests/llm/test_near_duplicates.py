@@ -10,7 +10,14 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tillbook.llm import near_duplicates, probminhash, queries
 
 
@@ -84,7 +91,8 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
     texts = [prose(n, words) for n, words in enumerate([0, 3, 9, 200, 20_000])]
 
     def signed(some: list[str]) -> list:
-        return probminhash.signatures(probminhash.weighted_shingles(pa.array(some), 5), 192).tolist()
+        shingles = probminhash.weighted_shingles(pa.array(some), 5)
+        return probminhash.signatures(shingles, 192).tolist()
 
     assert signed(texts) == [signed([text])[0] for text in texts]
 
@@ -107,6 +115,16 @@ def test_no_link_is_lost_when_groups_span_many_tiles(as_if_large, monkeypatch):
     assert {1, 26, 90} <= {size for _, _, size in expected}
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_texts_from_one_template_are_linked_only_through_it(spark, monkeypatch, with_template):
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 16 * near_duplicates.LEAST_TEXT_BYTES)
+    # Each is 0.83 similar to the template and 0.71 to the others. All pairs would be 250,000 tiles.
+    template = " ".join(f"w{n}" for n in range(54))
+    rows = [(n, template + "".join(f" {n}x{k}" for k in range(10))) for n in range(8000)]
+    classes = near_duplicates.classes(documents(rows + [(8000, template)] * with_template))
+    assert_same_rows(classes.select("class_size").distinct(), [(8001 if with_template else 1,)])
+
+
 def test_odd_rows_all_get_a_class(spark):
     rows = odd_rows()
     rows += [(50, rows[9][1].upper().replace("É", "é") + " and more"), (None, rows[10][1])]

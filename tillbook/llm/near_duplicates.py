@@ -10,7 +10,11 @@ threshold, and a class is everything connected by links. The job never forms a t
    Circles are cut into tiles of bounded size, where texts are verified only while their classes
    differ. A group of near copies of any size is thus connected in linear time.
 4. Where a circle needed several tiles, the texts still outside their bucket's leading class are
-   compared with all the others, again in tiles, so that no link is lost.
+   compared with all the others that they could link to, again in tiles, so that no link is lost.
+
+A text's ``novelty`` is the weight of the shingles that it alone has, over that of its others. Two
+texts are at most 1 / (1 + the sum of their novelties) similar. So of any two linked texts one is
+``central``, with at most half the novelty that the threshold allows.
 """
 
 import math
@@ -36,6 +40,9 @@ LEAST_TEXT_BYTES = 2**12
 # A pair is verified unless its signatures agree this many standard deviations less than expected.
 SCREEN_DEVIATIONS = 4.5
 
+# Every pair of an outsider and a text that it could link to falls under one of these conditions.
+PAIRINGS = (("outsider", "central"), ("outsider AND central", "NOT outsider AND NOT central"))
+
 # The largest groups above this size are salted in joins; adaptive execution splits any others.
 HOT_GROUP_ROWS = 200
 HOT_GROUPS = 500
@@ -70,6 +77,11 @@ class Settings:
         """The threshold, less what rounding may cost a pair that lies exactly on it."""
         return self.threshold - 1e-9
 
+    @property
+    def most_novelty(self) -> float:
+        """The largest sum of novelties that two linked texts can have."""
+        return 1 / self.least_similarity - 1
+
 
 def classes(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For every row: ``doc_id``, ``class_id`` (the lowest id in its class) and ``class_size``.
@@ -130,7 +142,8 @@ def _copied_texts(
     texts = store(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
     members = _shared_buckets(texts, settings, store)
     profiles = _profiles(documents, texts, members, settings, store)
-    components = _linked(members.join(profiles, "node", "semi"), profiles, settings, store)
+    members = members.join(profiles.select("node", "central"), "node")
+    components = _linked(members, profiles.drop("central"), settings, store)
 
     grouped = texts.drop("signature").join(components, "node", "left")
     grouped = grouped.where("component IS NOT NULL OR copies > 1")
@@ -162,10 +175,7 @@ def _shared_buckets(texts: DataFrame, settings: Settings, store: Store) -> DataF
 def _profiles(
     documents: DataFrame, texts: DataFrame, members: DataFrame, settings: Settings, store: Store
 ) -> DataFrame:
-    """``node``, ``signature`` and ``text`` of the members that can have a link at all.
-
-    No text is more similar to another than the share of its weight that it has in common with it.
-    """
+    """``node``, ``text``, ``signature`` and ``central`` of the members that can have a link."""
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +196,7 @@ def _profiles(
     fetched = rows.join(broadcast_if_small(keys, 64), is_wanted).select("node", "text").distinct()
     fetched = store(fetched.join(texts.select("node", "signature"), "node"), "fetched")
 
-    too_different = (
+    own_shares = (
         fetched.select("node", "text")
         .mapInArrow(shares, "node long, shingle long, share double")
         .groupBy("shingle")
@@ -194,9 +204,11 @@ def _profiles(
         .where("n = 1")
         .groupBy("node")
         .agg(F.sum("share").alias("own"))
-        .where(1 - F.col("own") < settings.least_similarity)
     )
-    return store(fetched.join(too_different, "node", "anti"), "profiles")
+    own = F.zeroifnull("own")
+    allowed = (1 - own) * settings.most_novelty
+    profiles = fetched.join(own_shares, "node", "left").where(own <= allowed)
+    return store(profiles.withColumn("central", own <= allowed / 2).drop("own"), "profiles")
 
 
 def _linked(members: DataFrame, profiles: DataFrame, settings: Settings, store: Store) -> DataFrame:
@@ -213,39 +225,43 @@ def _linked(members: DataFrame, profiles: DataFrame, settings: Settings, store:
     members = (
         _with_group(buckets.drop("component"), crowded, "circle")
         .join(components, "node", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        .select("bucket", "node", "central", F.coalesce("component", "node").alias("component"))
     )
     circles, _ = _circles(_open_buckets(store(members, "members"), store), profiles, store)
     return connected_components(links.union(_verified(circles, _tiles_of_all(), settings)))
 
 
 def _open_buckets(members: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets that hold several classes, with the largest class as ``circle``."""
+    """The members of buckets in which classes may yet join, with the largest as ``circle``."""
     leaders = (
         members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.bool_or("central").alias("has_centre"))
         .groupBy("bucket")
         .agg(
             F.min(F.struct(-F.col("n"), "component"))["component"].alias("circle"),
             F.sum("n").alias("count"),
-            F.count("*").alias("classes"),
+            ((F.count("*") > 1) & F.bool_or("has_centre")).alias("is_open"),
         )
-        .where("classes > 1")
+        .where("is_open")
     )
     led = _with_group(members, store(leaders, "leaders"), "bucket")
-    return store(led.select("bucket", "circle", "node", "component"), "open")
+    return store(led.select("bucket", "circle", "node", "component", "central"), "open")
 
 
 def _circles(buckets: DataFrame, profiles: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The texts of each circle, and how many blocks all of them and its outsiders fill."""
+    """The texts of each circle, and how many blocks they fill: all, and each side of a pairing."""
     texts = buckets.drop("bucket").distinct().join(profiles, "node")
     weight = F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)) / TILE_BYTES
     is_outsider = F.col("component") != F.col("circle")
     texts = store(texts.withColumns({"weight": weight, "outsider": is_outsider}), "circles")
+
+    def blocks(condition: str) -> Column:
+        return F.ceil(F.sum(F.when(F.expr(condition), F.col("weight")).otherwise(0)))
+
     sizes = texts.groupBy("circle").agg(
         F.count("*").alias("count"),
-        F.ceil(F.sum("weight")).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("outsider"), F.col("weight")))).alias("outsider_blocks"),
+        blocks("true").alias("blocks"),
+        F.array(*(F.array(*map(blocks, sides)) for sides in PAIRINGS)).alias("grids"),
     )
     sizes = store(sizes, "sizes")
     return _with_group(texts, sizes, "circle"), sizes
@@ -258,33 +274,38 @@ def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, groups, [key], hot=hashes)
 
 
-def _place(row: Column, column: Column, seeks: Column | bool, sought: Column | bool) -> Column:
+def _place(tile: tuple[Column | int, ...], seeks: bool, sought: bool) -> Column:
     """A text's part in a tile, in which every text that seeks is compared with all those sought."""
-    return F.struct(
-        row.cast("long").alias("tile_row"),
-        column.cast("long").alias("tile_column"),
-        F.lit(seeks).alias("seeks"),
-        F.lit(sought).alias("sought"),
-    )
+    name = F.array(*(F.lit(number).cast("long") for number in tile))
+    return F.struct(name.alias("tile"), F.lit(seeks).alias("seeks"), F.lit(sought).alias("sought"))
 
 
-def _block(blocks: str, deal: int) -> Column:
-    return F.pmod(F.xxhash64("node", "circle", F.lit(deal)), blocks)
+def _block(blocks: Column, deal: int) -> Column:
+    return F.pmod(F.xxhash64("node", "circle", F.lit(deal)), F.greatest(blocks, F.lit(1)))
 
 
 def _tiles_of_peers() -> Column:
     """Blocks compared within themselves. Several blocks are dealt twice, so that they interlock."""
-    deals = F.array(*(_place(F.lit(deal), _block("blocks", deal), True, True) for deal in (0, 1)))
-    return F.slice(deals, 1, F.least(F.col("blocks"), F.lit(2)).cast("int"))
+    blocks = F.col("blocks")
+    deals = F.array(*(_place((deal, _block(blocks, deal)), True, True) for deal in (0, 1)))
+    return F.slice(deals, 1, F.least(blocks, F.lit(2)).cast("int"))
 
 
 def _tiles_of_all() -> Column:
-    """Every block of a circle's outsiders against every block of all its texts."""
-    rows, columns = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("outsider_blocks", "blocks"))
-    own_row, own_column = _block("outsider_blocks", 0), _block("blocks", 1)
-    sought = F.transform(rows, lambda row: _place(row, own_column, False, True))
-    seeking = F.transform(columns, lambda column: _place(own_row, column, True, False))
-    return F.when(F.col("outsider"), F.concat(sought, seeking)).otherwise(sought)
+    """For each pairing, every block of its one side against every block of its other."""
+
+    def across(grid: int, side: int) -> Column:
+        own, others = _block(F.col("grids")[grid][side], side), F.col("grids")[grid][1 - side]
+
+        def place(other: Column) -> Column:
+            tile = (grid, other, own) if side else (grid, own, other)
+            return _place(tile, seeks=not side, sought=bool(side))
+
+        takes_part = F.expr(PAIRINGS[grid][side]) & (others > 0)
+        met = F.when(takes_part, F.sequence(F.lit(0), others - 1)).otherwise(F.array())
+        return F.transform(met, place)
+
+    return F.concat(*(across(grid, side) for grid in range(len(PAIRINGS)) for side in (0, 1)))
 
 
 def _verified(circles: DataFrame, places: Column, settings: Settings) -> DataFrame:
@@ -299,8 +320,8 @@ def _verified(circles: DataFrame, places: Column, settings: Settings) -> DataFra
     entry = F.struct("node", "component", "seeks", "sought", "signature", "text")
     return (
         circles.select("*", F.inline(places))
-        .repartition("circle", "tile_row", "tile_column")
-        .groupBy("circle", "tile_row", "tile_column")
+        .repartition("circle", "tile")
+        .groupBy("circle", "tile")
         .agg(F.collect_list(entry).alias("entries"))
         .select("entries")
         .mapInArrow(verify, "node long, neighbour long")
