@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Working arrays take some tens of times the size of their slice.
-SLICE_BYTES = 2**21
+# Working arrays take some tens of times the size of their slice, and should stay in the cache.
+SLICE_BYTES = 2**19
 
 
 class Ragged(NamedTuple):
@@ -86,18 +86,20 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def slices(rows: pa.Array) -> Iterator[slice]:
-    """Cut strings or binary values into runs of at most ``SLICE_BYTES`` plus one row."""
-    starts = running_total(pc.binary_length(rows).fill_null(0).to_numpy())[:-1]
+def slices(rows: pa.Array, scale: int = 1) -> Iterator[slice]:
+    """Cut strings or binary values into runs of at most ``scale * SLICE_BYTES`` plus one row."""
+    starts = running_total(pc.binary_length(rows).fill_null(0).to_numpy())[:-1] // scale
     cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1).tolist(), len(rows)]
     return map(slice, cuts, cuts[1:])
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], rows: Column, result_type: str) -> Column:
+def map_slices(
+    function: Callable[[pa.Array], pa.Array], rows: Column, result_type: str, scale: int = 1
+) -> Column:
     """Apply a function of whole arrays to a string or binary column, slice by slice."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in slices(batch)])
+        return pa.concat_arrays([function(batch[part]) for part in slices(batch, scale)])
 
     # Otherwise the optimizer may repeat the call in every expression that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(rows)

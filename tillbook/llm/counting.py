@@ -20,6 +20,9 @@ from tillbook.scratch import Store
 # A task merges its partial counts when they reach this many rows.
 COUNTS_IN_MEMORY = 2**20
 
+# Each slice builds a hash table of keys, which pays off only over more text than usual.
+SLICE_SCALE = 4
+
 BROADCAST_KEYS = 2**18
 BROADCAST_KEY_BYTES = 64
 
@@ -38,7 +41,7 @@ def count(texts: DataFrame, keys: Keys) -> DataFrame:
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for rows in (batch[part] for part in slices(batch["text"])):
+            for rows in (batch[part] for part in slices(batch["text"], SLICE_SCALE)):
                 found = keys.of(rows["text"])
                 marks = np.repeat(rows["marked"].to_numpy(zero_copy_only=False), found.sizes)
                 held.append(_added_up(found.values, None, marks))
@@ -119,7 +122,8 @@ def _common_sums(keys: Keys, table: DataFrame) -> Column:
         return pa.record_batch(fields | {"rare_keys": rare_keys.lists()}).to_struct_array()
 
     sums = "".join(f"{name}: {kind}, " for name, kind in table.select(*names).dtypes)
-    return map_slices(look_up, F.col("text"), f"struct<{sums}rare_keys: array<{keys.kind}>>")
+    result_type = f"struct<{sums}rare_keys: array<{keys.kind}>>"
+    return map_slices(look_up, F.col("text"), result_type, SLICE_SCALE)
 
 
 def _added_up(keys, occurrences, marked) -> pa.RecordBatch:
