@@ -32,8 +32,8 @@ def format_parts(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part`` (ascending), ``text`` and ``loss_spans``: the ``start`` and
-    ``end`` in that text, in code points, of each text of the trained role.
+    Returns ``conv_id``, ``part`` (ascending), ``is_whole`` (if it is the only part), ``text`` and
+    ``loss_spans``: the ``start`` and ``end``, in code points, of each text of the trained role.
 
     Null roles and texts are empty, null turns come last, and rows without ``conv_id`` form one
     conversation. Rows with the same turn are ordered by role, then text, and repeated rows all
@@ -57,10 +57,12 @@ def format_parts(
             F.max("role_after").alias("role_after"),
         )
     )
-    pieces = select_once(parts, "conv_id", "part", _pieces(trained_role).alias("pieces"))
+    is_whole = F.coalesce("role_before", "role_after").isNull().alias("is_whole")
+    pieces = select_once(parts, "conv_id", "part", is_whole, _pieces(trained_role).alias("pieces"))
     return pieces.select(
         "conv_id",
         "part",
+        "is_whole",
         F.array_join("pieces.text", "").alias("text"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )

@@ -114,21 +114,22 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by what can be read back from its text and mask.
 
-    A digest needs its conversation in one piece; ``chat.format_parts`` itself does not.
+    A digest needs its conversation in one piece, so the few that have several parts are joined.
     """
-    trained = chat.text_under_loss(F.col("text"), F.col("loss_spans")).alias("trained")
-    gathered = (
-        chat.format_parts(turns)
+    trained = chat.text_under_loss(F.col("text"), F.col("loss_spans"))
+    parts = chat.format_parts(turns).withColumn("trained", trained)
+    joined = (
+        parts.where(~F.col("is_whole"))
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "text", trained))).alias("parts"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "text", "trained"))).alias("parts"))
+        .select("conv_id", F.array_join("parts.text", ""), F.array_join("parts.trained", ""))
     )
-    text = F.array_join("parts.text", "")
     whole = select_once(
-        gathered,
+        parts.where("is_whole").select("conv_id", "text", "trained").union(joined),
         "conv_id",
-        chat.read_turns(text).alias("turns"),
-        F.array_join("parts.trained", "").alias("trained"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("text")).alias("turns"),
+        "trained",
+        F.length("text").cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return whole.select(
