@@ -152,6 +152,22 @@ def test_a_swap_stopped_before_any_file_operation_is_all_or_nothing(warehouse, r
     assert allowed > 5
 
 
+def test_published_files_are_the_staged_ones_and_nothing_goes_without_them(warehouse, table):
+    with mock.patch.object(table, "_clear", side_effect=Stopped), pytest.raises(Stopped):
+        table.replace([], facts(*ADDED))
+    [staging] = change_files(warehouse).glob("staged-*")
+    staged, before = {file.name for file in staging.glob("*/*.parquet")}, files_by_partition(table)
+
+    with mock.patch.object(Location, "exists", lambda at: staging.name not in at.path):
+        with pytest.raises(UnfinishedChange, match="without"):
+            table.recover()
+    assert files_by_partition(table) == before
+
+    table.recover()
+    assert len(staged) > 0 and staged <= set().union(*files_by_partition(table).values())
+    assert not table.spark.catalog.tableExists(f"{table.name}_superseded")
+
+
 def test_a_swap_stopped_before_its_confirmation_brings_no_emptied_day_back(warehouse, table):
     with mock.patch.object(Journal, "finish", side_effect=Stopped), pytest.raises(Stopped):
         table.replace([SECOND], facts())

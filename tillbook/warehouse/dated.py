@@ -9,7 +9,6 @@ table refuses to be read.
 
 import logging
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +19,12 @@ from tillbook.sources.files import Location, NewFolder, Usage
 from tillbook.sources.partitions import NO_VALUE, partition_value
 from tillbook.warehouse.journal import Batch, Change, Journal
 from tillbook.warehouse.specs import TableSpec
-from tillbook.warehouse.tables import REPLACE_ALL, Table, sql_text
+from tillbook.warehouse.tables import Table, sql_text
 
 log = logging.getLogger(__name__)
 
 STAGED = "staged"
 
-# Emptying a day is a write without rows, whose time is all waiting.
-DAYS_EMPTIED_AT_ONCE = 8
-
 
 class UnfinishedChange(Exception):
     """A table was read while a job is changing it, or after that job stopped midway."""
@@ -162,10 +158,12 @@ class DatedTable(Table):
                 staging.remove()
 
     def _complete(self, change: Change) -> None:
+        staging = Location(self.spark, change.staging)
+        if not staging.exists():
+            raise UnfinishedChange(f"{self.name} cannot be completed without {staging.path}")
         if change.superseded and not self._journal.is_cleared():
             self._clear(change)
             self._journal.confirm_cleared()
-        staging = Location(self.spark, change.staging)
         self._folder.make_folder()
         for day in sorted(change.filled, key=str, reverse=True):
             self._move_in(staging, day)
@@ -173,26 +171,24 @@ class DatedTable(Table):
         self._journal.finish()
 
     def _clear(self, change: Change) -> None:
-        """Have Spark overwrite the superseded days with no rows."""
-        column = self.spec.partition_by
-        nothing = self.spark.createDataFrame([], self.spec.schema).limit(0)
-        if self._catalog_days() <= change.superseded:
-            self._insert(nothing, REPLACE_ALL)
-            return
-
-        def empty_folder(day: Day) -> None:
-            writer = nothing.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            writer.parquet(f"{self.location}/{self._folder_name(day)}", "overwrite", column)
-
-        with ThreadPoolExecutor(DAYS_EMPTIED_AT_ONCE) as pool:
-            list(pool.map(empty_folder, change.superseded & change.filled))
-        for partition in map(self._partition, change.superseded - change.filled):
-            # Dropping a partition of an external table would leave its rows in their files.
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}",
-                nothing=nothing.drop(column),
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        """Overwrite the superseded days with no rows.
+
+        A statement can name one partition or all, so it is run on a table of just those days.
+        """
+        folders = {self._partition(day): self._folder_name(day) for day in change.superseded}
+        located = " ".join(
+            f"{partition} LOCATION {sql_text(f'{self.location}/{name}')}"
+            for partition, name in folders.items()
+        )
+        days = Table(self.spark, self.spec, f"{self.name}_superseded", f"{change.staging}/none")
+        self.spark.sql(f"DROP TABLE IF EXISTS {days.name}")
+        days.create()
+        self.spark.sql(f"ALTER TABLE {days.name} ADD {located}")
+        # Spark takes a table without a folder of its own to be empty already.
+        Location(self.spark, days.location).make_folder()
+        days.overwrite(self.spark.createDataFrame([], self.spec.schema).limit(0))
+        self.spark.sql(f"DROP TABLE {days.name}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(folders)}")
 
     def _move_in(self, staging: Location, day: Day) -> None:
         name = self._folder_name(day)
