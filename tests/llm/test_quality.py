@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -99,13 +100,14 @@ def test_empty_tables(spark):
     assert quality.assess(documents([]), []).collect() == []
 
 
-def test_rules_keep_good_and_reject_junk_on_held_out_labels(spark, large_data):
+@pytest.mark.parametrize("examples, junk_kept", [(400, 0.03), (quality.MAX_EXAMPLES, 0.02)])
+def test_rules_keep_good_and_reject_junk_on_held_out_labels(spark, large_data, examples, junk_kept):
     corpus, labels = (read_table(spark, large_data, name) for name in ("documents", "labels"))
-    rules = quality.learn_rules(corpus, labels.where("doc_id % 2 = 0"))
+    rules = quality.learn_rules(corpus, labels.where("doc_id % 2 = 0"), examples)
     verdicts = quality.assess(corpus, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     beyond_base = verdicts.where("quality = 1 AND NOT base_failed")
-    assert kept[0] < 0.02
+    assert kept[0] < junk_kept
     assert beyond_base.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.995
 
 

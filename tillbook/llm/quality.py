@@ -30,7 +30,8 @@ def learn_rules(
 
     The examples are the ``max_examples`` labelled ids with the lowest hashes; only their features
     reach the submitting process. Null ids, other labels and ids labelled both ways are ignored, and
-    repeated rows count once. With no examples of one kind there are no rules.
+    repeated rows count once. The base rule heads the list, so the examples that it covers are set
+    aside first. With no examples of one kind left there are no rules.
     """
     examples = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -47,7 +48,8 @@ def learn_rules(
         measured = labelled.select("doc_id", "junk", counts_of(whole_text()).alias("counts"))
         features = features_of(F.col("counts"))
         table = (
-            measured.distinct()
+            measured.where(~_fails_base(F.col("counts")))
+            .distinct()
             .orderBy(F.xxhash64("doc_id", "counts"))
             .limit(max_examples)
             .select("junk", *(value.alias(name) for name, value in features.items()))
