@@ -8,12 +8,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, library_ids
 from tillbook.llm import queries
-from tillbook.llm.tokenizing import document_encoder, tokenizer_file
+from tillbook.llm.tokenizing import TextEncoder, as_token_bytes, document_encoder, tokenizer_file
 
 
 def awkward_texts() -> list[str | None]:
     random, alphabet = Random(3), [*"  \n\t'.,!sSta1éΣİ \u0085 \x1c日̸́", "'ll"]
-    return ODD_TEXTS + ["".join(random.choices(alphabet, k=n % 25)) for n in range(4000)]
+    mixed = ["".join(random.choices(alphabet, k=n % 25)) for n in range(4000)]
+    every_short_character = [f"the{c}= x{c}  {c}<\u0338 {c}.." for c in map(chr, range(0x900))]
+    return ODD_TEXTS + mixed + every_short_character
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.STORAGE_TOKENIZER])
@@ -29,3 +31,26 @@ def test_a_tokenizer_that_marks_the_start_is_given_whole_texts(spark, tmp_path):
     tokenizer.save(path := str(tmp_path / "prefixed.json"))
     ids = document_encoder(spark, path, 9)(pa.array(awkward_texts()))
     assert ids.lists().to_pylist() == library_ids(path, awkward_texts(), 9)
+
+
+def test_added_tokens_are_never_cut(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    tokenizer.add_tokens(["<tool>", "New York"])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    texts = ["a <tool> from New York"]
+    ids = document_encoder(spark, path, 2)(pa.array(texts))
+    assert ids.lists().to_pylist() == library_ids(path, texts)
+
+
+def test_a_word_is_encoded_once_however_often_it_occurs():
+    asked = []
+
+    def one_id_per_byte(chunks: pa.Array) -> pa.Array:
+        asked.extend(chunks.to_pylist())
+        return as_token_bytes(list(map(list, chunks.to_pylist())))
+
+    encoder = TextEncoder(one_id_per_byte)
+    asked.clear()
+    for text in ("The cat, the café cat!", "The café!"):
+        assert encoder.encode(pa.array([text])).values.tolist() == list(text.encode())
+    assert b"|".join(asked).decode() == "The| cat|,| the| café|!"

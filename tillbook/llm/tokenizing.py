@@ -5,7 +5,8 @@ word ends, the distinct chunks are encoded, and the ids are gathered back into t
 """
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
@@ -25,8 +26,20 @@ REMEMBERED_CHUNKS = 1_500_000
 # The tokenizers library is given this many chunks in a call.
 CHUNKS_PER_CALL = 256
 
+# The signs that end a word. An apostrophe may continue it.
+SIGNS = string.punctuation.replace("'", "")
+
+# Texts are cut only after characters of one or two bytes.
+SHORT_CHARACTERS = "".join(map(chr, range(0x21, 0x800)))
+
 # A tokenizer is given chunks only if that makes no difference on this text.
-PROBE = "It's one of the  2 000 tests, e.g. of A.B.,c and é . \n\n Go.\tOn,\r\n in the end... "
+PROBE = " ".join(
+    [
+        *(f"the{sign}of" for sign in SIGNS),
+        *(f"{character}. {character}" for character in SHORT_CHARACTERS),
+        "It's one of the  2 000 tests, e.g. of A.B.,c . \n\n Go.\tOn,\r\n in the end... ",
+    ]
+)
 
 # Takes an array of UTF-8 chunks and returns the ids of each, as ``TOKEN`` bytes.
 ChunkEncoder = Callable[[pa.Array], pa.Array]
@@ -44,23 +57,38 @@ def as_token_bytes(ids: list[list[int]]) -> pa.Array:
 
 
 class TextEncoder:
-    """Encodes arrays of texts, and remembers the ids of a bounded number of chunks."""
+    """Encodes arrays of texts, and remembers the ids of a bounded number of chunks.
+
+    ``whole_tokens`` are strings that the tokenizer matches before it splits a text.
+    """
 
-    def __init__(self, encode_chunks: ChunkEncoder):
+    def __init__(self, encode_chunks: ChunkEncoder, whole_tokens: Sequence[str] = ()):
         self._encode_chunks = encode_chunks
         self._memory = _ChunkMemory(REMEMBERED_CHUNKS)
-        probe = Ragged.of(pa.array([PROBE]))
-        whole, cut = (encode_chunks(each.binary()) for each in (probe, _cut_at_word_ends(probe)))
+        self._ending, self._needed = _word_end_tables()
+        probe = Ragged.of(pa.array([" ".join([*whole_tokens, PROBE])]))
+        whole, cut = (encode_chunks(each.binary()) for each in (probe, self._chunks(probe)))
         self._separable = np.array_equal(Ragged.of(whole).values, Ragged.of(cut).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         whole = Ragged.of(texts)
-        chunks = _cut_at_word_ends(whole) if self._separable else whole
+        chunks = self._chunks(whole) if self._separable else whole
         positions, distinct = numbered(chunks.binary())
         ids = Ragged.of(self._memory.ids_of(distinct, self._encode_chunks).take(positions), TOKEN)
         return Ragged(ids.values, ids.bounds[np.searchsorted(chunks.bounds, whole.bounds)])
 
+    def _chunks(self, texts: Ragged) -> Ragged:
+        """Cut before a space after a visible character, and before a sign after a letter."""
+        data = texts.values
+        needed = self._needed[data]
+        places = np.flatnonzero(needed[2:] > 0) + 2
+        ending = self._ending[data[places - 2], data[places - 1]]
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[places] = ending >= needed[places]
+        cuts[texts.bounds] = True
+        return Ragged(data, np.flatnonzero(cuts))
+
 
 class _ChunkMemory:
     """A cache that answers for whole arrays. A hash suggests an entry, whose bytes must match."""
@@ -160,18 +188,17 @@ def _library_encoder(definition: str) -> TextEncoder:
             chunks = pc.replace_with_mask(chunks, chosen, in_calls(encode, texts.filter(chosen)))
         return chunks
 
-    return TextEncoder(encode_chunks)
-
-
-def _cut_at_word_ends(texts: Ragged) -> Ragged:
-    """Cut before a space after a visible character, and before a stop or comma after a letter."""
-    data = texts.values
-    before, after = data[:-1], data[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    # No character from U+00C0 to U+07FF, which these lead bytes begin, is white space.
-    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible & (after == 0x20) | letter & ((after == ord(".")) | (after == ord(",")))
-    cuts[texts.bounds] = True
-    return Ragged(data, np.flatnonzero(cuts))
+    added = tokenizer.get_added_tokens_decoder().values()
+    return TextEncoder(encode_chunks, [token.content for token in added if not token.special])
+
+
+def _word_end_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of character that two bytes end with, and the least kind that a byte cuts after."""
+    visible, letter = 1, 2
+    ending, needed = np.zeros((256, 256), np.uint8), np.zeros(256, np.uint8)
+    for character in SHORT_CHARACTERS:
+        *lead, last = character.encode()
+        kind = letter if character.lower().isalpha() else visible * character.isprintable()
+        ending[lead or slice(None), last] = kind
+    needed[ord(" ")], needed[list(SIGNS.encode())] = visible, letter
+    return ending, needed
