@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import probminhash
 from tillbook.llm.batches import Ragged, map_slices, slices, whole_text
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import broadcast_if_small, salted_join
+from tillbook.operators.joins import salted_join, sieve
 from tillbook.scratch import Store, materialize, workspace
 
 # Each side of a tile holds about this much text. Short texts are counted as longer than they are,
@@ -112,10 +112,10 @@ def deduplicate(documents: DataFrame, settings: Settings = Settings()) -> DataFr
         sketches = store(_sketches(documents, settings), "sketches")
         copies = materialize(_copied_texts(documents, sketches, settings, store), "copies")
     rows = documents.select(F.struct("*").alias("row"), _fingerprint().alias("fingerprint"))
-    judged = rows.join(broadcast_if_small(copies, 64), "fingerprint", "left")
-    leading = judged.where(F.col("leads") & F.col("row.doc_id").eqNullSafe(F.col("class_id")))
-    single = judged.where(F.col("leads").isNull())
-    return single.unionByName(leading.dropDuplicates(["fingerprint"])).select("row.*")
+    suspected, single = sieve(rows, copies, ["fingerprint"])
+    judged = salted_join(materialize(suspected, "suspected"), copies, ["fingerprint"], "left")
+    staying = judged.where("leads IS NULL OR leads AND row.doc_id <=> class_id")
+    return single.select("row.*").union(staying.dropDuplicates(["fingerprint"]).select("row.*"))
 
 
 def _fingerprint() -> Column:
@@ -189,13 +189,8 @@ def _profiles(
                     }
                 )
 
-    wanted = texts.join(members, "node", "semi")
-    keys = store(wanted.select("node", "first_id", "fingerprint"), "wanted")
-    rows = documents.select("doc_id", whole_text().alias("text"), _fingerprint().alias("found"))
-    is_wanted = F.expr("found = fingerprint AND doc_id <=> first_id")
-    fetched = rows.join(broadcast_if_small(keys, 64), is_wanted).select("node", "text").distinct()
-    fetched = store(fetched.join(texts.select("node", "signature"), "node"), "fetched")
-
+    wanted = store(texts.join(members, "node", "semi"), "wanted")
+    fetched = store(_with_text(wanted, documents), "fetched")
     own_shares = (
         fetched.select("node", "text")
         .mapInArrow(shares, "node long, shingle long, share double")
@@ -211,6 +206,18 @@ def _profiles(
     return store(profiles.withColumn("central", own <= allowed / 2).drop("own"), "profiles")
 
 
+def _with_text(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Fetch each text from its first document, so that its other copies are not shuffled."""
+
+    def origin(fingerprint: Column, doc_id: str) -> Column:
+        return F.struct(fingerprint.alias("fingerprint"), F.col(doc_id).alias("id")).alias("origin")
+
+    wanted = texts.select("node", "signature", origin(F.col("fingerprint"), "first_id"))
+    rows = documents.select(whole_text().alias("text"), origin(_fingerprint(), "doc_id"))
+    likely, _ = sieve(rows, wanted, ["origin"])
+    return likely.dropDuplicates(["origin"]).join(wanted, "origin").drop("origin")
+
+
 def _linked(members: DataFrame, profiles: DataFrame, settings: Settings, store: Store) -> DataFrame:
     """``node`` and ``component`` for all texts that have a link."""
     members = store(members.withColumn("component", F.col("node")), "members")
