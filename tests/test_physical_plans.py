@@ -2,13 +2,15 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from tests.rows import fact, facts
-from tillbook.plans.loads import import_history
+from tillbook.plans import loads
 from tillbook.registry import all_queries
 from tillbook.reports.monthly import weekly_report
+from tillbook.sources.declarations import WEB_EVENTS
 from tillbook.session import temporary_settings
 
 
@@ -54,6 +56,15 @@ def test_top_items_are_cut_before_they_are_shuffled(plan_of):
 
 
 def test_a_period_report_lists_only_the_files_of_its_days(warehouse):
-    import_history(warehouse, facts(*map(fact, ["20241101", "20241102", "20241103", None])))
+    loads.import_history(warehouse, facts(*map(fact, ["20241101", "20241102", "20241103", None])))
     report = weekly_report(warehouse.facts.read(), date(2024, 11, 2), date(2024, 11, 2))
     assert ["event_date=2024-11-02" in file for file in report.inputFiles()] == [True]
+
+
+def test_old_shards_are_checked_for_invalid_days_without_their_lists(warehouse, small_data, capsys):
+    with mock.patch.object(loads, "add_screened") as add:
+        loads.load_incremental(warehouse, WEB_EVENTS.read(warehouse.spark, small_data))
+    add.call_args.args[1].explain("formatted")
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", capsys.readouterr().out)
+    unpruned = [columns for filters, columns in scans if "GreaterThan(" not in filters]
+    assert len(unpruned) == 1 and "array" not in unpruned[0]
