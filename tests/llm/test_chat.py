@@ -12,6 +12,7 @@ from tests.rows import frame
 from tillbook.llm import chat
 from tillbook.llm.queries import chat_round_trip
 from tillbook.llm.tables import read_table
+from tillbook.operators import running
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -37,6 +38,15 @@ def test_turns_of_one_role_merge_wherever_parts_are_cut(spark, turns_per_part):
     assert covered == ["a<\\\\b", "", "é"]
 
 
+def test_repeated_and_missing_turn_numbers_overfill_no_part(spark, monkeypatch):
+    monkeypatch.setattr(running, "SLICE_ROWS", 50)
+    rows = [(None, turn, "assistant", f"{n % 3}") for turn in (None, 5, 6) for n in range(90)]
+    rows += [(None, 5, "user", "between"), (None, 40, "user", "later")]
+    parts = chat.format_parts(frame(TURNS, rows), turns_per_part=8)
+    assert parts.agg(F.max(F.size("loss_spans"))).first()[0] == 8
+    assert whole(rows, 8) == whole(rows, 256)
+
+
 def test_no_text_or_role_can_forge_a_turn(spark):
     random = Random(1)
     bits = [*"<<||\\\\>\n%+ é", chat.START, chat.SEPARATOR, chat.END, "assistant"]

@@ -8,8 +8,8 @@ Every control string starts with ``<|``. Inside texts a backslash is put after e
 followed by ``|`` or by a backslash, and roles are URL-encoded. So no text can forge a turn, and the
 original turns can be read back exactly.
 
-A conversation is formatted in parts of a bounded range of turn numbers, whose texts put end to end
-are the conversation. One very long conversation is thus spread over many tasks.
+A conversation is formatted in parts of a bounded number of turns, whose texts put end to end are
+the conversation. One very long conversation is thus spread over many tasks.
 """
 
 import re
@@ -17,14 +17,16 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import sieve
 from tillbook.operators.projection import select_once
+from tillbook.operators.running import with_preceding
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 TURNS_PER_PART = 256
 
-# Turns without a number make up the last part.
-LAST_PART = 2**63 - 1
+# Turns without a number make up the last range.
+LAST_RANGE = 2**63 - 1
 
 
 def format_parts(
@@ -32,21 +34,15 @@ def format_parts(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part`` (ascending), ``is_whole`` (if it is the only part), ``text`` and
+    Returns ``conv_id``, ``part`` (to sort by), ``is_whole`` (if it is the only part), ``text`` and
     ``loss_spans``: the ``start`` and ``end``, in code points, of each text of the trained role.
 
     Null roles and texts are empty, null turns come last, and rows without ``conv_id`` form one
     conversation. Rows with the same turn are ordered by role, then text, and repeated rows all
     stay. Other columns are ignored, and an empty table gives no rows.
     """
-    part = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
-    rows = turns.select(
-        "conv_id",
-        F.coalesce(part, F.lit(LAST_PART)).alias("part"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_part)
     entry = F.when(F.col("role").isNotNull(), F.struct("turn", "role", "text"))
     parts = (
         rows.unionByName(_neighbouring_roles(rows), allowMissingColumns=True)
@@ -103,6 +99,29 @@ def text_under_loss(text: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``part``: the row's range of turn numbers, and its section of that range.
+
+    Only ranges that repeated or missing numbers have overfilled need their rows counted off.
+    """
+
+    def whole_parts_in(name: str) -> Column:
+        return F.call_function("div", F.col(name).cast("long"), F.lit(size))
+
+    key = ["conv_id", "range"]
+    rows = rows.withColumn("range", F.coalesce(whole_parts_in("turn"), F.lit(LAST_RANGE)))
+    overfilled = rows.groupBy(*key).count().where(F.col("count") > size)
+    counted = rows.withColumn("before", F.lit(0))
+    if not overfilled.isEmpty():
+        crowded, others = sieve(counted, overfilled, key)
+        crowded = crowded.withColumn("copy", F.monotonically_increasing_id())
+        order = ["turn", "role", "text", "copy"]
+        ranked = with_preceding(crowded, key, order, sums={"before": F.lit(1)})
+        counted = others.unionByName(ranked.drop("copy"))
+    part = F.array("range", whole_parts_in("before"))
+    return counted.withColumn("part", part).drop("range", "before")
+
+
 def _neighbouring_roles(rows: DataFrame) -> DataFrame:
     """For the parts of long conversations, the roles that speak just before and after them."""
     edges = rows.groupBy("conv_id", "part").agg(
