@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import huffman
 from tillbook.llm.batches import Ragged, map_slices, per_worker, running_total, slices, whole_text
-from tillbook.llm.tokenizing import TOKEN, document_encoder
+from tillbook.llm.tokenizing import document_encoder, narrowest_id_type
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.scratch import working_copy
 
@@ -45,17 +45,20 @@ def write(
     """
     spark = documents.sparkSession
     encode = document_encoder(spark, tokenizer_path, end_id)
-    tokenized = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        map_slices(lambda texts: encode(texts).binary(), whole_text(), "binary").alias("tokens"),
-    )
-    with working_copy(tokenized, "tokens") as stored:
-        counts = _token_counts(stored)
+    id_type = narrowest_id_type(tokenizer_path, end_id)
+
+    def tokenize(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return Ragged(ids.values.astype(id_type), ids.bounds).binary()
+
+    tokens = map_slices(tokenize, whole_text(), "binary").alias("tokens")
+    with working_copy(documents.select(F.col("doc_id").cast("long"), tokens), "tokens") as stored:
+        counts = _token_counts(stored, id_type)
         lengths = huffman.code_lengths(counts, max_bits)
         used = np.flatnonzero(counts)
         code = pa.table({"token_id": used, "occurrences": counts[used], "bits": lengths[used]})
         spark.createDataFrame(code, CODE_SCHEMA).coalesce(1).write.parquet(f"{path}/code")
-        _in_order(_coded(stored, lengths)).write.parquet(f"{path}/documents")
+        _in_order(_coded(stored, id_type, lengths)).write.parquet(f"{path}/documents")
 
     # This window sees one row per file.
     written = spark.read.schema(DOCUMENTS_SCHEMA).parquet(f"{path}/documents")
@@ -110,14 +113,15 @@ def read(spark: SparkSession, path: str, start: int = 0, stop: int | None = None
     )
 
 
-def _token_counts(tokenized: DataFrame) -> np.ndarray:
+def _token_counts(tokenized: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs. Each task sends, and the result has, one count per id at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch[0]):
-                counts = np.bincount(Ragged.of(batch[0][part], TOKEN).values, minlength=len(totals))
+                ids = Ragged.of(batch[0][part], id_type)
+                counts = np.bincount(ids.values, minlength=len(totals))
                 counts[: len(totals)] += totals
                 totals = counts
         used = np.flatnonzero(totals)
@@ -134,13 +138,13 @@ def _by_id(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
     return spread
 
 
-def _coded(tokenized: DataFrame, lengths: np.ndarray) -> DataFrame:
+def _coded(tokenized: DataFrame, id_type: np.dtype, lengths: np.ndarray) -> DataFrame:
     code = per_worker(tokenized.sparkSession, huffman.Code, lengths)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[part] for part in slices(batch["tokens"])):
-                ids = Ragged.of(rows["tokens"], TOKEN)
+                ids = Ragged.of(rows["tokens"], id_type)
                 payload, checkpoints = code().encode(ids)
                 yield pa.record_batch(
                     {name: rows[name] for name in ("doc_id", "content", "place")}

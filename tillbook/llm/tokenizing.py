@@ -147,6 +147,12 @@ def document_encoder(
     return encode
 
 
+def narrowest_id_type(tokenizer_path: str, end_id: int) -> np.dtype:
+    """The smallest unsigned integers that hold all ids of a ``document_encoder``."""
+    ids = Tokenizer.from_file(tokenizer_path).get_vocab().values()
+    return np.min_scalar_type(max(end_id, *ids)).newbyteorder("<")
+
+
 def _library_encoder(definition: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
