@@ -87,8 +87,9 @@ def as_list(values: pa.Array) -> list:
 
 
 def slices(rows: pa.Array, scale: int = 1) -> Iterator[slice]:
-    """Cut strings or binary values into runs of at most ``scale * SLICE_BYTES`` plus one row."""
-    starts = running_total(pc.binary_length(rows).fill_null(0).to_numpy())[:-1] // scale
+    """Cut rows into runs of at most ``scale * SLICE_BYTES`` bytes or list entries, plus one row."""
+    sizes = rows.value_lengths() if pa.types.is_nested(rows.type) else pc.binary_length(rows)
+    starts = running_total(sizes.fill_null(0).to_numpy())[:-1] // scale
     cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1).tolist(), len(rows)]
     return map(slice, cuts, cuts[1:])
 
@@ -96,7 +97,7 @@ def slices(rows: pa.Array, scale: int = 1) -> Iterator[slice]:
 def map_slices(
     function: Callable[[pa.Array], pa.Array], rows: Column, result_type: str, scale: int = 1
 ) -> Column:
-    """Apply a function of whole arrays to a string or binary column, slice by slice."""
+    """Apply a function of whole arrays to a string, binary or array column, slice by slice."""
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[part]) for part in slices(batch, scale)])

@@ -60,7 +60,6 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     tokens = pa.table({"id": list(ranks.values()), "bytes": list(ranks)})
     vocabulary = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.arrow_udf("binary")
     def bytes_of(ids: pa.Array) -> pa.Array:
         known, strings = (column.combine_chunks() for column in vocabulary.value.columns)
         parts = strings.take(pc.index_in(ids.flatten(), known.cast(ids.type.value_type)))
@@ -68,7 +67,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         joined = pc.binary_join(Ragged(parts, bounds).lists(), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    return encoded.withColumn("decoded", bytes_of("ids"))
+    return encoded.withColumn("decoded", map_slices(bytes_of, F.col("ids"), "binary"))
 
 
 class RankQueue:
