@@ -91,7 +91,9 @@ def slices(rows: pa.Array, scale: int = 1) -> Iterator[slice]:
     sizes = rows.value_lengths() if pa.types.is_nested(rows.type) else pc.binary_length(rows)
     starts = running_total(sizes.fill_null(0).to_numpy())[:-1] // scale
     cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1).tolist(), len(rows)]
-    return map(slice, cuts, cuts[1:])
+    _return_free_memory()
+    yield from map(slice, cuts, cuts[1:])
+    _return_free_memory()
 
 
 def map_slices(
@@ -125,3 +127,9 @@ def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
         return slot["built"]
 
     return built
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak of every earlier stage."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -8,6 +8,7 @@ the pieces are shuffled once and never gathered.
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import packing_plan
-from tillbook.llm.batches import Ragged, map_slices, ranges, whole_text
+from tillbook.llm.batches import Ragged, ranges, slices, whole_text
 from tillbook.llm.tokenizing import TOKEN, document_encoder
 from tillbook.scratch import materialize
 
@@ -34,24 +35,28 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     encode = document_encoder(documents.sparkSession, tokenizer_path, end_id)
 
-    def cut(texts: pa.Array) -> pa.Array:
-        ids = encode(texts)
+    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = encode(rows["text"])
         counts = (ids.sizes + capacity - 1) // capacity
         piece = ranges(0, counts)
         shortfall = np.repeat(counts * capacity - ids.sizes, counts)
         start = np.maximum(piece * capacity - shortfall, 0)
         length = (piece + 1) * capacity - shortfall - start
         fields = {
+            "doc_id": rows["doc_id"].take(np.repeat(np.arange(len(counts)), counts)),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": length,
             "tokens": Ragged.sized(ids.values, length).binary(),
         }
-        return Ragged.sized(pa.record_batch(fields).to_struct_array(), counts).lists()
+        return pa.record_batch(fields)
 
-    kind = "array<struct<piece: int, start: long, length: long, tokens: binary>>"
-    pieces = documents.select("doc_id", map_slices(cut, whole_text(), kind).alias("pieces"))
-    return pieces.select("doc_id", F.inline("pieces"))
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cut(batch[part]) for batch in batches for part in slices(batch["text"]))
+
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    schema = "doc_id long, piece int, start long, length long, tokens binary"
+    return texts.mapInArrow(cut_all, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
