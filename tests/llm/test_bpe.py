@@ -67,6 +67,20 @@ def test_cutting_at_word_ends_and_forgetting_words_change_nothing(ranks, monkeyp
         assert ids == list(map(expected.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    expected = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    ids = bpe._encoder(BYTES, kind, bpe.too_new()).encode(pa.array([text]))
+    assert ids.values.tolist() == expected.encode_ordinary(text)
+
+
+def test_the_newest_letters_and_digits_encode_as_in_the_library(spark, ranks):
+    rows = list(enumerate(f"it{new}'s 1{new}2 .{new}'t" for new in "\u0558\U00011de0\U000323b0"))
+    expected = [(n, library(ranks).encode_ordinary(text)) for n, text in rows]
+    assert_same_rows(bpe.encode(documents(rows), ranks).select("doc_id", "ids"), expected)
+
+
 @pytest.mark.parametrize("file", [queries.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_encode_as_in_the_library_and_decode_exactly(as_if_large, file):
     ranks, rows = bpe.read_ranks(tokenizer_file(file)), odd_rows()

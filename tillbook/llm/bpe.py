@@ -7,14 +7,18 @@ almost linearly with its length. Neither direction shuffles.
 """
 
 import base64
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from tillbook.llm.batches import Ragged, as_list, map_slices, per_worker, running_total, whole_text
 from tillbook.llm.tokenizing import TextEncoder, as_token_bytes
@@ -22,6 +26,9 @@ from tillbook.llm.tokenizing import TextEncoder, as_token_bytes
 # The pre-tokens of the common 50k vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that no version of Unicode will ever assign.
+UNASSIGNED = 0xFFFF
+
 WORD_BITS = 256
 BITS = [1 << bit for bit in range(WORD_BITS)]
 
@@ -33,6 +40,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def too_new() -> str:
+    """The characters that ``regex`` knows, but that the tokenizer libraries take for unassigned.
+
+    Those are built on an older version of Unicode, so they split such letters and digits as signs.
+    """
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    everything = code_points.decode("utf-32-le", "surrogatepass")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", everything)
+    return normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str(assigned)
+
+
 def encode(
     documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -42,7 +61,7 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    encoder = per_worker(documents.sparkSession, _encoder, dict(ranks), pattern)
+    encoder = per_worker(documents.sparkSession, _encoder, dict(ranks), pattern, too_new())
 
     def ids_of(texts: pa.Array) -> pa.Array:
         ids = encoder().encode(texts)
@@ -149,13 +168,14 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
     return ids
 
 
-def _encoder(ranks: dict[bytes, int], pattern: str) -> TextEncoder:
+def _encoder(ranks: dict[bytes, int], pattern: str, unassigned: str = "") -> TextEncoder:
     pre_tokens, queue = regex.compile(pattern).finditer, RankQueue(max(ranks.values()))
+    masks = dict.fromkeys(map(ord, unassigned), UNASSIGNED)
 
     def ids_of(chunk: bytes) -> list[int]:
-        ids = []
-        for match in pre_tokens(chunk.decode()):
-            ids += merge_pairs(match[0].encode(), ranks, queue)
+        ids, text = [], chunk.decode()
+        for match in pre_tokens(text if text.isascii() else text.translate(masks)):
+            ids += merge_pairs(text[match.start() : match.end()].encode(), ranks, queue)
         return ids
 
     return TextEncoder(lambda chunks: as_token_bytes(list(map(ids_of, as_list(chunks)))))
