@@ -152,7 +152,7 @@ def test_an_invalid_day_is_reported_from_a_shard_before_the_mark_too(loaded, inv
 def test_a_null_user_refuses_a_load_only_on_request(warehouse):
     source = events(event(), event(user=None))
     with pytest.raises(LoadRefused) as refusal:
-        loads.load_full(warehouse, source, LoadOptions(require_user=True))
+        loads.load_full(warehouse, source, LoadOptions(incomplete="refuse"))
     assert refusal.value.issues == {"missing_user": 1} and warehouse.facts.read().isEmpty()
     assert loads.load_full(warehouse, source, STRICT).facts == 2
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from tillbook.cli import commands
 from tillbook.events.selection import DELETION_MARKER
+from tillbook.plans.audit import INCOMPLETE_CHOICES, KEEP
 from tillbook.plans.derived import DERIVED_TABLES
 from tillbook.plans.runs import LAYERS
 from tillbook.plans.upkeep import TARGET_FILE_BYTES
@@ -53,7 +54,7 @@ def _parser() -> ArgumentParser:
 
     command(commands.setup, _warehouse)
 
-    history = command(commands.import_history, _warehouse)
+    history = command(commands.import_history, _warehouse, _incomplete)
     history.add_argument("path", help="Parquet files with the columns of the facts table")
     history.add_argument("--replace", action="store_true", help="discard the stored facts")
 
@@ -131,7 +132,12 @@ def _marker(parser: ArgumentParser) -> None:
 def _load(parser: ArgumentParser) -> None:
     _marker(parser)
     parser.add_argument("--strict", action="store_true", help="refuse a batch with any issue")
-    parser.add_argument("--require-user", action="store_true", help="refuse one with a null user")
+    _incomplete(parser)
+
+
+def _incomplete(parser: ArgumentParser) -> None:
+    text = "what to do about facts without a date or a user"
+    parser.add_argument("--incomplete", choices=INCOMPLETE_CHOICES, default=KEEP, help=text)
 
 
 def _batch(parser: ArgumentParser) -> None:

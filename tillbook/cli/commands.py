@@ -49,7 +49,8 @@ def import_history(arguments: Namespace) -> Outcome:
     """Start the facts table from earlier facts."""
     warehouse = _warehouse(arguments)
     history = PURCHASE_HISTORY.read_path(warehouse.spark, arguments.path)
-    loads.import_history(warehouse, history, arguments.replace)
+    options = LoadOptions(incomplete=arguments.incomplete)
+    loads.import_history(warehouse, history, arguments.replace, options)
     return {"mark": loads.high_water_mark(warehouse)}
 
 
@@ -187,7 +188,7 @@ def _events(arguments: Namespace) -> DataFrame:
 
 
 def _options(arguments: Namespace) -> LoadOptions:
-    return LoadOptions(arguments.marker, arguments.strict, arguments.require_user)
+    return LoadOptions(arguments.marker, arguments.strict, arguments.incomplete)
 
 
 def _loaded(result: LoadResult) -> Outcome:

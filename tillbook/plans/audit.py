@@ -3,35 +3,48 @@
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.events.facts import loadable
 from tillbook.events.selection import DELETION_MARKER
 from tillbook.functions.days import Day
+from tillbook.functions.measures import none_null
 from tillbook.quality.assertions import matching_rows
 from tillbook.quality.blockers import ROW_ISSUES
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.journal import Batch
 
 log = logging.getLogger(__name__)
 
-MISSING_USER = "missing_user"
+# What a load can do about facts that lack a required column.
+KEEP, REFUSE, SET_ASIDE = INCOMPLETE_CHOICES = ("keep", "refuse", "set-aside")
+
+MISSING_VALUES = {"missing_date": "event_date IS NULL", "missing_user": "user_pseudo_id IS NULL"}
 
 
 @dataclass(frozen=True)
 class LoadOptions:
     """The text that marks deleted rows, and whether any issue refuses the whole batch.
 
-    A purchase without a user is no issue, unless ``require_user`` has it refuse the batch.
+    By default ``incomplete`` facts, those without a date or a user, are kept like any other. They
+    can instead refuse their whole batch, or be set aside while the rest is loaded.
     """
 
     marker: str = DELETION_MARKER
     strict: bool = False
-    require_user: bool = False
+    incomplete: str = KEEP
 
     def __post_init__(self) -> None:
         if not self.marker:
             raise ValueError("an empty marker would mark every medium as deleted")
+        if self.incomplete not in INCOMPLETE_CHOICES:
+            raise ValueError(f"incomplete must be one of {INCOMPLETE_CHOICES}")
+
+    def admits(self) -> Column:
+        """Whether a fact may enter the facts table."""
+        return F.lit(True) if self.incomplete == KEEP else none_null(*specs.FACTS.required_columns)
 
 
 LENIENT = LoadOptions()
@@ -69,6 +82,7 @@ def audit(
     screened: DataFrame,
     options: LoadOptions,
     more_issues: DataFrame | None = None,
+    batch: Batch = None,
 ) -> LoadResult:
     """Count a stored batch of screened purchases and report its issues.
 
@@ -76,15 +90,45 @@ def audit(
     purchases with an invalid day are left out and an ambiguous session is loaded as null.
     ``more_issues`` are further rows of ``reason``, ``day_text`` and ``purchases`` to report.
     """
-    checks = ROW_ISSUES | ({MISSING_USER: "user_pseudo_id IS NULL"} if options.require_user else {})
-    doubtful = F.count_if(F.expr(" OR ".join(checks.values()))).alias("doubtful")
-    per_day = screened.groupBy("event_date").agg(F.count("*").alias("rows"), doubtful).collect()
+    doubtful = F.count_if(F.expr(" OR ".join(ROW_ISSUES.values()))).alias("doubtful")
+    admitted = F.count_if(options.admits()).alias("rows")
+    days = screened.groupBy("event_date").agg(admitted, doubtful).collect()
     issues = {}
-    if more_issues is not None or any(day.doubtful for day in per_day):
-        issues = _record_issues(warehouse, matching_rows(screened, checks, "reason"), more_issues)
-    if issues and options.strict or MISSING_USER in issues:
+    if more_issues is not None or any(day.doubtful for day in days):
+        found = matching_rows(screened, ROW_ISSUES, "reason")
+        issues = _record_issues(warehouse, found, more_issues)
+    if issues and options.strict:
+        raise LoadRefused(issues)
+    issues |= enforce_required(warehouse, loadable(screened), options, batch)
+    per_day = {day.event_date: day.rows for day in days if day.event_date and day.rows}
+    return LoadResult(per_day, issues)
+
+
+def enforce_required(
+    warehouse: Warehouse, facts: DataFrame, options: LoadOptions, batch: Batch = None
+) -> dict[str, int]:
+    """Refuse a batch with incomplete facts or set those aside, as asked, and return their counts.
+
+    ``incomplete_facts`` is a log: a row is entered by every load that meets it, unless that load
+    repeats a ``batch``.
+    """
+    if options.incomplete == KEEP:
+        return {}
+    incomplete = facts.where(~options.admits())
+    as_written = incomplete.withColumn("day_text", F.date_format("event_date", "yyyyMMdd"))
+    issues = _record_issues(warehouse, matching_rows(as_written, MISSING_VALUES, "reason"), None)
+    if issues and options.incomplete == REFUSE:
         raise LoadRefused(issues)
-    return LoadResult({day.event_date: day.rows for day in per_day if day.event_date}, issues)
+    if issues:
+        names = (F.when(F.col(name).isNull(), name) for name in specs.FACTS.required_columns)
+        notes = {
+            "missing_columns": F.array_compact(F.array(*names)),
+            "found_at": F.current_timestamp(),
+            "found_day": F.current_date(),
+        }
+        set_aside = warehouse.for_writing(specs.INCOMPLETE_FACTS)
+        set_aside.append(incomplete.withColumns(notes), batch=batch)
+    return issues
 
 
 def _record_issues(

@@ -17,7 +17,7 @@ from tillbook.events.selection import PURCHASE
 from tillbook.functions.days import Day, day_text, parse_day
 from tillbook.operators.layout import group_sizes
 from tillbook.operators.merge import KeyedMerge
-from tillbook.plans.audit import LENIENT, LoadOptions, LoadResult, audit
+from tillbook.plans.audit import LENIENT, LoadOptions, LoadResult, audit, enforce_required
 from tillbook.quality.blockers import AMBIGUOUS_MATCH
 from tillbook.scratch import cached, working_copy, workspace
 from tillbook.sources.feed import parse_lines
@@ -29,12 +29,20 @@ from tillbook.warehouse.specs import FACTS, UNREADABLE_LINES
 FIRST_MARK = date(1970, 1, 1)
 
 
-def import_history(warehouse: Warehouse, history: DataFrame, replace: bool = False) -> None:
-    """Start the facts table from files of facts whose raw events are gone, keeping every row."""
+def import_history(
+    warehouse: Warehouse, history: DataFrame, replace: bool = False, options: LoadOptions = LENIENT
+) -> None:
+    """Start the facts table from files of facts whose raw events are gone.
+
+    Every row is kept, unless the ``options`` enforce the required columns.
+    """
     facts = warehouse.for_writing(FACTS)
     if facts.days() and not replace:
         raise ValueError(f"{facts.name} already holds facts")
-    facts.overwrite(history, group_sizes(history, FACTS.partition_by))
+    enforce_required(warehouse, history, options)
+    admitted = history.where(options.admits())
+    write = facts.overwrite if replace else facts.append
+    write(admitted, group_sizes(admitted, FACTS.partition_by))
 
 
 def high_water_mark(warehouse: Warehouse) -> date:
@@ -106,8 +114,8 @@ def add_screened(
     if facts.has_batch(batch):
         return LoadResult()
     with cached(screened):
-        result = audit(warehouse, screened, options)
-        facts.append(loadable(screened), result.per_day, batch)
+        result = audit(warehouse, screened, options, batch=batch)
+        facts.append(loadable(screened).where(options.admits()), result.per_day, batch)
     return result
 
 
@@ -128,11 +136,11 @@ def upsert(
         return LoadResult()
     flattened = screen_purchases(restated, options.marker, [VERSION])
     with cached(flattened) as screened, workspace(warehouse.spark) as store:
-        incoming = loadable(screened, [VERSION])
+        incoming = loadable(screened, [VERSION]).where(options.admits())
         stored = facts.read_days(facts.days_of(incoming))
         merge = KeyedMerge(stored, incoming, FACT_KEY, VERSION, store)
         updates = store(merge.updates(), "updates")
-        result = audit(warehouse, screened, options, _contested(updates))
+        result = audit(warehouse, screened, options, _contested(updates), batch_id)
         facts.replace(result.days, merge.result(updates), batch=batch_id)
     return result
 
@@ -180,7 +188,7 @@ def _replace(
     with cached(screen_purchases(events, options.marker)) as screened:
         result = audit(warehouse, screened, options)
         emptied = frozenset(superseded) - result.days
-        warehouse.facts.replace(emptied, loadable(screened), result.per_day)
+        warehouse.facts.replace(emptied, loadable(screened).where(options.admits()), result.per_day)
     return LoadResult(result.per_day, result.issues, emptied)
 
 

@@ -4,13 +4,14 @@ To run them against a lasting warehouse, use the command line or the functions t
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.events.facts import purchase_facts
 from tillbook.functions.days import day_in
-from tillbook.plans import loads, reporting, runs, upkeep
+from tillbook.plans import enforcement, loads, reporting, runs, upkeep
 from tillbook.quality.reconcile import reconcile_report, reconcile_source
 from tillbook.reports.monthly import weekly_report
 from tillbook.scratch import materialize, new_folder
@@ -88,6 +89,20 @@ def facts_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read()
 
 
+def facts_required_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load history and new purchases with date and user required; returns each batch's counts.
+
+    A batch that lacks either is refused, and then loaded without the offending rows.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    history, events = PURCHASE_HISTORY.read(spark, data_dir), WEB_EVENTS.read(spark, data_dir)
+    load_history = partial(loads.import_history, warehouse, history)
+    load_events = partial(loads.load_incremental, warehouse, events)
+    first = enforcement.offer(warehouse, "history", history, load_history)
+    newer = purchase_facts(events).where(F.col("event_date") > loads.high_water_mark(warehouse))
+    return first.union(enforcement.offer(warehouse, "events", newer, load_events))
+
+
 def facts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the restated purchases into the stored history; returns the whole table."""
     warehouse = _warehouse_with_history(spark, data_dir)

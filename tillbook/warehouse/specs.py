@@ -7,7 +7,7 @@ ASSERTIONS_LAYER = "assertions"
 
 
 class Field(NamedTuple):
-    """A column. Parquet does not enforce ``required``; the assertions report breaches."""
+    """A column. The assertions check ``required``, and a load enforces it on request."""
 
     name: str
     data_type: str
@@ -68,6 +68,7 @@ ASSERTION = Field("assertion", "string", "Name of the assertion.")
 FILE_NAME = Field("file_name", "string", "Feed file that delivered the lines.")
 RESTATEMENT = Field("restatement_id", "bigint", "Version of the purchase; higher is later.")
 COPIES = Field("copies", "bigint", "Copies of the row that are added, or withdrawn if below 0.")
+FOUND_AT = Field("found_at", "timestamp", "When the load ran.")
 
 FACT_FIELDS = (DAY, MEDIUM, USER, SESSION, VALUE, TIMESTAMP, ITEMS)
 FIGURES = (
@@ -266,13 +267,27 @@ LOAD_ISSUES = TableSpec(
     layer=ASSERTIONS_LAYER,
     description="Doubtful purchases that loads have met, counted per reason and day.",
     fields=(
-        Field("found_at", "timestamp", "When the load ran."),
+        FOUND_AT,
         Field("reason", "string", "What is wrong with the purchases."),
         Field("day_text", "string", "Their event_date as the source wrote it."),
         PURCHASES,
     ),
 )
 
+INCOMPLETE_FACTS = TableSpec(
+    name="incomplete_facts",
+    layer=ASSERTIONS_LAYER,
+    description="Facts that loads have set aside because they lack a required column.",
+    fields=(
+        *FACT_FIELDS,
+        Field("missing_columns", "array<string>", "The required columns that are null."),
+        FOUND_AT,
+        Field("found_day", "date", "Day on which the load ran."),
+    ),
+    partition_by="found_day",
+    cluster_by=DAY.name,
+)
+
 UNREADABLE_LINES = TableSpec(
     name="unreadable_lines",
     layer=ASSERTIONS_LAYER,
@@ -324,6 +339,7 @@ APPENDED_TABLES = (
     RESTATEMENT_LOG,
     FEED_HEALTH,
     UNKEYED_RESTATEMENTS,
+    INCOMPLETE_FACTS,
 )
 
 # The tables that hold user ids, which an erasure must therefore reach. A stopped erasure can empty
@@ -339,4 +355,5 @@ USER_TABLES = (
     RESTATEMENT_LOG,
     FAILED_FACTS,
     UNKEYED_RESTATEMENTS,
+    INCOMPLETE_FACTS,
 )
