@@ -59,6 +59,9 @@ def test_daily_runs_and_the_repair_of_a_late_purchase(spark, tillbook, table_fil
     validated = tillbook("validate", "--events", shards)
     assert validated["row_count"] == 4
     assert list(validated["source"].values()) == [3, 1, "20241101", "20241201"]
+    expected, stored = (list(validated["baseline"][s].values())[1:] for s in ("expected", "stored"))
+    assert expected == [3, 1, "2024-11-01", "2024-12-01", None, None, None]
+    assert stored == [4, 1, "2024-10-01", "2024-12-01", False, True, False]
 
     tillbook("export", "report", tmp_path / "export")
     exported = read_csv(spark, str(tmp_path / "export"), specs.REPORT.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.days import months_of
 from tillbook.plans import derived, loads, reporting, runs, upkeep
 from tillbook.plans.audit import LoadOptions, LoadResult
+from tillbook.quality.baseline import compare, measure_facts, measure_source
 from tillbook.quality.summaries import summarise_source, validate_layers
 from tillbook.registry import all_queries
 from tillbook.session import submitted_session
@@ -135,7 +136,11 @@ def validate(arguments: Namespace) -> Outcome:
     """Profile the source and both stored tables, and check them against each other."""
     warehouse, events = _warehouse(arguments), _events(arguments)
     facts, report = warehouse.facts.read(), warehouse.report.read()
-    baseline = {"source": summarise_source(events).first().asDict()}
+    scopes = compare(measure_source(events, arguments.marker), measure_facts(facts)).collect()
+    baseline = {
+        "source": summarise_source(events).first().asDict(),
+        "baseline": {row.scope: row.asDict() for row in scopes},
+    }
     return baseline | _validated(validate_layers(events, facts, report, arguments.marker))
 
 

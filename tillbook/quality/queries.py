@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.events.facts import purchase_facts
-from tillbook.plans.loads import import_history, load_incremental
+from tillbook.plans.loads import import_history, load_full, load_incremental
 from tillbook.quality import anomalies, assertions, blockers, deliveries, reconcile, summaries
+from tillbook.quality.baseline import compare, measure_facts, measure_source
 from tillbook.reports.monthly import monthly_report
 from tillbook.scratch import materialize, new_folder
 from tillbook.sources.declarations import FEED_LINES, PURCHASE_HISTORY, RESTATED_EVENTS, WEB_EVENTS
@@ -40,6 +41,17 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarise_source(WEB_EVENTS.read(spark, data_dir))
 
 
+def source_baseline_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored facts agree with the source after an append, and after a full load."""
+    warehouse, events = Warehouse.in_scratch(spark), WEB_EVENTS.read(spark, data_dir)
+    import_history(warehouse, PURCHASE_HISTORY.read(spark, data_dir))
+    load_incremental(warehouse, events)
+    appended = materialize(measure_facts(warehouse.facts.read(), "after_append"), "measures")
+    load_full(warehouse, events)
+    reloaded = measure_facts(warehouse.facts.read(), "after_full_load")
+    return compare(measure_source(events), appended, reloaded)
+
+
 def facts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row profile of the stored history."""
     return summaries.summarise_facts(PURCHASE_HISTORY.read(spark, data_dir))
