@@ -86,6 +86,8 @@ def _parser() -> ArgumentParser:
     derive = command(commands.derive, _warehouse, _events)
     derive.add_argument("table", choices=DERIVED_TABLES)
 
+    command(commands.update_profiles, _warehouse, _events, _marker)
+
     erase = command(commands.erase, _warehouse)
     erase.add_argument("path", help="Parquet files of erasure requests")
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillbook.functions.days import months_of
-from tillbook.plans import derived, loads, reporting, runs, upkeep
+from tillbook.plans import derived, loads, profiles, reporting, runs, upkeep
 from tillbook.plans.audit import LoadOptions, LoadResult
 from tillbook.quality.baseline import compare, measure_facts, measure_source
 from tillbook.quality.summaries import summarise_source, validate_layers
@@ -117,6 +117,12 @@ def derive(arguments: Namespace) -> Outcome:
     return {"table": arguments.table, "rows": table.count()}
 
 
+def update_profiles(arguments: Namespace) -> Outcome:
+    """Add to the visitor profiles the shards that they do not count yet."""
+    warehouse, events = _warehouse(arguments), _events(arguments)
+    return {"shards": profiles.update_profiles(warehouse, events, arguments.marker)}
+
+
 def erase(arguments: Namespace) -> Outcome:
     """Delete the rows of users who asked for it, and rebuild the report."""
     warehouse = _warehouse(arguments)

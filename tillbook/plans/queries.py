@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.events.facts import purchase_facts
 from tillbook.functions.days import day_in
-from tillbook.plans import enforcement, loads, reporting, runs, upkeep
+from tillbook.plans import enforcement, loads, profiles, reporting, runs, upkeep
 from tillbook.quality.reconcile import reconcile_report, reconcile_source
 from tillbook.reports.monthly import weekly_report
 from tillbook.scratch import materialize, new_folder
@@ -124,6 +124,15 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read()
 
 
+def visitor_profiles(spark: SparkSession, data_dir: str, last_early: str = "20241231") -> DataFrame:
+    """Build a profile per user from the early shards, then add the later; returns the table."""
+    warehouse, events = Warehouse.in_scratch(spark), WEB_EVENTS.read(spark, data_dir)
+    is_early = F.col("shard_suffix") <= last_early
+    for shards in (is_early, ~is_early):
+        profiles.update_profiles(warehouse, events.where(shards))
+    return profiles.read_profiles(warehouse)
+
+
 def report_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the report table from the stored history; returns the table."""
     warehouse = Warehouse.in_scratch(spark)

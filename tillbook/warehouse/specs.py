@@ -69,6 +69,7 @@ FILE_NAME = Field("file_name", "string", "Feed file that delivered the lines.")
 RESTATEMENT = Field("restatement_id", "bigint", "Version of the purchase; higher is later.")
 COPIES = Field("copies", "bigint", "Copies of the row that are added, or withdrawn if below 0.")
 FOUND_AT = Field("found_at", "timestamp", "When the load ran.")
+UPDATE_ID = Field("update_id", "string", "Update of the visitor profiles that wrote the row.")
 
 FACT_FIELDS = (DAY, MEDIUM, USER, SESSION, VALUE, TIMESTAMP, ITEMS)
 FIGURES = (
@@ -153,6 +154,42 @@ SESSION_FACTS = TableSpec(
     ),
 )
 
+VISITOR_PROFILES = TableSpec(
+    name="visitor_profiles",
+    layer="facts",
+    description="One row per user, over all shards counted so far.",
+    fields=(
+        USER,
+        FIRST_TIMESTAMP,
+        LAST_TIMESTAMP,
+        Field("first_medium", "string", "Medium of the user's earliest event."),
+        EVENTS,
+        Field("sessions", "bigint", "Number of different sessions."),
+        PURCHASES,
+        PURCHASES_VALUE,
+        Field("amount", "struct<exact: decimal(38, 18), rough: double>", "The value, unrounded."),
+        Field("last_month", "date", "UTC month of the user's latest event."),
+    ),
+    partition_by="last_month",
+    cluster_by=USER.name,
+)
+
+PROFILED_SESSIONS = TableSpec(
+    name="profiled_sessions",
+    layer="state",
+    description="The sessions that each update of the visitor profiles was the first to meet.",
+    fields=(USER, SESSION, UPDATE_ID, Field("session_month", "date", "UTC month when first met.")),
+    partition_by="session_month",
+    cluster_by=USER.name,
+)
+
+PROFILED_SHARDS = TableSpec(
+    name="profiled_shards",
+    layer="state",
+    description="The shards that each update of the visitor profiles has read.",
+    fields=(Field("shard_suffix", "string", "Suffix of the daily shard."), UPDATE_ID),
+)
+
 DAILY_USER_SKETCHES = TableSpec(
     name="daily_user_sketches",
     layer="report",
@@ -340,6 +377,7 @@ APPENDED_TABLES = (
     FEED_HEALTH,
     UNKEYED_RESTATEMENTS,
     INCOMPLETE_FACTS,
+    PROFILED_SESSIONS,
 )
 
 # The tables that hold user ids, which an erasure must therefore reach. A stopped erasure can empty
@@ -348,6 +386,7 @@ USER_TABLES = (
     FACTS,
     ITEM_FACTS,
     SESSION_FACTS,
+    VISITOR_PROFILES,
     UNIQUE_PURCHASES,
     LIVE_VISITS,
     UNSETTLED_CHECKOUTS,
@@ -356,4 +395,5 @@ USER_TABLES = (
     FAILED_FACTS,
     UNKEYED_RESTATEMENTS,
     INCOMPLETE_FACTS,
+    PROFILED_SESSIONS,
 )
