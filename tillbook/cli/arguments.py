@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from tillbook.cli import commands
 from tillbook.events.selection import DELETION_MARKER
@@ -77,6 +77,9 @@ def _parser() -> ArgumentParser:
     upsert = command(commands.upsert, _warehouse, _load, _batch)
     upsert.add_argument("path", help="Parquet files of restated events")
 
+    record = command(commands.record_versions, _warehouse, _marker)
+    record.add_argument("path", help="Parquet files of restated events")
+
     feed = command(commands.ingest_feed, _warehouse, _load, _batch)
     feed.add_argument("path", help="files with one JSON event per line")
 
@@ -96,9 +99,10 @@ def _parser() -> ArgumentParser:
 
     command(commands.validate, _warehouse, _events, _marker)
 
-    export = command(commands.export, _warehouse)
-    export.add_argument("layer", choices=LAYERS)
-    export.add_argument("folder", help="a new folder, or that of an earlier export")
+    command(commands.export, _warehouse, _export)
+
+    earlier = command(commands.export_as_of, _warehouse, _export)
+    earlier.add_argument("instant", type=datetime.fromisoformat, help="ISO time, by default UTC")
 
     stream = command(commands.stream, _warehouse)
     stream.add_argument("job", choices=commands.STREAMS)
@@ -127,6 +131,11 @@ def _events(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--last-shard", help="read no shard folder after this suffix")
 
 
+def _export(parser: ArgumentParser) -> None:
+    parser.add_argument("layer", choices=LAYERS)
+    parser.add_argument("folder", help="a new folder, or that of an earlier export")
+
+
 def _marker(parser: ArgumentParser) -> None:
     parser.add_argument("--marker", default=DELETION_MARKER, help="text that marks deleted rows")
 

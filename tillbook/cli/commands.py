@@ -7,12 +7,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillbook.functions.days import months_of
-from tillbook.plans import derived, loads, profiles, reporting, runs, upkeep
+from tillbook.plans import derived, loads, profiles, reporting, runs, upkeep, versions
 from tillbook.plans.audit import LoadOptions, LoadResult
 from tillbook.quality.baseline import compare, measure_facts, measure_source
 from tillbook.quality.summaries import summarise_source, validate_layers
 from tillbook.registry import all_queries
+from tillbook.reports.monthly import monthly_report, report_order
 from tillbook.session import submitted_session
+from tillbook.sources.csv_files import write_csv
 from tillbook.sources.declarations import (
     ERASURE_REQUESTS,
     PURCHASE_HISTORY,
@@ -98,6 +100,14 @@ def upsert(arguments: Namespace) -> Outcome:
     return _loaded(loads.upsert(warehouse, restated, _options(arguments), arguments.batch_id))
 
 
+def record_versions(arguments: Namespace) -> Outcome:
+    """Keep the stored facts and their restatements as versions; run it before each upsert."""
+    warehouse = _warehouse(arguments)
+    restated = RESTATED_EVENTS.read_path(warehouse.spark, arguments.path)
+    versions.record_versions(warehouse, warehouse.facts.read(), restated, arguments.marker)
+    return {"versions": versions.read_versions(warehouse).count()}
+
+
 def ingest_feed(arguments: Namespace) -> Outcome:
     """Add the purchases of JSON-lines files, setting unreadable lines aside."""
     warehouse = _warehouse(arguments)
@@ -157,6 +167,16 @@ def export(arguments: Namespace) -> Outcome:
     return {"folder": arguments.folder}
 
 
+def export_as_of(arguments: Namespace) -> Outcome:
+    """Write the report or the facts as CSV, as the recorded versions had them at an instant."""
+    facts = versions.facts_as_of(versions.read_versions(_warehouse(arguments)), arguments.instant)
+    if arguments.layer == "report":
+        write_csv(monthly_report(facts), arguments.folder, report_order())
+    else:
+        write_csv(facts, arguments.folder)
+    return {"folder": arguments.folder}
+
+
 def stream(arguments: Namespace) -> Outcome:
     """Resume a streaming job, until it has caught up or for good."""
     warehouse = _warehouse(arguments)

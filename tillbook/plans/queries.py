@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.events.facts import purchase_facts
 from tillbook.functions.days import day_in
-from tillbook.plans import enforcement, loads, profiles, reporting, runs, upkeep
+from tillbook.plans import enforcement, loads, profiles, reporting, runs, upkeep, versions
 from tillbook.quality.reconcile import reconcile_report, reconcile_source
 from tillbook.reports.monthly import weekly_report
 from tillbook.scratch import materialize, new_folder
@@ -110,6 +110,13 @@ def facts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read()
 
 
+def facts_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the history and its restatements as versions with their periods; returns them."""
+    warehouse, history = Warehouse.in_scratch(spark), PURCHASE_HISTORY.read(spark, data_dir)
+    versions.record_versions(warehouse, history, RESTATED_EVENTS.read(spark, data_dir))
+    return versions.read_versions(warehouse)
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the purchases of the JSON-lines feed, setting bad lines aside; returns the facts."""
     warehouse = Warehouse.in_scratch(spark)

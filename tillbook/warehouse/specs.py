@@ -137,6 +137,21 @@ ITEM_FACTS = TableSpec(
     cluster_by=MEDIUM.name,
 )
 
+FACT_VERSIONS = TableSpec(
+    name="fact_versions",
+    layer="facts",
+    description="Every version of each purchase, with the period in which it held.",
+    fields=(
+        *FACT_FIELDS,
+        Field("version", "int", "0 as first stored, then counting the restatements of its key."),
+        Field("valid_from", "timestamp_ntz", "When it was restated, in UTC; null for version 0."),
+        Field("valid_to", "timestamp_ntz", "When the next version took over; null if none has."),
+        RESTATEMENT,
+    ),
+    partition_by=DAY.name,
+    cluster_by="version",
+)
+
 SESSION_FACTS = TableSpec(
     name="session_facts",
     layer="facts",
