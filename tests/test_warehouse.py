@@ -13,6 +13,7 @@ from tests.rows import fact, facts
 from tests.storage import Stopped, files_by_partition, local_path, restarted, stop_after_publishing
 from tillbook.plans.queries import catalog_setup
 from tillbook.sources.files import Location
+from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 from tillbook.warehouse.dated import ConcurrentChange, UnfinishedChange
 from tillbook.warehouse.journal import Change, Journal, StreamBatch
@@ -239,3 +240,8 @@ def test_labels_are_set_on_schemas_and_tables(spark, tmp_path):
     for schema in (labelled.data_schema, labelled.assertion_schema):
         details = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect())
         assert "(label.team,growth's)" in details["Properties"]
+
+
+def test_erasure_lists_every_table_with_a_user_column():
+    declared = [spec for spec in vars(specs).values() if isinstance(spec, specs.TableSpec)]
+    assert {spec for spec in declared if specs.USER.name in spec.columns} == set(specs.USER_TABLES)

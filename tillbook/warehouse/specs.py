@@ -399,6 +399,7 @@ APPENDED_TABLES = (
 # one that is not dated, so those must be tables that can be rebuilt.
 USER_TABLES = (
     FACTS,
+    FACT_VERSIONS,
     ITEM_FACTS,
     SESSION_FACTS,
     VISITOR_PROFILES,
