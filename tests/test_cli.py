@@ -129,3 +129,31 @@ def test_queries_can_be_listed_and_their_results_stored(spark, small_data, tmp_p
     preview = spark.read.parquet(str(tmp_path / "preview"))
     assert preview.count() == 5
     assert preview.exceptAll(WEB_EVENTS.read(spark, small_data)).isEmpty()
+
+
+def test_setup_labels_all_objects_or_one(tillbook):
+    tillbook("setup", "--label", "team=growth", "--label-on", "facts:team=data")
+    labels = tillbook("setup")["labels"]
+    assert [each["team"] for each in labels.values()] == ["growth", "growth", "data", "growth"]
+
+
+def test_figures_from_before_a_merge_can_be_exported(spark, tillbook, table_file, tmp_path):
+    history = table_file(PURCHASE_HISTORY, fact(), fact(user=None))
+    tillbook("import-history", history, "--incomplete", "refuse", code=cli.LOAD_REFUSED)
+    tillbook("import-history", history, "--incomplete", "set-aside")
+    correction = table_file(RESTATED_EVENTS, restatement(1, value=1.0))
+    assert tillbook("record-versions", correction) == {"versions": 2}
+    tillbook("upsert", correction, "--batch-id", "correction")
+
+    tillbook("export-as-of", "report", tmp_path / "before", "2024-12-31T23:59")
+    tillbook("export-as-of", "facts", tmp_path / "after", "2025-01-01")
+    before = read_csv(spark, str(tmp_path / "before"), specs.REPORT.schema)
+    after = read_csv(spark, str(tmp_path / "after"), specs.FACTS.schema)
+    assert_same_rows(before.select("purchased_value_usd"), [(10.0,)])
+    assert_same_rows(after, [fact(value=1.0)])
+
+
+def test_profiles_take_each_shard_once(tillbook, table_file):
+    delivery = table_file(WEB_EVENTS, event())
+    assert tillbook("update-profiles", "--events", delivery) == {"shards": ["20241101"]}
+    assert tillbook("update-profiles", "--events", delivery) == {"shards": []}

@@ -12,7 +12,7 @@ from tillbook.plans.runs import LAYERS
 from tillbook.plans.upkeep import TARGET_FILE_BYTES
 from tillbook.registry import all_queries
 from tillbook.sources.declarations import FILES_PER_BATCH
-from tillbook.warehouse.catalog import DEFAULT_SCHEMA
+from tillbook.warehouse.catalog import DEFAULT_SCHEMA, OBJECTS
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
@@ -35,6 +35,14 @@ def label(text: str) -> tuple[str, str]:
     return key, value
 
 
+def object_label(text: str) -> tuple[str, str, str]:
+    """A label of one schema or table, written as OBJECT:KEY=VALUE."""
+    name, rest = text.split(":", 1)
+    if name not in OBJECTS:
+        raise ValueError(f"{name} is not among {OBJECTS}")
+    return name, *label(rest)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="tillbook",
@@ -52,7 +60,9 @@ def _parser() -> ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    command(commands.setup, _warehouse)
+    setup = command(commands.setup, _warehouse)
+    one_object = f"OBJECT:KEY=VALUE for one of {', '.join(OBJECTS)}"
+    setup.add_argument("--label-on", type=object_label, action="append", help=one_object)
 
     history = command(commands.import_history, _warehouse, _incomplete)
     history.add_argument("path", help="Parquet files with the columns of the facts table")

@@ -24,7 +24,7 @@ from tillbook.sources.declarations import (
 from tillbook.sources.feed import read_line_files, stream_line_files
 from tillbook.sources.shards import read_shards
 from tillbook.streaming import checkouts, purchases, runner, totals, visits
-from tillbook.warehouse.catalog import Warehouse
+from tillbook.warehouse.catalog import OBJECTS, Warehouse
 
 Outcome = dict[str, Any]
 
@@ -42,10 +42,13 @@ STREAMS = {
 
 
 def setup(arguments: Namespace) -> Outcome:
-    """Create the schemas, the facts table and the report if they are absent."""
+    """Create the schemas, the facts table and the report if they are absent, and label them."""
     warehouse = _warehouse(arguments)
-    warehouse.set_up()
-    return {"tables": [warehouse.facts.name, warehouse.report.name]}
+    labels = {name: dict(arguments.label or []) for name in OBJECTS}
+    for name, key, value in arguments.label_on or []:
+        labels[name][key] = value
+    warehouse.set_up(labels)
+    return {"tables": [warehouse.facts.name, warehouse.report.name], "labels": warehouse.labels()}
 
 
 def import_history(arguments: Namespace) -> Outcome:

@@ -26,6 +26,13 @@ from tillbook.sources.declarations import (
 from tillbook.warehouse import specs
 from tillbook.warehouse.catalog import Warehouse
 
+SHOP_LABELS = {
+    "data_schema": {"layer": "all", "project": "web_shop"},
+    "assertion_schema": {"purpose": "assertions", "project": "web_shop"},
+    "facts": {"layer": "silver", "project": "web_shop"},
+    "report": {"layer": "gold", "project": "web_shop"},
+}
+
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
@@ -75,6 +82,16 @@ def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.describe()
 
 
+def catalog_labels(spark: SparkSession, data_dir: str, labels: dict = SHOP_LABELS) -> DataFrame:
+    """Label the schemas and tables, then reload both tables; returns the catalog's labels."""
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.set_up(labels)
+    reopened = Warehouse(spark, warehouse.root, warehouse.data_schema)
+    loads.import_history(reopened, PURCHASE_HISTORY.read(spark, data_dir), replace=True)
+    reporting.rebuild_report(reopened)
+    return reopened.describe_labels()
+
+
 def facts_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all raw purchases into the facts table; returns the table."""
     warehouse = Warehouse.in_scratch(spark)

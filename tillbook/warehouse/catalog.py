@@ -1,5 +1,6 @@
 """A warehouse: a folder of tables, registered as a data schema and an assertion schema."""
 
+import json
 import re
 import uuid
 from collections.abc import Mapping
@@ -14,18 +15,23 @@ from tillbook.session import share_listing_tasks
 from tillbook.sources.files import Location
 from tillbook.warehouse import specs
 from tillbook.warehouse.dated import DatedTable
+from tillbook.warehouse.labels import Labels, check_labels, read_labels, set_labels
 from tillbook.warehouse.specs import TableSpec
 from tillbook.warehouse.tables import Table, sql_properties, sql_text
 
 DEFAULT_SCHEMA = "tillbook"
 
+# The names by which the setup addresses what it creates.
+MAIN_TABLES = {"facts": specs.FACTS, "report": specs.REPORT}
+OBJECTS = ("data_schema", "assertion_schema", *MAIN_TABLES)
+
 
 class Warehouse:
     """Hands out the tables under ``root``, creating each in the catalog when first asked for.
 
     All state lives in the folder, so a warehouse can be reopened under a catalog that does not
     know it yet, such as Spark's default in-memory one. The schemas and tables that it creates carry
-    the ``labels``, such as an owner or a cost centre.
+    the ``labels``, such as an owner or a cost centre, and by default a label for their layer.
     """
 
     def __init__(
@@ -33,7 +39,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         schema: str = DEFAULT_SCHEMA,
-        labels: Mapping[str, str] | None = None,
+        labels: Labels | None = None,
     ):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", schema):
             raise ValueError(f"{schema!r} is not a plain schema name")
@@ -41,7 +47,10 @@ class Warehouse:
         self.root = Location(spark, root).absolute()
         self.data_schema = schema
         self.assertion_schema = f"{schema}_assertions"
-        self._labels = labels
+        self._labels = dict(labels or {})
+        check_labels(self._labels)
+        self._label_file = Location(spark, self.root).child("labels.json")
+        self._own_labels: dict[str, dict] = json.loads(self._label_file.read_text() or "{}")
         self._tables: dict[str, Table] = {}
         share_listing_tasks(spark)
         self._create_schema(self.data_schema, "data", "Purchase facts and their reports.")
@@ -62,16 +71,46 @@ class Warehouse:
         """The monthly report by traffic medium."""
         return self.table(specs.REPORT)
 
-    def set_up(self) -> None:
-        """Create the facts table and the report if they are absent; stored data is kept."""
-        self.facts.create(self._labels)
-        self.report.create(self._labels)
+    def set_up(self, labels: Mapping[str, Labels] | None = None) -> None:
+        """Create the facts table and the report if they are absent; stored data is kept.
+
+        ``labels`` maps any of the ``OBJECTS`` to labels of its own, which override others with the
+        same key. The folder remembers them, so that a new catalog gets them too.
+        """
+        labels = labels or {}
+        if not set(labels) <= set(OBJECTS):
+            raise ValueError(f"only {OBJECTS} take labels of their own")
+        for given in labels.values():
+            check_labels(given)
+        for table in (self.facts, self.report):
+            table.create(self._labels_for(table.name, table.spec.layer))
+        for name, given in labels.items():
+            self._own_labels.setdefault(name, {}).update(given)
+            set_labels(self.spark, self._catalog_names()[name], given)
+        if any(labels.values()):
+            self._label_file.write_text(json.dumps(self._own_labels))
+
+    def labels(self) -> dict[str, dict[str, str]]:
+        """All labels that the catalog holds for each of the ``OBJECTS``, defaults included."""
+        return {name: read_labels(self.spark, full) for name, full in self._catalog_names().items()}
+
+    def describe_labels(self) -> DataFrame:
+        """What the catalog holds under each label given to ``set_up``, with the tables' rows."""
+        sizes = {name: self.table(spec).read().count() for name, spec in MAIN_TABLES.items()}
+        held = self.labels()
+        rows = [
+            (name, key, held[name].get(key), sizes.get(name))
+            for name, given in self._own_labels.items()
+            for key in given
+        ]
+        schema = "object_name STRING, label_key STRING, label_value STRING, table_rows BIGINT"
+        return self.spark.createDataFrame(rows, schema).coalesce(1)
 
     def table(self, spec: TableSpec) -> Table | DatedTable:
         """The table of a declaration; a ``DatedTable`` if it is partitioned by a date."""
         if spec.name not in self._tables:
             table = self._declare(spec)
-            table.create(self._labels)
+            table.create(self._labels_for(table.name, spec.layer))
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
@@ -95,6 +134,14 @@ class Warehouse:
         """What the catalog says of each column of the facts and the report, with row counts."""
         return reduce(DataFrame.unionByName, map(self._describe, (self.facts, self.report)))
 
+    def _catalog_names(self) -> dict[str, str]:
+        tables = (f"{self.data_schema}.{spec.name}" for spec in MAIN_TABLES.values())
+        return dict(zip(OBJECTS, (self.data_schema, self.assertion_schema, *tables)))
+
+    def _labels_for(self, catalog_name: str, layer: str) -> Labels:
+        objects = {full: name for name, full in self._catalog_names().items()}
+        return {"layer": layer} | self._labels | self._own_labels.get(objects.get(catalog_name), {})
+
     def _declare(self, spec: TableSpec) -> Table:
         is_check = spec.layer == specs.ASSERTIONS_LAYER
         name = f"{self.assertion_schema if is_check else self.data_schema}.{spec.name}"
@@ -113,11 +160,11 @@ class Warehouse:
             CREATE SCHEMA IF NOT EXISTS {name}
             COMMENT {sql_text(description)}
             LOCATION {sql_text(location)}
-            WITH DBPROPERTIES ({sql_properties({"layer": layer}, self._labels)})
+            WITH DBPROPERTIES ({sql_properties({"layer": layer}, self._labels_for(name, layer))})
         """)
         details = dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())
-        registered = unquote(details["Location"])
-        if Location(self.spark, registered).absolute() != location:
+        registered = _unescaped(details["Location"])
+        if Location(self.spark, registered).absolute() != _unescaped(location):
             raise ValueError(f"schema {name} already belongs to the tables in {registered}")
 
     def _describe(self, table: Table) -> DataFrame:
@@ -139,3 +186,9 @@ class Warehouse:
         ]
         size = table.read().agg(F.count("*").alias("table_rows"))
         return size.select(F.inline(F.array(*entries)), "table_rows")
+
+
+def _unescaped(location: str) -> str:
+    """Spark escapes a schema's location once more each time that the schema is altered."""
+    plain = unquote(location)
+    return plain if plain == location else _unescaped(plain)

@@ -21,6 +21,9 @@ REPLACE_PARTITIONS = "OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic'
 # How Spark names the folders in which it gathers a write's files.
 WRITE_FOLDERS = ("_temporary", ".spark-staging-")
 
+# Keeps labels apart from the properties that Spark reserves, such as "owner" and "location".
+LABEL_PREFIX = "label."
+
 
 def sql_text(text: str) -> str:
     """Quote text as a SQL string literal, for the DDL clauses that take no parameters."""
@@ -28,8 +31,8 @@ def sql_text(text: str) -> str:
 
 
 def sql_properties(own: Mapping[str, str], labels: Mapping[str, str] | None) -> str:
-    """A list of catalog properties, in which the caller's labels appear as ``label.<key>``."""
-    named = {f"label.{key}": value for key, value in (labels or {}).items()}
+    """A list of catalog properties, in which the labels appear as ``label.<key>``."""
+    named = {LABEL_PREFIX + key: value for key, value in (labels or {}).items()}
     return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in (own | named).items())
 
 
