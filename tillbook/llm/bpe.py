@@ -169,13 +169,18 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
 
 
 def _encoder(ranks: dict[bytes, int], pattern: str, unassigned: str = "") -> TextEncoder:
-    pre_tokens, queue = regex.compile(pattern).finditer, RankQueue(max(ranks.values()))
-    masks = dict.fromkeys(map(ord, unassigned), UNASSIGNED)
+    splitter, queue = regex.compile(pattern), RankQueue(max(ranks.values()))
+    masked, masks = frozenset(unassigned), dict.fromkeys(map(ord, unassigned), UNASSIGNED)
+
+    def pre_tokens(text: str) -> list[str]:
+        if masked.isdisjoint(text) and not splitter.groups:
+            return splitter.findall(text)
+        return [text[slice(*match.span())] for match in splitter.finditer(text.translate(masks))]
 
     def ids_of(chunk: bytes) -> list[int]:
-        ids, text = [], chunk.decode()
-        for match in pre_tokens(text if text.isascii() else text.translate(masks)):
-            ids += merge_pairs(text[match.start() : match.end()].encode(), ranks, queue)
+        ids = []
+        for piece in pre_tokens(chunk.decode()):
+            ids += merge_pairs(piece.encode(), ranks, queue)
         return ids
 
     return TextEncoder(lambda chunks: as_token_bytes(list(map(ids_of, as_list(chunks)))))
