@@ -135,6 +135,32 @@ def test_dictionary_ranks_words_by_their_counts_in_all_texts(as_if_large):
     assert own(secret_scans.word_ranks(given, size=2)) == {"oak": 0}
 
 
+@pytest.mark.parametrize("copies", [1, 2, 1000])
+def test_copies_do_not_turn_a_password_into_a_known_word(spark, copies):
+    # The password is made up for the test.
+    password = "xkqzvbtrwlmqpd"
+    forms = ["the password is {}", "é pwd: {}.", "run --token '{}' now"]
+    rows = [(n, form.format(password)) for n, form in enumerate(forms)]
+    given = documents([(3, None), *rows, (4, "plain")] * copies)
+    ranks = secret_scans.word_ranks(given)
+    found = secret_scans.scan(given, ranks).selectExpr("doc_id", "inline(secrets)")
+    starts = [form.index("{") for form in forms]
+    expected = [(n, "strong", at, at + len(password), 20.5) for n, at in enumerate(starts)]
+    rounded = found.selectExpr(*found.columns[:4], "round(guess_cost, 1) AS cost")
+    assert_same_rows(rounded, expected * copies)
+    assert secret_scans.redact(given, ranks).where(f"contains(text, '{password}')").isEmpty()
+
+
+def test_only_words_outside_credential_values_are_counted(spark):
+    # The passphrase is made up for the test.
+    passage = "Tea is required. The password is required. passphrase: 'vqzk xjwm plgh'"
+    given = documents((n, f"{prose(n, 20)} {passage}") for n in range(3))
+    ranks = secret_scans.word_ranks(given)
+    assert "required" in ranks and not {"vqzk", "xjwm", "plgh"} & set(ranks)
+    masked = passage.replace("vqzk xjwm plgh", "[SECRET]")
+    assert all(row.text.endswith(masked) for row in secret_scans.redact(given, ranks).collect())
+
+
 def test_empty_table(spark):
     assert secret_scans.scan(documents([]), secret_scans.word_ranks(documents([]))).collect() == []
 

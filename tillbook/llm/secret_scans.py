@@ -71,12 +71,12 @@ def word_ranks(documents: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str,
     """An attacker's dictionary: common passwords, then up to ``size`` words by falling frequency.
 
     Words are counted over all texts, in lower case and without the punctuation around them. Ties
-    share the last of their ranks. Only words of letters that occur more than once are taken, so
-    that the secrets in the corpus do not make themselves look cheap.
+    share the last of their ranks. Only words of letters that occur more than once are taken. Values
+    given as credentials are not counted, so that copies of a secret do not make it look cheap.
     """
 
     def bare_words(texts: pa.Array) -> Ragged:
-        words = split_words(pc.ascii_lower(texts))
+        words = split_words(pc.ascii_lower(_without_credentials(texts)))
         return Ragged(pc.ascii_trim(words.values.view(pa.string()), ".,;:!?\"'()"), words.bounds)
 
     texts = documents.select(whole_text().alias("text"), F.lit(False).alias("marked"))
@@ -111,7 +111,10 @@ def redact(documents: DataFrame, ranks: Mapping[str, int], mask: str = MASK) ->
     """Replace each run of ``text`` that ``scan`` finds by ``mask``. Nothing else changes."""
 
     def as_masked(texts: pa.Array, found: dict[int, list[Span]]) -> pa.Array:
-        masked = {row: _masked(texts[row].as_py(), spans, mask) for row, spans in found.items()}
+        masked = {
+            row: _masked(texts[row].as_py(), [span[1:3] for span in spans], mask)
+            for row, spans in found.items()
+        }
         return pa.array(map(masked.get, range(len(texts))), pa.string())
 
     changed = _from_findings(documents, ranks, as_masked, "string")
@@ -126,7 +129,7 @@ def find_secrets(text: str, ranks: Mapping[str, int]) -> list[Span]:
         for start, end in _values(pattern, text)
         if end - start >= shortest
     ]
-    for start, end in {place for context in CONTEXTS for place in _values(context, text)}:
+    for start, end in _credentials(text):
         if verdict := _judged(text[start:end], ranks):
             spans.append((verdict[0], start, end, verdict[1]))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
@@ -136,6 +139,18 @@ def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
     return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
 
 
+def _credentials(text: str) -> list[tuple[int, int]]:
+    """The start and end of each value in a credential context, in order."""
+    return sorted({place for context in CONTEXTS for place in _values(context, text)})
+
+
+def _without_credentials(texts: pa.Array) -> pa.Array:
+    """The texts with a mask, which is no word, for each value in a credential context."""
+    chosen = pc.match_substring_regex(texts, "|".join(CONTEXTS))
+    masked = [_masked(text, _credentials(text), MASK) for text in as_list(texts.filter(chosen))]
+    return pc.replace_with_mask(texts, chosen, pa.array(masked, texts.type))
+
+
 def _judged(value: str, ranks: Mapping[str, int]) -> tuple[str, float] | None:
     """The kind and cost of a value given as a credential, or None if it is no secret."""
     if len(value) < SHORTEST_VALUE or len(set(value)) == 1 or re.search(PLACEHOLDER, value):
@@ -172,9 +187,9 @@ def _from_findings(
     return map_slices(examine, whole_text(), result_type)
 
 
-def _masked(text: str, spans: list[Span], mask: str) -> str:
+def _masked(text: str, places: list[tuple[int, int]], mask: str) -> str:
     parts, done = [], 0
-    for _, start, end, _ in spans:
+    for start, end in places:
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
