@@ -4,6 +4,8 @@ import re
 import time
 from functools import cache
 from hashlib import sha256
+from itertools import islice, product
+from math import log10
 from random import Random
 
 import pytest
@@ -161,6 +163,40 @@ def test_only_words_outside_credential_values_are_counted(spark):
     assert all(row.text.endswith(masked) for row in secret_scans.redact(given, ranks).collect())
 
 
+def test_words_beyond_the_broadcast_keep_their_ranks(spark):
+    words = ["enascococi", *map("".join, islice(product("bdfghjklmp", repeat=6), 100_000))]
+    # The passwords are made up for the test.
+    texts = ["the password is enascococi", "pwd: Enascococi1987", *[" ".join(words)] * 2]
+    given = documents(enumerate(texts))
+    scanned = secret_scans.scan(given, secret_scans.word_ranks(given)).orderBy("doc_id").collect()
+    rank = len(secret_scans.COMMON_PASSWORDS) + len(words)
+    cost = pytest.approx(log10(2 * rank * 200) + 2 * guess_costs.SEGMENT_COST)
+    spans = [list(map(tuple, row.secrets)) for row in scanned]
+    assert spans == [[], [("weak", 5, 19, cost)], [], []]
+
+
+@pytest.mark.parametrize("size", [0, 40, 100_000])
+def test_findings_do_not_depend_on_how_many_words_are_broadcast(as_if_large, size):
+    # The passwords are made up for the test.
+    random, wide = Random(3), "".join(map(chr, range(0x4E00, 0x4E18)))
+    words = sorted(word for word in set(re.findall(r"\w+", prose(1, 120).lower())) if len(word) > 2)
+    counts = {word: random.randint(2, 9) for word in [*words, wide, "dragon"]}
+    plain = {word: rank for rank, word in enumerate(secret_scans.COMMON_PASSWORDS, 1)}
+    for word, count in counts.items():
+        ahead = sum(other >= count for other in counts.values())
+        plain.setdefault(word, len(secret_scans.COMMON_PASSWORDS) + ahead)
+    texts = [None, "", *(f"{word} " * count for word, count in counts.items())]
+    texts += [f"pwd={w.title().replace('a', '@')}1999 --token {w * 3}#{words[0]}" for w in counts]
+    rows = [(n % 5 or None, text) for n, text in enumerate(texts + texts[-3:] * 5)]
+
+    given = with_clashing_columns(documents(rows))
+    ranks = secret_scans.word_ranks(given, size)
+    for operator in (secret_scans.scan, secret_scans.redact):
+        result, expected = operator(given, ranks), operator(given, plain)
+        assert result.dtypes == expected.dtypes
+        assert sorted(map(repr, result.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_empty_table(spark):
     assert secret_scans.scan(documents([]), secret_scans.word_ranks(documents([]))).collect() == []
 

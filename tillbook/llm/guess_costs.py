@@ -91,14 +91,28 @@ def character_cost(character: str) -> float:
     return log10(26 if character in string.ascii_letters else 33)
 
 
+def spellings(value: str) -> list[str]:
+    """The value in lower case, and then with letters for its lookalike signs if it has any."""
+    lowered = value.translate(LOWER_CASE)
+    return list(dict.fromkeys((lowered, lowered.translate(LOOKALIKES))))
+
+
+def possible_words(value: str) -> Iterator[str]:
+    """Every word of letters whose rank ``segmentation`` may ask for. Some come more than once."""
+    for spelling in spellings(value):
+        # Beyond ASCII, what is a letter depends on the Unicode version, so everything is taken.
+        for run in re.findall(r"[a-z\x80-\U0010ffff]+", spelling):
+            for size in range(SHORTEST_PATTERN, min(LONGEST_PATTERN, len(run)) + 1):
+                yield from (run[start : start + size] for start in range(len(run) - size + 1))
+
+
 def patterns(value: str, word_ranks: Mapping[str, int]) -> Iterator[list[Segment]]:
     """For each position in turn, the words, dates, walks and repeats that start there."""
-    lowered = value.translate(LOWER_CASE)
-    spellings = dict.fromkeys((lowered, lowered.translate(LOOKALIKES)))
+    forms = spellings(value)
     for start, repeats in enumerate(_repeats(value, word_ranks)):
         found = [*repeats, *_dates(value, start)]
-        for spelling in spellings:
-            found += _words(value, lowered, spelling, start, word_ranks)
+        for spelling in forms:
+            found += _words(value, forms[0], spelling, start, word_ranks)
         for layout in (KEYBOARD, ALPHABET):
             found += _walks(value, start, layout)
         yield found

@@ -7,18 +7,21 @@ built like a password is a ``weak`` one, and ordinary words, masks and placehold
 """
 
 import re
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import counting, guess_costs
-from tillbook.llm.batches import Ragged, as_list, map_slices, whole_text
+from tillbook.llm.batches import Ragged, as_list, slices, whole_text
 from tillbook.llm.words import split_words
-from tillbook.scratch import working_copy
+from tillbook.operators.joins import sieve
+from tillbook.scratch import materialize
 
 # Each kind's pattern, whose group is the secret, and the fewest characters that the secret has.
 PATTERNS = {
@@ -50,7 +53,9 @@ COMMON_PASSWORDS = """
     sunshine princess master shadow superman trustno1 changeme hunter secret login root guest
 """.split()
 
-DICTIONARY_WORDS = 100_000
+# So many of the commonest words are broadcast. The ranks of all others are joined.
+BROADCAST_WORDS = 100_000
+LOOKUP_BATCH_ROWS = 2**16
 
 # A strong secret takes at least 10 ** STRONG_COST guesses, and none is shorter than SHORTEST_VALUE.
 STRONG_COST = 12
@@ -67,12 +72,24 @@ SPAN_FIELDS = {
 Span = tuple[str, int, int, float | None]
 
 
-def word_ranks(documents: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """An attacker's dictionary: common passwords, then up to ``size`` words by falling frequency.
+class WordRanks(dict[str, int]):
+    """The ranks of the commonest words, backed by a ``table`` of every ``key`` and its ``rank``.
+
+    ``scan`` and ``redact`` look up in the table what the mapping lacks. Without one, it lacks none.
+    """
+
+    def __init__(self, common: Mapping[str, int], table: DataFrame | None):
+        super().__init__(common)
+        self.table = table
+
+
+def word_ranks(documents: DataFrame, size: int = BROADCAST_WORDS) -> WordRanks:
+    """An attacker's dictionary: common passwords, then the corpus's words by falling frequency.
 
     Words are counted over all texts, in lower case and without the punctuation around them. Ties
     share the last of their ranks. Only words of letters that occur more than once are taken. Values
     given as credentials are not counted, so that copies of a secret do not make it look cheap.
+    At most ``size`` words are held in memory, which has no effect on ``scan`` and ``redact``.
     """
 
     def bare_words(texts: pa.Array) -> Ragged:
@@ -82,12 +99,22 @@ def word_ranks(documents: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str,
     texts = documents.select(whole_text().alias("text"), F.lit(False).alias("marked"))
     letters = rf"^\p{{L}}{{{guess_costs.SHORTEST_PATTERN},{guess_costs.LONGEST_PATTERN}}}\z"
     counts = counting.count(texts, counting.Keys(bare_words, "string")).drop("marked")
-    with working_copy(counts.where("occurrences > 1"), "words") as stored:
-        common = counting.commonest(stored.where(F.col("key").rlike(letters)), size)
-    rarity = -common["occurrences"].to_numpy()
-    ranks = len(COMMON_PASSWORDS) + np.searchsorted(np.sort(rarity), rarity, side="right")
+    stored = materialize(counts.where("occurrences > 1"), "words")
+    words = stored.where(F.col("key").rlike(letters))
+
+    # A rank follows from the count alone, and n occurrences allow under sqrt(2n) different counts.
+    levels, total = [], 0
+    for occurrences, tied in sorted(words.groupBy("occurrences").count().collect(), reverse=True):
+        total += tied
+        levels.append({"occurrences": occurrences, "rank": len(COMMON_PASSWORDS) + total})
+    schema = pa.schema({"occurrences": pa.int64(), "rank": pa.int64()})
+    by_count = documents.sparkSession.createDataFrame(pa.Table.from_pylist(levels, schema))
+    ranked = words.join(F.broadcast(by_count), "occurrences")
+
+    common = counting.commonest(ranked, size)
+    ranks = dict(zip(common["key"].to_pylist(), common["rank"].to_pylist()))
     known = {word: rank for rank, word in enumerate(COMMON_PASSWORDS, 1)}
-    return dict(zip(common["key"].to_pylist(), ranks.tolist())) | known
+    return WordRanks(ranks | known, ranked.select("key", "rank") if len(ranks) < total else None)
 
 
 def scan(documents: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
@@ -103,8 +130,7 @@ def scan(documents: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
     def as_spans(texts: pa.Array, found: dict[int, list[Span]]) -> pa.Array:
         return pa.array([found.get(row, []) for row in range(len(texts))], arrow_type)
 
-    spans = _from_findings(documents, ranks, as_spans, f"array<struct<{fields}>>")
-    return documents.withColumn("secrets", spans)
+    return _with_findings(documents, ranks, "secrets", as_spans, f"array<struct<{fields}>>")
 
 
 def redact(documents: DataFrame, ranks: Mapping[str, int], mask: str = MASK) -> DataFrame:
@@ -117,12 +143,12 @@ def redact(documents: DataFrame, ranks: Mapping[str, int], mask: str = MASK) ->
         }
         return pa.array(map(masked.get, range(len(texts))), pa.string())
 
-    changed = _from_findings(documents, ranks, as_masked, "string")
-    return documents.withColumn("text", F.coalesce(changed, "text"))
+    changed = _with_findings(documents, ranks, "_masked", as_masked, "string")
+    return changed.withColumn("text", F.coalesce("_masked", "text")).drop("_masked")
 
 
 def find_secrets(text: str, ranks: Mapping[str, int]) -> list[Span]:
-    """The spans of one text, as ``scan`` reports them."""
+    """The spans of one text, as ``scan`` reports them, given the ranks of its words in memory."""
     spans: list[Span] = [
         (kind, start, end, None)
         for kind, (pattern, shortest) in PATTERNS.items()
@@ -168,23 +194,69 @@ def _judged(value: str, ranks: Mapping[str, int]) -> tuple[str, float] | None:
     return ("weak", cost) if not is_prose or value.lower() in COMMON_PASSWORDS else None
 
 
-def _from_findings(
+def _with_findings(
     documents: DataFrame,
     ranks: Mapping[str, int],
+    name: str,
     present: Callable[[pa.Array, dict[int, list[Span]]], pa.Array],
     result_type: str,
-) -> Column:
-    """A column that ``present`` makes from texts and the spans of those that have any."""
+) -> DataFrame:
+    """Add a column that ``present`` makes from texts and the spans of those that have any."""
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
     # Arrow's engine finds, in one linear pass, the few texts that need a closer look.
     any_pattern = "|".join([*(pattern for pattern, _ in PATTERNS.values()), *CONTEXTS])
 
-    def examine(texts: pa.Array) -> pa.Array:
+    def examine(texts: pa.Array, rare_ranks: pa.Array) -> pa.Array:
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern))
-        findings = (find_secrets(text, shared.value) for text in as_list(texts.take(rows)))
+        findings = (
+            find_secrets(text, ChainMap(shared.value, dict(rare)) if rare else shared.value)
+            for text, rare in zip(as_list(texts.take(rows)), rare_ranks.take(rows).to_pylist())
+        )
         return present(texts, {row: spans for row, spans in zip(as_list(rows), findings) if spans})
 
-    return map_slices(examine, whole_text(), result_type)
+    def in_slices(texts: pa.Array, rare_ranks: pa.Array) -> pa.Array:
+        return pa.concat_arrays([examine(texts[part], rare_ranks[part]) for part in slices(texts)])
+
+    if isinstance(ranks, WordRanks) and ranks.table is not None:
+        given = _with_rare_ranks(documents, ranks.table, shared)
+    else:
+        given = documents.withColumn("_rare_ranks", F.lit(None).cast("map<string, long>"))
+    # Otherwise the optimizer may repeat the call in every expression that uses its result.
+    examined = F.arrow_udf(in_slices, result_type).asNondeterministic()
+    return given.withColumn(name, examined(whole_text(), "_rare_ranks")).drop("_rare_ranks")
+
+
+def _with_rare_ranks(documents: DataFrame, table: DataFrame, common: Broadcast) -> DataFrame:
+    """Add ``_rare_ranks``: those of the words in a text's credentials that ``common`` lacks.
+
+    Only texts that have such words need a shuffle. Two texts with the same hash get each other's
+    words too, which changes no cost.
+    """
+
+    def lookups(batch: pa.RecordBatch) -> Iterator[tuple[int, str]]:
+        chosen = batch.filter(pc.match_substring_regex(batch["text"], "|".join(CONTEXTS)))
+        known = common.value
+        for text, text_hash in set(zip(*map(as_list, chosen.columns))):
+            for value in {text[start:end] for start, end in _credentials(text)}:
+                words = guess_costs.possible_words(value)
+                yield from ((text_hash, word) for word in words if word not in known)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"_text_hash": pa.int64(), "key": pa.string()})
+        for batch in batches:
+            pairs = (pair for part in slices(batch["text"]) for pair in lookups(batch[part]))
+            while some := list(islice(pairs, LOOKUP_BATCH_ROWS)):
+                yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
+    texts = hashed.select(whole_text().alias("text"), "_text_hash")
+    found = texts.mapInArrow(in_batches, "_text_hash long, key string").join(table, "key")
+    as_map = F.map_from_entries(F.collect_set(F.struct("key", "rank"))).alias("_rare_ranks")
+    rare = materialize(found.groupBy("_text_hash").agg(as_map), "rare-words")
+    affected, others = sieve(hashed, rare, ["_text_hash"])
+    # The maps compress so well that the size of their files is no guide for a broadcast.
+    joined = affected.join(rare.hint("merge"), "_text_hash", "left")
+    return others.unionByName(joined, allowMissingColumns=True).drop("_text_hash")
 
 
 def _masked(text: str, places: list[tuple[int, int]], mask: str) -> str:
