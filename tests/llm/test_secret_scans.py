@@ -95,6 +95,58 @@ def test_values_in_credential_contexts(text, expected):
     assert found_in(text) == expected
 
 
+# These passwords are made up for the test.
+@pytest.mark.parametrize(
+    "form, value, kind",
+    [
+        ("password={}", "admin", "weak"),
+        ("mysql://root:{}@host", "root", "weak"),
+        ("pwd: {}", "Guest", "weak"),
+        ("pwd: {}", "r00t", "weak"),
+        ("password: {}", "$7kQ!x9Lm#2v", "strong"),
+        ("password: {}", "$kQ7x9Lm2vZp", "strong"),
+        ("pwd={}", "Xk9(aB3#zQ7!", "strong"),
+        ("(pwd={})", "Xk9(aB3#zQ7!", "strong"),
+        ("connect(pwd='{}')", "Xk9(aB3zQ7Lm", "strong"),
+        ("pwd={}", "Xk9[aB3]zQ7!", "strong"),
+        ("pwd={}", "%7kQ!x9Lm#2v", "strong"),
+        ("pwd={}", "<7kQ!x9Lm#2v>", "strong"),
+        ("pwd={}", "{Xk9aB3zQ7Lm}", "strong"),
+        ("pwd={}", "[kQ]x9Lm#2v", "strong"),
+        ("pwd={}", "${A}7kQ!x9Lm#2v", "strong"),
+        ("pwd={}", "Xk9#your!zQ7", "strong"),
+        ("pwd={}", "Example#7kQ!x9", "strong"),
+    ],
+)
+def test_short_common_passwords_and_values_that_resemble_placeholders(form, value, kind):
+    assert found_in(form.format(value)) == [(kind, value)]
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        *"${DB_PWD} '${K8S_PWD}' $DB_PWD $dbPassword $this->pwd %DB_PWD% %(db_pwd)s".split(),
+        *"{db_pwd} {{db.pwd}} <db-pwd> [SECRET] getpass() settings[name] ${DB_PWD}}".split(),
+        *"YOUR_API_KEY yourPasswordHere example placeholder ***REDACTED*** short".split(),
+        "<database password>",
+        "$(fetch /run/db | head -1)",
+        "vault.read(path, field='db').strip()",
+        "os.environ['DB']",
+        "str(decode(os.getenv('DB')))",
+        "vault.read(\n    path\n)",
+    ],
+)
+def test_whole_placeholders_are_left_alone(value):
+    assert found_in(f"pwd={value}, and more") == []
+
+
+@pytest.mark.parametrize("filler", [" pwd=a(", " pwd=a(\"' ", " pwd=<a", "{", "a(", "your_", "$a."])
+def test_unclosed_placeholders_take_about_linear_time(filler):
+    began = time.process_time()
+    secret_scans.find_secrets("pwd=" + filler * (40_000 // len(filler)) + "#", RANKS)
+    assert time.process_time() - began < 10
+
+
 @pytest.mark.parametrize("filler", ["a", "ab1", "token=", 'token="', "://a:", " ", ".", "pwd:."])
 def test_very_long_values_take_about_linear_time(filler):
     began = time.process_time()

@@ -44,8 +44,26 @@ CONTEXTS = (
     r"(?i:authorization: *(?:bearer|basic)) +([A-Za-z0-9+/_.=~-]+)",
     r"://[^\s/:@]+:([^\s/@]+)@",
 )
-# Variables, calls, templates and the usual words for "put yours here".
-PLACEHOLDER = r"(?i)^[$%<{\[]|^[\w.]+[(\[]|your|example|placeholder|redacted"
+
+# The usual words for "put yours here", when they are the whole value.
+PLACEHOLDER = (
+    rf"(?i)(?:(?:put|enter|insert)[_ -]?)?your[a-z_ -]*(?:{NAME}|key|here)"
+    rf"|\**(?:{NAME}[_ -]?)?(?:example|placeholder|redacted)(?:[_ -]?(?:{NAME}|key|value))?\**"
+)
+# Unlike random strings, names have digits only at the ends of their words.
+LABEL = r"(?:[A-Za-z_. -]|\d(?![A-Za-z]))++"
+ARGUMENT = r"""(?:[\w .,:=/$*+|~-]|"[^"\n]*+"|'[^'\n]*+')"""
+INNER_BRACKETS = rf"\({ARGUMENT}*+\)|\[{ARGUMENT}*+\]"
+BRACKETS = rf"\((?:{ARGUMENT}|{INNER_BRACKETS})*+\)|\[(?:{ARGUMENT}|{INNER_BRACKETS})*+\]"
+# Whole forms that say where a value comes from: calls and lookups, templates, and variables.
+EXPRESSIONS = (
+    rf"\$?[A-Za-z_][\w.]*+(?:{BRACKETS})(?:\.[A-Za-z_]+|{BRACKETS})*+",
+    r"""(?:[A-Za-z_][\w.]*+[(\[])++(?=["'\r\n])""",
+    rf"\$\{{+[\w. -]++\}}|\$\({ARGUMENT}++\)|%{LABEL}%|%\({LABEL}\)s",
+    rf"\{{+{LABEL}\}}|<{LABEL}>|\[{LABEL}\]",
+    r"\$(?:env:)?[A-Z_][A-Z0-9_]*",
+    r"\$[a-z_]+(?:[A-Z][a-z]{2,}|(?:\.|->)[a-z_]+)*",
+)
 
 # Well-known passwords, most common first. They rank ahead of the corpus's own words.
 COMMON_PASSWORDS = """
@@ -57,8 +75,9 @@ COMMON_PASSWORDS = """
 BROADCAST_WORDS = 100_000
 LOOKUP_BATCH_ROWS = 2**16
 
-# A strong secret takes at least 10 ** STRONG_COST guesses, and none is shorter than SHORTEST_VALUE.
+# A strong secret takes at least 10 ** STRONG_COST guesses.
 STRONG_COST = 12
+# Shorter values are secrets only if they are well-known passwords.
 SHORTEST_VALUE = 6
 
 MASK = "[SECRET]"
@@ -156,7 +175,7 @@ def find_secrets(text: str, ranks: Mapping[str, int]) -> list[Span]:
         if end - start >= shortest
     ]
     for start, end in _credentials(text):
-        if verdict := _judged(text[start:end], ranks):
+        if not _is_stand_in(text, start, end) and (verdict := _judged(text[start:end], ranks)):
             spans.append((verdict[0], start, end, verdict[1]))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
@@ -177,9 +196,20 @@ def _without_credentials(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, chosen, pa.array(masked, texts.type))
 
 
+def _is_stand_in(text: str, start: int, end: int) -> bool:
+    """Whether all of a value belongs to one placeholder, variable, template or call."""
+    if re.fullmatch(PLACEHOLDER, text[start:end], re.ASCII):
+        return True
+    # Without quotes, a value may stop before its expression does, or take in enclosing brackets.
+    limit = end if text[start - 1] in "\"'" else len(text)
+    forms = (re.compile(rf"(?:{form})[)\]}}]*", re.ASCII) for form in EXPRESSIONS)
+    return any((match := form.match(text, start, limit)) and match.end() >= end for form in forms)
+
+
 def _judged(value: str, ranks: Mapping[str, int]) -> tuple[str, float] | None:
     """The kind and cost of a value given as a credential, or None if it is no secret."""
-    if len(value) < SHORTEST_VALUE or len(set(value)) == 1 or re.search(PLACEHOLDER, value):
+    is_common = any(spelling in COMMON_PASSWORDS for spelling in guess_costs.spellings(value))
+    if (len(value) < SHORTEST_VALUE and not is_common) or len(set(value)) == 1:
         return None
     segments = guess_costs.segmentation(value, ranks)
     cost = guess_costs.total_cost(segments)
@@ -191,7 +221,7 @@ def _judged(value: str, ranks: Mapping[str, int]) -> tuple[str, float] | None:
     )
     if cost >= STRONG_COST and not (is_prose and " " in value):
         return "strong", cost
-    return ("weak", cost) if not is_prose or value.lower() in COMMON_PASSWORDS else None
+    return ("weak", cost) if not is_prose or is_common else None
 
 
 def _with_findings(
