@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tillbook import scratch
 from tillbook.llm import counting, queries, scoring
 
 BASE = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -88,6 +89,19 @@ def test_odd_rows_are_scored_one_by_one(spark):
     assert all(-math.inf < row.score < 0 for row in scores.collect())
 
 
+def test_no_table_is_broadcast_because_its_files_are_small(spark, monkeypatch, capsys):
+    write = scratch._written
+
+    def explain_and_write(rows, path):
+        rows.explain()
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", explain_and_write)
+    scoring.score(documents((n, prose(n, 60)) for n in range(8)), F.col("doc_id") > 5)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and plans.count("BroadcastExchange") == 0
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     scores = scoring.score(documents([(1, "né"), (2, None)]), F.lit(True))
     expected = [(1, 0, 0.0, -32 * math.log10(2), 8.0), (2, 0, 0.0, -8 * math.log10(2), 8.0)]

@@ -48,6 +48,9 @@ def code_lengths(counts: DataFrame, depth: int, store: Store) -> DataFrame:
 
     The model is trained on the ``marked`` counts of the stored grams, which may be 0. A node has at
     most 256 children, so no key is skewed, and the tree may be of any size.
+
+    All joins are shuffled. Spark would choose broadcasts by the size of the compressed files, which
+    is a small part of that of their rows, and takes no account of the eight decisions per gram.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must lie between 0 and {MAX_DEPTH}")
@@ -64,11 +67,12 @@ def code_lengths(counts: DataFrame, depth: int, store: Store) -> DataFrame:
     mixed = _mixed_in(levels.pop().withColumns(start))
     for shorter in range(depth):
         nodes = levels.pop().withColumn("parent", F.col("node").bitwiseAND(_mask(shorter)))
-        mixed = _mixed_in(nodes.join(mixed.withColumnRenamed("node", "parent"), "parent"))
+        parents = mixed.withColumnRenamed("node", "parent")
+        mixed = _mixed_in(nodes.join(parents.hint("merge"), "parent"))
 
     probability = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(F.col("p_zero"))
     return (
-        decisions.join(mixed, "node")
+        decisions.join(mixed.hint("merge"), "node")
         .groupBy("key", "occurrences")
         .agg(F.sum(-F.log2(probability)).alias("bits"))
     )

@@ -89,14 +89,15 @@ def with_sums(
     result = split
     for part, (_, table) in zip(parts, lookups):
         names = _value_names(table)
+        # Compressed counts and lists of keys can look small enough to broadcast when they are not.
         rare = (
             split.select("row", F.explode(f"{part}.rare_keys").alias("key"))
-            .join(table, "key")
+            .join(table.hint("merge"), "key")
             .groupBy("row")
             .agg(*(F.sum(name).alias(name) for name in names))
         )
         totals = {name: F.col(f"{part}.{name}") + F.coalesce(name, F.lit(0)) for name in names}
-        result = result.join(rare, "row", "left").withColumns(totals)
+        result = result.join(rare.hint("merge"), "row", "left").withColumns(totals)
     return result.drop("row", *parts)
 
 
