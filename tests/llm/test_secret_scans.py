@@ -19,7 +19,7 @@ RANKS = {word: 2 + 300 * place for place, word in enumerate(WORDS)}
 ACCESS_KEY = "AKIA" + "MADEUP12" * 2
 
 
-def plain_base(text: str | None) -> list[tuple[str, int, int]]:
+def plain_base(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
@@ -28,7 +28,7 @@ def plain_base(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -253,10 +253,28 @@ def test_empty_table(spark):
     assert secret_scans.scan(documents([]), secret_scans.word_ranks(documents([]))).collect() == []
 
 
+def test_findings_query_reports_assignments_from_their_names(spark, tmp_path):
+    # The keys and passwords are made up for the test.
+    cases = [
+        (f'🔔 Token = "{"0f" * 16}"', (1, 0, 1), "assign:2:43,hex:11:43", ",weak:11:43"),
+        (f"APIKEY:{ACCESS_KEY}", (1, 1, 0), "assign:0:27,access:7:27", ",strong:7:27"),
+        (f"{'0' * 31}api_key=xxxxxxxx", (1, 0, 1), "hex:0:32,assign:31:47", ""),
+        ("password=xxxxxxx", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(enumerate(case[0] for case in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), base + priced)
+        for doc_id, (_, counts, base, priced) in enumerate(cases)
+    ]
+    findings = queries.secret_findings(spark, str(tmp_path))
+    assert_same_rows(findings.drop("lowest_guess_cost"), expected)
+
+
 def test_findings_query(spark, large_data):
     expected = []
     for doc_id, text in stored_rows(large_data, "documents", "doc_id", "text"):
-        spans = plain_base(text)
+        spans = plain_base(text, whole_matches=True)
         counts = (sum(span[0] == kind for span in spans) for kind in secret_scans.PATTERNS)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), bool(spans)))

@@ -91,7 +91,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as kind:start:end, with counts of those that patterns find."""
+    """The secrets in each document as kind:start:end, with counts of those that patterns find.
+
+    A pattern's span is its whole match, which for an assignment includes the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -102,7 +105,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     documents = _documents(spark, data_dir)
     kinds = secret_scans.PATTERNS
-    return secret_scans.scan(documents, secret_scans.word_ranks(documents)).select(
+    ranks = secret_scans.word_ranks(documents)
+    return secret_scans.scan(documents, ranks, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         _sha256(listed(of_kind(*kinds))).alias("base_sha256"),
